@@ -16,3 +16,8 @@ def phone_of(number: Column | str) -> Column:
 def is_customer(phone_key: str = "phone_key") -> Column:
     """Whether an order's phone identifies a customer. Never null."""
     return ~F.coalesce(phone_key, F.lit("")).isin(*PLACEHOLDER_PHONES)
+
+
+def outside_phone() -> Column:
+    """The phone of a call's other party: the caller if it is incoming, the callee if outgoing."""
+    return phone_of(F.expr("CASE call_type WHEN 'in' THEN from_number WHEN 'out' THEN to_number END"))

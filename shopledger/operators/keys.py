@@ -33,21 +33,22 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*key).agg(latest).selectExpr(*key, "latest.*")
 
 
-def with_group_value(
+def with_group_totals(
     rows: DataFrame,
     group: Sequence[str],
-    name: str,
-    partial: Column,
-    merge: Callable[[str], Column],
     spread_by: str,
+    **totals: tuple[Callable[[str], Column], str],
 ) -> DataFrame:
-    """Add an aggregate of each row's group as ``name``, as a window would, but salted.
+    """Add aggregates of each row's group, as a window would, but with hot groups salted.
 
-    Groups are split by a hash of ``spread_by``. ``partial`` aggregates each piece, ``merge``
-    combines the pieces, and each row meets the result in its own piece. ``rows`` is read twice,
-    and its group columns must not be null.
+    Each total is given as ``name=(function, column)``, with ``F.sum``, ``F.min`` or ``F.max``.
+    Groups are split by a hash of ``spread_by``, the pieces' aggregates are combined, and each
+    row meets the result in its own piece. ``rows`` is read twice.
     """
     salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {SALTS})"))
-    pieces = salted.groupBy(*group, "_salt").agg(partial.alias(name))
-    merged = pieces.withColumn(name, merge(name).over(Window.partitionBy(*group)))
-    return salted.join(merged, [*group, "_salt"]).drop("_salt")
+    pieces = salted.groupBy(*group, "_salt").agg(
+        *(function(column).alias(name) for name, (function, column) in totals.items())
+    )
+    whole = Window.partitionBy(*group)
+    combined = {name: function(name).over(whole) for name, (function, _) in totals.items()}
+    return join_null_safe(salted, pieces.withColumns(combined), [*group, "_salt"]).drop("_salt")

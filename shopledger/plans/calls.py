@@ -41,7 +41,7 @@ def sync_calls(
     with screened(warehouse, CALL_FEED, responses) as decoded:
         due = call_records(decoded).where(F.col("start").between(first, to_epoch(as_of)))
         overlap = table.partitions_between(from_epoch(first), as_of) if lookback else []
-        table.append_new(due.distinct(), overlap)
+        table.append_new(due.distinct(), table.read(overlap))
 
 
 def backfill_calls(

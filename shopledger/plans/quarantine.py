@@ -30,7 +30,8 @@ MARKETING_FEED = Feed("marketing", "marketing_responses", decode_marketing, MARK
 
 def set_aside(warehouse: Warehouse, feed: Feed, decoded: DataFrame) -> None:
     """Add failed responses and unusable elements to the feed's quarantine, each only once."""
-    warehouse.table(feed.quarantine).append_new(rejects(decoded))
+    quarantine = warehouse.table(feed.quarantine)
+    quarantine.append_new(rejects(decoded), quarantine.read())
 
 
 @contextmanager

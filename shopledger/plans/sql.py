@@ -124,6 +124,8 @@ ORDER_SALES_BY_LINE_STATUS = f"""
         {_after_order_job("stored_order_sales", _DAY_AFTER_STOP, _LEGACY_COLUMNS, _COUNTED_LINES)})
     {_after_order_job("first_run", EXTRACTED_AT, _LEGACY_COLUMNS, _COUNTED_LINES)}"""
 
+ORDER_SALES_PURGE = "SELECT * FROM stored_order_sales WHERE created_at <= '2020-02-29 12:00:00'"
+
 ORDER_SALES_UPSERT = f"""
     WITH fresh AS ({ALL_ORDER_FACTS})
     SELECT *, if(EXISTS (FROM stored_order_sales s

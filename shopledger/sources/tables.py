@@ -125,10 +125,9 @@ class Table:
         """Add the table's columns of ``rows``. An empty batch changes nothing."""
         self.replace([], rows)
 
-    def append_new(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Add those of ``rows`` that the table lacks, looking for them in ``partitions``."""
-        columns = list(self.layout.columns)
-        self.append(join_null_safe(rows, self.read(partitions), columns, "left_anti"))
+    def append_new(self, rows: DataFrame, known: DataFrame) -> None:
+        """Add those of ``rows`` that are not in ``known``, the part of the table they may be in."""
+        self.append(join_null_safe(rows, known, list(self.layout.columns), "left_anti"))
 
     def overwrite(self, rows: DataFrame) -> None:
         self.replace(self.partitions(), rows)

@@ -34,6 +34,89 @@ MARKETING_QUARANTINE = Layout(
     partition_by="year",
 )
 
+# What the streams produce.
+LINE_LOAD = Layout(
+    "line_load",
+    {"line_number": "string", "window_start": "bigint", "calls": "bigint", "answered": "bigint"},
+    "window_start",
+    utc_date,
+)
+MISSED_CALL_ALERTS = Layout(
+    "missed_call_alerts",
+    {"phone": "string", "start": "bigint", "misses": "bigint", "first_start": "bigint"},
+    "start",
+    utc_date,
+)
+CALL_ORDER_MATCHES = Layout(
+    "call_order_matches",
+    {
+        "order_id": "bigint",
+        "entry_id": "string",
+        "start": "bigint",
+        "phone_key": "string",
+        "lead_seconds": "bigint",
+    },
+    "start",
+    utc_date,
+)
+
+# What the streams have seen so far.
+SEEN_INCOMING = Layout(
+    "seen_incoming_calls",
+    {
+        "entry_id": "string",
+        "start": "bigint",
+        "from_number": "string",
+        "to_number": "string",
+        "line_number": "string",
+        "answered": "boolean",
+    },
+    "start",
+    utc_date,
+)
+SEEN_MISSES = Layout("seen_misses", {"phone": "string", "start": "bigint"}, "start", utc_date)
+# A contact is an order if it has an order_id, and otherwise a call.
+SEEN_CONTACTS = Layout(
+    "seen_contacts",
+    {"phone_key": "string", "second": "bigint", "order_id": "bigint", "entry_id": "string"},
+    "second",
+    utc_date,
+)
+# Lines are filed under the time of their order, so that an order's lines lie together.
+SEEN_LINES = Layout(
+    "seen_order_lines",
+    {**schemas.INPUTS["crm_item_order"], "created_at": "timestamp_ntz"},
+    "created_at",
+)
+# The record that each shop and date was loaded from. An empty day leaves no other trace.
+LOADED_DAYS = Layout(
+    "loaded_marketing_days",
+    {
+        "shop": "string",
+        "date": "date",
+        "fetched_at": "timestamp_ntz",
+        "response_id": "bigint",
+        "position": "int",
+    },
+    "date",
+)
+
+LAYOUTS = (
+    *FACTS,
+    *SUMMARIES.values(),
+    LEGACY_ORDER_SALES,
+    CALL_QUARANTINE,
+    MARKETING_QUARANTINE,
+    LINE_LOAD,
+    MISSED_CALL_ALERTS,
+    CALL_ORDER_MATCHES,
+    SEEN_INCOMING,
+    SEEN_MISSES,
+    SEEN_CONTACTS,
+    SEEN_LINES,
+    LOADED_DAYS,
+)
+
 # The table of an earlier warehouse that each fact table continues.
 STORED_AS = {
     "order_sales": "stored_order_sales",
@@ -54,6 +137,10 @@ class Warehouse:
     def table(self, layout: Layout) -> Table:
         return Table(self.spark, f"{self.root}/{layout.name}", layout)
 
+    def tables(self) -> list[Table]:
+        """Every table that a job may write. Those never written are empty."""
+        return [self.table(layout) for layout in LAYOUTS]
+
     def adopt(self, dataset: Dataset, *layouts: Layout) -> None:
         """Continue the stored tables of ``dataset``, which stay where and as they are."""
         for layout in layouts:
