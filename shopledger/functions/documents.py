@@ -6,11 +6,13 @@ ignores whatever follows the first complete value, and it respells numbers and n
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The path of a body's own value within the column that ``with_document`` adds.
+ROOT = "$[0]"
 # How deep a field's value may nest and still keep its spelling.
 VERBATIM_DEPTH = 32
 
@@ -24,11 +26,11 @@ _NESTED_VALUE = "|".join([_OPEN] * VERBATIM_DEPTH) + r")*+[\]}]" * VERBATIM_DEPT
 
 
 def with_document(rows: DataFrame, text: Column) -> DataFrame:
-    """Add ``text`` as the variant ``document``, null unless it is exactly one valid JSON value.
+    """Add ``text`` as ``document``, which is null unless it is exactly one valid JSON value.
 
-    The text is parsed as the first item of a list whose second item is its own hash. Anything
-    trailing either breaks that list or displaces the hash. Each step is a column of its own so
-    that Spark evaluates it once.
+    The text is parsed as the first item of a list whose second item is its own hash, so paths
+    into it begin with ``ROOT``. Anything trailing either breaks that list or displaces the hash.
+    Each step is a column of its own so that Spark evaluates it once.
     """
     return (
         rows.withColumn("_text", text)
@@ -36,28 +38,30 @@ def with_document(rows: DataFrame, text: Column) -> DataFrame:
         .selectExpr("*", "try_parse_json(concat('[', _text, ',', _hash, ']')) AS _list")
         .selectExpr(
             "* EXCEPT (_text, _hash, _list)",
-            """IF(try_variant_get(_list, '$[1]', 'string') = _hash,
-                  try_variant_get(_list, '$[0]'), NULL) AS document""",
+            "IF(try_variant_get(_list, '$[1]', 'string') = _hash, _list, NULL) AS document",
         )
     )
 
 
-def keep_spelling(body: Column, fields: Sequence[str] | None = None) -> Column:
-    """Quote the values of ``fields`` (by default of any field) that parsing would respell.
+def keep_spelling(body: Column, fields: Iterable[str]) -> Column:
+    """Quote the values of ``fields`` that parsing would respell.
 
     Read as text afterwards, ``1.50`` and ``{"b": 1, "a": 2}`` are what the service sent.
     Bodies without such a value, which is nearly all of them, and invalid ones pass unchanged.
     """
-    name = '"(?:' + "|".join(map(re.escape, fields)) + ')"' if fields else None
-    unstable = rf"\s*+:\s*+(?!{_STABLE_VALUE})"
-    piece = F.lit(rf'{name or _STRING}{unstable}([-+.\deE]++|{_NESTED_VALUE})|{_STRING}|[^"]++')
+    unstable = rf'"\s*+:\s*+(?!{_STABLE_VALUE})'
+    field = f'"(?:{"|".join(map(_any_escaping, fields))}){unstable}'
+    piece = F.lit(rf'{field}([-+.\deE]++|{_NESTED_VALUE})|{_STRING}|[^"]++')
     pieces = F.zip_with(
         F.regexp_extract_all(body, piece, 0), F.regexp_extract_all(body, piece, 1), _quote_ending
     )
-    affected = body.rlike((name or '"') + unstable)
-    return F.when(
-        affected & F.try_parse_json(body).isNotNull(), F.array_join(pieces, "")
-    ).otherwise(body)
+    # The tests are in order of cost, and most bodies fail an early one.
+    affected = body.rlike(unstable) & body.rlike(field) & F.try_parse_json(body).isNotNull()
+    return F.when(affected, F.array_join(pieces, "")).otherwise(body)
+
+
+def _any_escaping(name: str) -> str:
+    return "".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in name)
 
 
 def _quote_ending(piece: Column, ending: Column) -> Column:

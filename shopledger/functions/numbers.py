@@ -7,9 +7,9 @@ _INTEGER = r"\A-?[0-9]++\z"
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
-def strict_integer(text: str) -> Column:
+def strict_integer(text: Column) -> Column:
     """Digits with an optional minus as a bigint. A plain cast would also take ``" +7"``."""
-    return F.expr(f"IF({text} RLIKE r'{_INTEGER}', try_cast({text} AS BIGINT), NULL)")
+    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
 def round_half_away(amount: Column | str) -> Column:

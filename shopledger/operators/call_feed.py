@@ -3,18 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.functions.documents import keep_spelling, with_document
+from shopledger.functions.documents import ROOT, keep_spelling, with_document
 from shopledger.functions.numbers import strict_integer
 from shopledger.operators.keys import latest_per_key
-from shopledger.operators.responses import body_fault, explode_elements, mark_usable
+from shopledger.operators.responses import body_fault, explode_elements
 from shopledger.schemas import CALLS
 
 # The legs of a transferred call share an entry_id, so it does not identify a call by itself.
 CALL_KEY = ("entry_id", "start", "from_number", "to_number")
 
-# ``start`` is read apart from these, so that a filter on it does not decode whole records.
-_OTHER_FIELDS = ", ".join(f"{name}: string" for name in CALLS if name != "start")
-
 
 def decode_calls(responses: DataFrame) -> DataFrame:
     """Decode bodies that are JSON lists of calls; see ``operators.responses`` for the result.
@@ -22,16 +19,15 @@ def decode_calls(responses: DataFrame) -> DataFrame:
     Unknown fields are dropped, and missing or unreadable ones are null. An element is usable if
     its ``start`` is readable. Fields that are neither numbers nor strings keep their JSON text.
     """
-    parsed = with_document(responses, keep_spelling(F.col("body")))
-    listed = parsed.withColumn("elements", F.try_variant_get("document", "$", "array<variant>"))
-    fields = (
-        explode_elements(listed, body_fault("["))
-        .withColumn("start", F.try_variant_get("element", "$.start", "string"))
-        .withColumn("record", F.try_variant_get("element", "$", f"struct<{_OTHER_FIELDS}>"))
-        .selectExpr("* EXCEPT (record)", "record.*")
+    elements = explode_elements(
+        with_document(responses, keep_spelling(F.col("body"), CALLS)),
+        fault=body_fault("["),
+        path=ROOT,
+        fields=dict.fromkeys(CALLS, "string"),
+        is_usable=lambda call: strict_integer(call["start"]).isNotNull(),
     )
-    numbers = {name: strict_integer(name) for name, kind in CALLS.items() if kind == "bigint"}
-    return mark_usable(fields.withColumns(numbers), "start")
+    numbers = [name for name, kind in CALLS.items() if kind == "bigint"]
+    return elements.withColumns({name: strict_integer(F.col(name)) for name in numbers})
 
 
 def call_records(decoded: DataFrame) -> DataFrame:

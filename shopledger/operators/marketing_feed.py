@@ -1,12 +1,12 @@
 """Marketing days: each shop's advertising costs and order attribution, out of responses."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.functions.documents import keep_spelling, with_document
+from shopledger.functions.documents import ROOT, keep_spelling, with_document
 from shopledger.functions.numbers import advertising_cost
 from shopledger.operators.keys import latest_per_key
-from shopledger.operators.responses import body_fault, explode_elements, mark_usable
+from shopledger.operators.responses import body_fault, explode_elements
 from shopledger.session import checkpointed
 
 DAY_KEY = ("shop", "date")
@@ -17,6 +17,11 @@ FETCH_ORDER = ("fetched_at", "response_id", "position")
 SUCCESS = "success"
 ATTRIBUTION_FIELD = "roistatStats"
 
+_DAY_FIELDS = {
+    "date": "string",
+    "costs": "map<string, string>",
+    ATTRIBUTION_FIELD: "array<struct<id: string, source: string>>",
+}
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -26,27 +31,21 @@ def decode_marketing(responses: DataFrame) -> DataFrame:
     An element is usable if it has a real ``date``. Its ``costs`` map and its attribution
     ``entries`` are read independently, and each is null if it has another shape.
     """
-    parsed = with_document(responses, keep_spelling(F.col("body"), ["id", "source"]))
-    listed = parsed.withColumn(
-        "elements", F.try_variant_get("document", "$.data", "array<variant>")
+    status = F.try_variant_get("document", f"{ROOT}.status", "string")
+    elements = explode_elements(
+        with_document(responses, keep_spelling(F.col("body"), ["id", "source"])),
+        fault=body_fault("{").when(~status.eqNullSafe(SUCCESS), "refused"),
+        path=f"{ROOT}.data",
+        fields=_DAY_FIELDS,
+        is_usable=lambda day: _strict_date(day["date"]).isNotNull(),
     )
-    fault = (
-        body_fault("{")
-        .when(~F.try_variant_get("document", "$.status", "string").eqNullSafe(SUCCESS), "refused")
-        .when(F.isnull("elements"), "no_data")
-    )
-    day = F.try_variant_get("element", "$.date", "string")
-    entries = F.try_variant_get(
-        "element", f"$.{ATTRIBUTION_FIELD}", "array<struct<id: string, source: string>>"
-    )
-    days = explode_elements(listed, fault).withColumns(
-        {
-            "date": F.when(day.rlike(_ISO_DATE), day.try_cast("date")),
-            "costs": F.try_variant_get("element", "$.costs", "map<string, string>"),
-            "entries": F.array_compact(entries),
-        }
-    )
-    return mark_usable(days, "date")
+    return elements.withColumns(
+        {"date": _strict_date(F.col("date")), "entries": F.array_compact(ATTRIBUTION_FIELD)}
+    ).drop(ATTRIBUTION_FIELD)
+
+
+def _strict_date(text: Column) -> Column:
+    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
 def day_records(decoded: DataFrame) -> DataFrame:

@@ -6,10 +6,13 @@ A response without elements keeps one row with a null position. ``rejected`` hol
 failed body or unusable element, so one pass feeds both the load and the quarantine.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions.documents import is_blank, opens_with
+from shopledger.schemas import Columns, ddl
 
 
 def body_fault(bracket: str) -> Column:
@@ -21,27 +24,46 @@ def body_fault(bracket: str) -> Column:
     )
 
 
-def explode_elements(parsed: DataFrame, fault: Column) -> DataFrame:
-    """One row per item of ``elements``, or one for a response that has a ``fault`` or no item."""
-    request = [name for name in parsed.columns if name not in ("body", "document", "elements")]
-    verdict = F.coalesce(fault, F.expr("IF(size(elements) = 0, 'empty', 'ok')"))
-    judged = parsed.withColumn("verdict", verdict).selectExpr(
-        *request,
-        "verdict",
-        "IF(verdict IN ('ok', 'empty'), NULL, body) AS failed_body",
-        "IF(verdict = 'ok', elements, NULL) AS elements",
-    )
-    return judged.selectExpr(
-        *request, "verdict", "failed_body", "posexplode_outer(elements) AS (position, element)"
-    )
+def explode_elements(
+    parsed: DataFrame,
+    fault: Column,
+    path: str,
+    fields: Columns,
+    is_usable: Callable[[Column], Column],
+) -> DataFrame:
+    """Decode responses without a ``fault`` into the ``fields`` of the list found at ``path``.
 
+    A field that is missing or has another shape is null, as are all fields of a non-object.
+    """
+    request = [name for name in parsed.columns if name not in ("body", "document")]
 
-def mark_usable(elements: DataFrame, required: str) -> DataFrame:
-    """Finish a decoded frame, in which an element is usable if ``required`` is not null."""
-    return elements.selectExpr(
-        "* EXCEPT (failed_body, element)",
-        f"{required} IS NOT NULL AS usable",
-        f"IF({required} IS NULL, coalesce(to_json(element), failed_body), NULL) AS rejected",
+    def judged(element: Column, position: Column) -> Column:
+        original = F.try_variant_get("document", F.format_string(f"{path}[%d]", position), "variant")
+        text = F.when(~is_usable(element), F.to_json(original))
+        return F.struct(element.alias("fields"), text.alias("rejected"))
+
+    elements = F.try_variant_get("document", path, f"array<struct<{ddl(fields)}>>")
+    content = F.expr(
+        "CASE WHEN elements IS NULL THEN 'no_data' WHEN size(elements) = 0 THEN 'empty' ELSE 'ok' END"
+    )
+    return (
+        parsed.withColumn("elements", F.transform(elements, judged))
+        .withColumn("verdict", F.coalesce(fault, content))
+        .selectExpr(
+            *request,
+            "verdict",
+            "IF(verdict IN ('ok', 'empty'), NULL, body) AS failed_body",
+            "IF(verdict = 'ok', elements, NULL) AS elements",
+        )
+        .selectExpr("* EXCEPT (elements)", "posexplode_outer(elements) AS (position, element)")
+        .selectExpr(
+            *request,
+            "verdict",
+            "position",
+            "position IS NOT NULL AND element.rejected IS NULL AS usable",
+            "coalesce(element.rejected, failed_body) AS rejected",
+            "element.fields.*",
+        )
     )
 
 

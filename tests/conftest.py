@@ -2,6 +2,7 @@ import pytest
 
 from shopledger.session import build_session
 from shopledger.sources.warehouse import Warehouse
+from tests.awkward import AwkwardTables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -10,7 +11,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
@@ -52,3 +53,13 @@ def like_a_cluster(configure):
             "spark.sql.autoBroadcastJoinThreshold": "-1",
         }
     )
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), AwkwardTables(1).all())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})

@@ -92,14 +92,16 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
-    """Check that a result has the columns, types and rows of a DuckDB statement."""
+def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> int:
+    """Check a result's columns, types and rows against a statement, and return its row count."""
     with duck(folder) as connection:
         expected = connection.sql(statement)
         kinds = [str(kind).lower() for kind in expected.types]
         columns = list(zip(expected.columns, (_SPARK_TYPE_NAMES.get(k, k) for k in kinds)))
         assert result.dtypes == columns, f"{result.dtypes} != {columns}"
-        assert_same_rows(result.collect(), expected.fetchall())
+        rows = expected.fetchall()
+    assert_same_rows(result.collect(), rows)
+    return len(rows)
 
 
 def _close(got, wanted) -> bool:
