@@ -24,11 +24,18 @@ _SPELLINGS = {
     "ye": "e",
     "y": "i",
 }
+_BRACKETED_NOTE = r"\([^)]*+\)?"
+_TRAILING_NOTE = r"(?s)\A(\P{L}*+\p{L}++\P{L}++\p{L}[^,;\n]*+).*"
 
 
 def name_words(name: str) -> Column:
-    """The sorted, simplified words of a name. Notes in round brackets are no part of it."""
-    text = F.regexp_replace(F.lower(name), r"\([^)]*+\)?", " ")
+    """The sorted, simplified words of a name.
+
+    Delivery notes are no part of it. They stand in round brackets, or follow at least two words
+    after a comma, semicolon or line break.
+    """
+    text = F.regexp_replace(F.lower(name), _BRACKETED_NOTE, " ")
+    text = F.regexp_replace(text, _TRAILING_NOTE, "$1")
     text = F.translate(text, "".join(_LETTERS), "".join(_LETTERS.values()))
     for written, plain in _SPELLINGS.items():
         text = F.replace(text, F.lit(written), F.lit(plain))

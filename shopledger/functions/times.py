@@ -45,16 +45,24 @@ def months_before(moment: datetime, months: int) -> datetime:
     return moment.replace(year=year, month=month_index + 1, day=min(moment.day, last_day))
 
 
-def calendar_span(day: date, unit: str, zone: str = "UTC") -> tuple[int, int]:
-    """The first and last epoch second of the ``"day"`` or ``"month"`` around ``day``."""
+def calendar_days(day: date, unit: str) -> tuple[date, date]:
+    """The first and last date of the ``"day"``, ``"month"`` or ``"year"`` around ``day``."""
+    year, month = day.year, day.month
     if unit == "day":
-        first, length = day, 1
-    elif unit == "month":
-        first, length = day.replace(day=1), calendar.monthrange(day.year, day.month)[1]
-    else:
-        raise ValueError(f"unit must be 'day' or 'month', not {unit!r}")
+        return date(year, month, day.day), date(year, month, day.day)
+    if unit == "month":
+        return date(year, month, 1), date(year, month, calendar.monthrange(year, month)[1])
+    if unit == "year":
+        return date(year, 1, 1), date(year, 12, 31)
+    raise ValueError(f"unit must be 'day', 'month' or 'year', not {unit!r}")
+
+
+def calendar_span(day: date, unit: str, zone: str = "UTC") -> tuple[int, int]:
+    """The first and last epoch second of ``calendar_days``, as reckoned in ``zone``."""
+    first, last = calendar_days(day, unit)
     begin = datetime.combine(first, time.min, ZoneInfo(zone))
-    return int(begin.timestamp()), int((begin + length * ONE_DAY).timestamp()) - 1
+    end = datetime.combine(last + ONE_DAY, time.min, ZoneInfo(zone))
+    return int(begin.timestamp()), int(end.timestamp()) - 1
 
 
 def timestamp_lit(moment: datetime) -> Column:

@@ -13,18 +13,21 @@ from shopledger.functions.phones import is_customer
 from shopledger.operators.keys import join_null_safe
 from shopledger.session import checkpointed
 
-# The kinds of evidence, best first.
-EVIDENCE = (
-    "same_name_in_shop",
-    "similar_name_in_shop",
-    "same_name",
-    "single_word_in_shop",
-    "similar_name",
-)
+# The kinds of evidence, best first. A name may also belong to a stranger, and the more so the
+# weaker the evidence: each number is how many known orders that possibility weighs as much as.
+STRANGER_WEIGHTS = {
+    "same_name_in_shop": 0.05,
+    "similar_name_in_shop": 0.5,
+    "same_name": 0.2,
+    "single_word_in_shop": 4.0,
+    "similar_name": 8.0,
+}
 # In a name with fewer characters, one different letter too often means a different person.
 MIN_SIMILAR_LENGTH = 8
 
 _NAME = ["name", "shop"]
+_FULL = "contains(name, ' ')"
+_EVIDENCE = f"array{tuple(STRANGER_WEIGHTS)}"
 
 
 def named_orders(crm_orders: DataFrame, facts: DataFrame) -> DataFrame:
@@ -40,72 +43,81 @@ def named_orders(crm_orders: DataFrame, facts: DataFrame) -> DataFrame:
     return current.unionByName(earlier, allowMissingColumns=True)
 
 
-def match_names(orders: DataFrame) -> DataFrame:
+def match_names(orders: DataFrame, min_confidence: float = 0.5) -> DataFrame:
     """The ``orders`` without a customer, each with the ``phone_key`` that its name points to.
 
     ``orders`` needs ``client_name``, ``phone_key`` and ``shop``. ``evidence`` is the best kind
-    that any customer has, or null. If it fits several customers the order is ``ambiguous`` and
-    gets no phone, since a wrong customer is worse than none.
+    that any customer has, or null. Among those customers the one with most orders is likeliest,
+    and ``confidence`` is that one's share of their orders and of a stranger's weight. The phone
+    is given only above ``min_confidence``, since a wrong customer is worse than none.
     """
-    named = orders.withColumns(
-        {"name": F.array_join(name_words("client_name"), " "), "shop": F.coalesce("shop", F.lit(""))}
-    )
+    name = F.array_join(name_words("client_name"), " ")
+    named = orders.withColumn("name", name).fillna({"shop": ""})
     unknown = checkpointed(named.where(~is_customer()).drop("phone_key"))
-    known = named.where(is_customer()).groupBy(*_NAME).agg(*_phone_range("phone_key", "phone_key"))
+    known = checkpointed(named.where(is_customer()).groupBy(*_NAME, "phone_key").count())
 
-    wanted = checkpointed(_keys(unknown.select(*_NAME).distinct(), words_of_full_names=False))
-    offered = (
-        _keys(known, words_of_full_names=True)
-        .join(wanted.select("key").distinct(), "key", "left_semi")
+    # A single word may be any word of a known name, but two full names must agree in more.
+    wanted = _keys(unknown.select(*_NAME).distinct()).where(f"kind != 'single_word' OR NOT {_FULL}")
+    wanted = checkpointed(wanted.distinct())
+    known_keys = _keys(known.select("name").distinct())
+    relevant = known_keys.join(checkpointed(wanted.select("key").distinct()), "key", "left_semi")
+    leaders = (
+        _in_both_scopes(known.join(relevant.distinct(), "name"))
+        .groupBy("key", "phone_key")
+        .agg(F.sum("count").alias("orders"))
         .groupBy("key")
-        .agg(*_phone_range("least_phone", "greatest_phone"))
+        .agg(F.expr("max(struct(orders, phone_key)) AS leader"), F.expr("sum(orders) AS total"))
     )
     verdicts = (
-        wanted.join(checkpointed(offered), "key")
+        _in_both_scopes(wanted)
+        .join(checkpointed(leaders), "key")
+        .groupBy(*_NAME, "grade", "leader.phone_key")
+        .agg(F.max("leader").alias("leader"), F.max("total").alias("total"))
         .groupBy(*_NAME, "grade")
-        .agg(*_phone_range("least_phone", "greatest_phone"))
+        .agg(F.max("leader").alias("leader"), F.sum("total").alias("total"))
         .groupBy(*_NAME)
-        .agg(F.expr("min(struct(grade, least_phone, greatest_phone)) AS best"))
+        .agg(F.expr("min(struct(grade, leader, total)) AS best"))
         .select(*_NAME, "best.*")
     )
-    return unknown.join(checkpointed(verdicts), _NAME, "left").selectExpr(
-        *(name for name in unknown.columns if name not in _NAME),
-        "IF(least_phone = greatest_phone, least_phone, NULL) AS phone_key",
-        f"get(array{EVIDENCE}, grade) AS evidence",
-        "(least_phone != greatest_phone) IS TRUE AS ambiguous",
+    stranger = f"get(array{tuple(STRANGER_WEIGHTS.values())}, grade)"
+    return (
+        unknown.join(checkpointed(verdicts), _NAME, "left")
+        .selectExpr("*", f"leader.orders / double(total + {stranger}) AS confidence")
+        .selectExpr(
+            *(column for column in unknown.columns if column not in _NAME),
+            f"IF(confidence > {min_confidence}, leader.phone_key, NULL) AS phone_key",
+            f"get({_EVIDENCE}, grade) AS evidence",
+            "confidence",
+        )
     )
 
 
-def _phone_range(low: str, high: str) -> list:
-    """The least and the greatest phone, which are equal exactly if there is only one."""
-    return [F.min(low).alias("least_phone"), F.max(high).alias("greatest_phone")]
-
-
-def _keys(names: DataFrame, words_of_full_names: bool) -> DataFrame:
-    """One row per name and hashed ``key``, with the ``grade`` of evidence that it would be."""
-    full, in_shop = "contains(name, ' ')", "shop != ''"
-    # Cut 0 leaves the name whole. Losing a first letter can change the order of the words.
+def _keys(names: DataFrame) -> DataFrame:
+    """Repeat each row for the hashed forms of its ``name``, as ``kind`` and ``key``."""
+    # Cut 0 leaves the name whole. Losing a letter can change the order of the words.
     shortened = "IF(cut = 0, name, overlay(name PLACING '' FROM cut FOR 1))"
-    similar = f"{full} AND length(name) >= {MIN_SIMILAR_LENGTH}"
-    single = "true" if words_of_full_names else f"NOT {full}"
-    keys = {
-        "same_name_in_shop": (f"cut = 0 AND {full} AND {in_shop}", "name, shop"),
-        "similar_name_in_shop": (f"{similar} AND {in_shop}", "form, shop"),
-        "same_name": (f"cut = 0 AND {full}", "name"),
-        "single_word_in_shop": (f"word IS NOT NULL AND {single} AND {in_shop}", "word, shop"),
-        "similar_name": (similar, "form"),
+    forms = {
+        "same_name": f"IF(cut = 0 AND {_FULL}, name, NULL)",
+        "similar_name": f"""IF({_FULL} AND length(name) >= {MIN_SIMILAR_LENGTH},
+                               array_join(sort_array(split({shortened}, ' ')), ' '), NULL)""",
+        "single_word": "get(words, cut)",
     }
-    hashes = (
-        f"IF({keys[kind][0]}, xxhash64('{kind}', {keys[kind][1]}), NULL)" for kind in EVIDENCE
-    )
+    labelled = ", ".join(f"struct('{kind}' AS kind, {form} AS form)" for kind, form in forms.items())
     return (
         names.where("name != ''")
+        .selectExpr("*", "split(name, ' ') AS words")
         .selectExpr("*", "explode(sequence(0, length(name))) AS cut")
-        .selectExpr(
-            "*",
-            f"array_join(sort_array(split({shortened}, ' ')), ' ') AS form",
-            "get(split(name, ' '), cut) AS word",
-        )
-        .selectExpr(*names.columns, f"posexplode(array({', '.join(hashes)})) AS (grade, key)")
-        .where("key IS NOT NULL")
+        .selectExpr(*names.columns, f"inline(array({labelled}))")
+        .where("form IS NOT NULL")
+        .selectExpr(*names.columns, "kind", "xxhash64(kind, form) AS key")
+    )
+
+
+def _in_both_scopes(keys: DataFrame) -> DataFrame:
+    """Each key within its shop and across shops, with the ``grade`` of evidence that it is."""
+    scopes = "stack(2, kind, key, IF(shop = '', NULL, kind || '_in_shop'), xxhash64(key, shop))"
+    return (
+        keys.selectExpr("* EXCEPT (kind, key)", f"{scopes} AS (evidence, key)")
+        .selectExpr("*", f"int(array_position({_EVIDENCE}, evidence) - 1) AS grade")
+        .where("grade >= 0")
     )

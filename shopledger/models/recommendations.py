@@ -1,10 +1,10 @@
 """Recommending product variants from what similar customers have ordered.
 
-Every customer is in three peer groups: those with the same favourite variant, those with the
-same home shop, and everybody. A variant scores the greatest share of peers who ordered it in any
-of the three. Each group's variants are ranked once, and a customer who owns ``n`` variants needs
-only the first ``n + count`` of each ranking. So the best variants are found exactly, and no
-customer is ever paired with the whole catalogue or with another customer.
+A customer's profile is a favourite variant and its shop. It names three groups of peers: those
+with the same favourite, those with the same shop, and everybody. A variant scores the greatest
+share of peers who ordered it in any of the three. Variants are ranked once per profile, and a
+customer who owns ``n`` of them needs only the first ``n + count``. So the best variants are
+found exactly, and no customer is paired with the whole catalogue or with another customer.
 """
 
 from datetime import date
@@ -19,7 +19,8 @@ from shopledger.session import checkpointed
 
 # Imagined peers who ordered nothing, so that chance in a small group does not beat a large one.
 PRIOR_PEERS = 10
-_PLACES_PER_ROW = 1_000
+# Rankings travel in lists of this length, so that most customers need a single row of them.
+_PAGE = 24
 
 
 def recommend_variants(lines: DataFrame, orders: DataFrame, cutoff: date, count: int) -> DataFrame:
@@ -33,26 +34,35 @@ def recommend_variants(lines: DataFrame, orders: DataFrame, cutoff: date, count:
         .groupBy("phone_key", "variant")
         .agg(F.expr("count(*) AS orders"), F.expr("max_by(shop_id, order_id) AS shop_id"))
     )
-    memberships = checkpointed(_peer_groups(owned))
-    rankings = _rankings(owned, memberships)
-    best_first = Window.partitionBy("phone_key").orderBy(F.desc("score"), "variant")
+    customers = checkpointed(_profiles(owned, count))
+    owned = checkpointed(owned.join(customers, "phone_key").select("phone_key", "profile", "variant"))
+    rankings = checkpointed(_profile_rankings(customers, _peer_rankings(owned, customers)))
+
+    on_page = (
+        owned.join(rankings, ["profile", "variant"])
+        .groupBy("phone_key", "page")
+        .agg(F.collect_list("variant").alias("owned"))
+    )
+    earlier_pages = (
+        Window.partitionBy("phone_key").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    )
     return (
-        _first_places(memberships, f"variants + {count}")
-        .join(rankings, ["peers", "place"])
-        .groupBy("phone_key", "variant")
-        .agg(F.max("score").alias("score"))
-        .join(owned, ["phone_key", "variant"], "left_anti")
-        .withColumn("rank", F.row_number().over(best_first))
+        customers.selectExpr("phone_key", "profile", "explode(sequence(0, last_page)) AS page")
+        .join(_pages(rankings, "profile"), ["profile", "page"])
+        .join(on_page, ["phone_key", "page"], "left")
+        .selectExpr("*", "array_except(entries.variant, coalesce(owned, array())) AS new")
+        .withColumn("before", F.zeroifnull(F.sum(F.size("new")).over(earlier_pages)))
+        .selectExpr("phone_key", "before", "posexplode(new) AS (position, item_modification_id)")
+        .selectExpr("phone_key", "int(before + position + 1) AS rank", "item_modification_id")
         .where(f"rank <= {count}")
-        .selectExpr("phone_key", "rank", "variant AS item_modification_id")
     )
 
 
-def _peer_groups(owned: DataFrame) -> DataFrame:
-    """Each customer's number of ``variants`` and the names of their peer ``groups``.
+def _profiles(owned: DataFrame, count: int) -> DataFrame:
+    """Each customer's ``profile``, and the ``last_page`` of its ranking that they may need.
 
     The favourite is the variant ordered most often, and of those the most popular, which has
-    the most peers. Goods sold mostly by other shops, such as packaging, say nothing of taste.
+    the most peers. Goods that no one shop sells most of, such as packaging, come last.
     """
     in_shop = owned.groupBy("variant", "shop_id").agg(F.count("*").alias("buyers"))
     popularity = checkpointed(
@@ -60,44 +70,52 @@ def _peer_groups(owned: DataFrame) -> DataFrame:
             F.expr("sum(buyers) AS buyers"), F.expr("2 * max(buyers) > sum(buyers) AS particular")
         )
     )
-    favourite = "max(struct(particular, orders, buyers, variant, shop_id))"
     return (
         owned.join(popularity, "variant")
         .groupBy("phone_key")
-        .agg(F.count("*").alias("variants"), F.expr(f"{favourite} AS favourite"))
-        .selectExpr(
-            "phone_key",
-            "variants",
-            """array(concat('variant ', favourite.variant),
-                     concat_ws(' ', 'shop', favourite.shop_id), 'all') AS groups""",
+        .agg(
+            F.expr(
+                """max_by(struct(variant AS favourite, shop_id),
+                          struct(particular, orders, buyers, variant)) AS profile"""
+            ),
+            F.expr(f"(count(*) + {count - 1}) div {_PAGE} AS last_page"),
         )
     )
 
 
-def _rankings(owned: DataFrame, memberships: DataFrame) -> DataFrame:
-    """The variants of each group of ``peers`` with their ``score`` and ``place``."""
-    sizes = memberships.selectExpr("explode(groups) AS peers").groupBy("peers").count()
-    buyers = (
-        owned.join(memberships, "phone_key")
-        .selectExpr("explode(groups) AS peers", "variant")
-        .groupBy("peers", "variant")
-        .agg(F.count("*").alias("buyers"))
-    )
-    return (
-        numbered_within(buyers, ["peers"], [F.desc("buyers"), "variant"])
-        .join(checkpointed(sizes), "peers")
-        .selectExpr("peers", "place", "variant", f"buyers / (count + {PRIOR_PEERS}) AS score")
-    )
+def _with_peers(rows: DataFrame) -> DataFrame:
+    """Repeat each row for the three groups of ``peers`` of its ``profile``."""
+    groups = "concat('variant ', profile.favourite), concat_ws(' ', 'shop', profile.shop_id), 'all'"
+    return rows.selectExpr("*", f"explode(array({groups})) AS peers")
 
 
-def _first_places(memberships: DataFrame, depth: str) -> DataFrame:
-    """One row per customer, group and place up to ``depth``, built without one long array."""
-    return (
-        memberships.selectExpr("phone_key", f"{depth} AS depth", "explode(groups) AS peers")
-        .selectExpr("*", f"explode(sequence(1, depth, {_PLACES_PER_ROW})) AS first")
-        .selectExpr(
-            "phone_key",
-            "peers",
-            f"explode(sequence(first, least(first + {_PLACES_PER_ROW - 1}, depth))) AS place",
-        )
+def _peer_rankings(owned: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each group's variants, scored by the share of the group that ordered them."""
+    sizes = checkpointed(_with_peers(customers).groupBy("peers").agg(F.count("*").alias("size")))
+    buyers = _with_peers(owned).groupBy("peers", "variant").agg(F.count("*").alias("score"))
+    ranked = _ranked(buyers, "peers").join(sizes, "peers")
+    return ranked.withColumn("score", F.expr(f"score / (size + {PRIOR_PEERS})"))
+
+
+def _profile_rankings(customers: DataFrame, peer_rankings: DataFrame) -> DataFrame:
+    """Each profile's three rankings merged, as deep as its most demanding customer needs."""
+    depths = customers.groupBy("profile").agg(F.max("last_page").alias("last_page"))
+    scores = (
+        _with_peers(depths)
+        .selectExpr("profile", "peers", "explode(sequence(0, last_page)) AS page")
+        .join(checkpointed(_pages(peer_rankings, "peers")), ["peers", "page"])
+        .selectExpr("profile", "inline(entries)")
+        .groupBy("profile", "variant")
+        .agg(F.max("score").alias("score"))
     )
+    return _ranked(scores, "profile")
+
+
+def _ranked(scores: DataFrame, group: str) -> DataFrame:
+    placed = numbered_within(scores, [group], [F.desc("score"), "variant"])
+    return placed.selectExpr("*", f"(place - 1) div {_PAGE} AS page")
+
+
+def _pages(ranked: DataFrame, group: str) -> DataFrame:
+    entries = F.expr("sort_array(collect_list(struct(place, variant, score))) AS entries")
+    return ranked.groupBy(group, "page").agg(entries)

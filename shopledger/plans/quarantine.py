@@ -10,7 +10,7 @@ from shopledger.operators.call_feed import decode_calls
 from shopledger.operators.marketing_feed import decode_marketing
 from shopledger.operators.responses import rejects
 from shopledger.session import cached
-from shopledger.sources.tables import Layout
+from shopledger.sources.layouts import Layout
 from shopledger.sources.warehouse import CALL_QUARANTINE, MARKETING_QUARANTINE, Warehouse
 
 

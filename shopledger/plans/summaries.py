@@ -1,9 +1,12 @@
 """Keeping the day, month and year summaries in step with the order fact table."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from shopledger.operators.rollups import coarser_summary, daily_summary, stack_grains
-from shopledger.sources.tables import UNDATED, Table
+from shopledger.sources.layouts import UNDATED
+from shopledger.sources.tables import Table
 from shopledger.sources.warehouse import SUMMARIES, Warehouse
 
 
@@ -34,8 +37,9 @@ def _refresh(summary: Table, grain: str, source: Table, rebuild: bool) -> None:
         summary.replace(summary.partitions(), _summarise(source.read(), grain), current)
     elif reflected != current:
         changed = source.changed_since(reflected)
-        years = {label if label == UNDATED else label[:4] for label in changed}
-        kept = summary.read(years).where(~source.layout.partition("period").isin(changed))
+        years = {label if label == UNDATED else f"{label[:4]}-01-01" for label in changed}
+        is_stale = replace(summary.layout, span=source.layout.span).holds(changed)
+        kept = summary.read(years).where(~is_stale.eqNullSafe(True))
         summary.replace(years, kept.union(_summarise(source.read(changed), grain)), current)
 
 

@@ -78,7 +78,7 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
             .read()
             .select(
                 F.lit(layout.name).alias("target"),
-                month_of(layout.to_date(layout.time)),
+                month_of(layout.day()),
                 F.expr(f"CAST({amount} AS DECIMAL(28, 2)) AS amount"),
             )
         )
@@ -105,7 +105,7 @@ def _extents(warehouse: Warehouse, moment: str) -> DataFrame:
         .agg(
             F.lit(layout.name).alias("target"),
             F.count("*").alias(f"rows_{moment}"),
-            F.max(layout.to_date(layout.time)).alias(f"newest_{moment}"),
+            F.max(layout.day()).alias(f"newest_{moment}"),
         )
         for layout in FACTS
     )

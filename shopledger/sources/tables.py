@@ -10,47 +10,29 @@ A table takes one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.operators.keys import join_null_safe
 from shopledger.schemas import Columns, ddl, require_columns
 from shopledger.sources.datasets import empty_table, read_parquet
 from shopledger.sources.files import Folder
+from shopledger.sources.layouts import UNDATED, Layout
 
-# A partition is named by the start of an ISO date, such as "2020-08".
-_LABEL_LENGTH = {"day": 10, "month": 7, "year": 4}
-UNDATED = "undated"
-
-
-@dataclass(frozen=True)
-class Layout:
-    """A table's name and columns, the date of a row, and the span of one partition."""
-
-    name: str
-    columns: Columns
-    time: str
-    to_date: Callable[[str], Column] = F.to_date
-    partition_by: str = "month"
-
-    def partition(self, time: str | None = None) -> Column:
-        """The partition of each row, or of another ``time`` of the same type."""
-        day = self.to_date(time or self.time).cast("string")
-        label = F.substring(day, 1, _LABEL_LENGTH[self.partition_by])
-        return F.when(F.length(day) == _LABEL_LENGTH["day"], label).otherwise(UNDATED)
-
-    def partition_of(self, day: date) -> str:
-        return day.isoformat()[: _LABEL_LENGTH[self.partition_by]]
+# What Spark calls the folder of a null partition value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Version:
     """The folders that hold each partition after one change."""
 
+    span: str
     number: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     # Unpartitioned data outside the table that still holds some of the partitions.
@@ -67,12 +49,14 @@ class Table:
         self.path = path.rstrip("/")
         self.layout = layout
         self._versions = Folder(spark, f"{self.path}/versions")
+        # A table keeps the span of partitions that it was created with.
+        self.layout = replace(layout, span=self.version().span)
 
     def version(self, number: int | None = None) -> Version:
         """The newest version, or an earlier one by its number."""
         name = self._versions.last_name("*.json") if number is None else _version_file(number)
         if name is None or number == 0:
-            return Version()
+            return Version(self.layout.span)
         return Version(**json.loads(self._versions.read(name)))
 
     def partitions(self) -> list[str]:
@@ -84,10 +68,10 @@ class Table:
         low, high = self.layout.partition_of(first), self.layout.partition_of(last)
         return [label for label in self.partitions() if low <= label <= high]
 
-    def partitions_of(self, rows: DataFrame, *times: str) -> list[str]:
-        """The partitions that ``rows``, or the given times of theirs, fall into."""
-        labels = F.array(*map(self.layout.partition, times or [self.layout.time]))
-        return sorted(rows.select(F.explode(labels)).agg(F.collect_set("col")).first()[0])
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` fall into."""
+        firsts = rows.select(self.layout.partition()).distinct().collect()
+        return sorted(self.layout.partition_of(first) for (first,) in firsts)
 
     def changed_since(self, number: int) -> list[str]:
         """The partitions that were written or cleared after version ``number``."""
@@ -102,16 +86,20 @@ class Table:
             if partitions is None or label in partitions:
                 written += [f"{self.path}/{name}" for name in folders if name != version.adopted]
                 adopted += [label] if version.adopted in folders else []
-        rows = self._scan(written)
+        scans = [self._scan(written)] if written else []
         if adopted:
-            inherited = self._scan([version.adopted])
-            rows = rows.union(inherited.where(self.layout.partition().isin(adopted)))
-        return rows
+            scans.append(self._scan([version.adopted]).where(self.layout.holds(adopted)))
+        if not scans:
+            return empty_table(self.spark, self.layout.columns)
+        return reduce(DataFrame.union, scans)
 
     def newest(self):
-        """The greatest value of the time column, or None. Reads the last partition only."""
-        dated = [label for label in self.partitions() if label != UNDATED]
-        return self.read([*dated[-1:], UNDATED]).agg(F.max(self.layout.time)).first()[0]
+        """The greatest value of the time column, or None. Skips all but the last partition."""
+        last = self.partitions_between(date.min, date.max)[-1:]
+        rows = self.read([*last, UNDATED])
+        if last:
+            rows = rows.where(self.layout.since(date.fromisoformat(last[0])))
+        return rows.agg(F.max(self.layout.time)).first()[0]
 
     def adopt(self, path: str) -> None:
         """Start the table from existing Parquet data without copying or ever changing it."""
@@ -119,7 +107,7 @@ class Table:
             raise FileExistsError(f"{self.path} already holds a table")
         labels = self.partitions_of(read_parquet(self.spark, path, self.layout.columns))
         address = Folder(self.spark, path).address()
-        self._publish(Version(1, {label: [address] for label in labels}, address))
+        self._publish(Version(self.layout.span, 1, dict.fromkeys(labels, [address]), address))
 
     def append(self, rows: DataFrame) -> None:
         """Add the table's columns of ``rows``. An empty batch changes nothing."""
@@ -155,14 +143,19 @@ class Table:
         for label, folder in self._write(self._conform(rows)).items():
             folders[label] = [*folders.get(label, []), folder]
         if (folders, built_from) != (before.folders, before.built_from):
-            self._publish(Version(before.number + 1, folders, before.adopted, built_from))
+            number = before.number + 1
+            self._publish(replace(before, number=number, folders=folders, built_from=built_from))
 
-    def compact(self, max_folders: int = 1) -> None:
-        """Rewrite the partitions that appends have scattered over more than ``max_folders``."""
-        folders = self.version().folders
-        scattered = [label for label in folders if len(folders[label]) > max_folders]
+    def compact(self) -> None:
+        """Rewrite the partitions that lie in several folders or still in the adopted data."""
+        version = self.version()
+        scattered = [
+            label
+            for label, folders in version.folders.items()
+            if len(folders) > 1 or version.adopted in folders
+        ]
         if scattered:
-            self.replace(scattered, self.read(scattered))
+            self.replace(scattered, self.read(scattered), version.built_from)
 
     def superseded(self) -> list[str]:
         """The table's own folders that it no longer reads, for a retention policy to remove."""
@@ -175,8 +168,6 @@ class Table:
         ]
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return empty_table(self.spark, self.layout.columns)
         # Recursive lookup stops Spark from deriving a column from the folder names.
         reader = self.spark.read.schema(ddl(self.layout.columns))
         return reader.parquet(*paths, recursiveFileLookup=True)
@@ -199,7 +190,8 @@ class Table:
 
     def _folders_of(self, write: str) -> dict[str, str]:
         names = Folder(self.spark, f"{self.path}/{write}").names("part=*")
-        return {name.removeprefix("part="): f"{write}/{name}" for name in names}
+        labels = (name.removeprefix("part=").replace(_NULL_FOLDER, UNDATED) for name in names)
+        return {label: f"{write}/{name}" for label, name in zip(labels, names)}
 
     def _publish(self, version: Version) -> None:
         self._versions.create(_version_file(version.number), json.dumps(asdict(version)))

@@ -1,37 +1,38 @@
 """The warehouse: fact tables, summaries and quarantines under one root folder."""
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 from shopledger import schemas
-from shopledger.functions.times import utc_date
 from shopledger.session import scratch_folder
 from shopledger.sources.datasets import Dataset
-from shopledger.sources.tables import Layout, Table
+from shopledger.sources.layouts import Layout
+from shopledger.sources.tables import Table
 
 ORDER_SALES = Layout("order_sales", schemas.ORDER_SALES, "created_at")
 LEGACY_ORDER_SALES = Layout("legacy_order_sales", schemas.LEGACY_ORDER_SALES, "created_at")
-CALLS = Layout("calls", schemas.CALLS, "start", utc_date)
+CALLS = Layout("calls", schemas.CALLS, "start")
 COST_PER_DAY = Layout("cost_per_day", schemas.COST_PER_DAY, "date")
 ORDER_SOURCE = Layout("order_source", schemas.ORDER_SOURCE, "date")
 FACTS = (ORDER_SALES, COST_PER_DAY, ORDER_SOURCE, CALLS)
 
 SUMMARIES = {
-    grain: Layout(f"orders_by_{grain}", schemas.ORDER_SUMMARY, "period", partition_by="year")
+    grain: Layout(f"orders_by_{grain}", schemas.ORDER_SUMMARY, "period", span="year")
     for grain in ("day", "month", "year")
 }
 
 # ``position`` is null for a whole response. Otherwise ``body`` holds only the rejected element.
 _FINDING = {"position": "int", "verdict": "string"}
 CALL_QUARANTINE = Layout(
-    "call_quarantine", {**schemas.CALL_RESPONSES, **_FINDING}, "fetched_at", partition_by="year"
+    "call_quarantine", {**schemas.CALL_RESPONSES, **_FINDING}, "fetched_at", span="year"
 )
 MARKETING_QUARANTINE = Layout(
     "marketing_quarantine",
     {**schemas.MARKETING_RESPONSES, **_FINDING},
     "fetched_at",
-    partition_by="year",
+    span="year",
 )
 
 # What the streams produce.
@@ -39,13 +40,11 @@ LINE_LOAD = Layout(
     "line_load",
     {"line_number": "string", "window_start": "bigint", "calls": "bigint", "answered": "bigint"},
     "window_start",
-    utc_date,
 )
 MISSED_CALL_ALERTS = Layout(
     "missed_call_alerts",
     {"phone": "string", "start": "bigint", "misses": "bigint", "first_start": "bigint"},
     "start",
-    utc_date,
 )
 CALL_ORDER_MATCHES = Layout(
     "call_order_matches",
@@ -57,7 +56,6 @@ CALL_ORDER_MATCHES = Layout(
         "lead_seconds": "bigint",
     },
     "start",
-    utc_date,
 )
 
 # What the streams have seen so far.
@@ -72,15 +70,13 @@ SEEN_INCOMING = Layout(
         "answered": "boolean",
     },
     "start",
-    utc_date,
 )
-SEEN_MISSES = Layout("seen_misses", {"phone": "string", "start": "bigint"}, "start", utc_date)
+SEEN_MISSES = Layout("seen_misses", {"phone": "string", "start": "bigint"}, "start")
 # A contact is an order if it has an order_id, and otherwise a call.
 SEEN_CONTACTS = Layout(
     "seen_contacts",
     {"phone_key": "string", "second": "bigint", "order_id": "bigint", "entry_id": "string"},
     "second",
-    utc_date,
 )
 # Lines are filed under the time of their order, so that an order's lines lie together.
 SEEN_LINES = Layout(
@@ -128,13 +124,20 @@ STORED_AS = {
 
 
 class Warehouse:
-    """The tables under ``root``, each in a folder of its name."""
+    """The tables under ``root``, each in a folder of its name.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A change rewrites whole partitions, which span a month. Where that is too much data, ``daily``
+    creates tables with a partition per day.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, daily: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.daily = daily
 
     def table(self, layout: Layout) -> Table:
+        if self.daily and layout.span == "month":
+            layout = replace(layout, span="day")
         return Table(self.spark, f"{self.root}/{layout.name}", layout)
 
     def tables(self) -> list[Table]:

@@ -26,11 +26,13 @@ def remember(table: Table, batch: DataFrame, reach: int = 0) -> Surroundings | N
     time, columns = table.layout.time, list(table.layout.columns)
     events = checkpointed(batch.selectExpr(*columns).distinct())
     moments = events.selectExpr(f"explode(array({time} - {reach}, {time}, {time} + {reach})) AS at")
-    first, last, partitions = moments.agg(
-        F.min("at"), F.max("at"), F.collect_set(table.layout.partition("at"))
+    # The struct keeps the null that stands for the undated partition.
+    first, last, days = moments.agg(
+        F.min("at"), F.max("at"), F.collect_set(F.struct(table.layout.partition("at")))
     ).first()
-    if not partitions:
+    if not days:
         return None
+    partitions = [table.layout.partition_of(day) for (day,) in days]
     # Files are sorted by time, so this filter skips most of even the partitions that are read.
     earlier = table.read(partitions).where(F.col(time).between(first, last))
     table.append_new(events, earlier)

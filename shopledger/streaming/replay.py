@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopledger.sources.datasets import Dataset
@@ -14,18 +16,25 @@ def replay(
     tables: Sequence[str],
     stream: Callable[[Warehouse, Arrivals], StreamingQuery],
     deliveries: int = 3,
-    seed: int = 0,
 ) -> Warehouse:
     """Feed every row of ``tables`` to ``stream``, unchanged, and return the warehouse it filled.
 
-    Rows are dealt out to the deliveries at random, so most of them arrive out of order. The
-    stream stops after each delivery and resumes from its saved progress for the next.
+    The stream stops after each delivery and resumes from its saved progress for the next.
     """
     warehouse = scratch_warehouse(dataset)
     arrivals = Arrivals(dataset.spark, f"{warehouse.root}/arrivals", f"{warehouse.root}/progress")
-    shares = {table: dataset.read(table).randomSplit([1.0] * deliveries, seed) for table in tables}
-    for delivery in range(deliveries):
-        for table in tables:
-            shares[table][delivery].write.parquet(f"{arrivals.folder}/{table}.parquet", "append")
+    for delivery in zip(*(_split(dataset.read(table), deliveries) for table in tables)):
+        for table, rows in zip(tables, delivery):
+            rows.write.mode("append").parquet(f"{arrivals.folder}/{table}.parquet")
         stream(warehouse, arrivals).awaitTermination()
     return warehouse
+
+
+def _split(rows: DataFrame, parts: int) -> list[DataFrame]:
+    """Divide rows in the order in which they first arrived, or at random if no id tells it."""
+    serial = next((name for name in ("id", "response_id") if name in rows.columns), None)
+    if serial is None:
+        return rows.randomSplit([1.0] * parts, seed=0)
+    low, high = (end or 0 for end in rows.agg(F.min(serial), F.max(serial)).first())
+    cuts = [low + (high - low + 1) * part // parts for part in range(parts + 1)]
+    return [rows.where(F.col(serial).between(cuts[n], cuts[n + 1] - 1)) for n in range(parts)]

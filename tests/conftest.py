@@ -1,6 +1,7 @@
 import pytest
 
 from shopledger.session import build_session
+from shopledger.sources.tables import Table
 from shopledger.sources.warehouse import Warehouse
 from tests.awkward import AwkwardTables, write_tables
 
@@ -63,3 +64,21 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def stop_before_writing(monkeypatch):
+    """Make the next change of the named table fail, as if the job had been killed there."""
+
+    def arm(name):
+        original = Table.replace
+
+        def replace(table, *arguments, **options):
+            if table.layout.name == name:
+                monkeypatch.setattr(Table, "replace", original)
+                raise InterruptedError(f"stopped before writing {name}")
+            return original(table, *arguments, **options)
+
+        monkeypatch.setattr(Table, "replace", replace)
+
+    return arm

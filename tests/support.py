@@ -1,8 +1,10 @@
 """Building small tables and comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -75,6 +77,12 @@ def values_of(result: DataFrame, column: str) -> list:
     return [value for (value,) in rows_of(result, column)]
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's input tables as views."""
     connection = duckdb.connect()
