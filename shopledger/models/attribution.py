@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shopledger.models.absorption import FAILURE, RATES, START, SUCCESS, solve_chain
 from shopledger.operators.keys import with_group_totals
-from shopledger.session import checkpointed
+from shopledger.session import checkpointed, written
 
 # Keeps the state of a source apart from the start and the ends, whatever the source is called.
 _SOURCE_PREFIX = "via "
@@ -93,7 +93,7 @@ def _rates_by_walking(transitions: DataFrame) -> DataFrame:
                 .agg(F.expr("sum(mass * coalesce(chance, 1)) AS mass"))
                 .where(f"state NOT IN ('{FAILURE}', removed)")
             )
-        walkers = checkpointed(walkers)
+        walkers = written(walkers)
     rates = walkers.where(f"state = '{SUCCESS}'")
     intact = rates.where(f"removed = '{START}'").selectExpr("shop", "mass AS success_rate")
     return rates.join(intact, "shop").selectExpr(

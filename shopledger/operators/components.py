@@ -8,7 +8,7 @@ So a chain of any length takes logarithmically many passes, each on a smaller gr
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.session import checkpointed
+from shopledger.session import checkpointed, written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _simplified(edges: DataFrame) -> DataFrame:
     proper = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return checkpointed(proper.distinct())
+    return written(proper.distinct())
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -13,6 +13,7 @@ from shopledger.operators.order_facts import CRM_TABLES
 from shopledger.plans.calls import sync_calls
 from shopledger.plans.marketing import sync_marketing
 from shopledger.plans.orders import CrmSource, sync_orders
+from shopledger.session import side_by_side
 from shopledger.sources.datasets import Dataset
 from shopledger.sources.warehouse import FACTS, STORED_AS, Warehouse
 
@@ -38,24 +39,16 @@ def sync_warehouse(
     """Run the loads and return each fact table's row count and newest date, before and after.
 
     Orders come from ``crm`` if given, and all else from ``dataset``, whose schemas are checked
-    before anything is written. The jobs are independent, so one that fails does not hold back
-    the others; the failures are raised together at the end.
+    before anything is written. The jobs are independent and run side by side. One that fails does
+    not hold back the others, and the failures are raised together at the end.
     """
     for job in jobs:
         for table in () if job == "orders" and crm else JOB_INPUTS[job]:
             dataset.read(table)
     before = _extents(warehouse, "before")
-    failures = []
-    for job in jobs:
-        try:
-            _run(job, warehouse, dataset, as_of, crm or dataset.crm)
-            log.info("the %s job is done", job)
-        except Exception as failure:
-            log.error("the %s job failed", job)
-            failure.add_note(f"in the {job} job")
-            failures.append(failure)
-    if failures:
-        raise ExceptionGroup("the warehouse is not up to date", failures)
+    side_by_side(
+        warehouse.spark, lambda job: _run(job, warehouse, dataset, as_of, crm), sorted(set(jobs))
+    )
     return before.join(_extents(warehouse, "after"), "target").select(
         "target", "rows_before", "rows_after", "newest_before", "newest_after"
     )
@@ -64,8 +57,9 @@ def sync_warehouse(
 def import_stored_tables(warehouse: Warehouse, dataset: Dataset) -> None:
     """Append every row of an earlier warehouse to the fact tables, leaving out serial ids."""
     stored = {layout.name: dataset.read(STORED_AS[layout.name]) for layout in FACTS}
-    for layout in FACTS:
-        warehouse.table(layout).append(stored[layout.name])
+    side_by_side(
+        warehouse.spark, lambda layout: warehouse.table(layout).append(stored[layout.name]), FACTS
+    )
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
@@ -89,13 +83,20 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _run(job: str, warehouse: Warehouse, dataset: Dataset, as_of: datetime, crm: CrmSource) -> None:
-    if job == "orders":
-        sync_orders(warehouse, crm, as_of)
-    elif job == "marketing":
-        sync_marketing(warehouse, dataset.responses("marketing_responses"), as_of.date())
-    else:
-        sync_calls(warehouse, dataset.responses("call_responses"), as_of)
+def _run(
+    job: str, warehouse: Warehouse, dataset: Dataset, as_of: datetime, crm: CrmSource | None
+) -> None:
+    try:
+        if job == "orders":
+            sync_orders(warehouse, crm or dataset.crm, as_of)
+        elif job == "marketing":
+            sync_marketing(warehouse, dataset.responses("marketing_responses"), as_of.date())
+        else:
+            sync_calls(warehouse, dataset.responses("call_responses"), as_of)
+    except Exception:
+        log.error("the %s job failed", job)
+        raise
+    log.info("the %s job is done", job)
 
 
 def _extents(warehouse: Warehouse, moment: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
@@ -55,6 +57,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as a Parquet table, for use in loops.
+
+    A checkpoint inherits its plan's size estimate, which every join multiplies. After a dozen
+    passes the optimizer would spend minutes on numbers with millions of digits.
+    """
+    folder = scratch_folder(rows.sparkSession, "pass")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions. Blocks of a lost executor are recomputed."""
@@ -63,3 +76,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def side_by_side[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Run ``job`` for a few independent items at once, so that each fills the others' idle time.
+
+    All run to their end. If any failed, the failures are then raised as an ``ExceptionGroup``.
+    """
+    with ThreadPoolExecutor() as threads:
+        runs = [threads.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    if failures := [run.exception() for run in runs if run.exception()]:
+        raise ExceptionGroup(f"{len(failures)} of {len(runs)} jobs failed", failures)
+    return [run.result() for run in runs]
