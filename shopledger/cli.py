@@ -10,20 +10,20 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
-from functools import partial
+from datetime import date
+from functools import cached_property, partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.audits import queries as audit_queries
-from shopledger.functions.times import calendar_span, parse_timestamp, to_epoch
+from shopledger.functions.times import calendar_span, parse_timestamp, to_epoch, utc_now
 from shopledger.models import queries as model_queries
 from shopledger.operators.cursors import CallRules, OrderRules, shop_ranges
 from shopledger.operators.order_facts import LEGACY_LINE_STATUSES, order_facts
 from shopledger.plans import calls, fetching, marketing, orders
 from shopledger.plans import queries as job_queries
-from shopledger.plans.databases import publish_tables
+from shopledger.plans.databases import publish_tables, sync_orders_to_database
 from shopledger.plans.merges import upsert
 from shopledger.plans.summaries import refresh_summaries
 from shopledger.plans.warehouse import (
@@ -63,15 +63,26 @@ STREAMS = {
     "call-order-matches": call_streams.stream_call_order_matches,
 }
 
+_SECRET_VARIABLES = (
+    "SHOPLEDGER_CRM_URL",
+    "SHOPLEDGER_CRM_PASSWORD",
+    "SHOPLEDGER_TARGET_URL",
+    "SHOPLEDGER_TARGET_PASSWORD",
+    "SHOPLEDGER_TOKEN",
+)
+
 _ARGUMENTS = {
-    "--input": {"required": True, "help": "folder with a <table>.parquet for each input table"},
+    "--input": {"help": "folder with a <table>.parquet for each input table"},
     "--warehouse": {"required": True, "help": "root folder of the warehouse"},
     "--as-of": {"type": parse_timestamp, "help": "ISO time to load up to, UTC (default: now)"},
+    "--fetched-since": {"type": parse_timestamp, "help": "skip responses fetched before this"},
     "--jobs": {"nargs": "+", "choices": list(JOB_INPUTS), "default": list(JOB_INPUTS)},
     "--line-statuses": {"nargs": "+", "type": int, "default": LEGACY_LINE_STATUSES},
     "--after": {"required": True, "help": "ISO time after which orders are deleted"},
     "--date": {"required": True, "type": date.fromisoformat},
+    "--since": {"type": date.fromisoformat, "help": "send only the partitions from this date on"},
     "--only": {"type": date.fromisoformat, "help": "fetch this date again, not what is missing"},
+    "--failed": {"action": "store_true", "help": "fetch again what never got a good answer"},
     "--unit": {"choices": ["day", "month"], "default": "day"},
     "--zone": {"default": "UTC", "help": "time zone in which the day or month is reckoned"},
     "--shops": {"nargs": "+", "help": "default: all known shops"},
@@ -89,10 +100,26 @@ class Run:
     def __init__(self, spark: SparkSession, options: argparse.Namespace):
         self.spark = spark
         self.options = options
-        now = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
-        self.as_of = getattr(options, "as_of", None) or now
-        self.dataset = Dataset(spark, options.input) if "input" in options else None
-        self.warehouse = Warehouse(spark, options.warehouse) if "warehouse" in options else None
+        self.as_of = options.as_of or utc_now()
+
+    @cached_property
+    def dataset(self) -> Dataset:
+        if self.options.input is None:
+            raise ValueError("--input is needed, unless a command reads only the CRM database")
+        return Dataset(self.spark, self.options.input, self.options.fetched_since)
+
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.options.warehouse, self.options.daily_partitions)
+
+    @property
+    def arrivals(self) -> Arrivals:
+        progress = f"{self.warehouse.root}/progress"
+        return Arrivals(self.spark, self.dataset.folder, progress, self.options.every)
+
+    @property
+    def next_call_second(self) -> int:
+        return CallRules().resume_second(self.warehouse.calls.newest())
 
     def database(self, role: str) -> Database | None:
         prefix = f"SHOPLEDGER_{role}_"
@@ -106,6 +133,12 @@ class Run:
     def crm(self) -> orders.CrmSource:
         return (self.database("CRM") or self.dataset).crm
 
+    @property
+    def target(self) -> Database:
+        if target := self.database("TARGET"):
+            return target
+        raise ValueError("SHOPLEDGER_TARGET_URL is not set")
+
     @property
     def service(self) -> RangeService:
         return RangeService(self.options.address, os.environ.get("SHOPLEDGER_TOKEN", ""))
@@ -180,26 +213,40 @@ def backfill_marketing(run: Run) -> None:
 
 def fetch_calls(run: Run) -> None:
     """Ask the call service for what the warehouse lacks, and land it in the input folder."""
-    if run.options.only:
-        first, last = calendar_span(run.options.only, run.options.unit, run.options.zone)
+    options = run.options
+    if options.failed:
+        ranges = fetching.unanswered_calls(run.dataset.responses("call_responses"))
+    elif options.only:
+        span = calendar_span(options.only, options.unit, options.zone)
+        ranges = fetching.span_of_seconds(run.spark, *span)
     else:
-        first, last = CallRules().resume_second(run.warehouse.calls.newest()), to_epoch(run.as_of)
-    requests = fetching.call_slices(run.spark, first, last)
-    fetching.land_answers(run.service, requests, run.dataset.path("call_responses"), run.as_of)
+        ranges = fetching.span_of_seconds(run.spark, run.next_call_second, to_epoch(run.as_of))
+    requests = fetching.call_slices(ranges)
+    fetching.land_answers(run.service, requests, run.dataset.path("call_responses"), utc_now())
 
 
 def fetch_marketing(run: Run) -> None:
     """Ask the marketing service for each shop's missing days, and land them likewise."""
-    costs = run.warehouse.cost_per_day.read()
+    options, costs = run.options, run.warehouse.cost_per_day.read()
     shops = costs.select("shop").distinct()
-    if run.options.shops:
-        shops = run.spark.createDataFrame([(shop,) for shop in run.options.shops], "shop string")
-    if run.options.only:
-        ranges = shops.withColumns(dict.fromkeys(["range_from", "range_to"], F.lit(run.options.only)))
+    if options.shops:
+        shops = run.spark.createDataFrame([(shop,) for shop in options.shops], "shop string")
+    if options.failed:
+        ranges = fetching.unanswered_marketing(run.dataset.responses("marketing_responses"))
+        ranges = ranges.join(shops, "shop", "left_semi") if options.shops else ranges
+    elif options.only:
+        day = F.lit(options.only)
+        ranges = shops.withColumns({"range_from": day, "range_to": day})
     else:
         ranges = shop_ranges(shops, costs, run.as_of.date())
     requests = fetching.marketing_slices(ranges)
-    fetching.land_answers(run.service, requests, run.dataset.path("marketing_responses"), run.as_of)
+    fetching.land_answers(run.service, requests, run.dataset.path("marketing_responses"), utc_now())
+
+
+def poll_calls(run: Run) -> None:
+    """Keep asking the call service for the latest calls, and land them in the input folder."""
+    poller = call_streams.poll_call_service(run.arrivals, run.service, run.next_call_second)
+    poller.awaitTermination()
 
 
 def stream(run: Run) -> None:
@@ -207,17 +254,17 @@ def stream(run: Run) -> None:
     start = STREAMS[run.options.stream]
     if start is stream_order_facts:
         start = partial(start, source=run.crm)
-    progress = f"{run.warehouse.root}/progress"
-    arrivals = Arrivals(run.spark, run.dataset.folder, progress, run.options.every)
-    start(run.warehouse, arrivals).awaitTermination()
+    start(run.warehouse, run.arrivals).awaitTermination()
 
 
 def publish(run: Run) -> None:
     """Mirror the fact tables and summaries into the target database."""
-    target = run.database("TARGET")
-    if target is None:
-        raise ValueError("SHOPLEDGER_TARGET_URL is not set")
-    publish_tables(run.warehouse, target, [*FACTS, *SUMMARIES.values()])
+    publish_tables(run.warehouse, run.target, [*FACTS, *SUMMARIES.values()], run.options.since)
+
+
+def sync_database_orders(run: Run) -> None:
+    """Keep the order facts current in the target database itself, with no warehouse."""
+    sync_orders_to_database(run.target, run.crm, run.as_of)
 
 
 def compact(run: Run) -> None:
@@ -246,19 +293,21 @@ def query(run: Run) -> None:
 COMMANDS: dict[Callable[[Run], None], str] = {
     adopt: "--input --warehouse",
     import_tables: "--input --warehouse",
-    sync: "--input --warehouse --as-of --jobs",
+    sync: "--input --warehouse --as-of --jobs --fetched-since",
     sync_legacy_orders: "--input --warehouse --as-of --line-statuses",
     catch_up_orders: "--input --warehouse --as-of",
     restate_orders: "--input --warehouse --as-of",
     purge_orders: "--warehouse --after",
     merge_orders: "--input --warehouse --as-of",
-    merge_calls: "--input --warehouse",
+    merge_calls: "--input --warehouse --fetched-since",
     backfill_calls: "--input --warehouse --date --unit --zone",
     backfill_marketing: "--input --warehouse --date --shops",
-    fetch_calls: "--input --warehouse --address --as-of --only --unit --zone",
-    fetch_marketing: "--input --warehouse --address --as-of --only --shops",
+    fetch_calls: "--input --warehouse --address --as-of --only --failed --unit --zone",
+    fetch_marketing: "--input --warehouse --address --as-of --only --failed --shops",
+    poll_calls: "--input --warehouse --address --every",
     stream: "stream --input --warehouse --every",
-    publish: "--warehouse",
+    publish: "--warehouse --since",
+    sync_database_orders: "--input --as-of",
     compact: "--warehouse",
     list_superseded: "--warehouse",
     query: "query --input --output",
@@ -270,11 +319,7 @@ class _WithoutSecrets(logging.Formatter):
 
     def format(self, record: logging.LogRecord) -> str:
         text = super().format(record)
-        secrets = [
-            value
-            for name, value in os.environ.items()
-            if value and name.startswith("SHOPLEDGER_") and name.endswith(("URL", "PASSWORD", "TOKEN"))
-        ]
+        secrets = filter(None, map(os.environ.get, _SECRET_VARIABLES))
         for secret in sorted(secrets, key=len, reverse=True):
             text = text.replace(secret, "***")
         return text
@@ -286,9 +331,13 @@ def build_parser() -> argparse.ArgumentParser:
     for command, arguments in COMMANDS.items():
         name, purpose = command.__name__.replace("_", "-"), command.__doc__
         subparser = commands.add_parser(name, help=purpose, description=purpose)
-        subparser.set_defaults(command=command)
+        subparser.set_defaults(command=command, as_of=None, fetched_since=None)
         for argument in arguments.split():
             subparser.add_argument(argument, **_ARGUMENTS[argument])
+        if "--warehouse" in arguments:
+            subparser.add_argument(
+                "--daily-partitions", action="store_true", help="partition new tables by day"
+            )
     return parser
 
 

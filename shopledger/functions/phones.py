@@ -20,4 +20,5 @@ def is_customer(phone_key: str = "phone_key") -> Column:
 
 def outside_phone() -> Column:
     """The phone of a call's other party: the caller if it is incoming, the callee if outgoing."""
-    return phone_of(F.expr("CASE call_type WHEN 'in' THEN from_number WHEN 'out' THEN to_number END"))
+    number = F.expr("CASE call_type WHEN 'in' THEN from_number WHEN 'out' THEN to_number END")
+    return phone_of(number)

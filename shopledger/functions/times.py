@@ -17,6 +17,11 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _IN_CALENDAR = "BETWEEN -62135596800 AND 253402300799"
 
 
+def utc_now() -> datetime:
+    """The current second as a zone-less UTC time."""
+    return datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
+
+
 def parse_timestamp(text: str) -> datetime:
     """Read an ISO date or timestamp as zone-less UTC; anything else raises ``ValueError``."""
     moment = datetime.fromisoformat(text)

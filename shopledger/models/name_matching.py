@@ -35,10 +35,9 @@ def named_orders(crm_orders: DataFrame, facts: DataFrame) -> DataFrame:
     columns = ("order_number", "created_at", "client_name", "phone_key")
     current = crm_orders.selectExpr("id AS order_id", *columns, "concat('id ', shop_id) AS shop")
     stored = facts.selectExpr(*columns, "concat('title ', project_name) AS shop")
+    anonymous = stored.where(~is_customer()).distinct()
+    archived = join_null_safe(anonymous, current, ["order_number", "created_at"], "left_anti")
     # Stored orders with a phone all stay, since they show which customers a shop title has.
-    archived = join_null_safe(
-        stored.where(~is_customer()).distinct(), current, ["order_number", "created_at"], "left_anti"
-    )
     earlier = stored.where(is_customer()).union(archived)
     return current.unionByName(earlier, allowMissingColumns=True)
 
@@ -102,12 +101,12 @@ def _keys(names: DataFrame) -> DataFrame:
                                array_join(sort_array(split({shortened}, ' ')), ' '), NULL)""",
         "single_word": "get(words, cut)",
     }
-    labelled = ", ".join(f"struct('{kind}' AS kind, {form} AS form)" for kind, form in forms.items())
+    pairs = ", ".join(f"struct('{kind}' AS kind, {form} AS form)" for kind, form in forms.items())
     return (
         names.where("name != ''")
         .selectExpr("*", "split(name, ' ') AS words")
         .selectExpr("*", "explode(sequence(0, length(name))) AS cut")
-        .selectExpr(*names.columns, f"inline(array({labelled}))")
+        .selectExpr(*names.columns, f"inline(array({pairs}))")
         .where("form IS NOT NULL")
         .selectExpr(*names.columns, "kind", "xxhash64(kind, form) AS key")
     )

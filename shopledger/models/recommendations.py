@@ -35,7 +35,8 @@ def recommend_variants(lines: DataFrame, orders: DataFrame, cutoff: date, count:
         .agg(F.expr("count(*) AS orders"), F.expr("max_by(shop_id, order_id) AS shop_id"))
     )
     customers = checkpointed(_profiles(owned, count))
-    owned = checkpointed(owned.join(customers, "phone_key").select("phone_key", "profile", "variant"))
+    profiled = owned.join(customers, "phone_key")
+    owned = checkpointed(profiled.select("phone_key", "profile", "variant"))
     rankings = checkpointed(_profile_rankings(customers, _peer_rankings(owned, customers)))
 
     on_page = (

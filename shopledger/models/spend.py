@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.operators.customers import daily_sales
+from shopledger.operators.marketing_feed import DAY_KEY
 from shopledger.operators.ranking import numbered_within
 from shopledger.reports.advertising import is_earning, sales_by_last_source
 from shopledger.session import checkpointed
@@ -30,8 +31,9 @@ _PORTIONS = 20
 def linear_response(facts: DataFrame, costs: DataFrame) -> DataFrame:
     """Each shop's least-squares line of daily orders on daily spend."""
     spend = costs.where("cost IS NOT NULL").groupBy("shop", "date").agg(F.sum("cost").alias("x"))
-    orders = daily_sales(facts).selectExpr("project_name AS shop", "day AS date", "order_count AS y")
+    orders = daily_sales(facts).select("project_name", "day", "order_count").toDF(*DAY_KEY, "y")
     fitted = "min(x) < max(x)"
+    explained = "pow(regr_sxy(y, x), 2) / (regr_sxx(y, x) * regr_syy(y, x))"
     return (
         spend.join(orders, ["shop", "date"], "left")
         .fillna({"y": 0})
@@ -40,10 +42,7 @@ def linear_response(facts: DataFrame, costs: DataFrame) -> DataFrame:
             F.expr("count(*) AS day_count"),
             F.expr(f"IF({fitted}, regr_intercept(y, x), NULL) AS intercept"),
             F.expr(f"IF({fitted}, regr_slope(y, x) * sign(max(y) - min(y)), NULL) AS slope"),
-            F.expr(
-                f"""IF({fitted} AND min(y) < max(y),
-                       pow(regr_sxy(y, x), 2) / (regr_sxx(y, x) * regr_syy(y, x)), NULL) r_squared"""
-            ),
+            F.expr(f"IF({fitted} AND min(y) < max(y), {explained}, NULL) AS r_squared"),
         )
     )
 

@@ -59,4 +59,5 @@ def numbered_within(
 
 def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Label rows with their sorted range. The bounds are sampled, so they must be made final."""
-    return checkpointed(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order)
+    return checkpointed(ranged.withColumn("_range", F.spark_partition_id()))

@@ -38,14 +38,13 @@ def explode_elements(
     request = [name for name in parsed.columns if name not in ("body", "document")]
 
     def judged(element: Column, position: Column) -> Column:
-        original = F.try_variant_get("document", F.format_string(f"{path}[%d]", position), "variant")
-        text = F.when(~is_usable(element), F.to_json(original))
+        place = F.format_string(f"{path}[%d]", position)
+        original = F.to_json(F.try_variant_get("document", place, "variant"))
+        text = F.when(~is_usable(element), original)
         return F.struct(element.alias("fields"), text.alias("rejected"))
 
     elements = F.try_variant_get("document", path, f"array<struct<{ddl(fields)}>>")
-    content = F.expr(
-        "CASE WHEN elements IS NULL THEN 'no_data' WHEN size(elements) = 0 THEN 'empty' ELSE 'ok' END"
-    )
+    content = F.expr("IF(elements IS NULL, 'no_data', IF(size(elements) = 0, 'empty', 'ok'))")
     return (
         parsed.withColumn("elements", F.transform(elements, judged))
         .withColumn("verdict", F.coalesce(fault, content))

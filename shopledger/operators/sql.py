@@ -73,7 +73,7 @@ def documents(responses: str) -> str:
 def _call_field(name: str) -> str:
     text = f"json_extract_string(element, '$.{name}')"
     if CALLS[name] == "bigint":
-        text = f"CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN try_cast({text} AS BIGINT) END"
+        text = f"if(regexp_full_match({text}, '-?[0-9]+'), try_cast({text} AS BIGINT), NULL)"
     return f'{text} AS "{name}"'
 
 

@@ -16,6 +16,7 @@ from shopledger.operators.cursors import CallRules, last_value
 from shopledger.operators.intervals import covered_spans, with_coverage
 from shopledger.plans.merges import upsert
 from shopledger.plans.quarantine import CALL_FEED, screened
+from shopledger.session import written
 from shopledger.sources.warehouse import Warehouse
 
 
@@ -38,10 +39,10 @@ def sync_calls(
     """
     table = warehouse.calls
     first = rules.resume_second(table.newest()) - int(lookback.total_seconds())
-    with screened(warehouse, CALL_FEED, responses) as decoded:
-        due = call_records(decoded).where(F.col("start").between(first, to_epoch(as_of)))
-        overlap = table.partitions_between(from_epoch(first), as_of) if lookback else []
-        table.append_new(due.distinct(), table.read(overlap))
+    overlap = table.partitions_between(from_epoch(first), as_of) if lookback else []
+    due = f"start BETWEEN {first} AND {to_epoch(as_of)}"
+    with screened(warehouse, CALL_FEED, responses, due) as decoded:
+        table.append_new(call_records(decoded).distinct(), table.read(overlap))
 
 
 def backfill_calls(
@@ -55,10 +56,13 @@ def backfill_calls(
     table = warehouse.calls
     first, last = calendar_span(day, unit, zone)
     partitions = table.partitions_between(from_epoch(first), from_epoch(last))
-    with screened(warehouse, CALL_FEED, responses) as decoded:
+    # A response's first element stands for the response, so it is kept wherever it starts.
+    wanted = f"position = 0 OR start BETWEEN {first} AND {last}"
+    with screened(warehouse, CALL_FEED, responses, wanted) as decoded:
         successes = decoded.where("verdict = 'empty' OR position = 0")
-        spans = covered_spans(successes, first, last)
-        records = call_records(decoded).where(F.col("start").between(first, last)).distinct()
+        # Written, the spans have a known size, so Spark need not shuffle the calls to join them.
+        spans = written(covered_spans(successes, first, last))
+        records = call_records(decoded).distinct()
         fresh = with_coverage(records, "start", spans).where("covered")
         kept = with_coverage(table.read(partitions), "start", spans).where("NOT covered")
         table.replace(partitions, kept.union(fresh))

@@ -2,24 +2,30 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions.times import timestamp_lit
-from shopledger.operators.call_feed import decode_calls
+from shopledger.operators.call_feed import call_requests, decode_calls
 from shopledger.operators.cursors import CallRules, MarketingRules
+from shopledger.operators.intervals import uncovered_ranges
 from shopledger.operators.marketing_feed import decode_marketing, with_entry_counts
 from shopledger.session import checkpointed
 from shopledger.sources.files import Folder
 from shopledger.sources.services import RangeService
 
 
-def call_slices(
-    spark: SparkSession, first: int, last: int, rules: CallRules = CallRules()
-) -> DataFrame:
-    """Consecutive requests that cover the epoch seconds from ``first`` through ``last``."""
-    return spark.range(first, last + 1, rules.slice_seconds).selectExpr(
-        "id AS date_from", f"least(id + {rules.slice_seconds - 1}, {last}) AS date_to"
+def span_of_seconds(spark: SparkSession, first: int, last: int) -> DataFrame:
+    """The epoch seconds from ``first`` through ``last`` as a range for ``call_slices``."""
+    return spark.range(1).selectExpr(f"{first}L AS range_from", f"{last}L AS range_to")
+
+
+def call_slices(ranges: DataFrame, rules: CallRules = CallRules()) -> DataFrame:
+    """Consecutive requests that cover the seconds from each ``range_from`` through ``range_to``."""
+    length = rules.slice_seconds
+    starts = f"IF(range_from <= range_to, sequence(range_from, range_to, {length}), NULL)"
+    return ranges.selectExpr("range_to", f"explode({starts}) AS date_from").selectExpr(
+        "date_from", f"least(date_from + {length - 1}, range_to) AS date_to"
     )
 
 
@@ -31,6 +37,36 @@ def marketing_slices(ranges: DataFrame, rules: MarketingRules = MarketingRules()
     )
 
 
+def unanswered_calls(responses: DataFrame) -> DataFrame:
+    """The ranges of seconds to ask for again, because no request for them succeeded."""
+    gaps = uncovered_ranges(call_requests(responses))
+    return gaps.selectExpr("gap_from AS range_from", "gap_to AS range_to")
+
+
+def unanswered_marketing(responses: DataFrame) -> DataFrame:
+    """Each shop's runs of dates to ask for again, because every request for them failed.
+
+    A request counts only for dates that were over when it was made.
+    """
+    asked = (
+        decode_marketing(responses)
+        .where("coalesce(position, 0) = 0")
+        .withColumn("date_to", F.least("date_to", F.date_sub("fetched_at", 1)))
+        .where("date_from <= date_to")
+        .selectExpr("shop", "verdict", "explode(sequence(date_from, date_to)) AS date")
+    )
+    place = F.row_number().over(Window.partitionBy("shop").orderBy("date"))
+    return (
+        asked.groupBy("shop", "date")
+        .agg(F.expr("bool_or(verdict IN ('ok', 'empty')) AS answered"))
+        .where("NOT answered")
+        .withColumn("run", F.date_sub("date", place))
+        .groupBy("shop", "run")
+        .agg(F.min("date").alias("range_from"), F.max("date").alias("range_to"))
+        .drop("run")
+    )
+
+
 def land_answers(
     service: RangeService, requests: DataFrame, folder: str, fetched_at: datetime
 ) -> DataFrame:

@@ -31,12 +31,17 @@ MARKETING_FEED = Feed("marketing", "marketing_responses", decode_marketing, MARK
 def set_aside(warehouse: Warehouse, feed: Feed, decoded: DataFrame) -> None:
     """Add failed responses and unusable elements to the feed's quarantine, each only once."""
     quarantine = warehouse.table(feed.quarantine)
-    quarantine.append_new(rejects(decoded), quarantine.read())
+    quarantine.append_new(rejects(decoded), quarantine.read().select("response_id", "position"))
 
 
 @contextmanager
-def screened(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> Iterator[DataFrame]:
-    """Decode ``responses`` once, quarantine what is bad and hand over the decoded frame."""
-    with cached(feed.decode(responses)) as decoded:
+def screened(
+    warehouse: Warehouse, feed: Feed, responses: DataFrame, wanted: str = "true"
+) -> Iterator[DataFrame]:
+    """Decode ``responses`` once, quarantine what is bad and hand over the decoded frame.
+
+    Of the usable elements, only those that pass the SQL test ``wanted`` are kept in memory.
+    """
+    with cached(feed.decode(responses).where(f"NOT usable OR ({wanted})")) as decoded:
         set_aside(warehouse, feed, decoded)
         yield decoded

@@ -22,7 +22,7 @@ from shopledger.operators.keys import latest_per_key
 from shopledger.operators.order_facts import LEGACY_LINE_STATUSES, enriched_lines, order_facts
 from shopledger.operators.responses import response_verdicts
 from shopledger.operators.rollups import summary_changes
-from shopledger.plans import calls, marketing, orders
+from shopledger.plans import calls, fetching, marketing, orders
 from shopledger.plans.merges import upsert
 from shopledger.plans.quarantine import CALL_FEED, MARKETING_FEED, screened
 from shopledger.plans.summaries import read_summaries, refresh_summaries
@@ -307,6 +307,12 @@ def marketing_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def marketing_refetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests to send again for the shop days that only failed responses asked for."""
+    responses = Dataset(spark, data_dir).responses("marketing_responses")
+    return fetching.marketing_slices(fetching.unanswered_marketing(responses))
+
+
 def response_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every landed response of both feeds. The bad ones go to the quarantines."""
     dataset = Dataset(spark, data_dir)

@@ -251,6 +251,20 @@ RESPONSE_QUARANTINE = f"""
     UNION ALL
     {_verdicts("calls", "call_responses", CALL_RECORDS, "$", _CALL_FAULTS)}"""
 
+MARKETING_REFETCH_REQUESTS = f"""
+    WITH asked AS (
+        SELECT shop, verdict, unnest(generate_series(
+            date_from, least(date_to, fetched_at::DATE - 1), INTERVAL 1 DAY))::DATE AS date
+        FROM marketing_responses JOIN ({RESPONSE_QUARANTINE}) USING (response_id)
+        WHERE feed = 'marketing'),
+    runs AS (
+        SELECT *, date - (row_number() OVER (PARTITION BY shop ORDER BY date))::INT AS run
+        FROM (SELECT shop, date FROM asked
+              EXCEPT SELECT shop, date FROM asked WHERE verdict IN ('ok', 'empty')))
+    SELECT shop, min(date) AS date_from, max(date) AS date_to
+    FROM (SELECT *, (date - min(date) OVER (PARTITION BY shop, run)) // 11 AS request FROM runs)
+    GROUP BY shop, run, request"""
+
 LOAD_CURSORS = f"""
     SELECT 'orders' AS feed, NULL::VARCHAR AS shop, max(created_at) AS newest,
            NULL::TIMESTAMP AS last_inserted, {_resume("stored_order_sales")} AS resume_from

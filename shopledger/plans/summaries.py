@@ -32,7 +32,7 @@ def read_summaries(warehouse: Warehouse) -> DataFrame:
 
 
 def _refresh(summary: Table, grain: str, source: Table, rebuild: bool) -> None:
-    current, reflected = source.version().number, summary.version().built_from
+    current, reflected = source.version().number, summary.version().reflects
     if rebuild or reflected is None:
         summary.replace(summary.partitions(), _summarise(source.read(), grain), current)
     elif reflected != current:

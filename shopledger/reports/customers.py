@@ -104,7 +104,8 @@ def identity_groups(calls: DataFrame, facts: DataFrame) -> DataFrame:
         calls.select(outside_phone().alias("phone"), "client").where("phone IS NOT NULL").distinct()
     )
     # Linking a card's phones to the least of them connects them without forming all pairs.
-    links = with_group_totals(contacts.where("client != ''"), ["client"], "phone", b=(F.min, "phone"))
+    on_cards = contacts.where("client != ''")
+    links = with_group_totals(on_cards, ["client"], "phone", b=(F.min, "phone"))
     components = connected_components(links.selectExpr("phone AS a", "b"))
     sales = (
         facts.where("phone_key IS NOT NULL")

@@ -58,12 +58,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """Like ``checkpointed``, but as a Parquet table, for use in loops.
+    """Like ``checkpointed``, but as a Parquet table, whose true size the optimizer knows.
 
-    A checkpoint inherits its plan's size estimate, which every join multiplies. After a dozen
-    passes the optimizer would spend minutes on numbers with millions of digits.
+    A checkpoint inherits its plan's size estimate, which every join multiplies. In a loop the
+    optimizer would soon spend minutes on numbers with millions of digits.
     """
-    folder = scratch_folder(rows.sparkSession, "pass")
+    folder = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

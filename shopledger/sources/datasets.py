@@ -3,9 +3,11 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shopledger.functions.times import timestamp_lit
 from shopledger.operators.order_facts import CRM_TABLES, Crm, created_between
-from shopledger.schemas import INPUTS, Columns, require_columns
+from shopledger.schemas import INPUTS, Columns, ddl, require_columns
 
 
 def empty_table(spark: SparkSession, columns: Columns) -> DataFrame:
@@ -25,21 +27,28 @@ def read_parquet(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
 
 
 class Dataset:
-    """A folder with one ``<table>.parquet`` file or subfolder for each input table."""
+    """A folder with one ``<table>.parquet`` file or subfolder for each input table.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``fetched_since`` leaves out older responses, so that a frequent load does not decode years
+    of them again.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, fetched_since: datetime | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self._opened: dict[str, DataFrame] = {}
+        self.fetched_since = fetched_since
+        self._checked: set[str] = set()
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
-        """One input table. Raises if it is missing or differs from its declared schema."""
-        if table not in self._opened:
-            self._opened[table] = read_parquet(self.spark, self.path(table), INPUTS[table])
-        return self._opened[table]
+        """One input table as it is now. Raises if it is missing or has the wrong schema."""
+        if table in self._checked:
+            return self.spark.read.schema(ddl(INPUTS[table])).parquet(self.path(table))
+        rows = read_parquet(self.spark, self.path(table), INPUTS[table])
+        self._checked.add(table)
+        return rows
 
     def responses(self, table: str) -> DataFrame:
         """Landed responses, spread over all cores if they lie in just a few files.
@@ -47,6 +56,8 @@ class Dataset:
         JSON compresses so well that file sizes understate the work of decoding it.
         """
         rows = self.read(table)
+        if self.fetched_since:
+            rows = rows.where(F.col("fetched_at") >= timestamp_lit(self.fetched_since))
         cores = self.spark.sparkContext.defaultParallelism
         return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, "response_id")
 

@@ -62,6 +62,10 @@ class Layout:
         """The SQL test for rows of ``day`` or earlier."""
         return f"{self.time} <= {self._literal(datetime.combine(day, time.max))}"
 
-    def _literal(self, moment: datetime) -> str:
+    def value_at(self, moment: datetime) -> datetime | date | int:
+        """What the time column holds for a row of that moment."""
         kind = self.columns[self.time]
-        return str(to_epoch(moment)) if kind == "bigint" else f"CAST('{moment}' AS {kind})"
+        return {"bigint": to_epoch(moment), "date": moment.date()}.get(kind, moment)
+
+    def _literal(self, moment: datetime) -> str:
+        return f"CAST('{self.value_at(moment)}' AS {self.columns[self.time]})"

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.operators.keys import join_null_safe
-from shopledger.schemas import Columns, ddl, require_columns
+from shopledger.schemas import ddl, require_columns
 from shopledger.sources.datasets import empty_table, read_parquet
 from shopledger.sources.files import Folder
 from shopledger.sources.layouts import UNDATED, Layout
@@ -37,8 +37,8 @@ class Version:
     folders: dict[str, list[str]] = field(default_factory=dict)
     # Unpartitioned data outside the table that still holds some of the partitions.
     adopted: str | None = None
-    # For a derived table, the version of its source that it reflects.
-    built_from: int | None = None
+    # The state of its source that the table reflects: a version number, or a time of loading.
+    reflects: int | None = None
 
 
 class Table:
@@ -109,13 +109,13 @@ class Table:
         address = Folder(self.spark, path).address()
         self._publish(Version(self.layout.span, 1, dict.fromkeys(labels, [address]), address))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, reflects: int | None = None) -> None:
         """Add the table's columns of ``rows``. An empty batch changes nothing."""
-        self.replace([], rows)
+        self.replace([], rows, reflects)
 
     def append_new(self, rows: DataFrame, known: DataFrame) -> None:
-        """Add those of ``rows`` that are not in ``known``, the part of the table they may be in."""
-        self.append(join_null_safe(rows, known, list(self.layout.columns), "left_anti"))
+        """Add those of ``rows`` that equal no row of ``known`` in its columns."""
+        self.append(join_null_safe(rows, known, known.columns, "left_anti"))
 
     def overwrite(self, rows: DataFrame) -> None:
         self.replace(self.partitions(), rows)
@@ -135,16 +135,16 @@ class Table:
         self.replace(partitions, kept.union(self._conform(rows)))
 
     def replace(
-        self, partitions: Collection[str], rows: DataFrame, built_from: int | None = None
+        self, partitions: Collection[str], rows: DataFrame, reflects: int | None = None
     ) -> None:
         """In one step, clear ``partitions`` and add ``rows`` wherever they belong."""
         before = self.version()
         folders = {label: held for label, held in before.folders.items() if label not in partitions}
         for label, folder in self._write(self._conform(rows)).items():
             folders[label] = [*folders.get(label, []), folder]
-        if (folders, built_from) != (before.folders, before.built_from):
+        if folders != before.folders:
             number = before.number + 1
-            self._publish(replace(before, number=number, folders=folders, built_from=built_from))
+            self._publish(replace(before, number=number, folders=folders, reflects=reflects))
 
     def compact(self) -> None:
         """Rewrite the partitions that lie in several folders or still in the adopted data."""
@@ -155,7 +155,7 @@ class Table:
             if len(folders) > 1 or version.adopted in folders
         ]
         if scattered:
-            self.replace(scattered, self.read(scattered), version.built_from)
+            self.replace(scattered, self.read(scattered), version.reflects)
 
     def superseded(self) -> list[str]:
         """The table's own folders that it no longer reads, for a retention policy to remove."""

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopledger.functions.phones import is_customer, phone_of
-from shopledger.functions.times import HOUR_SECONDS, epoch_seconds
+from shopledger.functions.times import HOUR_SECONDS, epoch_seconds, utc_now
 from shopledger.operators.call_feed import CALL_KEY, call_records, decode_calls
 from shopledger.operators.intervals import with_overlapping_buckets
+from shopledger.plans.fetching import call_slices, land_answers
 from shopledger.plans.quarantine import CALL_FEED, screened
 from shopledger.session import checkpointed
+from shopledger.sources.polling import elapsed_seconds
+from shopledger.sources.services import RangeService
 from shopledger.sources.warehouse import (
     CALL_ORDER_MATCHES,
     LINE_LOAD,
@@ -31,6 +34,22 @@ MISSES_FOR_ALERT = 3
 _CALL_ON_LINE = (*CALL_KEY, "line_number")
 
 
+def poll_call_service(
+    arrivals: Arrivals, service: RangeService, first: int, delay_seconds: int = 0
+) -> StreamingQuery:
+    """Keep asking ``service`` for the seconds since the last request, and land its answers.
+
+    They land where the other streams look for them. ``first`` is where a stream without saved
+    progress begins. A delay gives calls time to finish before they are asked for.
+    """
+
+    def fetch(ranges: DataFrame) -> None:
+        land_answers(service, call_slices(ranges), arrivals.path("call_responses"), utc_now())
+
+    ranges = elapsed_seconds(arrivals.spark, first, delay_seconds)
+    return arrivals.start("call_service", ranges, fetch)
+
+
 def stream_calls(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery:
     """Load each distinct call record into the call table once, and quarantine bad input."""
     responses = arrivals.responses("call_responses")

@@ -54,7 +54,7 @@ def add_lines(warehouse: Warehouse, crm: Crm) -> None:
     numbers = lines.select("order_number").distinct()
     orders = checkpointed(join_null_safe(crm.orders, numbers, ["order_number"], "left_semi"))
     if partitions := seen.partitions_of(orders):
-        seen.append(lines.join(seen.read(partitions), "id", "left_anti"))
+        seen.append_new(lines, seen.read(partitions).select("id"))
         facts = order_facts(replace(crm, lines=seen.read(partitions), orders=orders))
         warehouse.order_sales.replace_keys(numbers, facts, partitions)
 

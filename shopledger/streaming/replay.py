@@ -25,7 +25,7 @@ def replay(
     arrivals = Arrivals(dataset.spark, f"{warehouse.root}/arrivals", f"{warehouse.root}/progress")
     for delivery in zip(*(_split(dataset.read(table), deliveries) for table in tables)):
         for table, rows in zip(tables, delivery):
-            rows.write.mode("append").parquet(f"{arrivals.folder}/{table}.parquet")
+            rows.write.mode("append").parquet(arrivals.path(table))
         stream(warehouse, arrivals).awaitTermination()
     return warehouse
 

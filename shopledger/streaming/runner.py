@@ -27,10 +27,13 @@ class Arrivals:
     every: str | None = None
     max_files_per_batch: int = 1_000
 
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
     def read(self, table: str) -> DataFrame:
         reader = self.spark.readStream.schema(ddl(INPUTS[table]))
         reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(f"{self.folder}/{table}.parquet")
+        return reader.parquet(self.path(table))
 
     def responses(self, table: str) -> DataFrame:
         """Arriving responses, spread so that a single file is decoded by all cores."""

@@ -60,7 +60,8 @@ def test_wait_quantiles_are_close_in_rank(spark, folder):
 def test_distinct_customers_are_close(spark, folder):
     groups = exact(
         folder,
-        f"""SELECT grain, date_trunc(grain, created_at)::DATE, project_name, count(DISTINCT phone_key)
+        f"""SELECT grain, date_trunc(grain, created_at)::DATE, project_name,
+                   count(DISTINCT phone_key)
             FROM (SELECT *, unnest(['day', 'month', 'year']) AS grain FROM stored_order_sales)
             WHERE {IS_CUSTOMER} GROUP BY ALL""",
     )

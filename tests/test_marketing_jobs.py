@@ -67,7 +67,11 @@ def test_backfill_touches_only_the_chosen_shops_and_date(spark, loaded):
         marketing.backfill_marketing(
             loaded, frame(spark, "marketing_responses", responses), date(2020, 8, 10), shops=["a"]
         )
-        assert contents(loaded) == [("a", 10, None, "5"), ("a", 11, None, "old"), ("b", 10, 1, None)]
+        assert contents(loaded) == [
+            ("a", 10, None, "5"),
+            ("a", 11, None, "old"),
+            ("b", 10, 1, None),
+        ]
 
 
 def test_deduplicating_rewrites_both_tables(spark, loaded):

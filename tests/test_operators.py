@@ -57,7 +57,7 @@ def test_shared_groups_are_exact_whatever_the_tile_size(spark, min_shared, tile_
     members = [(group, item) for group, items in enumerate(groups) for item in items]
     pairs = shared_groups(numbers(spark, ["group_id", "item"], members), min_shared, tile_size)
     assert rows_of(pairs) == sorted(
-        (a, b, count, totals[a], totals[b]) for (a, b), count in shared.items() if count >= min_shared
+        (a, b, n, totals[a], totals[b]) for (a, b), n in shared.items() if n >= min_shared
     )
 
 
@@ -101,7 +101,8 @@ def test_uncovered_ranges_match_a_walk_over_every_second(spark, seed, success_ra
 
 
 def test_coverage_matches_a_walk_over_every_second(spark):
-    requests = [(-9_000, -3_590), (-5, 3_600), (10, 20), (3_601, 3_601), (3_603, 3_700), (7_199, 10**9)]
+    requests = [(-9_000, -3_590), (-5, 3_600), (10, 20)]
+    requests += [(3_601, 3_601), (3_603, 3_700), (7_199, 10**9)]
     spans = covered_spans(frame(spark, REQUESTS, requests), -4_000, 8_000)
     marked = with_coverage(spark.range(-5_000, 9_000), "id", spans)
     assert marked.count() == 14_000

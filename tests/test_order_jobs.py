@@ -95,6 +95,14 @@ def test_sync_crosses_long_gaps_and_a_rerun_writes_nothing(spark, warehouse):
     assert [table.version() for table in warehouse.tables()] == versions
 
 
+def test_a_rerun_does_not_load_an_order_that_was_merged_into_an_earlier_one(spark, warehouse):
+    twins = [(1, "A", "2020-01-01"), (2, "A", "2020-02-01")]
+    source = crm_source(spark, orders=twins, lines=[(1, 1), (2, 2)])
+    for _ in range(2):
+        orders.load_orders(warehouse.order_sales, source, AS_OF)
+        assert rows_of(warehouse.order_sales.read(), "order_number", "item_count") == [("A", 2)]
+
+
 def test_a_stop_during_the_refresh_is_made_good_by_an_idle_run(
     spark, warehouse, stop_before_writing
 ):

@@ -126,7 +126,7 @@ def test_order_forecast_copes_with_new_and_long_closed_shops(spark):
             {"created_at": "2020-07-01"},
         ],
     )
-    forecast = rows_of(forecast_orders(facts, date(2020, 8, 1), 1), "project_name", "expected_orders")
+    forecast = rows_of(forecast_orders(facts, date(2020, 8, 1), 1).drop("day"))
     assert forecast == [("closed", pytest.approx(0)), ("new", pytest.approx(1))]
 
 

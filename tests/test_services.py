@@ -1,5 +1,6 @@
 """Fetching from range services, played by files so that no server is needed."""
 
+import time
 from datetime import date, datetime
 from pathlib import Path
 
@@ -9,17 +10,24 @@ from shopledger.operators.cursors import CallRules
 from shopledger.plans import fetching
 from shopledger.sources.datasets import Dataset
 from shopledger.sources.services import RangeService
+from shopledger.streaming.calls import poll_call_service
+from shopledger.streaming.runner import Arrivals
+from tests.feeds import call_response
 from tests.support import frame, plan_of, rows_of, values_of
 
 NOW = datetime(2021, 1, 1)
-TEN_SECONDS = CallRules(slice_seconds=10)
 # A made-up token.
 TOKEN = "made-up-token-123"
 
 
+def requests_for(spark, first, last):
+    span = fetching.span_of_seconds(spark, first, last)
+    return fetching.call_slices(span, CallRules(slice_seconds=10))
+
+
 def test_call_requests_cover_the_range_without_overlap(spark):
-    assert rows_of(fetching.call_slices(spark, 5, 25, TEN_SECONDS)) == [(5, 14), (15, 24), (25, 25)]
-    assert rows_of(fetching.call_slices(spark, 5, 4, TEN_SECONDS)) == []
+    assert rows_of(requests_for(spark, 5, 25)) == [(5, 14), (15, 24), (25, 25)]
+    assert rows_of(requests_for(spark, 5, 4)) == []
 
 
 def test_marketing_requests_span_eleven_dates(spark):
@@ -36,10 +44,11 @@ def test_answers_land_unchanged_under_rising_ids(spark, tmp_path):
     for name, body in bodies.items():
         (tmp_path / name).write_text(body, encoding="utf-8")
     service = RangeService(tmp_path.as_uri() + "/{date_from}-{date_to}")
-    dataset, requests = Dataset(spark, str(tmp_path)), fetching.call_slices(spark, 0, 12, TEN_SECONDS)
+    dataset, requests = Dataset(spark, str(tmp_path)), requests_for(spark, 0, 12)
     first = fetching.land_answers(service, requests, dataset.path("call_responses"), NOW)
     second = fetching.land_answers(service, requests, dataset.path("call_responses"), NOW)
-    assert rows_of(fetching.call_receipts(first)) == [(0, 9, 1, 3, 3, 7), (10, 12, 0, None, None, 0)]
+    receipts = rows_of(fetching.call_receipts(first))
+    assert receipts == [(0, 9, 1, 3, 3, 7), (10, 12, 0, None, None, 0)]
     assert max(values_of(first, "response_id")) < min(values_of(second, "response_id"))
     assert values_of(dataset.read("call_responses"), "body") == sorted([*bodies.values()] * 2)
 
@@ -60,14 +69,42 @@ def test_a_passing_failure_is_retried(spark):
         return "[]"
 
     service = RangeService("s://calls", first_pause_seconds=0, transport=flaky)
-    assert values_of(service.fetch(fetching.call_slices(spark, 0, 0)), "body") == ["[]"]
+    assert values_of(service.fetch(requests_for(spark, 0, 0)), "body") == ["[]"]
 
 
 def test_a_failed_fetch_fails_the_job_lands_nothing_and_hides_the_token(spark, tmp_path):
     (tmp_path / f"{TOKEN}-0").write_text("[]")
     service = RangeService(tmp_path.as_uri() + "/{token}-{date_from}", TOKEN, attempts=1)
-    requests, landed = fetching.call_slices(spark, 0, 12, TEN_SECONDS), str(tmp_path / "landed")
+    requests, landed = requests_for(spark, 0, 12), str(tmp_path / "landed")
     with pytest.raises(Exception, match="no answer for date_from=10, date_to=12") as failure:
         fetching.land_answers(service, requests, landed, NOW)
     assert TOKEN not in str(failure.value)
     assert not Path(landed).exists()
+
+
+def test_only_what_never_got_a_good_answer_is_asked_for_again(spark):
+    calls = [call_response(1, "<html>", 0, 99), call_response(2, [], 10, 19)]
+    assert rows_of(fetching.unanswered_calls(frame(spark, "call_responses", calls))) == [
+        (0, 9),
+        (20, 99),
+    ]
+    marketing = [
+        (1, "a", "2020-01-01", "2020-01-11", "2020-01-10", None),
+        (2, "a", "2020-01-03", "2020-01-13", "2020-01-05", '{"status":"success","data":[]}'),
+    ]
+    responses = frame(spark, "marketing_responses", marketing)
+    assert rows_of(fetching.unanswered_marketing(responses)) == [
+        ("a", date(2020, 1, 1), date(2020, 1, 2)),
+        ("a", date(2020, 1, 5), date(2020, 1, 9)),
+    ]
+
+
+def test_polling_asks_for_every_second_once_across_restarts(spark, tmp_path):
+    arrivals = Arrivals(spark, str(tmp_path), str(tmp_path / "progress"))
+    echo, first = RangeService("{date_from}-{date_to}", transport=str), int(time.time()) - 900_000
+    for _ in range(2):
+        poll_call_service(arrivals, echo, first).awaitTermination()
+        time.sleep(1)
+    asked = rows_of(Dataset(spark, arrivals.folder).read("call_responses"), "date_from", "date_to")
+    assert len(asked) == 3
+    assert [start for start, _ in asked] == [first, *(end + 1 for _, end in asked[:-1])]

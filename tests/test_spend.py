@@ -63,7 +63,8 @@ def test_delay_and_saturation_are_recovered(spark):
 
 def test_the_split_is_as_good_as_the_best_of_an_exhaustive_search(spark):
     curves = [("shop", "strong", 0, 0.5, 1.2), ("shop", "weak", 0, 0.5, 1.0)]
-    costs = [(day, source, 100, "shop") for day in DAYS for source in ("strong", "unjudged", "weak")]
+    sources = ("strong", "unjudged", "weak")
+    costs = [(day, source, 100, "shop") for day in DAYS for source in sources]
     costs.append((DAYS[0], "given up", 100, "shop"))
     plan = allocate_budget(frame(spark, CURVES, curves), frame(spark, COST_PER_DAY, costs))
     strong, unjudged, weak = plan.orderBy("source").collect()

@@ -35,7 +35,7 @@ def deliver(spark, warehouse, arrivals):
 
     def run(stream, **tables):
         for table, rows in tables.items():
-            frame(spark, table, rows).write.parquet(f"{arrivals.folder}/{table}.parquet", "append")
+            frame(spark, table, rows).write.parquet(arrivals.path(table), "append")
         stream(warehouse, arrivals).awaitTermination()
 
     return run
@@ -60,7 +60,8 @@ def test_calls_are_stored_once_across_a_stop_and_a_redelivery(
 
 def test_marketing_keeps_the_newest_fetch_and_heals_a_stop(warehouse, deliver, stop_before_writing):
     def fetch(number, **content):
-        return [marketing_response(number, "a", [day("2020-08-01", **content)], f"202{number}-01-01")]
+        days = [day("2020-08-01", **content)]
+        return [marketing_response(number, "a", days, fetched_at=date(2021, 1, number))]
 
     deliver(marketing.stream_marketing, marketing_responses=fetch(1, costs={"s": 1}, orders=[1]))
     stop_before_writing("cost_per_day")
@@ -140,7 +141,7 @@ def test_orders_and_calls_match_whichever_arrives_first(warehouse, deliver, stop
 def test_a_timed_stream_keeps_running_for_new_files(spark, warehouse, arrivals):
     def land(start):
         responses = frame(spark, "call_responses", [call_response(start, [{"start": start}])])
-        responses.write.parquet(f"{arrivals.folder}/call_responses.parquet", "append")
+        responses.write.parquet(arrivals.path("call_responses"), "append")
 
     land(1)
     timed = Arrivals(spark, arrivals.folder, arrivals.progress_folder, every="200 milliseconds")

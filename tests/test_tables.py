@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -104,7 +104,7 @@ def test_a_second_writer_of_the_same_version_fails(spark, tmp_path):
 
 
 def test_adopted_data_is_changed_only_in_the_table(spark, warehouse, tmp_path):
-    stored = [(1, "2020-01-01", "s", 1, "a"), (2, "2020-02-01", "s", 2, "a"), (3, None, "s", 3, "a")]
+    stored = [(1, "2020-01-01", "s", 1), (2, "2020-02-01", "s", 2), (3, None, "s", 3)]
     dataset = Dataset(spark, write_tables(tmp_path / "in", {"stored_cost_per_day": stored}))
     path, table = Path(dataset.path("stored_cost_per_day")), warehouse.cost_per_day
     original = path.read_bytes()
@@ -129,7 +129,8 @@ def test_adopted_data_is_filtered_at_the_scan_until_compacting_takes_it_in(
 
 
 def test_a_table_keeps_the_daily_partitions_it_was_created_with(spark, warehouse):
-    Warehouse(spark, warehouse.root, daily=True).cost_per_day.append(costs(spark, ("2020-01-30", 1)))
+    daily = Warehouse(spark, warehouse.root, daily=True)
+    daily.cost_per_day.append(costs(spark, ("2020-01-30", 1)))
     warehouse.cost_per_day.append(costs(spark, ("2020-01-31", 2)))
     assert warehouse.cost_per_day.partitions() == ["2020-01-30", "2020-01-31"]
 
@@ -141,6 +142,20 @@ def test_times_beyond_the_calendar_are_kept(spark, warehouse):
     assert warehouse.calls.newest() == 2**63 - 1
 
 
+def test_an_input_is_listed_anew_for_every_read(spark, tmp_path):
+    dataset = Dataset(spark, str(tmp_path))
+    for expected in ([0], [0, 0]):
+        spark.range(1).write.parquet(dataset.path("crm_item_order_status"), "append")
+        assert values_of(dataset.read("crm_item_order_status"), "id") == expected
+
+
+def test_older_responses_can_be_left_out(spark, tmp_path):
+    responses = [(1, 0, 0, "2020-01-01 23:59:59"), (2, 0, 0, "2020-01-02")]
+    folder = write_tables(tmp_path, {"call_responses": responses})
+    recent = Dataset(spark, folder, fetched_since=datetime(2020, 1, 2))
+    assert values_of(recent.responses("call_responses"), "response_id") == [2]
+
+
 def test_an_input_that_lacks_a_column_is_rejected(spark, tmp_path):
     spark.range(1).write.parquet(str(tmp_path / "crm_shops.parquet"))
     with pytest.raises(SchemaMismatch, match="title_eng"):
