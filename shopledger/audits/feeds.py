@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions.documents import ROOT, value_kind, with_document
+from shopledger.functions.numbers import advertising_cost
 from shopledger.functions.times import month_of, utc_date
 from shopledger.operators.call_feed import CALL_KEY
-from shopledger.operators.marketing_feed import DAY_KEY, FETCH_ORDER, cost_rows
+from shopledger.operators.marketing_feed import DAY_KEY, FETCH_ORDER
 from shopledger.operators.ranking import numbered_within
 from shopledger.schemas import CALLS
 from shopledger.session import checkpointed
@@ -108,27 +109,37 @@ def cost_gaps(costs: DataFrame, attribution: DataFrame, last_day: date) -> DataF
 def cost_history(days: DataFrame) -> DataFrame:
     """Every version of each cost, valid from the fetch that brought it to the one that ended it.
 
-    The fetches of a day are numbered, and each cost is announced to its own fetch and the next.
-    Where the two announcements that meet differ, a version opens or closes. A cost's n-th
-    opening then pairs with its n-th closing. No step holds all fetches of a day in one task.
+    One day may have been fetched any number of times, so no window runs over its fetches. They
+    are numbered, and each is compared with the one before it. A change closes the version so
+    far, opens the next, or both.
     """
     key = [*DAY_KEY, "source"]
-    fetches = numbered_within(days.drop("entries"), DAY_KEY, FETCH_ORDER)
-    fetches = fetches.withColumnRenamed("place", "fetch")
-    changes = (
-        cost_rows(fetches, "fetch")
-        .selectExpr(*key, "cost", "stack(2, fetch, true, fetch + 1, false) AS (fetch, opens)")
-        .groupBy(*key, "fetch", "cost")
-        .agg(F.expr("bool_or(opens) AS opens"), F.expr("count(*) AS announcements"))
-        .where("announcements = 1")
-        .join(fetches.select(*DAY_KEY, "fetch", "fetched_at"), [*DAY_KEY, "fetch"])
+    changes = _cost_changes(numbered_within(days.drop("entries"), DAY_KEY, FETCH_ORDER))
+    numbered = numbered_within(changes, key, ["fetch"], weight="int(new IS NOT NULL)")
+    ends = "stack(2, place, new, fetched_at, NULL, place - 1, old, NULL, fetched_at)"
+    return (
+        numbered.selectExpr(*key, f"{ends} AS (version, held, valid_from, valid_to)")
+        .where("held IS NOT NULL")
+        .groupBy(*key, F.expr("int(version) AS version"), F.expr("held.cost AS cost"))
+        .agg(F.max("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to"))
+    )
+
+
+def _cost_changes(fetches: DataFrame) -> DataFrame:
+    """The sources whose ``old`` and ``new`` cost differ between consecutive numbered fetches."""
+    # The struct tells a source with an unreadable cost from one that is absent.
+    held = F.transform_values(
+        F.coalesce("costs", F.create_map()),
+        lambda _, amount: F.struct(advertising_cost(amount).alias("cost")),
     )
+    roles = "stack(2, place, fetched_at, NULL, held, place + 1, NULL, held, NULL)"
+    compared = "map_zip_with(coalesce(before, map()), after, (_, old, new) -> struct(old, new))"
     return (
-        numbered_within(changes, [*key, "opens"], ["fetch"])
-        .groupBy(*key, F.expr("CAST(place AS INT) AS version"))
-        .agg(
-            F.expr("max(cost) AS cost"),
-            F.expr("max(fetched_at) FILTER (WHERE opens) AS valid_from"),
-            F.expr("max(fetched_at) FILTER (WHERE NOT opens) AS valid_to"),
-        )
+        fetches.withColumn("held", held)
+        .selectExpr(*DAY_KEY, f"{roles} AS (fetch, fetched_at, before, after)")
+        .groupBy(*DAY_KEY, "fetch")
+        .agg(*(F.first(name, True).alias(name) for name in ("fetched_at", "before", "after")))
+        .selectExpr(*DAY_KEY, "fetch", "fetched_at", f"explode({compared}) AS (source, change)")
+        .selectExpr("* EXCEPT (change)", "change.*")
+        .where("old IS DISTINCT FROM new")
     )

@@ -5,6 +5,8 @@ its single words. Two names that are one slip apart share a key. Customers are s
 before the join, so a very common name costs no more than a rare one.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,23 +95,29 @@ def match_names(orders: DataFrame, min_confidence: float = 0.5) -> DataFrame:
 
 def _keys(names: DataFrame) -> DataFrame:
     """Repeat each row for the hashed forms of its ``name``, as ``kind`` and ``key``."""
-    # Cut 0 leaves the name whole. Losing a letter can change the order of the words.
-    shortened = "IF(cut = 0, name, overlay(name PLACING '' FROM cut FOR 1))"
-    forms = {
-        "same_name": f"IF(cut = 0 AND {_FULL}, name, NULL)",
-        "similar_name": f"""IF({_FULL} AND length(name) >= {MIN_SIMILAR_LENGTH},
-                               array_join(sort_array(split({shortened}, ' ')), ' '), NULL)""",
-        "single_word": "get(words, cut)",
-    }
-    pairs = ", ".join(f"struct('{kind}' AS kind, {form} AS form)" for kind, form in forms.items())
-    return (
+    words = (
         names.where("name != ''")
         .selectExpr("*", "split(name, ' ') AS words")
-        .selectExpr("*", "explode(sequence(0, length(name))) AS cut")
-        .selectExpr(*names.columns, f"inline(array({pairs}))")
-        .where("form IS NOT NULL")
-        .selectExpr(*names.columns, "kind", "xxhash64(kind, form) AS key")
+        .selectExpr("*", "posexplode(words) AS (position, word)")
+    )
+    others = "concat(slice(words, 1, position), slice(words, position + 2, size(words)))"
+    # Cut 0 leaves the word whole. Losing a letter can change which word sorts first.
+    shortened = (
+        words.where(f"{_FULL} AND length(name) >= {MIN_SIMILAR_LENGTH}")
+        .selectExpr("*", f"array_join({others}, ' ') AS rest")
+        .selectExpr("*", "explode(sequence(0, length(word))) AS cut")
+        .selectExpr("*", "IF(cut = 0, word, overlay(word PLACING '' FROM cut FOR 1)) AS short")
+    )
+    forms = {
+        "same_name": (names.where(_FULL), "name"),
+        "similar_name": (shortened, "least(short, rest), greatest(short, rest)"),
+        "single_word": (words, "word"),
+    }
+    keyed = (
+        rows.selectExpr(*names.columns, f"'{kind}' AS kind", f"xxhash64('{kind}', {form}) AS key")
+        for kind, (rows, form) in forms.items()
     )
+    return reduce(DataFrame.union, keyed)
 
 
 def _in_both_scopes(keys: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ found exactly, and no customer is paired with the whole catalogue or with anothe
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions.phones import is_customer
@@ -20,7 +20,9 @@ from shopledger.session import checkpointed
 # Imagined peers who ordered nothing, so that chance in a small group does not beat a large one.
 PRIOR_PEERS = 10
 # Rankings travel in lists of this length, so that most customers need a single row of them.
-_PAGE = 24
+_PAGE = 16
+# A longer ranking than this, which only a huge reseller needs, is sorted by several tasks.
+_PAGES_PER_TASK = 10_000
 
 
 def recommend_variants(lines: DataFrame, orders: DataFrame, cutoff: date, count: int) -> DataFrame:
@@ -94,27 +96,39 @@ def _peer_rankings(owned: DataFrame, customers: DataFrame) -> DataFrame:
     """Each group's variants, scored by the share of the group that ordered them."""
     sizes = checkpointed(_with_peers(customers).groupBy("peers").agg(F.count("*").alias("size")))
     buyers = _with_peers(owned).groupBy("peers", "variant").agg(F.count("*").alias("score"))
-    ranked = _ranked(buyers, "peers").join(sizes, "peers")
+    ranked = _with_page(numbered_within(buyers, ["peers"], _best_first())).join(sizes, "peers")
     return ranked.withColumn("score", F.expr(f"score / (size + {PRIOR_PEERS})"))
 
 
 def _profile_rankings(customers: DataFrame, peer_rankings: DataFrame) -> DataFrame:
     """Each profile's three rankings merged, as deep as its most demanding customer needs."""
-    depths = customers.groupBy("profile").agg(F.max("last_page").alias("last_page"))
-    scores = (
-        _with_peers(depths)
-        .selectExpr("profile", "peers", "explode(sequence(0, last_page)) AS page")
-        .join(checkpointed(_pages(peer_rankings, "peers")), ["peers", "page"])
-        .selectExpr("profile", "inline(entries)")
-        .groupBy("profile", "variant")
-        .agg(F.max("score").alias("score"))
-    )
-    return _ranked(scores, "profile")
+    depths = checkpointed(customers.groupBy("profile").agg(F.max("last_page").alias("last_page")))
+    pages = checkpointed(_pages(peer_rankings, "peers"))
+
+    def scores(profiles: DataFrame) -> DataFrame:
+        return (
+            _with_peers(profiles)
+            .selectExpr("*", "explode(sequence(0, last_page)) AS page")
+            .join(pages, ["peers", "page"])
+            .selectExpr("profile", "last_page", "inline(entries)")
+            .groupBy("profile", "last_page", "variant")
+            .agg(F.max("score").alias("score"))
+        )
+
+    place = F.row_number().over(Window.partitionBy("profile").orderBy(*_best_first()))
+    ranked = scores(depths.where(f"last_page < {_PAGES_PER_TASK}")).withColumn("place", place)
+    deep = depths.where(f"last_page >= {_PAGES_PER_TASK}")
+    if not deep.isEmpty():
+        ranked = ranked.unionByName(numbered_within(scores(deep), ["profile"], _best_first()))
+    return _with_page(ranked).where("page <= last_page")
+
+
+def _best_first() -> list[Column]:
+    return [F.desc("score"), F.asc("variant")]
 
 
-def _ranked(scores: DataFrame, group: str) -> DataFrame:
-    placed = numbered_within(scores, [group], [F.desc("score"), "variant"])
-    return placed.selectExpr("*", f"(place - 1) div {_PAGE} AS page")
+def _with_page(ranked: DataFrame) -> DataFrame:
+    return ranked.selectExpr("*", f"(place - 1) div {_PAGE} AS page")
 
 
 def _pages(ranked: DataFrame, group: str) -> DataFrame:

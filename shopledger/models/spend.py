@@ -56,9 +56,6 @@ def response_curves(facts: DataFrame, attribution: DataFrame, costs: DataFrame)
     without a cost row are gaps in the load, not days without advertising, and are left out.
     """
     recent = Window.partitionBy(*CHANNEL).orderBy("day").rangeBetween(1 - CARRY_OVER_DAYS, 0)
-    weight = "pow(carry_over, day - past.day)"
-    pressure = f"""aggregate(recent, 0D, (total, past) -> total + {weight} * past.spend)
-                   / aggregate(recent, 0D, (total, past) -> total + {weight})"""
     orders = sales_by_last_source(facts.where(is_earning()), attribution)
     fits = (
         _daily_spend(costs)
@@ -66,8 +63,7 @@ def response_curves(facts: DataFrame, attribution: DataFrame, costs: DataFrame)
         .fillna({"orders": 0})
         .withColumn("day", F.unix_date("date"))
         .withColumn("recent", F.collect_list(F.struct("day", "spend")).over(recent))
-        .withColumn("carry_over", F.explode(F.lit(list(CARRY_OVERS))))
-        .selectExpr(*CHANNEL, "orders", "carry_over", f"{pressure} AS pressure")
+        .transform(_with_pressures)
         .withColumn("curvature", F.explode(F.lit(list(CURVATURES))))
         .withColumn("effect", F.pow("pressure", "curvature"))
         .groupBy(*CHANNEL, "carry_over", "curvature")
@@ -134,6 +130,20 @@ def allocate_budget(curves: DataFrame, costs: DataFrame) -> DataFrame:
     )
 
 
+def _with_pressures(days: DataFrame) -> DataFrame:
+    """Repeat each day for every ``carry_over``, with the ``pressure`` of its ``recent`` spend.
+
+    The sums are spelled out term by term, which Spark compiles and runs far faster than a loop.
+    """
+    ages = range(CARRY_OVER_DAYS)
+    options = (f"{c}D, array({', '.join(f'{c**age}D' for age in ages)})" for c in CARRY_OVERS)
+    weights = [f"nvl(get(weights, day - get(recent, {n}).day), 0)" for n in ages]
+    weighted = [f"{weights[n]} * nvl(get(recent, {n}).spend, 0)" for n in ages]
+    return days.selectExpr(
+        "*", f"stack({len(CARRY_OVERS)}, {', '.join(options)}) AS (carry_over, weights)"
+    ).selectExpr("*", f"({' + '.join(weighted)}) / ({' + '.join(weights)}) AS pressure")
+
+
 def _orders_at(multiple: str) -> str:
     """The month's orders due to advertising, at a multiple of the current budget."""
     days = "day(last_day(month))"

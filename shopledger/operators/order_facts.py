@@ -96,10 +96,16 @@ def order_totals(crm: Crm) -> DataFrame:
 
     Lines are summed before they meet their order, so the wide order row is never repeated.
     """
-    totals = priced_lines(crm).groupBy("order_id")
-    return with_order(
-        totals.agg(F.expr("sum(prime_cost) AS goods_cost"), F.expr("count(*) AS item_count")), crm
+    totals = (
+        priced_lines(crm)
+        .groupBy("order_id")
+        .agg(
+            F.expr("sum(prime_cost) AS goods_cost"),
+            F.expr("count(*) AS item_count"),
+            F.expr("min(line_id) AS first_line_id"),
+        )
     )
+    return with_order(totals, crm)
 
 
 def merge_by_number(totals: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -7,6 +7,17 @@ from collections.abc import Mapping
 
 Columns = Mapping[str, str]
 
+ORDER_HEADER = {
+    "order_number": "string",
+    "created_at": "timestamp_ntz",
+    "phone_key": "string",
+    "client_name": "string",
+    "order_sum": "decimal(18,2)",
+    "dop_trata": "decimal(18,2)",  # extra expense
+    "shop_id": "bigint",
+    "status_id": "bigint",
+}
+
 ORDER_SALES = {
     "order_number": "string",
     "created_at": "timestamp_ntz",
@@ -82,17 +93,7 @@ INPUTS: Mapping[str, Columns] = {
         "item_modification_id": "bigint",
         "status_id": "bigint",
     },
-    "crm_orders": {
-        "id": "bigint",
-        "order_number": "string",
-        "created_at": "timestamp_ntz",
-        "phone_key": "string",
-        "client_name": "string",
-        "order_sum": "decimal(18,2)",
-        "dop_trata": "decimal(18,2)",  # extra expense
-        "shop_id": "bigint",
-        "status_id": "bigint",
-    },
+    "crm_orders": {"id": "bigint", **ORDER_HEADER},
     "crm_item_modification": {"id": "bigint", "prime_cost": "decimal(18,2)"},
     "crm_shops": {"id": "bigint", "title_eng": "string"},
     "crm_order_status": {"id": "bigint", "slug": "string"},

@@ -73,6 +73,10 @@ class Table:
         firsts = rows.select(self.layout.partition()).distinct().collect()
         return sorted(self.layout.partition_of(first) for (first,) in firsts)
 
+    def partitions_holding(self, keys: DataFrame) -> list[str]:
+        """The partitions with a row that equals a row of ``keys``, by a scan of those columns."""
+        return self.partitions_of(join_null_safe(self.read(), keys, keys.columns, "left_semi"))
+
     def changed_since(self, number: int) -> list[str]:
         """The partitions that were written or cleared after version ``number``."""
         then, now = self.version(number).folders, self.version().folders
@@ -125,12 +129,10 @@ class Table:
     ) -> None:
         """Remove the rows that equal a row of ``keys`` in its columns, and add ``rows``.
 
-        Only partitions holding such rows are rewritten. Unless the caller knows which those
-        may be, a scan of the key columns finds them.
+        Only ``partitions`` are rewritten, by default those that hold such rows.
         """
         if partitions is None:
-            matched = join_null_safe(self.read(), keys, keys.columns, "left_semi")
-            partitions = self.partitions_of(matched)
+            partitions = self.partitions_holding(keys)
         kept = join_null_safe(self.read(partitions), keys, keys.columns, "left_anti")
         self.replace(partitions, kept.union(self._conform(rows)))
 

@@ -78,10 +78,16 @@ SEEN_CONTACTS = Layout(
     {"phone_key": "string", "second": "bigint", "order_id": "bigint", "entry_id": "string"},
     "second",
 )
-# Lines are filed under the time of their order, so that an order's lines lie together.
-SEEN_LINES = Layout(
-    "seen_order_lines",
-    {**schemas.INPUTS["crm_item_order"], "created_at": "timestamp_ntz"},
+# One row per order and batch, with the unrounded totals of the lines that the batch brought.
+SEEN_ORDER_TOTALS = Layout(
+    "seen_order_totals",
+    {
+        "order_id": "bigint",
+        "goods_cost": "decimal(28,2)",
+        "item_count": "bigint",
+        "first_line_id": "bigint",
+        **schemas.ORDER_HEADER,
+    },
     "created_at",
 )
 # The record that each shop and date was loaded from. An empty day leaves no other trace.
@@ -109,7 +115,7 @@ LAYOUTS = (
     SEEN_INCOMING,
     SEEN_MISSES,
     SEEN_CONTACTS,
-    SEEN_LINES,
+    SEEN_ORDER_TOTALS,
     LOADED_DAYS,
 )
 

@@ -1,10 +1,12 @@
 """Tables that stand in for streaming state."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopledger.functions.times import from_epoch
 from shopledger.session import checkpointed
 from shopledger.sources.tables import Table
 
@@ -25,16 +27,13 @@ def remember(table: Table, batch: DataFrame, reach: int = 0) -> Surroundings | N
     """
     time, columns = table.layout.time, list(table.layout.columns)
     events = checkpointed(batch.selectExpr(*columns).distinct())
-    moments = events.selectExpr(f"explode(array({time} - {reach}, {time}, {time} + {reach})) AS at")
-    # The struct keeps the null that stands for the undated partition.
-    first, last, days = moments.agg(
-        F.min("at"), F.max("at"), F.collect_set(F.struct(table.layout.partition("at")))
-    ).first()
-    if not days:
+    extents = events.groupBy(table.layout.partition()).agg(F.min(time), F.max(time)).collect()
+    edges = [at for _, low, high in extents for at in (low - reach, low, high + reach)]
+    if not edges:
         return None
-    partitions = [table.layout.partition_of(day) for (day,) in days]
+    partitions = sorted({table.layout.partition_of(_moment(at)) for at in edges})
     # Files are sorted by time, so this filter skips most of even the partitions that are read.
-    earlier = table.read(partitions).where(F.col(time).between(first, last))
+    earlier = table.read(partitions).where(f"{time} BETWEEN {min(edges)} AND {max(edges)}")
     table.append_new(events, earlier)
     marked = (
         earlier.selectExpr("*", "false AS fresh")
@@ -43,3 +42,10 @@ def remember(table: Table, batch: DataFrame, reach: int = 0) -> Surroundings | N
         .agg(F.bool_or("fresh").alias("fresh"))
     )
     return Surroundings(marked, partitions)
+
+
+def _moment(second: int) -> datetime | None:
+    try:
+        return from_epoch(second)
+    except OverflowError:
+        return None

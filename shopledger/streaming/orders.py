@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopledger.operators.cursors import OrderRules
 from shopledger.operators.keys import join_null_safe
-from shopledger.operators.order_facts import Crm, order_facts
+from shopledger.operators.order_facts import Crm, finish_facts, merge_by_number, order_totals
 from shopledger.plans.orders import CrmSource
 from shopledger.plans.summaries import refresh_summaries
 from shopledger.session import checkpointed
-from shopledger.sources.warehouse import SEEN_LINES, Warehouse
+from shopledger.sources.warehouse import SEEN_ORDER_TOTALS, Warehouse
 from shopledger.streaming.runner import Arrivals
 
 
@@ -27,7 +27,7 @@ def stream_order_facts(
     """Keep the facts of the orders created up to ``until`` current as their lines arrive.
 
     Each batch looks up orders, variants, shops and statuses in ``source``, so an order has to
-    be there before its lines arrive.
+    be there before its lines arrive. Every line must arrive in one file only.
     """
 
     def job(lines: DataFrame) -> None:
@@ -45,17 +45,17 @@ def stream_order_summaries(warehouse: Warehouse, arrivals: Arrivals) -> Streamin
 def add_lines(warehouse: Warehouse, crm: Crm) -> None:
     """Take in ``crm.lines`` and rebuild the fact of each order number that they belong to.
 
-    A fact is rebuilt from all lines of all orders with its number, so its cost is rounded once
-    and an earlier order that gets its first line takes over the header.
+    A fact is rebuilt from the totals of all batches and orders with its number, so its cost is
+    rounded once and an earlier order that gets its first line takes over the header.
     """
-    seen = warehouse.table(SEEN_LINES)
-    headers = crm.orders.selectExpr("id AS order_id", "order_number", "created_at")
-    lines = checkpointed(crm.lines.distinct().join(headers, "order_id"))
-    numbers = lines.select("order_number").distinct()
-    orders = checkpointed(join_null_safe(crm.orders, numbers, ["order_number"], "left_semi"))
-    if partitions := seen.partitions_of(orders):
-        seen.append_new(lines, seen.read(partitions).select("id"))
-        facts = order_facts(replace(crm, lines=seen.read(partitions), orders=orders))
+    seen = warehouse.table(SEEN_ORDER_TOTALS)
+    totals = checkpointed(order_totals(crm))
+    # A replayed batch gives the same totals, which are recognised by their first lines.
+    seen.append_new(totals, seen.read(seen.partitions_of(totals)).select("first_line_id"))
+    numbers = checkpointed(totals.select("order_number").distinct())
+    if partitions := seen.partitions_holding(numbers):
+        affected = join_null_safe(seen.read(partitions), numbers, ["order_number"], "left_semi")
+        facts = finish_facts(merge_by_number(affected), crm)
         warehouse.order_sales.replace_keys(numbers, facts, partitions)
 
 

@@ -166,6 +166,14 @@ def test_catching_up_steps_over_empty_slices_and_never_doubles(spark, warehouse)
     assert numbers(warehouse) == ["august", "may", "old"]
 
 
+def test_a_poll_resumes_after_the_newest_fact_and_not_the_newest_order(spark, warehouse):
+    store(warehouse, old="2020-07-15")
+    twins = [(1, "A", "2020-08-02"), (2, "A", "2020-08-10")]
+    source = crm_source(spark, orders=twins, lines=[(1, 1), (2, 2)])
+    polls = orders.catch_up_orders(warehouse.order_sales, source, AS_OF)
+    assert [str(poll.first) for poll in polls] == ["2020-07-15 00:00:01", "2020-08-02 00:00:01"]
+
+
 def test_upsert_leaves_no_row_in_the_month_an_order_moved_from(spark, warehouse):
     stored = [("moved", "2019-01-01")] * 2 + [("archived", "2019-01-02"), (None, "2019-03-01")]
     warehouse.order_sales.append(frame(spark, "stored_order_sales", stored))

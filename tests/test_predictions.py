@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopledger.functions.times import to_epoch
-from shopledger.models import queries
+from shopledger.models import queries, recommendations
 from shopledger.models.cancellations import cancel_probabilities
 from shopledger.models.forecasts import forecast_calls, forecast_orders
 from shopledger.models.recommendations import recommend_variants
@@ -227,3 +227,10 @@ def test_recommendations_run_out_with_the_catalogue_and_ignore_later_orders(spar
     lines = frame(spark, "crm_item_order", [(n, *line) for n, line in enumerate(bought)])
     advice = recommend_variants(lines, orders, date(2021, 1, 1), 10)
     assert rows_of(advice) == [("has one", 1, 7), ("has one", 2, 9)]
+
+
+def test_recommendations_do_not_depend_on_how_rankings_are_cut(spark, monkeypatch):
+    whole = rows_of(queries.variant_recommendations(spark, data_dir("sf0.001")))
+    monkeypatch.setattr(recommendations, "_PAGE", 2)
+    monkeypatch.setattr(recommendations, "_PAGES_PER_TASK", 8)
+    assert rows_of(queries.variant_recommendations(spark, data_dir("sf0.001"))) == whole
