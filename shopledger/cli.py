@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cached_property, partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.audits import queries as audit_queries
@@ -25,6 +25,7 @@ from shopledger.plans import calls, fetching, marketing, orders
 from shopledger.plans import queries as job_queries
 from shopledger.plans.databases import publish_tables, sync_orders_to_database
 from shopledger.plans.merges import upsert
+from shopledger.plans.quarantine import CALL_FEED, MARKETING_FEED, Feed
 from shopledger.plans.summaries import refresh_summaries
 from shopledger.plans.warehouse import (
     JOB_INPUTS,
@@ -83,6 +84,7 @@ _ARGUMENTS = {
     "--since": {"type": date.fromisoformat, "help": "send only the partitions from this date on"},
     "--only": {"type": date.fromisoformat, "help": "fetch this date again, not what is missing"},
     "--failed": {"action": "store_true", "help": "fetch again what never got a good answer"},
+    "--keep-bad-answers": {"action": "store_true", "help": "land error pages and do not fail"},
     "--unit": {"choices": ["day", "month"], "default": "day"},
     "--zone": {"default": "UTC", "help": "time zone in which the day or month is reckoned"},
     "--shops": {"nargs": "+", "help": "default: all known shops"},
@@ -143,6 +145,10 @@ class Run:
     def service(self) -> RangeService:
         return RangeService(self.options.address, os.environ.get("SHOPLEDGER_TOKEN", ""))
 
+    def fetch(self, feed: Feed, requests: DataFrame) -> None:
+        folder, keep_bad = self.dataset.path(feed.responses), self.options.keep_bad_answers
+        fetching.land_answers(feed, self.service, requests, folder, utc_now(), keep_bad)
+
 
 def adopt(run: Run) -> None:
     """Start a warehouse from the stored_* tables of the input folder, without copying them."""
@@ -221,8 +227,7 @@ def fetch_calls(run: Run) -> None:
         ranges = fetching.span_of_seconds(run.spark, *span)
     else:
         ranges = fetching.span_of_seconds(run.spark, run.next_call_second, to_epoch(run.as_of))
-    requests = fetching.call_slices(ranges)
-    fetching.land_answers(run.service, requests, run.dataset.path("call_responses"), utc_now())
+    run.fetch(CALL_FEED, fetching.call_slices(ranges))
 
 
 def fetch_marketing(run: Run) -> None:
@@ -239,8 +244,7 @@ def fetch_marketing(run: Run) -> None:
         ranges = shops.withColumns({"range_from": day, "range_to": day})
     else:
         ranges = shop_ranges(shops, costs, run.as_of.date())
-    requests = fetching.marketing_slices(ranges)
-    fetching.land_answers(run.service, requests, run.dataset.path("marketing_responses"), utc_now())
+    run.fetch(MARKETING_FEED, fetching.marketing_slices(ranges))
 
 
 def poll_calls(run: Run) -> None:
@@ -289,6 +293,8 @@ def query(run: Run) -> None:
         result.show()
 
 
+_FETCHING = "--input --warehouse --address --as-of --only --failed --keep-bad-answers"
+
 # Each command with the arguments that it takes.
 COMMANDS: dict[Callable[[Run], None], str] = {
     adopt: "--input --warehouse",
@@ -302,8 +308,8 @@ COMMANDS: dict[Callable[[Run], None], str] = {
     merge_calls: "--input --warehouse --fetched-since",
     backfill_calls: "--input --warehouse --date --unit --zone",
     backfill_marketing: "--input --warehouse --date --shops",
-    fetch_calls: "--input --warehouse --address --as-of --only --failed --unit --zone",
-    fetch_marketing: "--input --warehouse --address --as-of --only --failed --shops",
+    fetch_calls: f"{_FETCHING} --unit --zone",
+    fetch_marketing: f"{_FETCHING} --shops",
     poll_calls: "--input --warehouse --address --every",
     stream: "stream --input --warehouse --every",
     publish: "--warehouse --since",

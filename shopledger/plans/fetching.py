@@ -10,9 +10,10 @@ from shopledger.operators.call_feed import call_requests, decode_calls
 from shopledger.operators.cursors import CallRules, MarketingRules
 from shopledger.operators.intervals import uncovered_ranges
 from shopledger.operators.marketing_feed import decode_marketing, with_entry_counts
+from shopledger.plans.quarantine import Feed
 from shopledger.session import checkpointed
 from shopledger.sources.files import Folder
-from shopledger.sources.services import RangeService
+from shopledger.sources.services import FetchFailed, RangeService
 
 
 def span_of_seconds(spark: SparkSession, first: int, last: int) -> DataFrame:
@@ -68,12 +69,17 @@ def unanswered_marketing(responses: DataFrame) -> DataFrame:
 
 
 def land_answers(
-    service: RangeService, requests: DataFrame, folder: str, fetched_at: datetime
+    feed: Feed,
+    service: RangeService,
+    requests: DataFrame,
+    folder: str,
+    fetched_at: datetime,
+    keep_bad_answers: bool = False,
 ) -> DataFrame:
-    """Fetch ``requests`` and append the answers to a Parquet folder of landed responses.
+    """Fetch ``requests``, append the answers to a plain Parquet folder and return them.
 
-    Nothing lands unless every request was answered, since loads would resume past a hole.
-    The folder is plain Parquet, which streams can follow. Returns the new responses.
+    Loads resume past a hole, so nothing lands unless every request got a good answer. With
+    ``keep_bad_answers``, error pages and refusals land too, to be quarantined and asked for again.
     """
     spark = requests.sparkSession
     last_id = None
@@ -85,6 +91,10 @@ def land_answers(
         timestamp_lit(fetched_at).alias("fetched_at"),
         "body",
     )
+    if not keep_bad_answers:
+        bad = feed.decode(responses).where("verdict NOT IN ('ok', 'empty')")
+        if counts := dict(bad.groupBy("verdict").count().collect()):
+            raise FetchFailed(f"the {feed.name} service gave bad answers: {counts}")
     responses.write.mode("append").parquet(folder)
     return responses
 

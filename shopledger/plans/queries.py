@@ -148,8 +148,7 @@ def orders_catch_up_polls(
     """The facts appended while catching up in 30-day polls, each with its poll and range."""
     dataset = Dataset(spark, data_dir)
     table = scratch_warehouse(dataset, ORDER_SALES).order_sales
-    polls = orders.catch_up_orders(table, dataset.crm, as_of)
-    return orders.with_polls(table.read(), polls).drop("as_of", "action")
+    return orders.catch_up_orders(table, dataset.crm, as_of)
 
 
 def order_rollups_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,9 +147,7 @@ ORDERS_CATCH_UP_POLLS = f"""
         SELECT 1, {_resume("stored_order_sales")}
         UNION ALL
         SELECT poll + 1, INTERVAL 1 SECOND + coalesce(
-            (SELECT max(created_at) FROM crm_orders
-             WHERE id IN (SELECT order_id FROM crm_item_order)
-               AND created_at BETWEEN resume AND {_POLL_END}), {_POLL_END})
+            (SELECT max(created_at) FROM ({order_facts("resume", _POLL_END)})), {_POLL_END})
         FROM resumptions WHERE {_lag("resume", EXTRACTED_AT)} > 30)
     SELECT *
     FROM (SELECT poll, resume AS range_from, {_POLL_END} AS range_to

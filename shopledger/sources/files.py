@@ -9,8 +9,9 @@ class Folder:
     """A folder reached through Hadoop, with the session's own schemes and credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._java = spark.sparkContext._jvm
-        self._path_type = getattr(self._java, "org.apache.hadoop.fs.Path")
+        if set(path) & set("*?[]{}\\"):
+            raise ValueError(f"Spark would read {path!r} as a pattern and miss its files")
+        self._path_type = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_type(path)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 

@@ -107,10 +107,12 @@ class Table:
 
     def adopt(self, path: str) -> None:
         """Start the table from existing Parquet data without copying or ever changing it."""
-        if self.version().number:
+        version, address = self.version(), Folder(self.spark, path).address()
+        if version.adopted == address:
+            return
+        if version.number:
             raise FileExistsError(f"{self.path} already holds a table")
         labels = self.partitions_of(read_parquet(self.spark, path, self.layout.columns))
-        address = Folder(self.spark, path).address()
         self._publish(Version(self.layout.span, 1, dict.fromkeys(labels, [address]), address))
 
     def append(self, rows: DataFrame, reflects: int | None = None) -> None:

@@ -39,12 +39,15 @@ def poll_call_service(
 ) -> StreamingQuery:
     """Keep asking ``service`` for the seconds since the last request, and land its answers.
 
-    They land where the other streams look for them. ``first`` is where a stream without saved
-    progress begins. A delay gives calls time to finish before they are asked for.
+    They land where the other streams look for them, and a bad one does not stop the polling.
+    ``first`` is where a stream without saved progress begins. A delay gives calls time to finish
+    before they are asked for.
     """
+    folder = arrivals.path(CALL_FEED.responses)
 
     def fetch(ranges: DataFrame) -> None:
-        land_answers(service, call_slices(ranges), arrivals.path("call_responses"), utc_now())
+        requests = call_slices(ranges)
+        land_answers(CALL_FEED, service, requests, folder, utc_now(), keep_bad_answers=True)
 
     ranges = elapsed_seconds(arrivals.spark, first, delay_seconds)
     return arrivals.start("call_service", ranges, fetch)

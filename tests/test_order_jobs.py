@@ -7,9 +7,11 @@ from shopledger.operators.cursors import OrderRules
 from shopledger.operators.order_facts import order_facts
 from shopledger.plans import orders, queries
 from shopledger.plans.merges import upsert
+from shopledger.plans.sql import ORDERS_CATCH_UP_POLLS
 from shopledger.plans.summaries import read_summaries, refresh_summaries
 from shopledger.sources.warehouse import SUMMARIES, Warehouse
-from tests.support import crm_source, data_dir, frame, rows_of, values_of
+from tests.awkward import write_tables
+from tests.support import assert_matches_sql, crm_source, data_dir, frame, rows_of, values_of
 
 AS_OF = datetime(2020, 8, 31, 12)
 
@@ -154,24 +156,28 @@ def test_purge_spares_the_cutoff_and_rejects_an_unreadable_one(warehouse):
 def test_catching_up_steps_over_empty_slices_and_never_doubles(spark, warehouse):
     store(warehouse, old="2020-05-01")
     source = crm_with(spark, may="2020-05-10", august="2020-08-20")
-    polls = orders.catch_up_orders(warehouse.order_sales, source, AS_OF)
-    assert [(poll.action, str(poll.first)) for poll in polls] == [
-        ("slice", "2020-05-01 00:00:01"),
-        ("slice", "2020-05-10 00:00:01"),
-        ("slice", "2020-06-09 00:00:02"),
-        ("slice", "2020-07-09 00:00:03"),
-        ("load", "2020-08-08 00:00:04"),
+    appended = orders.catch_up_orders(warehouse.order_sales, source, AS_OF)
+    assert rows_of(appended, "poll", "string(range_from)", "string(range_to)", "order_number") == [
+        (1, "2020-05-01 00:00:01", "2020-05-31 00:00:01", "may"),
+        (5, "2020-08-08 00:00:04", "2020-08-31 12:00:00", "august"),
     ]
-    orders.catch_up_orders(warehouse.order_sales, source, AS_OF)
+    assert orders.catch_up_orders(warehouse.order_sales, source, AS_OF).isEmpty()
     assert numbers(warehouse) == ["august", "may", "old"]
 
 
-def test_a_poll_resumes_after_the_newest_fact_and_not_the_newest_order(spark, warehouse):
-    store(warehouse, old="2020-07-15")
-    twins = [(1, "A", "2020-08-02"), (2, "A", "2020-08-10")]
-    source = crm_source(spark, orders=twins, lines=[(1, 1), (2, 2)])
-    polls = orders.catch_up_orders(warehouse.order_sales, source, AS_OF)
-    assert [str(poll.first) for poll in polls] == ["2020-07-15 00:00:01", "2020-08-02 00:00:01"]
+def test_a_poll_resumes_after_the_newest_fact_and_not_the_newest_order(spark, tmp_path):
+    tables = {
+        "stored_order_sales": [("old", "2021-02-15")],
+        "crm_orders": [(1, "A", "2021-03-02"), (2, "A", "2021-03-10")],
+        "crm_item_order": [(1, 1), (2, 2)],
+    }
+    folder = write_tables(tmp_path, tables)
+    appended = queries.orders_catch_up_polls(spark, folder)
+    assert rows_of(appended, "poll", "string(range_from)", "item_count") == [
+        (1, "2021-02-15 00:00:01", 2),
+        (2, "2021-03-02 00:00:01", 1),
+    ]
+    assert_matches_sql(appended, ORDERS_CATCH_UP_POLLS, folder)
 
 
 def test_upsert_leaves_no_row_in_the_month_an_order_moved_from(spark, warehouse):

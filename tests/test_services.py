@@ -2,14 +2,16 @@
 
 import time
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from shopledger.operators.cursors import CallRules
 from shopledger.plans import fetching
+from shopledger.plans.quarantine import CALL_FEED
 from shopledger.sources.datasets import Dataset
-from shopledger.sources.services import RangeService
+from shopledger.sources.services import FetchFailed, RangeService
 from shopledger.streaming.calls import poll_call_service
 from shopledger.streaming.runner import Arrivals
 from tests.feeds import call_response
@@ -45,8 +47,10 @@ def test_answers_land_unchanged_under_rising_ids(spark, tmp_path):
         (tmp_path / name).write_text(body, encoding="utf-8")
     service = RangeService(tmp_path.as_uri() + "/{date_from}-{date_to}")
     dataset, requests = Dataset(spark, str(tmp_path)), requests_for(spark, 0, 12)
-    first = fetching.land_answers(service, requests, dataset.path("call_responses"), NOW)
-    second = fetching.land_answers(service, requests, dataset.path("call_responses"), NOW)
+    first, second = (
+        fetching.land_answers(CALL_FEED, service, requests, dataset.path("call_responses"), NOW)
+        for _ in range(2)
+    )
     receipts = rows_of(fetching.call_receipts(first))
     assert receipts == [(0, 9, 1, 3, 3, 7), (10, 12, 0, None, None, 0)]
     assert max(values_of(first, "response_id")) < min(values_of(second, "response_id"))
@@ -77,11 +81,21 @@ def test_a_failed_fetch_fails_the_job_lands_nothing_and_hides_the_token(spark, t
     service = RangeService(tmp_path.as_uri() + "/{token}-{date_from}", TOKEN, attempts=1)
     requests, landed = requests_for(spark, 0, 12), str(tmp_path / "landed")
     with pytest.raises(Exception, match="no answer for date_from=10, date_to=12") as failure:
-        fetching.land_answers(service, requests, landed, NOW)
+        fetching.land_answers(CALL_FEED, service, requests, landed, NOW)
     assert TOKEN not in str(failure.value)
     assert not Path(landed).exists()
 
 
+def test_an_error_page_is_not_taken_for_an_empty_answer(spark, tmp_path):
+    # The service answers every request with a made-up error page.
+    service, landed = RangeService("<html>busy</html>", transport=str), str(tmp_path / "landed")
+    job = partial(fetching.land_answers, CALL_FEED, service, requests_for(spark, 0, 0), landed, NOW)
+    with pytest.raises(FetchFailed, match="malformed"):
+        job()
+    assert not Path(landed).exists()
+    assert values_of(job(keep_bad_answers=True), "body") == ["<html>busy</html>"]
+
+
 def test_only_what_never_got_a_good_answer_is_asked_for_again(spark):
     calls = [call_response(1, "<html>", 0, 99), call_response(2, [], 10, 19)]
     assert rows_of(fetching.unanswered_calls(frame(spark, "call_responses", calls))) == [

@@ -110,10 +110,16 @@ def test_adopted_data_is_changed_only_in_the_table(spark, warehouse, tmp_path):
     original = path.read_bytes()
     table.adopt(str(path))
     table.replace(["2020-02-01"], costs(spark, ("2020-01-02", 4), ("2020-02-02", 5)))
+    table.adopt(str(path))
     assert values_of(table.read(), "cost") == [1, 3, 4, 5]
     assert path.read_bytes() == original
     with pytest.raises(FileExistsError):
-        table.adopt(str(path))
+        table.adopt(dataset.path("stored_order_source"))
+
+
+def test_a_path_that_would_be_read_as_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        Warehouse(spark, str(tmp_path / "copy[1]")).tables()
 
 
 def test_adopted_data_is_filtered_at_the_scan_until_compacting_takes_it_in(
