@@ -45,6 +45,15 @@ class Crm:
             return self
         return replace(self, lines=self.lines.where(F.col("status_id").isin(list(statuses))))
 
+    def narrowed(self) -> "Crm":
+        """The same CRM without the lines that cannot belong to its orders. Scans the orders once.
+
+        Lines have no time of their own, but order ids grow with time. The range of the ids
+        reaches the scan, so loading a few days does not shuffle years of lines.
+        """
+        low, high = self.orders.agg(F.min("id"), F.max("id")).first()
+        return replace(self, lines=self.lines.where(F.col("order_id").between(low, high)))
+
 
 def created_between(first: datetime, last: datetime) -> Column:
     """Whether an order was created in a range that includes both ends."""

@@ -100,14 +100,14 @@ def _run(
 
 
 def _extents(warehouse: Warehouse, moment: str) -> DataFrame:
-    extents = (
-        warehouse.table(layout)
-        .read()
-        .agg(
-            F.lit(layout.name).alias("target"),
-            F.count("*").alias(f"rows_{moment}"),
-            F.max(layout.day()).alias(f"newest_{moment}"),
-        )
-        for layout in FACTS
+    """Each fact table's size and newest date. Counting takes only the files' footers."""
+    parts = []
+    for table in map(warehouse.table, FACTS):
+        target = F.lit(table.layout.name).alias("target")
+        parts.append(table.read().agg(target, F.count("*").alias("rows"), F.expr("NULL AS day")))
+        parts.append(table.read_latest().agg(target, F.lit(0), F.max(table.layout.day())))
+    return (
+        reduce(DataFrame.union, parts)
+        .groupBy("target")
+        .agg(F.sum("rows").alias(f"rows_{moment}"), F.max("day").alias(f"newest_{moment}"))
     )
-    return reduce(DataFrame.union, extents)

@@ -12,7 +12,7 @@ import json
 import uuid
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,9 +73,11 @@ class Table:
         firsts = rows.select(self.layout.partition()).distinct().collect()
         return sorted(self.layout.partition_of(first) for (first,) in firsts)
 
-    def partitions_holding(self, keys: DataFrame) -> list[str]:
+    def partitions_holding(
+        self, keys: DataFrame, among: Collection[str] | None = None
+    ) -> list[str]:
         """The partitions with a row that equals a row of ``keys``, by a scan of those columns."""
-        return self.partitions_of(join_null_safe(self.read(), keys, keys.columns, "left_semi"))
+        return self.partitions_of(join_null_safe(self.read(among), keys, keys.columns, "left_semi"))
 
     def changed_since(self, number: int) -> list[str]:
         """The partitions that were written or cleared after version ``number``."""
@@ -97,13 +99,15 @@ class Table:
             return empty_table(self.spark, self.layout.columns)
         return reduce(DataFrame.union, scans)
 
-    def newest(self):
-        """The greatest value of the time column, or None. Skips all but the last partition."""
+    def read_latest(self) -> DataFrame:
+        """The rows of the last partition, and any that are later than the calendar reaches."""
         last = self.partitions_between(date.min, date.max)[-1:]
         rows = self.read([*last, UNDATED])
-        if last:
-            rows = rows.where(self.layout.since(date.fromisoformat(last[0])))
-        return rows.agg(F.max(self.layout.time)).first()[0]
+        return rows.where(self.layout.since(date.fromisoformat(last[0]))) if last else rows
+
+    def newest(self) -> datetime | date | int | None:
+        """The greatest value of the time column, or None if no row has one."""
+        return self.read_latest().agg(F.max(self.layout.time)).first()[0]
 
     def adopt(self, path: str) -> None:
         """Start the table from existing Parquet data without copying or ever changing it."""
@@ -127,14 +131,13 @@ class Table:
         self.replace(self.partitions(), rows)
 
     def replace_keys(
-        self, keys: DataFrame, rows: DataFrame, partitions: Collection[str] | None = None
+        self, keys: DataFrame, rows: DataFrame, among: Collection[str] | None = None
     ) -> None:
         """Remove the rows that equal a row of ``keys`` in its columns, and add ``rows``.
 
-        Only ``partitions`` are rewritten, by default those that hold such rows.
+        They are sought ``among`` some partitions or all. Only those that hold one are rewritten.
         """
-        if partitions is None:
-            partitions = self.partitions_holding(keys)
+        partitions = self.partitions_holding(keys, among)
         kept = join_null_safe(self.read(partitions), keys, keys.columns, "left_anti")
         self.replace(partitions, kept.union(self._conform(rows)))
 

@@ -16,12 +16,14 @@ from shopledger.session import checkpointed
 from shopledger.sources.warehouse import SEEN_ORDER_TOTALS, Warehouse
 from shopledger.streaming.runner import Arrivals
 
+_FAR_FUTURE = datetime(9999, 1, 1)
+
 
 def stream_order_facts(
     warehouse: Warehouse,
     arrivals: Arrivals,
     source: CrmSource,
-    until: datetime = datetime.max,
+    until: datetime | None = None,
     rules: OrderRules = OrderRules(),
 ) -> StreamingQuery:
     """Keep the facts of the orders created up to ``until`` current as their lines arrive.
@@ -31,7 +33,8 @@ def stream_order_facts(
     """
 
     def job(lines: DataFrame) -> None:
-        add_lines(warehouse, replace(source(rules.resume_time(None), until), lines=lines))
+        crm = source(rules.resume_time(None), until or _FAR_FUTURE)
+        add_lines(warehouse, replace(crm, lines=lines))
 
     return arrivals.start("order_facts", arrivals.read("crm_item_order"), job)
 

@@ -1,5 +1,6 @@
 """Properties of the physical plans that only matter once tables are large."""
 
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,7 @@ from shopledger.operators.call_feed import call_records, decode_calls
 from shopledger.operators.order_facts import order_facts
 from shopledger.session import scratch_folder, shared_folder
 from shopledger.sources.datasets import Dataset
-from tests.support import data_dir, plan_of
+from tests.support import data_dir, plan_of, rows_of, values_of
 
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "EvalPython")
 
@@ -42,6 +43,13 @@ def test_the_time_range_and_the_needed_columns_reach_the_scans(spark):
     assert "ReadSchema: struct<order_id:bigint,item_modification_id:bigint>" in plan
 
 
+def test_a_short_load_reads_only_the_lines_in_its_range_of_orders(spark):
+    week = Dataset(spark, data_dir("sf0.001")).crm(datetime(2021, 3, 1), datetime(2021, 3, 8))
+    ids, facts = values_of(week.orders, "id"), order_facts(week.narrowed())
+    assert f"GreaterThanOrEqual(order_id,{ids[0]})" in plan_of(facts)
+    assert rows_of(facts) == rows_of(order_facts(week))
+
+
 def test_top_variants_are_cut_before_the_shuffle(spark):
     assert "10, Partial" in plan_of(QUERIES["top_variants"](spark, data_dir("sf0.001")))
 

@@ -85,6 +85,9 @@ def test_replacing_keys_rewrites_only_where_they_are(spark, table):
     table.replace_keys(fresh.select("date"), fresh)
     assert values_of(table.read(), "cost") == [1, 2, 7]
     assert table.changed_since(1) == ["undated"]
+    new = costs(spark, ("2020-02-02", 8))
+    table.replace_keys(new.select("date"), new, among=["2020-02-01"])
+    assert len(table.version().folders["2020-02-01"]) == 2
 
 
 def test_compacting_keeps_the_rows_and_frees_the_old_folders(spark, table):
