@@ -70,7 +70,7 @@ class Pattern:
 
 
 def forecast_orders(facts: DataFrame, first_day: date, days: int) -> DataFrame:
-    """Each shop's expected orders on ``days`` days from ``first_day``, judged by earlier ones."""
+    """Each shop's expected orders on ``days`` days from ``first_day``, going by earlier ones."""
     counts = checkpointed(
         facts.where(F.isnotnull("project_name") & (F.col("created_at") < midnight_lit(first_day)))
         .distinct()

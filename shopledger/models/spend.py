@@ -19,7 +19,7 @@ CARRY_OVERS = (0.0, 0.3, 0.6, 0.8)
 CARRY_OVER_DAYS = 14
 # Orders rise with spend to this power, so a lower one saturates sooner.
 CURVATURES = (0.25, 0.5, 0.75)
-# A channel with fewer days of costs than this is not judged, and keeps its budget.
+# A channel with fewer days of costs than this gets no curve, and keeps its budget.
 MIN_DAYS = 28
 # The current budget is the average spend of a shop's last so many days.
 BUDGET_DAYS = 28
@@ -94,7 +94,7 @@ def response_curves(facts: DataFrame, attribution: DataFrame, costs: DataFrame)
 def allocate_budget(curves: DataFrame, costs: DataFrame) -> DataFrame:
     """Split each shop's present budget anew for the month after its last cost.
 
-    Every judged source gives up ``MAX_SHIFT`` of its budget, and the pool is handed out in
+    Every fitted source gives up ``MAX_SHIFT`` of its budget, and the pool is handed out in
     portions, each to the source where it brings most orders. The curves are concave, so this
     greedy order is optimal. ``extra_orders`` is the predicted change for the month.
     """

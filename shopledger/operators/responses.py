@@ -37,7 +37,7 @@ def explode_elements(
     """
     request = [name for name in parsed.columns if name not in ("body", "document")]
 
-    def judged(element: Column, position: Column) -> Column:
+    def screened(element: Column, position: Column) -> Column:
         place = F.format_string(f"{path}[%d]", position)
         original = F.to_json(F.try_variant_get("document", place, "variant"))
         text = F.when(~is_usable(element), original)
@@ -46,7 +46,7 @@ def explode_elements(
     elements = F.try_variant_get("document", path, f"array<struct<{ddl(fields)}>>")
     content = F.expr("IF(elements IS NULL, 'no_data', IF(size(elements) = 0, 'empty', 'ok'))")
     return (
-        parsed.withColumn("elements", F.transform(elements, judged))
+        parsed.withColumn("elements", F.transform(elements, screened))
         .withColumn("verdict", F.coalesce(fault, content))
         .selectExpr(
             *request,

@@ -18,8 +18,10 @@ def upsert(table: Table, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
     fresh = checkpointed(fresh)
     keys = fresh.select(*key)
     stored_keys = table.read().select(*key).distinct().selectExpr("*", "true AS stored")
-    table.replace_keys(keys, fresh)
-    outcomes = join_null_safe(keys, stored_keys, key, "left").selectExpr(
-        *key, "IF(stored, 'replaced', 'inserted') AS outcome"
+    outcomes = checkpointed(
+        join_null_safe(keys, stored_keys, key, "left").selectExpr(
+            *key, "IF(stored, 'replaced', 'inserted') AS outcome"
+        )
     )
+    table.replace_keys(outcomes.where("outcome = 'replaced'").drop("outcome"), fresh)
     return join_null_safe(table.read(), outcomes, key, "left").fillna({"outcome": "kept"})

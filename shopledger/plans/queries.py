@@ -319,8 +319,8 @@ def response_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = []
     for feed in (MARKETING_FEED, CALL_FEED):
         with screened(warehouse, feed, dataset.responses(feed.responses)) as decoded:
-            judged = checkpointed(response_verdicts(decoded))
-        verdicts.append(judged.select(F.lit(feed.name).alias("feed"), "*"))
+            counted = checkpointed(response_verdicts(decoded))
+        verdicts.append(counted.select(F.lit(feed.name).alias("feed"), "*"))
     return DataFrame.union(*verdicts)
 
 

@@ -15,6 +15,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next operator another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Frequent small loads should still use several cores, and reuse their compiled code.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -52,7 +55,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    This also lets Spark split a hot key in a join with ``rows``, which it does not do if they
+    come straight from an aggregate on the join key.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -51,7 +51,7 @@ class Dataset:
         return rows
 
     def responses(self, table: str) -> DataFrame:
-        """Landed responses, spread over all cores if they lie in just a few files.
+        """Landed responses, spread over all cores unless the scan has tasks to spare.
 
         JSON compresses so well that file sizes understate the work of decoding it.
         """
@@ -59,7 +59,8 @@ class Dataset:
         if self.fetched_since:
             rows = rows.where(F.col("fetched_at") >= timestamp_lit(self.fetched_since))
         cores = self.spark.sparkContext.defaultParallelism
-        return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, "response_id")
+        is_spread = rows.rdd.getNumPartitions() > 2 * cores
+        return rows if is_spread else rows.repartition(cores, "response_id")
 
     def crm(self, first: datetime | None = None, last: datetime | None = None) -> Crm:
         """The CRM, with only the orders created from ``first`` through ``last`` if given."""

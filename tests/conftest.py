@@ -4,6 +4,7 @@ from shopledger.session import build_session
 from shopledger.sources.tables import Table
 from shopledger.sources.warehouse import Warehouse
 from tests.awkward import AwkwardTables, write_tables
+from tests.support import LIKE_A_CLUSTER
 
 
 @pytest.fixture(scope="session")
@@ -47,13 +48,7 @@ def configure(spark):
 
 @pytest.fixture
 def like_a_cluster(configure):
-    """Keep tiny tables spread over many tasks and out of broadcasts, as large ones would be."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(LIKE_A_CLUSTER)
 
 
 @pytest.fixture(scope="session")

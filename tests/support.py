@@ -15,6 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from shopledger.operators.order_facts import CRM_TABLES, Crm, created_between
 from shopledger.schemas import INPUTS, Columns, ddl
 
+# Keeps tiny tables spread over many tasks and out of broadcasts, as large ones would be.
+LIKE_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 # Each Spark type's Arrow type, and how to read a value that a test wrote as text.
 _TYPES = {
     "string": (pa.string(), str),

@@ -1,3 +1,5 @@
+"""The call jobs. All calls and broken bodies are made up."""
+
 from datetime import date, datetime, timedelta
 
 from shopledger.functions.times import to_epoch

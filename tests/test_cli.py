@@ -1,3 +1,5 @@
+"""The command line, from its arguments to the tables it leaves."""
+
 import json
 import uuid
 from pathlib import Path

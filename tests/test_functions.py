@@ -1,3 +1,5 @@
+"""Column expressions and calendar arithmetic."""
+
 from datetime import date, datetime
 
 import pytest

@@ -1,3 +1,5 @@
+"""The marketing jobs. All shops, costs and orders are made up."""
+
 from datetime import date
 
 import pytest

@@ -1,3 +1,5 @@
+"""The order jobs and their summaries, on made-up orders."""
+
 from datetime import date, datetime
 
 import pyarrow.parquet as pq

@@ -1,4 +1,4 @@
-"""Models judged on outcomes that they were not shown."""
+"""Models measured on outcomes that they were not shown."""
 
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta

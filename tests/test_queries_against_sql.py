@@ -1,11 +1,12 @@
-"""Every query that SQL can state, compared with that statement in DuckDB."""
+"""Every query on three sets of tables, compared with its statement in DuckDB where it has one."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from shopledger.cli import QUERIES
-from tests.support import assert_matches_sql, data_dir
+from tests.support import LIKE_A_CLUSTER, assert_matches_sql, data_dir
 
 
 def statement_of(name):
@@ -14,24 +15,50 @@ def statement_of(name):
 
 
 EXACT = [name for name in QUERIES if statement_of(name)]
+ESTIMATED = [name for name in QUERIES if name not in EXACT]
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_the_sample_tables(spark, name):
-    folder = data_dir("sf0.001")
-    assert_matches_sql(QUERIES[name](spark, folder), statement_of(name), folder)
+def checked_row_count(spark, name, folder):
+    result = QUERIES[name](spark, folder)
+    if name in EXACT:
+        return assert_matches_sql(result, statement_of(name), folder)
+    return len(result.collect())
+
 
+@pytest.fixture(scope="module")
+def runs(request, spark, awkward_dir, empty_dir):
+    """The selected cases, started a few at a time because each leaves most cores idle."""
+    spread = spark.newSession()
+    for key, value in LIKE_A_CLUSTER.items():
+        spread.conf.set(key, value)
+    places = {
+        "sample": (spark, data_dir("sf0.001")),
+        "awkward": (spread, awkward_dir),
+        "empty": (spark, empty_dir),
+    }
+    threads, started = ThreadPoolExecutor(4), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            name, tables = item.callspec.params["name"], item.callspec.params["tables"]
+            session, folder = places[tables]
+            started[name, tables] = threads.submit(checked_row_count, session, name, folder)
+    yield started
+    threads.shutdown(cancel_futures=True)
 
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", EXACT)
-def test_on_awkward_tables(spark, like_a_cluster, awkward_dir, name):
-    rows = assert_matches_sql(QUERIES[name](spark, awkward_dir), statement_of(name), awkward_dir)
-    assert rows > 0
+def test_exact_queries_match_their_statements(runs, name, tables):
+    rows = runs[name, tables].result()
+    if tables == "awkward":
+        assert rows > 0, "the awkward tables should give every query something to get wrong"
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in EXACT:
-        assert_matches_sql(result, statement_of(name), empty_dir)
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
+@pytest.mark.parametrize("name", ESTIMATED)
+def test_estimates_cope_with_any_input(runs, name, tables):
+    rows = runs[name, tables].result()
+    if name == "call_volume_forecast":
+        assert rows == 28 * 24
     else:
-        assert result.count() == (28 * 24 if name == "call_volume_forecast" else 0)
+        assert (rows > 0) == (tables == "awkward")

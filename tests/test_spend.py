@@ -63,13 +63,13 @@ def test_delay_and_saturation_are_recovered(spark):
 
 def test_the_split_is_as_good_as_the_best_of_an_exhaustive_search(spark):
     curves = [("shop", "strong", 0, 0.5, 1.2), ("shop", "weak", 0, 0.5, 1.0)]
-    sources = ("strong", "unjudged", "weak")
+    sources = ("strong", "unfitted", "weak")
     costs = [(day, source, 100, "shop") for day in DAYS for source in sources]
     costs.append((DAYS[0], "given up", 100, "shop"))
     plan = allocate_budget(frame(spark, CURVES, curves), frame(spark, COST_PER_DAY, costs))
-    strong, unjudged, weak = plan.orderBy("source").collect()
+    strong, unfitted, weak = plan.orderBy("source").collect()
     assert (strong.month, strong.current_budget) == (date(2019, 11, 1), 3_000)
-    assert (unjudged.proposed_budget, unjudged.extra_orders) == (3_000, 0)
+    assert (unfitted.proposed_budget, unfitted.extra_orders) == (3_000, 0)
     assert strong.proposed_budget + weak.proposed_budget == pytest.approx(6_000)
     best = max(30 * (1.2 * daily**0.5 + (200 - daily) ** 0.5 - 22) for daily in range(50, 151))
     assert strong.extra_orders + weak.extra_orders == pytest.approx(best, rel=0.02)

@@ -1,3 +1,5 @@
+"""Warehouse tables and input folders."""
+
 from datetime import date, datetime
 from pathlib import Path
 
