@@ -30,6 +30,7 @@ from shopledger.plans.summaries import refresh_summaries
 from shopledger.plans.warehouse import (
     JOB_INPUTS,
     control_totals,
+    export_tables,
     import_stored_tables,
     sync_warehouse,
 )
@@ -38,7 +39,7 @@ from shopledger.session import build_session
 from shopledger.sources.database import Database
 from shopledger.sources.datasets import Dataset
 from shopledger.sources.services import RangeService
-from shopledger.sources.warehouse import FACTS, SUMMARIES, Warehouse
+from shopledger.sources.warehouse import FACTS, LEGACY_ORDER_SALES, SUMMARIES, Warehouse
 from shopledger.streaming import calls as call_streams
 from shopledger.streaming import queries as stream_queries
 from shopledger.streaming.marketing import stream_marketing
@@ -90,6 +91,8 @@ _ARGUMENTS = {
     "--shops": {"nargs": "+", "help": "default: all known shops"},
     "--address": {"required": True, "help": "URL with {date_from}, {date_to}, {shop}, {token}"},
     "--every": {"help": "such as '5 minutes' (default: stop once caught up)"},
+    "--to": {"required": True, "help": "folder to write the stored_* tables into"},
+    "--legacy": {"action": "store_true", "help": "also continue the four-column order table"},
     "--output": {"help": "new Parquet folder for the result (default: show its first rows)"},
     "stream": {"choices": list(STREAMS)},
     "query": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "%(choices)s"},
@@ -153,6 +156,8 @@ class Run:
 def adopt(run: Run) -> None:
     """Start a warehouse from the stored_* tables of the input folder, without copying them."""
     run.warehouse.adopt(run.dataset, *FACTS)
+    if run.options.legacy:
+        run.warehouse.adopt(run.dataset, LEGACY_ORDER_SALES)
 
 
 def import_tables(run: Run) -> None:
@@ -271,6 +276,16 @@ def sync_database_orders(run: Run) -> None:
     sync_orders_to_database(run.target, run.crm, run.as_of)
 
 
+def export(run: Run) -> None:
+    """Copy the fact tables to a folder of plain Parquet, which the reports can take as input."""
+    export_tables(run.warehouse, Dataset(run.spark, run.options.to))
+
+
+def rebuild_summaries(run: Run) -> None:
+    """Recompute the day, month and year summaries from all order facts."""
+    refresh_summaries(run.warehouse, rebuild=True)
+
+
 def compact(run: Run) -> None:
     """Merge the small files that frequent loads leave behind."""
     for table in run.warehouse.tables():
@@ -297,7 +312,7 @@ _FETCHING = "--input --warehouse --address --as-of --only --failed --keep-bad-an
 
 # Each command with the arguments that it takes.
 COMMANDS: dict[Callable[[Run], None], str] = {
-    adopt: "--input --warehouse",
+    adopt: "--input --warehouse --legacy",
     import_tables: "--input --warehouse",
     sync: "--input --warehouse --as-of --jobs --fetched-since",
     sync_legacy_orders: "--input --warehouse --as-of --line-statuses",
@@ -314,6 +329,8 @@ COMMANDS: dict[Callable[[Run], None], str] = {
     stream: "stream --input --warehouse --every",
     publish: "--warehouse --since",
     sync_database_orders: "--input --as-of",
+    export: "--warehouse --to",
+    rebuild_summaries: "--warehouse",
     compact: "--warehouse",
     list_superseded: "--warehouse",
     query: "query --input --output",

@@ -13,8 +13,11 @@ from shopledger.operators.order_facts import CRM_TABLES
 from shopledger.plans.calls import sync_calls
 from shopledger.plans.marketing import sync_marketing
 from shopledger.plans.orders import CrmSource, sync_orders
+from shopledger.schemas import INPUTS
 from shopledger.session import side_by_side
 from shopledger.sources.datasets import Dataset
+from shopledger.sources.layouts import Layout
+from shopledger.sources.tables import Table
 from shopledger.sources.warehouse import FACTS, STORED_AS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -62,6 +65,27 @@ def import_stored_tables(warehouse: Warehouse, dataset: Dataset) -> None:
     )
 
 
+def as_stored(table: Table) -> DataFrame:
+    """A fact table in the form that reports take, with an ``id`` where they expect one.
+
+    Reports let the highest id of a repeated row win. The warehouse has no serial numbers, so the
+    id is a hash of the row, raised for a finished call above all unfinished ones.
+    """
+    ids = f"shiftrightunsigned(xxhash64(to_json(struct({', '.join(table.layout.columns)}))), 2)"
+    if "finish" in table.layout.columns:
+        ids += f" + IF(finish > 0, {2**62}, 0)"
+    return table.read().withColumn("id", F.expr(ids)).select(*INPUTS[STORED_AS[table.layout.name]])
+
+
+def export_tables(warehouse: Warehouse, target: Dataset) -> None:
+    """Write the fact tables as the stored tables of an input folder, which must not have them."""
+
+    def export(layout: Layout) -> None:
+        as_stored(warehouse.table(layout)).write.parquet(target.path(STORED_AS[layout.name]))
+
+    side_by_side(warehouse.spark, export, FACTS)
+
+
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Row counts and sums by fact table and month, to compare with another copy of the data."""
     totals = []

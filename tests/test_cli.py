@@ -9,15 +9,18 @@ import pytest
 from shopledger import schemas
 from shopledger.cli import main
 from shopledger.functions.times import calendar_span
+from shopledger.operators.order_facts import CRM_TABLES
 from shopledger.plans import sql
 from shopledger.plans.marketing import read_marketing
 from shopledger.plans.queries import EXTRACTED_AT
+from shopledger.reports.queries import call_line_service
 from shopledger.reports.sql import TOP_VARIANTS
 from shopledger.sources.database import Database
+from shopledger.sources.datasets import Dataset
 from shopledger.sources.warehouse import LEGACY_ORDER_SALES, SUMMARIES
 from tests.awkward import write_tables
 from tests.feeds import day
-from tests.support import assert_matches_sql, data_dir, values_of
+from tests.support import assert_matches_sql, data_dir, rows_of, values_of
 
 
 def run(command, warehouse, folder, *options):
@@ -120,6 +123,36 @@ def test_a_report_is_written_where_asked(spark, tmp_path):
     assert_matches_sql(spark.read.parquet(output), TOP_VARIANTS, folder)
 
 
+def test_reports_run_on_an_exported_warehouse(spark, warehouse, tmp_path):
+    unfinished = {"start": 100, "call_type": "in", "answer": 105, "finish": 0}
+    finished = {**unfinished, "finish": 165, "call_duration": 60}
+    tables = {
+        "stored_calls": [{"id": n, **call} for n, call in enumerate([finished, unfinished])],
+        "stored_order_sales": [("A", "2020-01-01")],
+    }
+    assert run("adopt", warehouse, write_tables(tmp_path / "in", tables), "--legacy") == 0
+    assert run("rebuild-summaries", warehouse, None) == 0
+    for layout in (LEGACY_ORDER_SALES, *SUMMARIES.values()):
+        assert warehouse.table(layout).read().count() == 1
+
+    exported = str(tmp_path / "exported")
+    assert run("export", warehouse, None, "--to", exported) == 0
+    assert rows_of(call_line_service(spark, exported), "calls", "talk_seconds") == [(1, 60)]
+    assert run("export", warehouse, None, "--to", exported) == 1
+
+
+def test_orders_go_from_one_database_to_another(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    crm, target = (f"jdbc:derby:memory:{uuid.uuid4().hex};create=true" for _ in range(2))
+    for table in CRM_TABLES.values():
+        Dataset(spark, folder).read(table).write.jdbc(crm, table)
+    monkeypatch.setenv("SHOPLEDGER_CRM_URL", crm)
+    monkeypatch.setenv("SHOPLEDGER_TARGET_URL", target)
+    assert main(["sync-database-orders", "--as-of", str(EXTRACTED_AT)]) == 0
+    facts = Database(spark, target).read("order_sales", schemas.ORDER_SALES)
+    assert_matches_sql(facts, sql.ORDER_SALES_LOAD, folder)
+
+
 def test_an_unreadable_time_is_a_usage_error(warehouse):
     with pytest.raises(SystemExit, match="2"):
         run("sync", warehouse, "anywhere", "--as-of", "yesterday")
