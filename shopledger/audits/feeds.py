@@ -114,7 +114,9 @@ def cost_history(days: DataFrame) -> DataFrame:
     far, opens the next, or both.
     """
     key = [*DAY_KEY, "source"]
-    changes = _cost_changes(numbered_within(days.drop("entries"), DAY_KEY, FETCH_ORDER))
+    # Numbering samples its input first, which would decode the responses a second time.
+    fetches = numbered_within(checkpointed(days.drop("entries")), DAY_KEY, FETCH_ORDER)
+    changes = _cost_changes(fetches)
     numbered = numbered_within(changes, key, ["fetch"], weight="int(new IS NOT NULL)")
     ends = "stack(2, place, new, fetched_at, NULL, place - 1, old, NULL, fetched_at)"
     return (

@@ -36,31 +36,31 @@ def explode_elements(
     A field that is missing or has another shape is null, as are all fields of a non-object.
     """
     request = [name for name in parsed.columns if name not in ("body", "document")]
-
-    def screened(element: Column, position: Column) -> Column:
-        place = F.format_string(f"{path}[%d]", position)
-        original = F.to_json(F.try_variant_get("document", place, "variant"))
-        text = F.when(~is_usable(element), original)
-        return F.struct(element.alias("fields"), text.alias("rejected"))
-
-    elements = F.try_variant_get("document", path, f"array<struct<{ddl(fields)}>>")
-    content = F.expr("IF(elements IS NULL, 'no_data', IF(size(elements) = 0, 'empty', 'ok'))")
+    list_type = f"array<struct<{ddl(fields)}>>"
+    # Elements are only counted for the verdict, so asking for it alone decodes none of them.
+    length = f"array_size(try_variant_get(document, '{path}', 'array<boolean>'))"
+    content = F.expr(f"CASE sign({length}) WHEN 1 THEN 'ok' WHEN 0 THEN 'empty' ELSE 'no_data' END")
+    # Every look into a document copies it, so the elements as written are taken out all at once.
+    written = f"try_variant_get(document, '{path}', 'array<variant>')"
     return (
-        parsed.withColumn("elements", F.transform(elements, screened))
-        .withColumn("verdict", F.coalesce(fault, content))
+        parsed.withColumn("fields", F.try_variant_get("document", path, list_type))
+        .withColumns(
+            {"usable": F.transform("fields", is_usable), "verdict": F.coalesce(fault, content)}
+        )
+        .selectExpr("*", f"IF(array_contains(usable, false), {written}, array()) AS written")
         .selectExpr(
             *request,
             "verdict",
             "IF(verdict IN ('ok', 'empty'), NULL, body) AS failed_body",
-            "IF(verdict = 'ok', elements, NULL) AS elements",
+            "IF(verdict = 'ok', arrays_zip(fields, usable, written), NULL) AS elements",
         )
         .selectExpr("* EXCEPT (elements)", "posexplode_outer(elements) AS (position, element)")
         .selectExpr(
             *request,
             "verdict",
             "position",
-            "position IS NOT NULL AND element.rejected IS NULL AS usable",
-            "coalesce(element.rejected, failed_body) AS rejected",
+            "element.usable IS TRUE AS usable",
+            "IF(NOT element.usable, to_json(element.written), failed_body) AS rejected",
             "element.fields.*",
         )
     )

@@ -52,7 +52,8 @@ class RangeService:
                     body = pa.array([self._ask(request)], pa.string())
                     yield batch.slice(index, 1).append_column("body", body)
 
-        spread = requests.repartitionByRange(self.parallel_requests, *requests.columns)
+        # Hashing deals a busy month or a large shop out to all tasks.
+        spread = requests.repartition(self.parallel_requests, *requests.columns)
         schema = StructType(list(requests.schema)).add("body", "string")
         return spread.sortWithinPartitions(*requests.columns).mapInArrow(answer, schema)
 

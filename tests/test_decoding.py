@@ -102,7 +102,8 @@ def test_any_value_survives_as_text(spark, values, indent):
 
 def test_a_body_of_many_megabytes_is_read_whole(spark):
     calls = [{"start": n, "records": ["a", "b"], "client": "\\x" * 400} for n in range(25_000)]
-    records = call_records(decoded_calls(spark, calls))
+    # As many bad elements again: work per bad element must not grow with the body.
+    records = call_records(decoded_calls(spark, calls + [None] * 25_000))
     assert rows_of(records, "count(*)", "max(start)", "max(records)", "min(length(client))") == [
         (25_000, 24_999, '["a", "b"]', 800)
     ]
