@@ -13,15 +13,17 @@ import numpy as np
 
 _EPSILON = 1e-7
 _COLUMNS_PER_PRICING = 48
+# Column generation tails off. It ends once so many pricings have not saved one sequence.
+_PATIENCE = 20
 
 
 def cutting_plan(
-    histogram: Mapping[int, int], capacity: int, tolerance: float = 5e-4, max_pricings: int = 400
+    histogram: Mapping[int, int], capacity: int, tolerance: float = 5e-4, max_pricings: int = 200
 ) -> dict[tuple[int, ...], int]:
     """How often to use each pattern of lengths, so that they add up to exactly ``histogram``.
 
-    Columns are generated until the program is within ``tolerance`` of its lower bound, or for
-    ``max_pricings`` rounds. Stopping early costs padding, but never leaves a piece out.
+    Columns are generated until the program is within ``tolerance`` of its lower bound or stalls,
+    for ``max_pricings`` rounds at most. Stopping early costs padding, but never leaves a piece out.
     """
     if not histogram:
         return {}
@@ -30,8 +32,10 @@ def cutting_plan(
         raise ValueError(f"piece lengths must lie between 1 and {capacity}")
     left = np.array([histogram[length] for length in lengths])
     program = _Program(lengths, left, capacity)
-    for _ in range(max_pricings):
-        if not program.improve(tolerance):
+    totals = []
+    while len(totals) < max_pricings and program.improve(tolerance):
+        totals.append(program.usage.sum())
+        if len(totals) > _PATIENCE and totals[-1 - _PATIENCE] - totals[-1] < 1:
             break
 
     plan = Counter()
@@ -59,18 +63,12 @@ class _Program:
     def __init__(self, lengths: np.ndarray, demand: np.ndarray, capacity: int):
         self._lengths, self._capacity = lengths, capacity
         self._lower_bound = lengths @ demand.astype(float) / capacity
-        self.patterns = np.zeros((len(lengths), len(lengths)), np.int64)
-        self.usage = np.zeros(len(lengths))
-        # Each greedy pattern uses up one length, which makes these patterns a feasible basis.
-        left, allowed = demand.astype(float), np.full(len(lengths), capacity)
-        for index in range(len(lengths)):
-            pattern = self.patterns[index] = _longest_first(lengths, allowed, capacity)
-            held = np.flatnonzero(pattern)
-            scarcest = held[np.argmin(left[held] / pattern[held])]
-            self.usage[index] = max(left[scarcest] / pattern[scarcest], 0)
-            left -= self.usage[index] * pattern
-            allowed[scarcest] = 0
-        self._inverse = np.linalg.inv(self.patterns.T.astype(float))
+        # Every piece starts alone. Greedy patterns then come in, and each uses up one length.
+        self.patterns, self._inverse = np.eye(len(lengths), dtype=np.int64), np.eye(len(lengths))
+        self.usage = demand.astype(float)
+        allowed = np.full(len(lengths), capacity)
+        while allowed.any():
+            allowed[self._bring_in(_longest_first(lengths, allowed, capacity))] = 0
 
     def improve(self, tolerance: float) -> bool:
         """Price the lengths and bring in patterns worth over one sequence; false when done."""
@@ -87,7 +85,7 @@ class _Program:
 
     def _bring_in(self, pattern: np.ndarray) -> int:
         held = np.flatnonzero(pattern)
-        direction = self._inverse[:, held] @ pattern[held]
+        direction = (self._inverse[:, held] * pattern[held]).sum(axis=1)
         shrinking = np.flatnonzero(direction > _EPSILON)
         # The small addend breaks ties in favour of the largest, most stable pivot.
         leaving = shrinking[np.argmin((self.usage[shrinking] + 1e-9) / direction[shrinking])]
