@@ -19,7 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     remaining = _simplified(edges)
     while not remaining.isEmpty():
-        merged = checkpointed(_least_neighbours(remaining, seed=len(merges)))
+        # Two passes with the same hashes collapse a star of any size; fresh ones only halve it.
+        merged = checkpointed(_least_neighbours(remaining, seed=len(merges) // 2))
         merges.append(merged)
         for end in "ab":
             moved = remaining.join(merged.toDF(end, "component"), end)
