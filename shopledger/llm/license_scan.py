@@ -168,4 +168,15 @@ def _notices(words: Column, alignments: Column, templates: Column) -> Column:
     def notice_at(place: Column) -> Column:
         return let(templates[place["template"]], lambda template: verify(template, place["start"]))
 
-    return F.array_compact(F.transform(alignments, notice_at))
+    return let(F.array_compact(F.transform(alignments, notice_at)), _without_overlaps)
+
+
+def _without_overlaps(notices: Column) -> Column:
+    """One notice may fit its template at neighbouring starts. The last of them is kept."""
+
+    def is_last(notice: Column, at: Column) -> Column:
+        following = F.get(notices, at + 1)
+        is_other = ~notice["label"].eqNullSafe(following["label"])
+        return is_other | (notice["last_word"] < following["first_word"])
+
+    return F.filter(notices, is_last)
