@@ -1,4 +1,4 @@
-"""Platt scaling, which turns a classifier's raw margins into probabilities."""
+"""Logistic calibration, which turns a classifier's raw margins into probabilities."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_RIDGE = 1e-3
+_RIDGE = 0.1
 _MAX_STEPS = 100
 
 
@@ -24,7 +24,7 @@ class Calibration:
 def calibrate(examples: Sequence[Sequence[float]], margins: int = 1) -> Calibration:
     """Fit a logistic curve to rows of (margins..., number of positives, number of negatives).
 
-    Targets are smoothed by the class sizes, so separable classes still give a finite slope. One
+    A weak prior keeps the slopes finite where the margins separate the classes completely. One
     class alone gives a constant on its side of a half, and no examples give exactly a half.
     """
     if not examples:
@@ -32,7 +32,6 @@ def calibrate(examples: Sequence[Sequence[float]], margins: int = 1) -> Calibrat
     table = np.array(sorted(map(tuple, examples)), float)
     inputs, positives, negatives = table[:, :margins], table[:, -2], table[:, -1]
     counts = positives + negatives
-    targets = positives * (1 - 1 / (positives.sum() + 2)) + negatives / (negatives.sum() + 2)
 
     centre = np.average(inputs, axis=0, weights=counts)
     scale = np.sqrt(np.average((inputs - centre) ** 2, axis=0, weights=counts))
@@ -41,13 +40,14 @@ def calibrate(examples: Sequence[Sequence[float]], margins: int = 1) -> Calibrat
 
     def loss(weights: np.ndarray) -> float:
         logits = design @ weights
-        return counts @ np.logaddexp(0, logits) - targets @ logits + _RIDGE * weights @ weights / 2
+        penalty = _RIDGE * weights @ weights / 2
+        return counts @ np.logaddexp(0, logits) - positives @ logits + penalty
 
     weights = np.zeros(margins + 1)
     for _ in range(_MAX_STEPS):
         fitted = np.exp(-np.logaddexp(0, -design @ weights))
         curvature = design.T * (counts * fitted * (1 - fitted)) @ design
-        gradient = design.T @ (counts * fitted - targets) + _RIDGE * weights
+        gradient = design.T @ (counts * fitted - positives) + _RIDGE * weights
         step = np.linalg.solve(curvature + _RIDGE * np.eye(margins + 1), gradient)
         while loss(weights - step) > loss(weights):
             step /= 2

@@ -6,8 +6,9 @@ shrinks alike under any dictionary, so the calibration reads the margin together
 compression ratio. Scoring is one pass over whole texts, with no shuffle.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from statistics import median
 
 import pyarrow as pa
 import zstandard
@@ -18,39 +19,41 @@ from shopledger.llm.calibration import Calibration, calibrate
 from shopledger.session import written
 
 # Texts are compressed block by block, or a long one would soon be its own best dictionary.
-BLOCK_BYTES = 1024
-_LEVEL = 3
-# Added to a text's size, so that a byte or two do not decide about a very short text.
-_DAMPING_BYTES = 64
-_EXCERPT_CHARS = 2048
+BLOCK_BYTES = 256
+_LEVEL = 1
+# So much typical text is imagined after each text, or a byte or two would decide about a short one.
+_PRIOR_BYTES = 64
+_EXCERPT_CHARS = 1024
+_FOLDS = 5
+_LABELS = (1, 0)
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    good: bytes
-    bad: bytes
+    """Two dictionaries, the size per byte of a typical good text under each, and a calibration."""
+
+    dictionaries: tuple[bytes, bytes]
+    typical: tuple[float, float]
     calibration: Calibration
 
     def score(self, text: Column) -> Column:
         """The probability that ``text`` is good; 0 for a null or empty one."""
-        sizes = _compressed(text, self.good, self.bad)
-        probability = self.calibration.probability(sizes["margin"], sizes["ratio"])
-        return F.when(sizes["ratio"] > 0, probability).otherwise(0.0)
+        sizes = _sizes(text, self.dictionaries)
+        probability = self.calibration.probability(*_margin_and_ratio(sizes, self.typical))
+        return F.when(sizes["plain"] > 0, probability).otherwise(0.0)
 
 
 def fit_quality_model(
     documents: DataFrame,
     labels: DataFrame,
-    dictionary_rows: int = 2000,
-    calibration_rows: int = 10_000,
-    dictionary_bytes: int = 1 << 16,
+    sample_rows: int = 2000,
+    dictionary_bytes: int = 1 << 14,
 ) -> QualityModel:
     """Learn from ``documents`` (doc_id, text) and ``labels`` (doc_id, quality: 1 good, 0 bad).
 
-    Each dictionary is built from an excerpt of at most ``dictionary_rows`` documents of its class,
-    and the calibration from at most ``calibration_rows`` other, whole documents. Both samples are
-    chosen by a hash of the id. Null ids, null or contradictory labels and empty texts teach
-    nothing, and repeated rows count once. Without examples, every text with content scores 0.5.
+    The model is fitted on one excerpt each of at most ``sample_rows`` documents per class, chosen
+    by a hash of the id. Null ids, null or contradictory labels and empty texts teach nothing, and
+    repeated rows count once. Without examples, every text with content scores 0.5.
     """
     texts = documents.select("doc_id", "text").where(F.col("text") != "")
     examples = written(
@@ -61,30 +64,57 @@ def fit_quality_model(
         .join(documents.select("doc_id"), "doc_id", "left_semi")
         .select("doc_id", "quality", F.xxhash64("doc_id").alias("lot"))
     )
+    good, bad = (
+        examples.where(F.col("quality") == label).orderBy("lot").limit(sample_rows)
+        for label in _LABELS
+    )
+    first = F.pmod("lot", F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1))).cast("int") + 1
+    excerpts = sorted(
+        texts.join(F.broadcast(good.union(bad)), "doc_id")
+        .groupBy("lot", "quality")
+        .agg(F.min(F.substring("text", first, _EXCERPT_CHARS)))
+        .collect()
+    )
+    totals = dict(examples.groupBy("quality").count().collect())
+    samples = [[text.encode() for _, own, text in excerpts if own == label] for label in _LABELS]
+    return _fit(samples, [totals.get(label, 0) for label in _LABELS], dictionary_bytes)
 
-    def draw(condition: str, size: int) -> DataFrame:
-        return examples.where(condition).orderBy("lot", "doc_id").limit(size)
 
-    def gather(sample: DataFrame, value: Column) -> list:
-        found = texts.join(F.broadcast(sample), "doc_id").withColumn("value", value)
-        return sorted(found.groupBy("lot", "quality").agg(F.min("value")).collect())
+def keep_good(documents: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
+    """The rows, with all their columns, whose whole ``text`` scores ``threshold`` or more.
 
-    teaching = [draw(f"lot % 2 = 0 AND quality = {label}", dictionary_rows) for label in (1, 0)]
-    first = F.pmod("lot", F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1))).cast("int") + 1
-    excerpts = gather(teaching[0].union(teaching[1]), F.substring("text", first, _EXCERPT_CHARS))
-    classes = [[text.encode() for _, kind, text in excerpts if kind == label] for label in (1, 0)]
-    # Dictionaries of equal size, so that the larger class is not favoured.
-    size = min([dictionary_bytes, *(sum(map(len, sample)) // 2 for sample in classes if sample)])
-    good, bad = (_dictionary(sample, size) for sample in classes)
+    Every row is judged on its own, repeated rows and null ids too.
+    """
+    return documents.where(model.score(F.col("text")) >= threshold)
 
-    measured = gather(draw("lot % 2 != 0", calibration_rows), _compressed(F.col("text"), good, bad))
-    outcomes = [(*sizes, quality, 1 - quality) for _, quality, sizes in measured]
-    return QualityModel(good, bad, calibrate(outcomes, margins=2))
 
+def _fit(samples: list[list[bytes]], totals: list[int], dictionary_bytes: int) -> QualityModel:
+    """Build the dictionaries from all excerpts, and calibrate on each with its own fold left out.
 
-def keep_good(documents: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
-    """The rows, with all their columns, whose ``text`` scores ``threshold`` or more."""
-    return documents.where(model.score(F.col("text")) >= threshold)
+    The excerpts are weighted so that the classes count as they do among all labels.
+    """
+    measured = [[], []]
+    for fold in range(_FOLDS):
+        others = [[x for n, x in enumerate(sample) if n % _FOLDS != fold] for sample in samples]
+        dictionaries = _dictionaries(others, dictionary_bytes)
+        for sizes, sample in zip(measured, samples):
+            sizes += _measure(sample[fold::_FOLDS], dictionaries)
+    typical = tuple(
+        median([sizes[name] / sizes["plain"] for sizes in measured[0]] or [1.0])
+        for name in ("good", "bad")
+    )
+    outcomes = []
+    for label, total, own in zip(_LABELS, totals, measured):
+        for sizes in own:
+            weight = total / len(own)
+            outcomes.append((*_margin_and_ratio(sizes, typical), label * weight, (1 - label) * weight))
+    return QualityModel(_dictionaries(samples, dictionary_bytes), typical, calibrate(outcomes, 2))
+
+
+def _dictionaries(samples: list[list[bytes]], most_bytes: int) -> tuple[bytes, bytes]:
+    """One per class, and of equal size, so that the larger class is not favoured."""
+    size = min([most_bytes, *(sum(map(len, sample)) // 2 for sample in samples if sample)])
+    return tuple(_dictionary(sample, size) for sample in samples)
 
 
 def _blocks(text: bytes) -> list[bytes]:
@@ -100,26 +130,32 @@ def _dictionary(texts: Sequence[bytes], size: int) -> bytes:
         return b"".join(blocks)[: 2 * size]
 
 
-def _compressed(text: Column, good: bytes, bad: bytes) -> Column:
-    """Per byte of text: ``margin``, what ``good`` saves over ``bad``, and ``ratio``, their mean."""
-    fields = pa.struct({"margin": pa.float64(), "ratio": pa.float64()})
+def _margin_and_ratio(sizes: Mapping | Column, typical: tuple[float, float]) -> tuple:
+    """Per byte: what the good dictionary saves over the bad one, and their mean size."""
+    good, bad = (sizes[name] + _PRIOR_BYTES * rate for name, rate in zip(("good", "bad"), typical))
+    plain = sizes["plain"] + _PRIOR_BYTES
+    return (bad - good) / plain, (bad + good) / 2 / plain
+
+
+def _measure(texts: Iterable[bytes], dictionaries: tuple[bytes, bytes]) -> Iterator[dict]:
+    """Each text's bytes when ``plain``, and when compressed as ``good`` and as ``bad``."""
+    compressors = [
+        zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(each), write_dict_id=False)
+        for each in dictionaries
+    ]
+    for text in texts:
+        blocks = _blocks(text)
+        good, bad = (sum(map(len, map(each.compress, blocks))) for each in compressors)
+        yield {"plain": len(text), "good": good, "bad": bad}
 
-    @F.arrow_udf("margin double, ratio double")
-    def compressed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compressors = [
-            zstandard.ZstdCompressor(
-                _LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False
-            )
-            for content in (good, bad)
-        ]
 
-        def measure(content: bytes) -> tuple[float, float]:
-            blocks, size = _blocks(content), len(content) + _DAMPING_BYTES
-            as_good, as_bad = (sum(map(len, map(each.compress, blocks))) for each in compressors)
-            return (as_bad - as_good) / size, (as_bad + as_good) / 2 / size
+def _sizes(text: Column, dictionaries: tuple[bytes, bytes]) -> Column:
+    fields = pa.struct(dict.fromkeys(("plain", "good", "bad"), pa.int64()))
 
+    @F.arrow_udf("plain long, good long, bad long")
+    def compressed_sizes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            contents = texts.cast(pa.large_binary())
-            yield pa.array([measure(content.as_py() or b"") for content in contents], fields)
+            contents = (content.as_py() or b"" for content in texts.cast(pa.large_binary()))
+            yield pa.array(list(_measure(contents, dictionaries)), fields)
 
-    return compressed(text)
+    return compressed_sizes(text)
