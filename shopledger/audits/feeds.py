@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopledger.functions.documents import ROOT, value_kind, with_document
+from shopledger.functions.documents import with_field_kinds
 from shopledger.functions.numbers import advertising_cost
 from shopledger.functions.times import month_of, utc_date
 from shopledger.operators.call_feed import CALL_KEY
@@ -19,18 +19,16 @@ _VALUE_KINDS = ("null", "string", "number", "other")
 
 def call_field_counts(responses: DataFrame) -> DataFrame:
     """By month of fetch, how often each call field is missing or has each kind of value."""
-    elements = F.try_variant_get("document", ROOT, "array<map<string, variant>>")
     objects = (
-        with_document(responses, F.col("body"))
-        .select(month_of("fetched_at"), F.explode_outer(elements).alias("fields"))
+        with_field_kinds(responses)
+        .select(month_of("fetched_at"), F.explode_outer("kinds").alias("fields"))
         .where("fields IS NOT NULL")
     )
     # An object is counted at its first field, or at the null row of one without fields.
-    values = objects.selectExpr("month", "posexplode_outer(fields) AS (position, field, value)")
+    values = objects.selectExpr("month", "posexplode_outer(fields) AS (position, field, kind)")
     counts = [f"{kind}_count" for kind in _VALUE_KINDS]
     seen = (
-        values.withColumn("kind", value_kind("value"))
-        .groupBy("month", "field")
+        values.groupBy("month", "field")
         .agg(
             F.expr("count_if(coalesce(position, 0) = 0) AS objects"),
             *(F.expr(f"count_if(kind = '{kind}') AS {kind}_count") for kind in _VALUE_KINDS),

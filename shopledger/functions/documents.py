@@ -1,73 +1,71 @@
-"""Strict, lossless reading of JSON response bodies with Spark's variant type.
+"""Strict, lossless reading of the lists in JSON response bodies.
 
-Variants keep the type of every value, so one odd field or element never spoils its neighbours.
-Spark's parser has two habits that a loader cannot accept, and this module corrects both: it
-ignores whatever follows the first complete value, and it respells numbers and nested values.
+Ordinary bodies are parsed in the JVM as variants, which keep the type of every value, so that one
+odd field or element never spoils its neighbours. That parser has limits on size and depth, and it
+respells fractions and nested values. A body that it would refuse or alter is therefore read element
+by element by ``exact_json``, with the same result. No other body leaves the JVM.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-# The path of a body's own value within the column that ``with_document`` adds.
-ROOT = "$[0]"
-# How deep a field's value may nest and still keep its spelling.
-VERBATIM_DEPTH = 32
+from shopledger.functions.exact_json import as_kind, as_text, read_list
+
+# A variant can take several times the space of its text, and must stay below 128 MiB.
+_VARIANT_BODY_BYTES = 64 << 20
+# The path of a body's own value within its ``document``.
+_ROOT = "$[0]"
 
-_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _SHORT_INTEGER = r"(?:0|-?[1-9]\d{0,17})(?![\d.eE])"
 # Values that come back from a variant as they were written: strings, null, booleans, short
 # integers, and lists of unescaped strings or short integers without spaces.
 _STABLE_VALUE = rf'["ntf]|{_SHORT_INTEGER}|\[(?:(?:"[^"\\]*+"|{_SHORT_INTEGER}),?)*+\]'
-_OPEN = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}'
-_NESTED_VALUE = "|".join([_OPEN] * VERBATIM_DEPTH) + r")*+[\]}]" * VERBATIM_DEPTH
 
 
-def with_document(rows: DataFrame, text: Column) -> DataFrame:
-    """Add ``text`` as ``document``, which is null unless it is exactly one valid JSON value.
+def with_elements(
+    responses: DataFrame, element: str, member: str | None = None, verbatim: Iterable[str] = ()
+) -> DataFrame:
+    """Add ``is_json``, ``status``, and the list that ``body`` is or holds as ``member``.
 
-    The text is parsed as the first item of a list whose second item is its own hash, so paths
-    into it begin with ``ROOT``. Anything trailing either breaks that list or displaces the hash.
-    Each step is a column of its own so that Spark evaluates it once.
+    ``elements`` has its items as the SQL type ``element``, whose leaves are strings; whatever has
+    another shape is null. Fields named in ``verbatim`` keep their spelling. Two more columns,
+    ``document`` and ``texts``, serve ``element_texts``.
     """
-    return (
-        rows.withColumn("_text", text)
-        .selectExpr("*", "CAST(xxhash64(_text) AS STRING) AS _hash")
-        .selectExpr("*", "try_parse_json(concat('[', _text, ',', _hash, ']')) AS _list")
-        .selectExpr(
-            "* EXCEPT (_text, _hash, _list)",
-            "IF(try_variant_get(_list, '$[1]', 'string') = _hash, _list, NULL) AS document",
-        )
+    elements = f"try_variant_get(document, '{_path(member)}', 'array<{element}>')"
+    return _parsed(responses, element, member, as_text, verbatim).selectExpr(
+        "* EXCEPT (exact)",
+        "document IS NOT NULL OR exact.is_json AS is_json",
+        f"coalesce(try_variant_get(document, '{_ROOT}.status', 'string'), exact.status) AS status",
+        f"coalesce({elements}, exact.elements) AS elements",
+        "exact.written AS texts",
     )
 
 
-def keep_spelling(body: Column, fields: Iterable[str]) -> Column:
-    """Quote the values of ``fields`` that parsing would respell.
-
-    Read as text afterwards, ``1.50`` and ``{"b": 1, "a": 2}`` are what the service sent.
-    Bodies without such a value, which is nearly all of them, and invalid ones pass unchanged.
-    """
-    unstable = rf'"\s*+:\s*+(?!{_STABLE_VALUE})'
-    field = f'"(?:{"|".join(map(_any_escaping, fields))}){unstable}'
-    piece = F.lit(rf'{field}([-+.\deE]++|{_NESTED_VALUE})|{_STRING}|[^"]++')
-    pieces = F.zip_with(
-        F.regexp_extract_all(body, piece, 0), F.regexp_extract_all(body, piece, 1), _quote_ending
-    )
-    # The tests are in order of cost, and most bodies fail an early one.
-    affected = body.rlike(unstable) & body.rlike(field) & F.try_parse_json(body).isNotNull()
-    return F.when(affected, F.array_join(pieces, "")).otherwise(body)
-
+def element_texts(member: str | None = None) -> Column:
+    """The JSON text of every element. Each look into a document copies it, so all come at once."""
+    items = F.try_variant_get("document", _path(member), "array<variant>")
+    return F.coalesce(F.transform(items, lambda item: F.to_json(item)), "texts")
 
-def _any_escaping(name: str) -> str:
-    return "".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in name)
 
+def with_field_kinds(responses: DataFrame) -> DataFrame:
+    """Add ``kinds``: for each object of the list in ``body``, what each of its fields holds.
 
-def _quote_ending(piece: Column, ending: Column) -> Column:
-    quoted = F.btrim(F.to_json(F.array(ending)), F.lit("[]"))
-    lead = F.left(piece, F.length(piece) - F.length(ending))
-    return F.when(ending == "", piece).otherwise(F.concat(lead, quoted))
+    A kind is ``null``, ``string``, ``number`` or ``other``. Other items of the list are null.
+    """
+    objects = f"try_variant_get(document, '{_ROOT}', 'array<map<string, variant>>')"
+    kind = """CASE left(schema_of_variant(value), 3)
+                WHEN 'STR' THEN 'string' WHEN 'BIG' THEN 'number' WHEN 'VOI' THEN 'null'
+                WHEN 'DEC' THEN 'number' WHEN 'DOU' THEN 'number' ELSE 'other' END"""
+    kinds = f"transform({objects}, fields -> transform_values(fields, (name, value) -> {kind}))"
+    return _parsed(responses, "map<string, string>", None, as_kind).selectExpr(
+        *responses.columns, f"coalesce({kinds}, exact.elements) AS kinds"
+    )
 
 
 def is_blank(body: str) -> Column:
@@ -80,10 +78,52 @@ def opens_with(body: str, bracket: str) -> Column:
     return F.col(body).rlike(rf"\A\s*+\{bracket}")
 
 
-def value_kind(value: str) -> Column:
-    """Whether a variant holds a JSON ``null``, ``string``, ``number`` or something ``other``."""
-    return F.expr(
-        f"""CASE left(schema_of_variant({value}), 3)
-                WHEN 'STR' THEN 'string' WHEN 'BIG' THEN 'number' WHEN 'VOI' THEN 'null'
-                WHEN 'DEC' THEN 'number' WHEN 'DOU' THEN 'number' ELSE 'other' END"""
+def _parsed(
+    responses: DataFrame,
+    element: str,
+    member: str | None,
+    leaf: Callable,
+    verbatim: Iterable[str] = (),
+) -> DataFrame:
+    """Add each body as the variant ``document`` or, where that is null, as ``exact``.
+
+    Spark ignores whatever follows the first complete value. So a body is parsed as the first item
+    of a list whose second is its own hash: anything trailing breaks the list or displaces the hash.
+    Each step is a column of its own so that Spark evaluates it once.
+    """
+    body = F.col("body")
+    is_ordinary = F.octet_length(body) <= _VARIANT_BODY_BYTES
+    if names := "|".join(map(_any_escaping, verbatim)):
+        unstable = rf'"\s*+:\s*+(?!{_STABLE_VALUE})'
+        # The first test is far cheaper, and settles most bodies.
+        is_ordinary &= ~(body.rlike(unstable) & body.rlike(f'"(?:{names}){unstable}'))
+
+    result = DataType.fromDDL(
+        f"is_json boolean, status string, elements array<{element}>, written array<string>"
+    )
+    shape = to_arrow_type(result)
+
+    @F.arrow_udf(result)
+    def read_exactly(bodies: pa.Array) -> pa.Array:
+        item = shape.field("elements").type.value_type
+        texts = ((x.as_py() or b"").decode(errors="replace") for x in bodies.cast(pa.large_binary()))
+        return pa.array([read_list(text, member, item, leaf) for text in texts], shape)
+
+    return (
+        responses.withColumn("_text", F.when(is_ordinary, body))
+        .selectExpr("*", "CAST(xxhash64(_text) AS STRING) AS _hash")
+        .selectExpr("*", "try_parse_json(concat('[', _text, ',', _hash, ']')) AS _list")
+        .selectExpr(
+            "* EXCEPT (_text, _hash, _list)",
+            "IF(try_variant_get(_list, '$[1]', 'string') = _hash, _list, NULL) AS document",
+        )
+        .withColumn("exact", read_exactly(F.when(F.isnull("document"), body)))
     )
+
+
+def _path(member: str | None) -> str:
+    return f"{_ROOT}.{member}" if member else _ROOT
+
+
+def _any_escaping(name: str) -> str:
+    return "".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in name)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.functions.documents import ROOT, keep_spelling, with_document
+from shopledger.functions.documents import with_elements
 from shopledger.functions.numbers import strict_integer
 from shopledger.operators.keys import latest_per_key
 from shopledger.operators.responses import body_fault, explode_elements
-from shopledger.schemas import CALLS
+from shopledger.schemas import CALLS, ddl
 
 # The legs of a transferred call share an entry_id, so it does not identify a call by itself.
 CALL_KEY = ("entry_id", "start", "from_number", "to_number")
@@ -20,10 +20,8 @@ def decode_calls(responses: DataFrame) -> DataFrame:
     its ``start`` is readable. Fields that are neither numbers nor strings keep their JSON text.
     """
     elements = explode_elements(
-        with_document(responses, keep_spelling(F.col("body"), CALLS)),
+        with_elements(responses, f"struct<{ddl(dict.fromkeys(CALLS, 'string'))}>", verbatim=CALLS),
         fault=body_fault("["),
-        path=ROOT,
-        fields=dict.fromkeys(CALLS, "string"),
         is_usable=lambda call: strict_integer(call["start"]).isNotNull(),
     )
     numbers = [name for name, kind in CALLS.items() if kind == "bigint"]
@@ -44,7 +42,7 @@ def latest_call_records(decoded: DataFrame) -> DataFrame:
 
 def call_requests(responses: DataFrame) -> DataFrame:
     """The seconds that each response asked for, and whether it ``succeeded`` with a list."""
-    parsed = with_document(responses.where("date_from <= date_to"), F.col("body"))
+    parsed = with_elements(responses.where("date_from <= date_to"), "string")
     return parsed.select("date_from", "date_to", body_fault("[").isNull().alias("succeeded"))
 
 

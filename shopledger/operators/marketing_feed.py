@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.functions.documents import ROOT, keep_spelling, with_document
+from shopledger.functions.documents import with_elements
 from shopledger.functions.numbers import advertising_cost
 from shopledger.operators.keys import latest_per_key
 from shopledger.operators.responses import body_fault, explode_elements
+from shopledger.schemas import ddl
 from shopledger.session import checkpointed
 
 DAY_KEY = ("shop", "date")
@@ -31,12 +32,10 @@ def decode_marketing(responses: DataFrame) -> DataFrame:
     An element is usable if it has a real ``date``. Its ``costs`` map and its attribution
     ``entries`` are read independently, and each is null if it has another shape.
     """
-    status = F.try_variant_get("document", f"{ROOT}.status", "string")
     elements = explode_elements(
-        with_document(responses, keep_spelling(F.col("body"), ["id", "source"])),
-        fault=body_fault("{").when(~status.eqNullSafe(SUCCESS), "refused"),
-        path=f"{ROOT}.data",
-        fields=_DAY_FIELDS,
+        with_elements(responses, f"struct<{ddl(_DAY_FIELDS)}>", "data", ["id", "source"]),
+        member="data",
+        fault=body_fault("{").when(~F.col("status").eqNullSafe(SUCCESS), "refused"),
         is_usable=lambda day: _strict_date(day["date"]).isNotNull(),
     )
     return elements.withColumns(

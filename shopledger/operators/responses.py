@@ -11,15 +11,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.functions.documents import is_blank, opens_with
-from shopledger.schemas import Columns, ddl
+from shopledger.functions.documents import element_texts, is_blank, opens_with
 
 
 def body_fault(bracket: str) -> Column:
-    """Why ``body``, parsed as ``document``, is no JSON value opening with ``bracket``, or null."""
+    """Why a parsed ``body`` is no JSON value opening with ``bracket``, or null."""
     return (
         F.when(is_blank("body"), "no_body")
-        .when(F.isnull("document"), "malformed")
+        .when(~F.col("is_json"), "malformed")
         .when(~opens_with("body", bracket), "wrong_shape")
     )
 
@@ -27,27 +26,18 @@ def body_fault(bracket: str) -> Column:
 def explode_elements(
     parsed: DataFrame,
     fault: Column,
-    path: str,
-    fields: Columns,
     is_usable: Callable[[Column], Column],
+    member: str | None = None,
 ) -> DataFrame:
-    """Decode responses without a ``fault`` into the ``fields`` of the list found at ``path``.
-
-    A field that is missing or has another shape is null, as are all fields of a non-object.
-    """
-    request = [name for name in parsed.columns if name not in ("body", "document")]
-    list_type = f"array<struct<{ddl(fields)}>>"
-    # Elements are only counted for the verdict, so asking for it alone decodes none of them.
-    length = f"array_size(try_variant_get(document, '{path}', 'array<boolean>'))"
-    content = F.expr(f"CASE sign({length}) WHEN 1 THEN 'ok' WHEN 0 THEN 'empty' ELSE 'no_data' END")
-    # Every look into a document copies it, so the elements as written are taken out all at once.
-    written = f"try_variant_get(document, '{path}', 'array<variant>')"
+    """One row for each element of the responses, parsed by ``with_elements``, without a ``fault``."""
+    request = parsed.drop("body", "is_json", "status", "elements", "document", "texts").columns
+    has_rejects = F.array_contains("usable", False)
+    content = "CASE sign(array_size(fields)) WHEN 1 THEN 'ok' WHEN 0 THEN 'empty' ELSE 'no_data' END"
     return (
-        parsed.withColumn("fields", F.try_variant_get("document", path, list_type))
-        .withColumns(
-            {"usable": F.transform("fields", is_usable), "verdict": F.coalesce(fault, content)}
-        )
-        .selectExpr("*", f"IF(array_contains(usable, false), {written}, array()) AS written")
+        parsed.withColumnRenamed("elements", "fields")
+        .withColumn("usable", F.transform("fields", is_usable))
+        .withColumn("verdict", F.coalesce(fault, F.expr(content)))
+        .withColumn("written", F.when(has_rejects, element_texts(member)).otherwise(F.array()))
         .selectExpr(
             *request,
             "verdict",
@@ -60,7 +50,7 @@ def explode_elements(
             "verdict",
             "position",
             "element.usable IS TRUE AS usable",
-            "IF(NOT element.usable, to_json(element.written), failed_body) AS rejected",
+            "IF(NOT element.usable, element.written, failed_body) AS rejected",
             "element.fields.*",
         )
     )

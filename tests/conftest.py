@@ -13,7 +13,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "5g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
@@ -28,7 +28,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    return Warehouse(spark, str(tmp_path / "warehouse"), daily=False)
 
 
 @pytest.fixture

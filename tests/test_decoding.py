@@ -3,15 +3,19 @@
 import json
 from datetime import date
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shopledger.functions import documents
 from shopledger.operators import marketing_feed
 from shopledger.operators.call_feed import call_records, decode_calls
 from shopledger.operators.marketing_feed import ATTRIBUTION_FIELD, day_records, decode_marketing
 from shopledger.operators.responses import rejects, response_verdicts
+from shopledger.plans.quarantine import CALL_FEED, MARKETING_FEED
+from shopledger.sources.datasets import Dataset
 from tests.feeds import call_response, day, marketing_response
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, values_of
 
 
 def decoded_calls(spark, *bodies):
@@ -31,6 +35,7 @@ def verdicts(decoded):
 def test_only_one_complete_json_list_is_a_call_body(spark):
     malformed = [
         *["<html>", "[1", "[1,]", "['a']", "[NaN]", "[01]", '["a\tb"]', "\ufeff[]", "\x0b"],
+        *["[1 2]", "[,]", "[}", '{"a"}', '{"a":}', '{"a":1,}', "{1:2}", "[" * 50_000, "[1],"],
         *["[1] x", "[1][2]", "[1]]", "[1],[2]", "[1],2]", '[{"records":[1, ]}]', '[{"start":1.}]'],
     ]
     expected = {
@@ -71,6 +76,7 @@ def test_bad_elements_and_fields_spare_their_neighbours(spark):
 def test_values_other_than_strings_keep_their_spelling(spark):
     written = [
         *["1.50", "1E2", "-0", "1" * 50, "true", "[ ]", r'["\u0431"]', "[" * 30 + " " + "]" * 30],
+        *("[" * depth + " 1.50" + "]" * depth for depth in (33, 1_100, 50_000)),
         r'{"b": "]\"", "a": [1.0, {"records": 2.0}], "c": "\\"}',
     ]
     calls = ", ".join(f'{{"start": {n}, "records" : {text} }}' for n, text in enumerate(written))
@@ -109,6 +115,46 @@ def test_a_body_of_many_megabytes_is_read_whole(spark):
     ]
 
 
+def test_a_body_above_the_size_of_a_variant_is_read_whole(spark):
+    call = """concat('{"start":', n, ',"person":"x","padding":"', repeat('y', 100000), '"}')"""
+    body = f"concat('[', array_join(transform(sequence(id, 1399), n -> {call}), ','), ']') AS body"
+    records = call_records(decode_calls(spark.range(0, 1, 1, 1).selectExpr(body)))
+    assert rows_of(records, "start", "person") == [(n, "x") for n in range(1_400)]
+
+
+def test_an_oversized_field_spares_its_neighbours(spark):
+    fields = [f'"{"x" * 21_000_000}"', "9" * 1_200, "[" * 1_100 + "]" * 1_100]
+    bodies = [f'[{{"start":1}},{{"start":2,"unknown":{field}}}]' for field in fields]
+    decoded = decoded_calls(spark, *bodies, f'[{{"start":3,"client":{fields[0]}}}]')
+    assert rows_of(call_records(decoded), "start", "length(client)") == [
+        *[(1, None)] * 3,
+        *[(2, None)] * 3,
+        (3, 21_000_000),
+    ]
+
+
+def test_only_a_body_that_the_jvm_would_refuse_or_alter_leaves_it(spark):
+    bodies = [[{"start": 1, "records": ["a"], "other": 1.5}], [{"records": 1.5}]]
+    responses = frame(spark, "call_responses", [call_response(*body) for body in enumerate(bodies)])
+    parsed = documents.with_elements(responses, "string", verbatim=["records"])
+    assert values_of(parsed.where("texts IS NOT NULL"), "response_id") == [1]
+
+
+@pytest.mark.parametrize("feed", [CALL_FEED, MARKETING_FEED], ids=lambda feed: feed.name)
+def test_both_parsers_give_the_same_rows(spark, awkward_dir, monkeypatch, feed):
+    def tables():
+        decoded = feed.decode(Dataset(spark, awkward_dir).read(feed.responses))
+        if feed is CALL_FEED:
+            return rows_of(decoded.drop("rejected"))
+        days = day_records(decoded)
+        loaded = marketing_feed.cost_rows(days), marketing_feed.attribution_rows(days)
+        return list(map(rows_of, [response_verdicts(decoded), *loaded]))
+
+    usual = tables()
+    monkeypatch.setattr(documents, "_VARIANT_BODY_BYTES", 0)
+    assert tables() == usual
+
+
 def test_days_need_a_real_date_and_keep_their_position(spark):
     dates = ["2020-02-30", "2020-2-3", "2020-02-03 ", "0000-01-01", None, "2020-02-29"]
     days = day_records(decoded_marketing(spark, [day(text) for text in dates]))
