@@ -1,6 +1,8 @@
-"""Solving one small absorbing Markov chain inside a task."""
+"""What a task does to solve an absorbing Markov chain: a small one whole, a large one in tiles."""
 
+import math
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 START, SUCCESS, FAILURE = "start", "success", "failure"
 RATES = "shop string, state string, success_rate double, rate_without double"
+TILE_KEY = ["shop", "i", "j"]
+TILES = "shop string, i long, j long, tile array<double>"
 
 
 def solve_chain(transitions: pa.Table) -> pa.Table:
@@ -46,6 +50,41 @@ def solve_chain(transitions: pa.Table) -> pa.Table:
     )
 
 
+def tile_filler(size: int) -> Callable[[pa.Table], pa.Table]:
+    """Makes a square tile, row by row, from the ``chance`` at each ``cell``."""
+
+    def fill(entries: pa.Table) -> pa.Table:
+        cells, chances = entries["cell"].to_numpy(), entries["chance"].to_numpy()
+        return _tile_row(entries, np.bincount(cells, chances, size * size))
+
+    return fill
+
+
+def add_tiles(group: pa.Table) -> pa.Table:
+    return _tile_row(group, sum(map(_matrix, group["tile"])))
+
+
+def close_tile(group: pa.Table) -> pa.Table:
+    """The expected visits on walks within one tile. No term is negative, so zeros stay exact."""
+    visits = _matrix(group["tile"][0]).copy()
+    for state in range(len(visits)):
+        into = np.flatnonzero(visits[:, state])
+        visits[into] += np.outer(visits[into, state], visits[state] / (1 - visits[state, state]))
+    return _tile_row(group, visits + np.eye(len(visits)))
+
+
+def multiply_tiles(group: pa.Table) -> pa.Table:
+    return _tile_row(group, _matrix(group["left"][0]) @ _matrix(group["right"][0]))
+
+
+def _matrix(tile: pa.ListScalar) -> np.ndarray:
+    return tile.values.to_numpy().reshape(math.isqrt(len(tile)), -1)
+
+
+def _tile_row(group: pa.Table, tile: np.ndarray) -> pa.Table:
+    return group.select(TILE_KEY).slice(0, 1).append_column("tile", pa.array([tile.ravel()]))
+
+
 def _reaching(chance: np.ndarray, goal: int, avoided: int = -1) -> np.ndarray:
     """Which states have a path to ``goal`` that does not pass through ``avoided``."""
     positions = np.arange(len(chance))

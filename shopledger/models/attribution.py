@@ -5,17 +5,22 @@ paths make a first-order Markov chain, and a source's removal effect is the shar
 goes when every path through it fails (Anderl et al., "Mapping the customer journey", 2016).
 """
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopledger.models.absorption import FAILURE, RATES, START, SUCCESS, solve_chain
+from shopledger.models import absorption
+from shopledger.models.absorption import FAILURE, RATES, START, SUCCESS, TILE_KEY, TILES
 from shopledger.operators.keys import with_group_totals
+from shopledger.operators.ranking import numbered_within
 from shopledger.session import checkpointed, written
 
 # Keeps the state of a source apart from the start and the ends, whatever the source is called.
 _SOURCE_PREFIX = "via "
-_NEGLIGIBLE = 1e-13
-_MOVES_PER_CHECKPOINT = 4
+# What is left of a success rate below this share is rounding error: every path was cut.
+_ROUNDING = 1e-11
 
 
 def removal_effects(
@@ -24,7 +29,8 @@ def removal_effects(
     """One row per shop and source, with the success rate with and without that source.
 
     Paths are reduced to transition counts across the cluster. A shop with few sources then has
-    a small matrix, which one task solves. Any other is solved by joins, with the same result.
+    a small matrix, which one task solves. Any other matrix is cut into tiles of that size and
+    solved just as exactly, in one pass per row of tiles.
     """
     touches = attribution.dropna().selectExpr(
         "shop", "order_id", "date", f"concat('{_SOURCE_PREFIX}', source) AS state"
@@ -35,9 +41,10 @@ def removal_effects(
     )
     large_shops = sources.groupBy("shop").count().where(f"count > {max_sources_per_task}")
     small = transitions.join(large_shops, "shop", "left_anti")
-    rates = small.groupBy("shop").applyInArrow(solve_chain, RATES)
+    rates = small.groupBy("shop").applyInArrow(absorption.solve_chain, RATES)
     if not large_shops.isEmpty():
-        rates = rates.union(_rates_by_walking(transitions.join(large_shops, "shop", "left_semi")))
+        large = transitions.join(large_shops, "shop", "left_semi")
+        rates = rates.union(_rates_by_elimination(large, max_sources_per_task + 2))
     return sources.join(rates, ["shop", "state"]).selectExpr(
         "shop",
         f"substring(state, {len(_SOURCE_PREFIX) + 1}) AS source",
@@ -74,36 +81,69 @@ def _transitions(touches: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def _rates_by_walking(transitions: DataFrame) -> DataFrame:
-    """Move probability along the chains, for each removal at once, until all is absorbed.
+def _rates_by_elimination(transitions: DataFrame, size: int) -> DataFrame:
+    """The rates of ``solve_chain``, from a matrix of expected visits that is kept in tiles.
 
-    No move leads back to the start, so removing it is the case of removing nothing.
+    The start is state 0 and success is state 1, so both lie in the first row of tiles.
     """
-    chances = checkpointed(
-        with_group_totals(transitions, ["shop", "state"], "next", leaving=(F.sum, "moves"))
-        .selectExpr("shop", "state", "next", "moves / leaving AS chance")
+    chances = with_group_totals(transitions, ["shop", "state"], "next", leaving=(F.sum, "moves"))
+    names = transitions.selectExpr("shop", f"explode(array(state, '{SUCCESS}')) AS state")
+    order = [F.col("state") != START, F.col("state") != SUCCESS, "state"]
+    states = written(
+        numbered_within(names.distinct(), ["shop"], order).selectExpr("*", "place - 1 AS row")
+    ).drop("place")
+    moves = (
+        chances.join(states, ["shop", "state"])
+        .join(states.toDF("shop", "next", "column"), ["shop", "next"])
+        .selectExpr("shop", "row", "column", "moves / leaving AS chance")
     )
-    cases = chances.selectExpr("shop", "state AS removed").distinct()
-    walkers = cases.selectExpr("*", f"stack(2, '{START}', 1D, '{SUCCESS}', 0D) AS (state, mass)")
-    while _most_mass_under_way(walkers) > _NEGLIGIBLE:
-        for _ in range(_MOVES_PER_CHECKPOINT):
-            walkers = (
-                walkers.join(chances, ["shop", "state"], "left")
-                .groupBy("shop", "removed", F.coalesce("next", "state").alias("state"))
-                .agg(F.expr("sum(mass * coalesce(chance, 1)) AS mass"))
-                .where(f"state NOT IN ('{FAILURE}', removed)")
-            )
-        walkers = written(walkers)
-    rates = walkers.where(f"state = '{SUCCESS}'")
-    intact = rates.where(f"removed = '{START}'").selectExpr("shop", "mass AS success_rate")
-    return rates.join(intact, "shop").selectExpr(
+    # Zeros on the diagonal make every pivot tile exist.
+    entries = moves.union(states.selectExpr("shop", "row", "row", "0D")).selectExpr(
         "shop",
-        "removed AS state",
-        "success_rate",
-        f"IF(mass >= success_rate * (1 - {_NEGLIGIBLE}), success_rate, mass) AS rate_without",
+        f"row div {size} AS i",
+        f"column div {size} AS j",
+        f"row % {size} * {size} + column % {size} AS cell",
+        "chance",
     )
+    tiles = written(_per_tile(entries, absorption.tile_filler(size)))
+    for pivot in range(states.agg(F.max("row")).first()[0] // size + 1):
+        tiles = written(_with_walks_through(tiles, pivot))
+
+    def line(name: str, chosen: str, block: str, cell: str) -> DataFrame:
+        values = f"transform(sequence(0, {size - 1}), n -> tile[{cell}])"
+        cells = tiles.where(chosen).selectExpr("shop", block, f"posexplode({values}) AS (n, value)")
+        return cells.selectExpr("shop", f"{block} * {size} + n AS row", f"value AS {name}")
+
+    for values in (
+        line("reached", "i = 0", "j", "n"),
+        line("returns", "i = j", "i", f"n * {size + 1}"),
+        line("success", "j = 0", "i", f"n * {size} + 1"),
+    ):
+        states = states.join(values, ["shop", "row"], "left")
+    intact = tiles.where("i = 0 AND j = 0").selectExpr("shop", "least(tile[1], 1) AS success_rate")
+    return (
+        states.join(intact, "shop")
+        .selectExpr("*", "success_rate - zeroifnull(reached / (1 + returns) * success) AS rest")
+        .selectExpr(
+            "shop", "state", "success_rate", f"IF(rest > {_ROUNDING} * success_rate, rest, 0)"
+        )
+    )
+
+
+def _with_walks_through(tiles: DataFrame, pivot: int) -> DataFrame:
+    """One step of block elimination: add the walks that pass through the pivot tile's states."""
+
+    def product(left: DataFrame, right: DataFrame) -> DataFrame:
+        factors = left.selectExpr("shop", "i", "tile AS left").join(
+            right.selectExpr("shop", "j", "tile AS right"), "shop"
+        )
+        return _per_tile(factors, absorption.multiply_tiles)
+
+    within = _per_tile(tiles.where(f"i = {pivot} AND j = {pivot}"), absorption.close_tile)
+    arriving = written(product(tiles.where(f"j = {pivot}"), within))
+    passing = product(arriving, tiles.where(f"i = {pivot}"))
+    return _per_tile(tiles.union(passing), absorption.add_tiles)
 
 
-def _most_mass_under_way(walkers: DataFrame) -> float:
-    cases = walkers.where(f"state != '{SUCCESS}'").groupBy("shop", "removed")
-    return cases.agg(F.sum("mass").alias("mass")).agg(F.max("mass")).first()[0] or 0.0
+def _per_tile(rows: DataFrame, function: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    return rows.groupBy(*TILE_KEY).applyInArrow(function, TILES)

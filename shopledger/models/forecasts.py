@@ -2,12 +2,17 @@
 
 Rhythm and growth are learnt from the business as a whole, because a small shop has too few
 orders to show its own. Only the level is particular to a shop.
+
+Every day since the first event counts, one without events as zero. But a load can lose a day, so a
+day far below the median of its weekday in the surrounding weeks is taken as only partly recorded.
+A weekday on which the business is always closed has a median of zero, and counts in full.
 """
 
 from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +22,14 @@ from shopledger.session import checkpointed
 
 HALF_LIFE_DAYS = 21
 _DAILY_FADE = 0.5 ** (1 / HALF_LIFE_DAYS)
-# Whole weeks, so that the spans compared hold the same weekdays.
-_QUARTER, _YEAR = 91, 364
-_PATTERN_DAYS = _YEAR + _QUARTER
-# Where a usual day has this many events, a day with none was lost by a load and is not counted.
-_NEVER_QUIET = 10
+_WEEKS_IN_YEAR = 52
+# The growth rate weighs each week against the one a year before it, with this half-life.
+_GROWTH_HALF_LIFE_WEEKS = 13
+# Events' worth of belief that there is no growth.
+_GROWTH_PRIOR = 25
+# A day is held against the median of so many weeks, and may fall short by so many standard
+# deviations of a Poisson count before any of it is taken as lost.
+_MEDIAN_WEEKS, _DEVIATIONS = 9, 2
 
 
 @dataclass(frozen=True)
@@ -30,29 +38,27 @@ class Pattern:
 
     # Both are indexed by age: the first modulo 7, the second from 1.
     weekday_factors: np.ndarray
-    observed: np.ndarray
+    recorded: np.ndarray
     daily_growth: float
 
     @classmethod
     def fit(cls, counts: DataFrame) -> "Pattern":
-        """Learn from rows of ``age`` and ``events``. One total per day is collected."""
-        ages, totals = np.arange(1, _PATTERN_DAYS + 1), np.zeros(_PATTERN_DAYS)
-        recent = counts.where(f"age <= {_PATTERN_DAYS}")
-        for age, events in recent.groupBy("age").sum("events").collect():
-            totals[age - 1] = events
-        observed = ages <= ages[totals > 0].max(initial=1)
-        if np.median(totals[observed]) >= _NEVER_QUIET:
-            observed &= totals > 0
+        """Learn from all rows of ``age`` and ``events``. One total per day is collected."""
+        by_age = dict(counts.groupBy("age").sum("events").collect())
+        ages = np.arange(1, max(by_age, default=1) + 1)
+        totals = np.array([by_age.get(age, 0) for age in ages.tolist()], float)
+
+        usual = np.empty(len(ages))
+        for weekday in range(7):
+            weeks = pd.Series(totals[weekday::7]).rolling(_MEDIAN_WEEKS, min_periods=1, center=True)
+            usual[weekday::7] = weeks.median()
+        lost = np.maximum(usual - _DEVIATIONS * np.sqrt(usual) - totals, 0)
+        recorded = 1 - lost / np.maximum(usual, 1)
 
         # One imagined event on every weekday keeps thin data near a flat week.
-        weekdays, seen = ages[observed] % 7, totals[observed]
-        expected = np.bincount(weekdays, minlength=7) * seen.mean()
-        factors = (np.bincount(weekdays, seen, 7) + 1) / (expected + 1)
-
-        # Comparing with the same quarter a year ago keeps the seasons out of the growth rate.
-        now, then = totals[observed & (ages <= _QUARTER)], totals[observed & (ages > _YEAR)]
-        growth = (1 - then.mean() / now.mean()) / _YEAR if now.any() and then.size >= 28 else 0.0
-        return cls(factors, observed, growth)
+        expected = np.bincount(ages % 7, recorded, 7) * totals.sum() / recorded.sum()
+        factors = (np.bincount(ages % 7, totals, 7) + 1) / (expected + 1)
+        return cls(factors, recorded, _daily_growth(totals + lost))
 
     def weights(self, ages: np.ndarray) -> np.ndarray:
         """How busy the days of these ages are, as multiples of the level."""
@@ -63,10 +69,12 @@ class Pattern:
 
         Quiet days have no rows, so the divisor comes from the group's age and not from its rows.
         """
-        ages = np.arange(1, _PATTERN_DAYS + 1)
-        exposure = _doubles(np.cumsum(self.observed * self.weights(ages) * _DAILY_FADE**ages))
-        events = f"sum(events * pow({_DAILY_FADE}, age))"
-        return F.expr(f"{events} / element_at({exposure}, least(max(age), {_PATTERN_DAYS}))")
+        ages = np.arange(1, len(self.recorded) + 1)
+        exposure = np.cumsum(self.recorded * self.weights(ages) * _DAILY_FADE**ages)
+        # From some age on, the sum no longer changes in double precision.
+        settled = np.argmax(exposure) + 1
+        divisor = f"element_at({_doubles(exposure[:settled])}, least(max(age), {settled}))"
+        return F.expr(f"sum(events * pow({_DAILY_FADE}, age)) / {divisor}")
 
 
 def forecast_orders(facts: DataFrame, first_day: date, days: int) -> DataFrame:
@@ -116,5 +124,19 @@ def forecast_calls(stored_calls: DataFrame, first_day: date, days: int) -> DataF
     )
 
 
+def _daily_growth(totals: np.ndarray) -> float:
+    """The growth per day, as a share of today's level, from totals by rising age.
+
+    Comparing each week with the same week a year before keeps the seasons out of the rate. A pair
+    weighs by the precision of its ratio, so weeks before the opening weigh nothing.
+    """
+    weeks = totals[: len(totals) // 7 * 7].reshape(-1, 7).sum(axis=1)
+    now, then = weeks[:-_WEEKS_IN_YEAR], weeks[_WEEKS_IN_YEAR:]
+    recency = 0.5 ** (np.arange(len(now)) / _GROWTH_HALF_LIFE_WEEKS)
+    weights = recency * now * then / np.maximum(now + then, 1)
+    decline = weights @ np.log((then + 0.5) / (now + 0.5)) / (weights.sum() + _GROWTH_PRIOR)
+    return float(-np.expm1(decline) / (7 * _WEEKS_IN_YEAR))
+
+
 def _doubles(values: np.ndarray) -> str:
     return f"array({', '.join(f'{value:.12e}' for value in values)})"

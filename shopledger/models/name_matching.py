@@ -1,8 +1,8 @@
 """Finding the customer behind an order that has a name but no usable phone.
 
-Names are never compared pair by pair. Each gives a few keys: itself, itself less one letter, and
-its single words. Two names that are one slip apart share a key. Customers are summarised per key
-before the join, so a very common name costs no more than a rare one.
+Names are never compared pair by pair. Each gives a few keys: itself, itself less one letter, itself
+with one word cut short, and its single words. Two names that are one slip apart share a key.
+Customers are summarised per key before the join, so a common name costs no more than a rare one.
 """
 
 from functools import reduce
@@ -20,12 +20,14 @@ from shopledger.session import checkpointed
 STRANGER_WEIGHTS = {
     "same_name_in_shop": 0.05,
     "similar_name_in_shop": 0.5,
+    "shortened_name_in_shop": 0.5,
     "same_name": 0.2,
     "single_word_in_shop": 4.0,
     "similar_name": 8.0,
+    "shortened_name": 8.0,
 }
-# In a name with fewer characters, one different letter too often means a different person.
-MIN_SIMILAR_LENGTH = 8
+# The shorter a name is than this, the likelier one different letter means a different person.
+TELLING_LENGTH = 8
 
 _NAME = ["name", "shop"]
 _FULL = "contains(name, ' ')"
@@ -58,9 +60,9 @@ def match_names(orders: DataFrame, min_confidence: float = 0.5) -> DataFrame:
     known = checkpointed(named.where(is_customer()).groupBy(*_NAME, "phone_key").count())
 
     # A single word may be any word of a known name, but two full names must agree in more.
-    wanted = _keys(unknown.select(*_NAME).distinct()).where(f"kind != 'single_word' OR NOT {_FULL}")
-    wanted = checkpointed(wanted.distinct())
-    known_keys = _keys(known.select("name").distinct())
+    wanted = _keys(unknown.select(*_NAME).distinct(), cut_short=False)
+    wanted = checkpointed(wanted.where(f"kind != 'single_word' OR NOT {_FULL}").distinct())
+    known_keys = _keys(known.select("name").distinct(), cut_short=True)
     relevant = known_keys.join(checkpointed(wanted.select("key").distinct()), "key", "left_semi")
     leaders = (
         _in_both_scopes(known.join(relevant.distinct(), "name"))
@@ -80,7 +82,9 @@ def match_names(orders: DataFrame, min_confidence: float = 0.5) -> DataFrame:
         .agg(F.expr("min(struct(grade, leader, total)) AS best"))
         .select(*_NAME, "best.*")
     )
-    stranger = f"get(array{tuple(STRANGER_WEIGHTS.values())}, grade)"
+    shortness = f"pow(greatest(try_divide({TELLING_LENGTH}, length(name)), 1), 2)"
+    doubt = f"IF(startswith(get({_EVIDENCE}, grade), 'similar'), {shortness}, 1)"
+    stranger = f"get(array{tuple(STRANGER_WEIGHTS.values())}, grade) * {doubt}"
     return (
         unknown.join(checkpointed(verdicts), _NAME, "left")
         .selectExpr("*", f"leader.orders / double(total + {stranger}) AS confidence")
@@ -93,24 +97,29 @@ def match_names(orders: DataFrame, min_confidence: float = 0.5) -> DataFrame:
     )
 
 
-def _keys(names: DataFrame) -> DataFrame:
-    """Repeat each row for the hashed forms of its ``name``, as ``kind`` and ``key``."""
+def _keys(names: DataFrame, cut_short: bool) -> DataFrame:
+    """Repeat each row for the hashed forms of its ``name``, as ``kind`` and ``key``.
+
+    A known name is ``cut_short`` in every way, to meet the wanted names as they are.
+    """
     words = (
         names.where("name != ''")
         .selectExpr("*", "split(name, ' ') AS words")
         .selectExpr("*", "posexplode(words) AS (position, word)")
     )
     others = "concat(slice(words, 1, position), slice(words, position + 2, size(words)))"
-    # Cut 0 leaves the word whole. Losing a letter can change which word sorts first.
-    shortened = (
-        words.where(f"{_FULL} AND length(name) >= {MIN_SIMILAR_LENGTH}")
-        .selectExpr("*", f"array_join({others}, ' ') AS rest")
-        .selectExpr("*", "explode(sequence(0, length(word))) AS cut")
-        .selectExpr("*", "IF(cut = 0, word, overlay(word PLACING '' FROM cut FOR 1)) AS short")
-    )
+    in_full = words.where(_FULL).selectExpr("*", f"array_join({others}, ' ') AS rest")
+    # Cut 0 leaves the word whole, and an initial has no letter to spare. Losing a letter can change
+    # which word sorts first.
+    slips = in_full.selectExpr(
+        "*", "explode(sequence(0, IF(length(word) > 1, length(word), 0))) AS cut"
+    ).selectExpr("*", "IF(cut = 0, word, overlay(word PLACING '' FROM cut FOR 1)) AS short")
+    kept = "IF(length(word) > 1, sequence(1, length(word) - 1), NULL)"
+    starts = in_full.selectExpr("*", f"explode({kept if cut_short else 'array(length(word))'}) kept")
     forms = {
         "same_name": (names.where(_FULL), "name"),
-        "similar_name": (shortened, "least(short, rest), greatest(short, rest)"),
+        "similar_name": (slips, "least(short, rest), greatest(short, rest)"),
+        "shortened_name": (starts, "left(word, kept), rest"),
         "single_word": (words, "word"),
     }
     keyed = (

@@ -49,9 +49,11 @@ def recommend_variants(lines: DataFrame, orders: DataFrame, cutoff: date, count:
     earlier_pages = (
         Window.partitionBy("phone_key").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
     )
+    # Straight from their aggregate, Spark could not split the join for a popular profile.
+    pages = checkpointed(_pages(rankings, "profile"))
     return (
         customers.selectExpr("phone_key", "profile", "explode(sequence(0, last_page)) AS page")
-        .join(_pages(rankings, "profile"), ["profile", "page"])
+        .join(pages, ["profile", "page"])
         .join(on_page, ["phone_key", "page"], "left")
         .selectExpr("*", "array_except(entries.variant, coalesce(owned, array())) AS new")
         .withColumn("before", F.zeroifnull(F.sum(F.size("new")).over(earlier_pages)))

@@ -3,7 +3,7 @@
 ``costs`` has one row per shop, date and source throughout, as ``dated_costs`` gives it.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.operators.customers import daily_sales
@@ -14,13 +14,13 @@ from shopledger.session import checkpointed
 
 CHANNEL = ["shop", "source"]
 
-# The share of a day's advertising that still works the next day, and for how many days it does.
+# The share of a day's advertising that still works the next day.
 CARRY_OVERS = (0.0, 0.3, 0.6, 0.8)
-CARRY_OVER_DAYS = 14
+# Fading sums restart their scale after so many days: few enough that 0.3 ** -days fits a double,
+# and so many that 0.8 ** days is far below its precision.
+_SCALE_DAYS = 256
 # Orders rise with spend to this power, so a lower one saturates sooner.
 CURVATURES = (0.25, 0.5, 0.75)
-# A channel with fewer days of costs than this gets no curve, and keeps its budget.
-MIN_DAYS = 28
 # The current budget is the average spend of a shop's last so many days.
 BUDGET_DAYS = 28
 # A curve is trusted only near the spend it was learnt from, so budgets move by at most this share.
@@ -50,19 +50,16 @@ def linear_response(facts: DataFrame, costs: DataFrame) -> DataFrame:
 def response_curves(facts: DataFrame, attribution: DataFrame, costs: DataFrame) -> DataFrame:
     """Fit ``daily orders = base + gain * pressure ** curvature`` for each shop and source.
 
-    Pressure is the average of recent spend with weights that fade by ``carry_over`` a day.
+    Pressure is the average of all earlier spend with weights that fade by ``carry_over`` a day.
     Orders count for their last source unless cancelled or returned. The best-fitting carry-over
     and curvature are kept, and ``gain`` is shrunk toward zero where the evidence is weak. Days
     without a cost row are gaps in the load, not days without advertising, and are left out.
     """
-    recent = Window.partitionBy(*CHANNEL).orderBy("day").rangeBetween(1 - CARRY_OVER_DAYS, 0)
     orders = sales_by_last_source(facts.where(is_earning()), attribution)
     fits = (
         _daily_spend(costs)
         .join(orders, [*CHANNEL, "date"], "left")
         .fillna({"orders": 0})
-        .withColumn("day", F.unix_date("date"))
-        .withColumn("recent", F.collect_list(F.struct("day", "spend")).over(recent))
         .transform(_with_pressures)
         .withColumn("curvature", F.explode(F.lit(list(CURVATURES))))
         .withColumn("effect", F.pow("pressure", "curvature"))
@@ -73,7 +70,7 @@ def response_curves(facts: DataFrame, attribution: DataFrame, costs: DataFrame)
             F.expr("try_divide(var_pop(effect), var_pop(orders)) AS variance_ratio"),
             F.expr("stddev_pop(effect) > 1e-6 * avg(effect) AS varies"),
         )
-        .where(f"days >= {MIN_DAYS} AND varies")
+        .where("varies")
         .selectExpr("*", "coalesce(slope * sqrt(variance_ratio), 0) AS correlation")
     )
     # The James-Stein factor 1 - 1 / t², where t is the slope in units of its standard error.
@@ -96,13 +93,14 @@ def allocate_budget(curves: DataFrame, costs: DataFrame) -> DataFrame:
 
     Every fitted source gives up ``MAX_SHIFT`` of its budget, and the pool is handed out in
     portions, each to the source where it brings most orders. The curves are concave, so this
-    greedy order is optimal. ``extra_orders`` is the predicted change for the month.
+    greedy order is optimal. ``extra_orders`` is the predicted change for the month. A paused
+    source has a budget of zero, and keeps it.
     """
     channels = checkpointed(_current_budgets(costs).join(curves, CHANNEL, "left"))
     step = 2 * MAX_SHIFT / _PORTIONS
     level = f"{1 - MAX_SHIFT}D + portion * {step}D"
     portions = (
-        channels.where("gain IS NOT NULL")
+        channels.where("gain IS NOT NULL AND current_budget > 0")
         .selectExpr("*", f"explode(sequence(1, {_PORTIONS})) AS portion")
         .selectExpr(
             *CHANNEL,
@@ -118,7 +116,7 @@ def allocate_budget(curves: DataFrame, costs: DataFrame) -> DataFrame:
         .groupBy(*CHANNEL)
         .agg(F.expr("sum(greatest(least(amount, pool - (place - 1)), 0) - amount / 2) AS shift"))
     )
-    change = f"{_orders_at('1 + shift / current_budget')} - {_orders_at('1')}"
+    change = f"{_orders_at('1 + try_divide(shift, current_budget)')} - {_orders_at('1')}"
     return channels.join(grants, CHANNEL, "left").selectExpr(
         *CHANNEL,
         "month",
@@ -131,17 +129,32 @@ def allocate_budget(curves: DataFrame, costs: DataFrame) -> DataFrame:
 
 
 def _with_pressures(days: DataFrame) -> DataFrame:
-    """Repeat each day for every ``carry_over``, with the ``pressure`` of its ``recent`` spend.
+    """Repeat each day for every ``carry_over``, with the ``pressure`` of all spend up to it.
 
-    The sums are spelled out term by term, which Spark compiles and runs far faster than a loop.
+    Weighting each day by ``carry_over ** -day`` turns the fading sum into a running sum.
     """
-    ages = range(CARRY_OVER_DAYS)
-    options = (f"{c}D, array({', '.join(f'{c**age}D' for age in ages)})" for c in CARRY_OVERS)
-    weights = [f"nvl(get(weights, day - get(recent, {n}).day), 0)" for n in ages]
-    weighted = [f"{weights[n]} * nvl(get(recent, {n}).spend, 0)" for n in ages]
-    return days.selectExpr(
-        "*", f"stack({len(CARRY_OVERS)}, {', '.join(options)}) AS (carry_over, weights)"
-    ).selectExpr("*", f"({' + '.join(weighted)}) / ({' + '.join(weights)}) AS pressure")
+    days = days.withColumns(
+        {
+            "stretch": F.expr(f"floor(unix_date(date) / {_SCALE_DAYS})"),
+            "day": F.expr(f"pmod(unix_date(date), {_SCALE_DAYS})"),
+        }
+    )
+    before = Window.partitionBy(*CHANNEL).orderBy("stretch").rangeBetween(-1, -1)
+    within = Window.partitionBy(*CHANNEL, "stretch").orderBy("day")
+
+    def faded(amount: Column, carry_over: float) -> Column:
+        total = F.sum(amount * F.pow(F.lit(carry_over), -F.col("day")))
+        return F.zeroifnull(total.over(before)) * carry_over**_SCALE_DAYS + total.over(within)
+
+    spend = F.col("spend").cast("double")
+    pressures = {
+        f"pressure_{n}": faded(spend, share) / faded(F.lit(1), share) if share else spend
+        for n, share in enumerate(CARRY_OVERS)
+    }
+    options = ", ".join(f"{share}D, {name}" for share, name in zip(CARRY_OVERS, pressures))
+    return days.withColumns(pressures).selectExpr(
+        *days.columns, f"stack({len(pressures)}, {options}) AS (carry_over, pressure)"
+    )
 
 
 def _orders_at(multiple: str) -> str:
@@ -157,7 +170,7 @@ def _daily_spend(costs: DataFrame) -> DataFrame:
 
 
 def _current_budgets(costs: DataFrame) -> DataFrame:
-    """What each source in use would cost in its shop's next month at the present rate."""
+    """What each source ever used would cost in its shop's next month at the present rate."""
     spend = _daily_spend(costs)
     by_shop = Window.partitionBy("shop")
     last_days = (
@@ -168,9 +181,15 @@ def _current_budgets(costs: DataFrame) -> DataFrame:
         .withColumn("days", F.count("*").over(by_shop))
         .selectExpr("shop", "date", "days", "last_day(last_date) + 1 AS month")
     )
-    return (
+    in_use = (
         spend.join(last_days, ["shop", "date"])
         .groupBy(*CHANNEL, "month")
         .agg(F.expr("sum(spend) / max(days) * day(last_day(month)) AS current_budget"))
-        .where("current_budget > 0")
+    )
+    return (
+        spend.select(*CHANNEL)
+        .distinct()
+        .join(last_days.select("shop", "month").distinct(), "shop")
+        .join(in_use, [*CHANNEL, "month"], "left")
+        .fillna({"current_budget": 0.0})
     )

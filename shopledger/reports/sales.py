@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from shopledger.functions.numbers import money_sum, ratio
 from shopledger.functions.times import month_of, months_before
 from shopledger.operators.customers import daily_sales
+from shopledger.operators.keys import join_null_safe
+from shopledger.session import written
 
 
 def to_date_comparison(facts: DataFrame, report_date: date) -> DataFrame:
@@ -81,13 +83,20 @@ def status_mix(facts: DataFrame) -> DataFrame:
 def order_value_quantiles(facts: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Median and tail of order totals by shop and year, within ``1 / accuracy`` in rank.
 
-    The estimates come from mergeable summaries, so a large shop is never sorted.
+    The estimates come from mergeable summaries, so a large shop is never sorted. Those hold
+    doubles, so each estimate is then replaced by the real total that it stands for.
     """
-    quantiles = F.percentile_approx("order_sum", [0.5, 0.9, 0.99], accuracy)
+    group, levels = ["project_name", "year"], {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    orders = facts.where("order_sum IS NOT NULL").distinct()
+    totals = written(orders.select("project_name", F.year("created_at").alias("year"), "order_sum"))
+    quantiles = F.percentile_approx(F.expr("double(order_sum)"), list(levels.values()), accuracy)
+    estimates = written(totals.groupBy(*group).agg(quantiles.alias("q")))
+    nearest = (
+        F.expr(f"min(order_sum) FILTER (WHERE double(order_sum) >= q[{n}]) AS {name}")
+        for n, name in enumerate(levels)
+    )
     return (
-        facts.where("order_sum IS NOT NULL")
-        .distinct()
-        .groupBy("project_name", F.year("created_at").alias("year"))
-        .agg(F.count("*").alias("order_count"), quantiles.alias("q"))
-        .selectExpr("* EXCEPT (q)", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
+        join_null_safe(totals, estimates, group)
+        .groupBy(*group)
+        .agg(F.count("*").alias("order_count"), *nearest)
     )

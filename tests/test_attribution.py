@@ -1,6 +1,8 @@
 """Removal effects, compared with solving every removal separately."""
 
+import random
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 from itertools import pairwise
 
 import numpy as np
@@ -81,3 +83,27 @@ def test_both_solvers_handle_loops_and_give_exact_zeros(spark, max_sources_per_t
         ("never", "", 1, 0.0, 0.0, None),
         ("never", "success", 1, 0.0, 0.0, None),
     ]
+
+
+def test_a_shop_of_600_sources_with_a_long_path_is_solved_exactly(spark):
+    draw = random.Random(0)
+    paths = [[START, str(n), str(draw.randrange(600)), draw.choice([WON, LOST])] for n in range(600)]
+    paths += [[START, *map(str, range(400, 600)), WON], [START, *["loop"] * 200, "7", WON]]
+    entries = [
+        (date(2020, 1, 1) + timedelta(step), str(order), source, "a")
+        for order, path in enumerate(paths)
+        for step, source in enumerate(path[1:-1])
+    ]
+    facts = [
+        {"project_name": "a", "order_number": order, "order_status": "delivered"}
+        for order, path in enumerate(paths)
+        if path[-1] is WON
+    ]
+    effects = removal_effects(
+        frame(spark, "stored_order_source", entries), frame(spark, "stored_order_sales", facts)
+    )
+    rates = {row.source: (row.success_rate, row.rate_without) for row in effects.collect()}
+    assert len(rates) == 601
+    for source in ("0", "7", "450", "99", "loop"):
+        expected = success_chance(paths), success_chance(paths, source)
+        assert rates[source] == pytest.approx(expected, rel=1e-9)

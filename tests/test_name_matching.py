@@ -9,7 +9,7 @@ from shopledger.functions.names import name_words
 from shopledger.functions.phones import is_customer
 from shopledger.models.name_matching import match_names, named_orders
 from shopledger.sources.datasets import Dataset
-from tests.support import data_dir, frame, rows_of
+from tests.support import data_dir, frame, rows_of, values_of
 
 ORDERS = {"client_name": "string", "phone_key": "string", "shop": "string"}
 
@@ -21,6 +21,8 @@ def test_each_kind_of_slip_finds_its_customer_and_doubt_finds_none(spark):
         ("Boris Ivanov", "3", "rugs"),
         ("Boris Petrov", "4", "toys"),
         ("Jo Li", "5", "toys"),
+        ("Ann Lee", "7", "mugs"),
+        ("Aleksandr Petrovsky", "8", "mugs"),
         ("Anna Smirnova", "6", "mugs"),
     ]
     expected = {
@@ -36,7 +38,13 @@ def test_each_kind_of_slip_finds_its_customer_and_doubt_finds_none(spark):
         ("Ivanov Boris", "mugs"): (None, "same_name"),
         ("Boris", "toys"): (None, "single_word_in_shop"),
         ("Anna Ivanova", "toys"): (None, None),
-        ("Bo Li", "toys"): (None, None),
+        ("Bo Li", "toys"): (None, "similar_name_in_shop"),
+        ("An Lee", "mugs"): ("7", "similar_name_in_shop"),
+        ("A. Petrovsky", "mugs"): ("8", "shortened_name_in_shop"),
+        ("Aleksandr P.", "mugs"): ("8", "shortened_name_in_shop"),
+        ("Aleks Petrovsky", "mugs"): ("8", "shortened_name_in_shop"),
+        ("Aleksandr Petrov", "mugs"): ("8", "shortened_name_in_shop"),
+        ("B. Petrovsky", "mugs"): (None, None),
         (None, "toys"): (None, None),
     }
     unknown = [(name, "0000000000", shop) for name, shop in expected]
@@ -74,6 +82,8 @@ def test_hidden_phones_are_recovered(spark):
 
     assigned = [row.phone_key == row.truth for row in hidden if row.phone_key]
     assert mean(assigned) >= 0.9
+    known = set(values_of(orders.select("phone_key").distinct(), "phone_key"))
+    assert mean(row.phone_key == row.truth for row in hidden if row.truth in known) >= 0.85
     # A name can identify only a customer who is known by a full name and has no namesake.
     identifiable = [
         row.phone_key == row.truth

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shopledger.functions.times import to_epoch
 from shopledger.models import queries, recommendations
 from shopledger.models.cancellations import cancel_probabilities
-from shopledger.models.forecasts import forecast_calls, forecast_orders
+from shopledger.models.forecasts import Pattern, forecast_calls, forecast_orders
 from shopledger.models.recommendations import recommend_variants
 from shopledger.models.repeat_orders import repeat_probabilities
 from shopledger.models.segments import MEASURES, segment_customers
@@ -127,7 +127,30 @@ def test_order_forecast_copes_with_new_and_long_closed_shops(spark):
         ],
     )
     forecast = rows_of(forecast_orders(facts, date(2020, 8, 1), 1).drop("day"))
-    assert forecast == [("closed", pytest.approx(0)), ("new", pytest.approx(1))]
+    # With one imagined order on each weekday, a Saturday is half as busy as a Friday.
+    assert forecast == [("closed", pytest.approx(0)), ("new", pytest.approx(0.5, rel=1e-3))]
+
+
+@pytest.mark.parametrize("events", [9, 10, 1_000])
+def test_a_closing_day_is_forecast_as_closed_at_any_volume(spark, events):
+    monday = date(2020, 6, 1)
+    history = spark.range(70 * events).selectExpr("id", f"id div {events} + 1 AS age")
+    history = history.where("age % 7 != 1").selectExpr(
+        "id",
+        "'shop' AS project_name",
+        f"timestampadd(DAY, -age, TIMESTAMP_NTZ '{monday}') AS created_at",
+        f"{to_epoch(datetime(2020, 6, 1))} - age * 86400 AS start",
+        *("string(id) AS entry_id", "'' AS from_number", "'' AS to_number", "'in' AS call_type"),
+    )
+    orders = [row[2] for row in rows_of(forecast_orders(history, monday, 7))]
+    calls = np.reshape([row[1] for row in rows_of(forecast_calls(history, monday, 7))], (7, 24))
+    for week in (orders, calls.sum(axis=1).tolist()):
+        assert week[:6] == pytest.approx([events] * 6, rel=0.01) and week[6] < 0.15
+
+
+def test_all_history_shapes_the_rhythm(spark):
+    counts = frame(spark, {"age": "int", "events": "bigint"}, [(1, 5), (2_000, 500)])
+    assert Pattern.fit(counts).weekday_factors.argmax() == 2_000 % 7
 
 
 @pytest.mark.parametrize("scale", SCALES)
@@ -143,7 +166,7 @@ def test_call_forecast_beats_repeating_last_week(spark, scale):
     assert sum(forecast.values()) == pytest.approx(sum(actual[hour] for hour in forecast), rel=0.3)
 
 
-def test_call_forecast_skips_lost_days_and_later_calls(spark):
+def test_call_forecast_resists_lost_days_and_ignores_later_calls(spark):
     first = datetime(2020, 6, 1)
     starts = [
         to_epoch(first - timedelta(age) + timedelta(hours=9, seconds=call))
@@ -153,8 +176,12 @@ def test_call_forecast_skips_lost_days_and_later_calls(spark):
     ]
     calls = [{"id": n, "start": start, "call_type": "in"} for n, start in enumerate(starts)]
     forecast = dict(forecast_calls(frame(spark, "stored_calls", calls), first.date(), 1).collect())
-    assert forecast[first + timedelta(hours=9)] == pytest.approx(20, rel=0.01)
-    assert sum(forecast.values()) == pytest.approx(20)
+    # The two empty days count as far as chance could explain them: by two standard deviations.
+    fading = 0.5 ** (np.arange(1, 29) / 21)
+    lost = fading[1:3].sum() / fading.sum()
+    expected = 20 * (1 - lost) / (1 - lost + lost * 2 / np.sqrt(20))
+    assert forecast[first + timedelta(hours=9)] == pytest.approx(expected, rel=0.01)
+    assert sum(forecast.values()) == pytest.approx(expected, rel=0.01)
 
 
 def test_call_forecast_without_history_is_zero(spark):

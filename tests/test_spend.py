@@ -42,7 +42,7 @@ def test_delay_and_saturation_are_recovered(spark):
     for source, (carry_over, curvature, gain) in truth.items():
         spend = [draw.choice([0, 20, 100, 400, 900]) for _ in DAYS]
         for n, day in enumerate(DAYS):
-            recent = spend[n::-1][:14]
+            recent = spend[n::-1]
             pressure = np.average(recent, weights=carry_over ** np.arange(len(recent)))
             orders = round(draw.uniform(1, 3) + gain * pressure**curvature)
             costs.append((day, source, spend[n], "shop"))
@@ -61,13 +61,35 @@ def test_delay_and_saturation_are_recovered(spark):
     assert learnt["useless"][2] == pytest.approx(0, abs=0.1)
 
 
+def test_a_young_channel_is_fitted_and_spend_works_beyond_two_weeks(spark):
+    spend = {"young": [0, 100, 400, 0, 900, 100], "pulsed": [40_000, *[0] * 39] * 7}
+    costs, entries = [], []
+    for source, carry_over in (("young", 0.0), ("pulsed", 0.8)):
+        for n, amount in enumerate(spend[source]):
+            pressure = np.average(spend[source][n::-1], weights=carry_over ** np.arange(n + 1))
+            costs.append((DAYS[n], source, amount, "shop"))
+            orders = range(round(pressure**0.5))
+            entries += [(DAYS[n], f"{source} {n} {k}", source, "shop") for k in orders]
+    facts = [{"created_at": e[0], "order_number": e[1], "project_name": "shop"} for e in entries]
+    curves = response_curves(
+        frame(spark, "stored_order_sales", facts),
+        frame(spark, "stored_order_source", entries),
+        frame(spark, COST_PER_DAY, costs),
+    )
+    assert rows_of(curves) == [
+        ("shop", "pulsed", 0.8, 0.5, pytest.approx(1, rel=0.005)),
+        ("shop", "young", 0.0, 0.5, pytest.approx(1)),
+    ]
+
+
 def test_the_split_is_as_good_as_the_best_of_an_exhaustive_search(spark):
     curves = [("shop", "strong", 0, 0.5, 1.2), ("shop", "weak", 0, 0.5, 1.0)]
     sources = ("strong", "unfitted", "weak")
     costs = [(day, source, 100, "shop") for day in DAYS for source in sources]
     costs.append((DAYS[0], "given up", 100, "shop"))
     plan = allocate_budget(frame(spark, CURVES, curves), frame(spark, COST_PER_DAY, costs))
-    strong, unfitted, weak = plan.orderBy("source").collect()
+    paused, strong, unfitted, weak = plan.orderBy("source").collect()
+    assert (paused.current_budget, paused.proposed_budget, paused.extra_orders) == (0, 0, 0)
     assert (strong.month, strong.current_budget) == (date(2019, 11, 1), 3_000)
     assert (unfitted.proposed_budget, unfitted.extra_orders) == (3_000, 0)
     assert strong.proposed_budget + weak.proposed_budget == pytest.approx(6_000)
