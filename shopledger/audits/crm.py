@@ -1,12 +1,13 @@
 """Audits of the CRM, and of the order facts made from it."""
 
 from collections.abc import Collection, Mapping
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions.numbers import money_sum
-from shopledger.functions.times import month_of
+from shopledger.functions.times import month_of, timestamp_lit
 from shopledger.operators.keys import join_null_safe
 from shopledger.operators.order_facts import Crm, priced_lines, with_order, with_shop_name
 from shopledger.schemas import ORDER_SALES
@@ -63,7 +64,10 @@ def shared_numbers(orders: DataFrame) -> DataFrame:
 
 
 def fact_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Compare stored facts with fresh ones by order number, naming the columns that differ."""
+    """Compare stored facts with fresh ones by order number, naming the columns that differ.
+
+    ``first_created_at`` is a number's earliest time on either side.
+    """
     compared = sorted(name for name in ORDER_SALES if name != "order_number")
     # One bit per column lets any number of stored copies be combined by a plain aggregate.
     differences = " + ".join(
@@ -74,15 +78,16 @@ def fact_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     )
     facts = fresh.selectExpr("order_number", f"struct({', '.join(compared)}) AS fresh")
     stored_side = join_null_safe(stored, facts, ["order_number"], "left").selectExpr(
-        "order_number", f"{differences} AS differences"
+        "order_number", "created_at", f"{differences} AS differences"
     )
     return (
-        stored_side.union(facts.selectExpr("order_number", "NULL"))
+        stored_side.union(facts.selectExpr("order_number", "fresh.created_at", "NULL"))
         .groupBy("order_number")
         .agg(
             F.expr("bool_or(differences IS NULL) AS in_crm"),
             F.expr("count(differences) AS stored_rows"),
             F.expr("bit_or(differences) AS differences"),
+            F.expr("min(created_at) AS first_created_at"),
         )
         .selectExpr(
             "order_number",
@@ -90,7 +95,37 @@ def fact_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
                     WHEN differences > 0 THEN 'changed' ELSE 'same' END AS verdict""",
             "stored_rows",
             f"IF(in_crm AND differences > 0, concat_ws(',', {names}), NULL) AS changed_columns",
+            "first_created_at",
+        )
+    )
+
+
+def drift_by_reach(drift: DataFrame, as_of: datetime) -> DataFrame:
+    """Count ``fact_drift`` by the months that a restatement at ``as_of`` needs to reach it.
+
+    An order is stale if it came late or its status or total changed. ``covered_share`` is the part
+    of all stale orders that a restatement of so many months corrects.
+    """
+    first = F.col("first_created_at")
+    months = (as_of.year - F.year(first)) * 12 + as_of.month - F.month(first)
+    is_missed = first <= F.timestamp_add("MONTH", -months, timestamp_lit(as_of))
+    late = "verdict = 'crm_only'"
+    status, total = (f"find_in_set('{x}', changed_columns) > 0" for x in ("order_status", "order_sum"))
+    # These windows see one row per calendar month.
+    so_far = Window.orderBy("reach_months")
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    stale = F.sum("stale_orders")
+    return (
+        drift.groupBy(F.greatest(months + is_missed.cast("int"), F.lit(1)).alias("reach_months"))
+        .agg(
+            F.expr("count(*) AS order_count"),
+            F.expr(f"count_if({late}) AS late_orders"),
+            F.expr("count_if(verdict = 'stored_only') AS vanished_orders"),
+            F.expr(f"count_if({status}) AS status_changes"),
+            F.expr(f"count_if({total}) AS sum_changes"),
+            F.expr(f"count_if({late} OR {status} OR {total}) AS stale_orders"),
         )
+        .withColumn("covered_share", F.try_divide(stale.over(so_far), stale.over(whole)))
     )
 
 

@@ -1,7 +1,7 @@
 """Every audit as a function of a session and a folder of input tables."""
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from shopledger.operators.cursors import OrderRules
 from shopledger.operators.intervals import uncovered_ranges
 from shopledger.operators.marketing_feed import day_records, decode_marketing
 from shopledger.operators.order_facts import LEGACY_LINE_STATUSES, order_facts
+from shopledger.plans.queries import DAY_AFTER_STOP
 from shopledger.session import checkpointed
 from shopledger.sources.datasets import Dataset
 
@@ -29,11 +30,14 @@ def shared_order_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_sales_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the stored order facts differ from what the CRM gives today for the same time."""
-    dataset, rules = Dataset(spark, data_dir), OrderRules()
-    stored = dataset.read("stored_order_sales")
-    newest = stored.agg(F.max("created_at")).first()[0] or rules.history_start
-    fresh = order_facts(dataset.crm(rules.resume_time(None), newest))
-    return crm.fact_drift(stored, checkpointed(fresh))
+    return _drift(Dataset(spark, data_dir)).drop("first_created_at")
+
+
+def restatement_reach(
+    spark: SparkSession, data_dir: str, as_of: datetime = DAY_AFTER_STOP
+) -> DataFrame:
+    """How far back a restatement must go to catch late and changed orders, and what it deletes."""
+    return crm.drift_by_reach(_drift(Dataset(spark, data_dir)), as_of)
 
 
 def line_status_cost_gap(
@@ -74,3 +78,10 @@ def cost_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of each advertising cost, as later fetches revised or withdrew it."""
     responses = Dataset(spark, data_dir).responses("marketing_responses")
     return feeds.cost_history(day_records(decode_marketing(responses)))
+
+
+def _drift(dataset: Dataset) -> DataFrame:
+    stored, rules = dataset.read("stored_order_sales"), OrderRules()
+    newest = stored.agg(F.max("created_at")).first()[0] or rules.history_start
+    fresh = order_facts(dataset.crm(rules.resume_time(None), newest))
+    return crm.fact_drift(stored, checkpointed(fresh))

@@ -64,6 +64,30 @@ ORDER_SALES_DRIFT = f"""
           ) f ON s.order_number IS NOT DISTINCT FROM f.order_number
           GROUP BY 1)"""
 
+RESTATEMENT_REACH = f"""
+    WITH times AS (
+        SELECT order_number, min(created_at) AS first
+        FROM (FROM stored_order_sales UNION ALL
+              {order_facts(FIRST_ORDER_TIME, "(SELECT max(created_at) FROM stored_order_sales)")})
+        GROUP BY 1),
+    numbers AS (
+        SELECT verdict, string_split(changed_columns, ',') AS changed,
+               (SELECT min(m) FROM generate_series(1, 1 + 12 * greatest(2021 - year(first), 0)) g(m)
+                WHERE first > TIMESTAMP '2020-08-31 12:00:00' - to_months(m::INT))::INT
+                   AS reach_months
+        FROM ({ORDER_SALES_DRIFT}) d JOIN times t ON d.order_number IS NOT DISTINCT FROM t.order_number)
+    SELECT *, sum(stale_orders) OVER (ORDER BY reach_months)
+              / nullif(sum(stale_orders) OVER (), 0) AS covered_share
+    FROM (SELECT reach_months, count(*) AS order_count,
+                 count(*) FILTER (verdict = 'crm_only') AS late_orders,
+                 count(*) FILTER (verdict = 'stored_only') AS vanished_orders,
+                 count(*) FILTER (list_contains(changed, 'order_status')) AS status_changes,
+                 count(*) FILTER (list_contains(changed, 'order_sum')) AS sum_changes,
+                 count(*) FILTER (verdict = 'crm_only'
+                                  OR list_has_any(changed, ['order_status', 'order_sum']))
+                     AS stale_orders
+          FROM numbers GROUP BY 1)"""
+
 LINE_STATUS_COST_GAP = f"""
     SELECT {month_of("o.created_at")} AS month, s.title_eng AS project_name,
            count(DISTINCT o.id) AS all_orders,
