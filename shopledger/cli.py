@@ -21,9 +21,8 @@ from shopledger.functions.times import calendar_span, parse_timestamp, to_epoch,
 from shopledger.models import queries as model_queries
 from shopledger.operators.cursors import CallRules, OrderRules, shop_ranges
 from shopledger.operators.order_facts import LEGACY_LINE_STATUSES, order_facts
-from shopledger.plans import calls, fetching, marketing, orders
+from shopledger.plans import calls, databases, fetching, marketing, orders
 from shopledger.plans import queries as job_queries
-from shopledger.plans.databases import publish_tables, sync_orders_to_database
 from shopledger.plans.merges import upsert
 from shopledger.plans.quarantine import CALL_FEED, MARKETING_FEED, Feed
 from shopledger.plans.summaries import refresh_summaries
@@ -42,7 +41,7 @@ from shopledger.sources.services import RangeService
 from shopledger.sources.warehouse import FACTS, LEGACY_ORDER_SALES, SUMMARIES, Warehouse
 from shopledger.streaming import calls as call_streams
 from shopledger.streaming import queries as stream_queries
-from shopledger.streaming.marketing import stream_marketing
+from shopledger.streaming.marketing import poll_marketing_service, stream_marketing
 from shopledger.streaming.orders import stream_order_facts, stream_order_summaries
 from shopledger.streaming.runner import Arrivals
 
@@ -91,6 +90,8 @@ _ARGUMENTS = {
     "--shops": {"nargs": "+", "help": "default: all known shops"},
     "--address": {"required": True, "help": "URL with {date_from}, {date_to}, {shop}, {token}"},
     "--every": {"help": "such as '5 minutes' (default: stop once caught up)"},
+    "--delay": {"type": int, "default": 3_600, "help": "seconds that a call is given to finish"},
+    "--table": {"default": "order_sales", "help": "the table in the target database"},
     "--to": {"required": True, "help": "folder to write the stored_* tables into"},
     "--legacy": {"action": "store_true", "help": "also continue the four-column order table"},
     "--output": {"help": "new Parquet folder for the result (default: show its first rows)"},
@@ -115,7 +116,7 @@ class Run:
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.options.warehouse, self.options.daily_partitions)
+        return Warehouse(self.spark, self.options.warehouse, not self.options.monthly_partitions)
 
     @property
     def arrivals(self) -> Arrivals:
@@ -126,6 +127,12 @@ class Run:
     def next_call_second(self) -> int:
         return CallRules().resume_second(self.warehouse.calls.newest())
 
+    @property
+    def shops(self) -> DataFrame:
+        if self.options.shops:
+            return self.spark.range(1).select(F.explode(F.lit(self.options.shops)).alias("shop"))
+        return self.warehouse.cost_per_day.read().select("shop").distinct()
+
     def database(self, role: str) -> Database | None:
         prefix = f"SHOPLEDGER_{role}_"
         if f"{prefix}URL" not in os.environ:
@@ -237,10 +244,7 @@ def fetch_calls(run: Run) -> None:
 
 def fetch_marketing(run: Run) -> None:
     """Ask the marketing service for each shop's missing days, and land them likewise."""
-    options, costs = run.options, run.warehouse.cost_per_day.read()
-    shops = costs.select("shop").distinct()
-    if options.shops:
-        shops = run.spark.createDataFrame([(shop,) for shop in options.shops], "shop string")
+    options, shops = run.options, run.shops
     if options.failed:
         ranges = fetching.unanswered_marketing(run.dataset.responses("marketing_responses"))
         ranges = ranges.join(shops, "shop", "left_semi") if options.shops else ranges
@@ -248,14 +252,19 @@ def fetch_marketing(run: Run) -> None:
         day = F.lit(options.only)
         ranges = shops.withColumns({"range_from": day, "range_to": day})
     else:
-        ranges = shop_ranges(shops, costs, run.as_of.date())
+        ranges = shop_ranges(shops, run.warehouse.cost_per_day.read(), run.as_of.date())
     run.fetch(MARKETING_FEED, fetching.marketing_slices(ranges))
 
 
 def poll_calls(run: Run) -> None:
-    """Keep asking the call service for the latest calls, and land them in the input folder."""
-    poller = call_streams.poll_call_service(run.arrivals, run.service, run.next_call_second)
-    poller.awaitTermination()
+    """Keep the call table current from the call service, landing its answers."""
+    start = call_streams.poll_call_service
+    start(run.warehouse, run.arrivals, run.service, run.options.delay).awaitTermination()
+
+
+def poll_marketing(run: Run) -> None:
+    """Keep costs and attribution current from the marketing service, landing its answers."""
+    poll_marketing_service(run.warehouse, run.arrivals, run.service, run.shops).awaitTermination()
 
 
 def stream(run: Run) -> None:
@@ -268,12 +277,37 @@ def stream(run: Run) -> None:
 
 def publish(run: Run) -> None:
     """Mirror the fact tables and summaries into the target database."""
-    publish_tables(run.warehouse, run.target, [*FACTS, *SUMMARIES.values()], run.options.since)
+    layouts = [*FACTS, *SUMMARIES.values()]
+    databases.publish_tables(run.warehouse, run.target, layouts, run.options.since)
 
 
 def sync_database_orders(run: Run) -> None:
     """Keep the order facts current in the target database itself, with no warehouse."""
-    sync_orders_to_database(run.target, run.crm, run.as_of)
+    databases.sync_orders_to_database(run.target, run.crm, run.as_of, run.options.table)
+
+
+def sync_database_legacy_orders(run: Run) -> None:
+    """Keep a four-column order table current in the target database."""
+    databases.sync_orders_to_database(
+        run.target,
+        run.crm,
+        run.as_of,
+        run.options.table,
+        columns=LEGACY_ORDER_SALES.columns,
+        line_statuses=run.options.line_statuses,
+    )
+
+
+def sync_database_calls(run: Run) -> None:
+    """Load landed calls into the target database. The warehouse takes only the quarantine."""
+    responses = run.dataset.responses("call_responses")
+    databases.sync_calls_to_database(run.target, run.warehouse, responses, run.as_of)
+
+
+def sync_database_marketing(run: Run) -> None:
+    """Load landed costs and attribution into the target database likewise."""
+    responses = run.dataset.responses("marketing_responses")
+    databases.sync_marketing_to_database(run.target, run.warehouse, responses, run.as_of.date())
 
 
 def export(run: Run) -> None:
@@ -325,10 +359,14 @@ COMMANDS: dict[Callable[[Run], None], str] = {
     backfill_marketing: "--input --warehouse --date --shops",
     fetch_calls: f"{_FETCHING} --unit --zone",
     fetch_marketing: f"{_FETCHING} --shops",
-    poll_calls: "--input --warehouse --address --every",
+    poll_calls: "--input --warehouse --address --every --delay",
+    poll_marketing: "--input --warehouse --address --every --shops",
     stream: "stream --input --warehouse --every",
     publish: "--warehouse --since",
-    sync_database_orders: "--input --as-of",
+    sync_database_orders: "--input --as-of --table",
+    sync_database_legacy_orders: "--input --as-of --table --line-statuses",
+    sync_database_calls: "--input --warehouse --as-of --fetched-since",
+    sync_database_marketing: "--input --warehouse --as-of --fetched-since",
     export: "--warehouse --to",
     rebuild_summaries: "--warehouse",
     compact: "--warehouse",
@@ -359,7 +397,7 @@ def build_parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
         if "--warehouse" in arguments:
             subparser.add_argument(
-                "--daily-partitions", action="store_true", help="partition new tables by day"
+                "--monthly-partitions", action="store_true", help="partition new tables by month"
             )
     return parser
 

@@ -1,12 +1,14 @@
 """Joining and grouping by keys that may be null, repeated or very frequent."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The number of pieces that a hot group is split into.
 SALTS = 1024
+# No scan gains from skipping fewer ids than this.
+_ID_GAP = 1_000
 
 
 def join_null_safe(
@@ -23,6 +25,36 @@ def join_null_safe(
     return joined.drop(*(f"_other_{name}" for name in on))
 
 
+def id_ranges(rows: DataFrame, column: str) -> list[tuple[int, int]]:
+    """A few ranges that hold every value of an integer column, for a scan to skip data by.
+
+    The ranges double in width going down from the highest id, so some old ids among many recent
+    ones do not stretch one range over the whole history. There are at most 65.
+    """
+    (highest,) = rows.agg(F.max(column)).first()
+    if highest is None:
+        return []
+    age = F.expr(f"floor(log2(double({highest}) - {column} + 1))")
+    extents = rows.dropna(subset=column).groupBy(age).agg(F.min(column), F.max(column)).collect()
+    return merged_ranges(((low, high) for _, low, high in extents), gap=_ID_GAP)
+
+
+def merged_ranges(ranges: Iterable[tuple[int, int]], gap: int) -> list[tuple[int, int]]:
+    """Sort ranges, and unite those that lie at most ``gap`` apart."""
+    merged = []
+    for low, high in sorted(ranges):
+        if merged and low - merged[-1][1] <= gap:
+            low, high = merged[-1][0], max(high, merged.pop()[1])
+        merged.append((low, high))
+    return merged
+
+
+def in_ranges(column: str, ranges: Iterable[tuple[int, int]]) -> str:
+    """The SQL test for an integer column lying in one of ``ranges``."""
+    tests = (f"{column} BETWEEN {low} AND {high}" for low, high in ranges)
+    return f"({' OR '.join(tests) or '1 = 0'})"
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes last by ``order``.
 

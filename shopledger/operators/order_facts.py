@@ -46,13 +46,15 @@ class Crm:
         return replace(self, lines=self.lines.where(F.col("status_id").isin(list(statuses))))
 
     def narrowed(self) -> "Crm":
-        """The same CRM without the lines that cannot belong to its orders. Scans the orders once.
+        """The same CRM with only the lines of its orders, so that no others are priced.
 
         Lines have no time of their own, but order ids grow with time. The range of the ids
-        reaches the scan, so loading a few days does not shuffle years of lines.
+        reaches the scan, so loading a few days does not read years of lines.
         """
         low, high = self.orders.agg(F.min("id"), F.max("id")).first()
-        return replace(self, lines=self.lines.where(F.col("order_id").between(low, high)))
+        lines = self.lines.where(F.col("order_id").between(low, high))
+        ids = self.orders.selectExpr("id AS order_id")
+        return replace(self, lines=lines.join(ids, "order_id", "left_semi"))
 
 
 def created_between(first: datetime, last: datetime) -> Column:

@@ -14,9 +14,10 @@ from shopledger.operators.call_feed import (
 )
 from shopledger.operators.cursors import CallRules, last_value
 from shopledger.operators.intervals import covered_spans, with_coverage
-from shopledger.plans.merges import upsert
+from shopledger.operators.keys import join_null_safe, latest_per_key
+from shopledger.plans.merges import upsert, with_insertion_order
 from shopledger.plans.quarantine import CALL_FEED, screened
-from shopledger.session import written
+from shopledger.session import checkpointed, written
 from shopledger.sources.warehouse import Warehouse
 
 
@@ -64,15 +65,22 @@ def backfill_calls(
         spans = written(covered_spans(successes, first, last))
         records = call_records(decoded).distinct()
         fresh = with_coverage(records, "start", spans).where("covered")
-        kept = with_coverage(table.read(partitions), "start", spans).where("NOT covered")
-        table.replace(partitions, kept.union(fresh))
+        kept = with_coverage(table.read(partitions, ids=True), "start", spans).where("NOT covered")
+        table.replace(partitions, kept.unionByName(fresh, allowMissingColumns=True))
 
 
 def merge_calls(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Let the latest record of each fetched call, of any age, replace its stored rows.
 
-    Returns the table afterwards with each row's outcome, as ``upsert`` does.
+    Other calls that are stored several times keep their last inserted row, so one row per call
+    remains. Returns the table afterwards with each row's outcome, as ``upsert`` does.
     """
+    table = warehouse.calls
+    repeated = checkpointed(table.read().groupBy(*CALL_KEY).count().where("count > 1").drop("count"))
+    if partitions := table.partitions_of(repeated):
+        stored = with_insertion_order(table.read(partitions, ids=True))
+        copies = join_null_safe(stored, repeated, CALL_KEY, "left_semi")
+        table.replace_keys(repeated, latest_per_key(copies, CALL_KEY, ["inserted"]), partitions)
     with screened(warehouse, CALL_FEED, responses) as decoded:
         return upsert(warehouse.calls, latest_call_records(decoded), CALL_KEY)
 

@@ -1,20 +1,40 @@
 """Jobs that ask the two web services for missing ranges and land the raw answers."""
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions.times import timestamp_lit
-from shopledger.operators.call_feed import call_requests, decode_calls
+from shopledger.operators.call_feed import call_requests
 from shopledger.operators.cursors import CallRules, MarketingRules
 from shopledger.operators.intervals import uncovered_ranges
 from shopledger.operators.marketing_feed import decode_marketing, with_entry_counts
 from shopledger.plans.quarantine import Feed
-from shopledger.session import checkpointed
+from shopledger.session import written
+from shopledger.sources.datasets import spread_responses
 from shopledger.sources.files import Folder
 from shopledger.sources.services import FetchFailed, RangeService
 
+_GOOD = ("ok", "empty")
+
+
+@dataclass(frozen=True)
+class Landing:
+    """Landed ``responses``, their ``decoded`` elements, and what was wrong with them."""
+
+    responses: DataFrame
+    decoded: DataFrame
+    # The number of failed requests by verdict, and that of all rows for the quarantine.
+    failures: dict[str, int]
+    rejects: int
+
+    @property
+    def failed(self) -> DataFrame:
+        failed = self.decoded.where(f"verdict NOT IN {_GOOD}")
+        return failed.select(*self.responses.drop("body").columns, "verdict")
+
 
 def span_of_seconds(spark: SparkSession, first: int, last: int) -> DataFrame:
     """The epoch seconds from ``first`` through ``last`` as a range for ``call_slices``."""
@@ -75,35 +95,40 @@ def land_answers(
     folder: str,
     fetched_at: datetime,
     keep_bad_answers: bool = False,
-) -> DataFrame:
-    """Fetch ``requests``, append the answers to a plain Parquet folder and return them.
+) -> Landing:
+    """Fetch ``requests``, decode the answers once and append them to a plain Parquet folder.
 
     Loads resume past a hole, so nothing lands unless every request got a good answer. With
-    ``keep_bad_answers``, error pages and refusals land too, to be quarantined and asked for again.
+    ``keep_bad_answers``, error pages, refusals and requests without an answer land too, to be
+    quarantined and asked for again. The folder takes one writer at a time.
     """
     spark = requests.sparkSession
-    last_id = None
-    if Folder(spark, folder).last_name("*.parquet"):
-        last_id = spark.read.parquet(folder).agg(F.max("response_id")).first()[0]
-    responses = checkpointed(service.fetch(requests)).select(
-        (F.monotonically_increasing_id() + (last_id or 0) + 1).alias("response_id"),
-        *requests.columns,
-        timestamp_lit(fetched_at).alias("fetched_at"),
-        "body",
+    answers = written(
+        service.fetch(requests, tolerant=keep_bad_answers).select(
+            (F.monotonically_increasing_id() + _last_id(spark, folder) + 1).alias("response_id"),
+            *requests.columns,
+            timestamp_lit(fetched_at).alias("fetched_at"),
+            "body",
+        )
     )
-    if not keep_bad_answers:
-        bad = feed.decode(responses).where("verdict NOT IN ('ok', 'empty')")
-        if counts := dict(bad.groupBy("verdict").count().collect()):
-            raise FetchFailed(f"the {feed.name} service gave bad answers: {counts}")
-    responses.write.mode("append").parquet(folder)
-    return responses
-
-
-def call_receipts(responses: DataFrame) -> DataFrame:
+    # The service limits how many tasks fetch, but not how many decode.
+    decoded = written(feed.decode(spread_responses(answers)))
+    verdicts = decoded.groupBy("verdict").agg(F.count_if(~F.col("usable")), F.max("response_id"))
+    verdicts = verdicts.collect()
+    failures = {verdict: count for verdict, count, _ in verdicts if verdict not in _GOOD}
+    if failures and not keep_bad_answers:
+        raise FetchFailed(f"the {feed.name} service gave bad answers: {failures}")
+    if verdicts:
+        _landings(spark, folder).create(f"{max(last for *_, last in verdicts):020d}.id", "")
+        answers.write.mode("append").parquet(folder)
+    rejects = sum(count for verdict, count, _ in verdicts if verdict != "empty")
+    return Landing(answers, decoded, failures, rejects)
+
+
+def call_receipts(landing: Landing) -> DataFrame:
     """What each request for calls brought: its records, their range and their talk time."""
     return (
-        decode_calls(responses)
-        .groupBy("date_from", "date_to")
+        landing.decoded.groupBy("date_from", "date_to")
         .agg(
             F.expr("count_if(usable) AS record_count"),
             F.expr("min(start) AS first_start"),
@@ -113,10 +138,10 @@ def call_receipts(responses: DataFrame) -> DataFrame:
     )
 
 
-def marketing_receipts(responses: DataFrame) -> DataFrame:
+def marketing_receipts(landing: Landing) -> DataFrame:
     """What each marketing request brought: its days, costs and attribution entries."""
     return (
-        with_entry_counts(decode_marketing(responses))
+        with_entry_counts(landing.decoded)
         .groupBy("shop", "date_from", "date_to")
         .agg(
             F.expr("count_if(usable) AS day_count"),
@@ -124,3 +149,17 @@ def marketing_receipts(responses: DataFrame) -> DataFrame:
             F.expr("sum(IF(usable, order_entries, 0)) AS order_entries"),
         )
     )
+
+
+def _landings(spark: SparkSession, folder: str) -> Folder:
+    """Where each landing notes its highest id, before it writes any row. Readers skip this."""
+    return Folder(spark, f"{folder}/_landings")
+
+
+def _last_id(spark: SparkSession, folder: str) -> int:
+    """The highest id so far. Only a folder that no landing has written to is scanned for it."""
+    if noted := _landings(spark, folder).last_name("*.id"):
+        return int(noted.removesuffix(".id"))
+    if Folder(spark, folder).last_name("*.parquet"):
+        return spark.read.parquet(folder).agg(F.max("response_id")).first()[0] or 0
+    return 0

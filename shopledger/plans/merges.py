@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shopledger.operators.keys import join_null_safe
 from shopledger.session import checkpointed
@@ -25,3 +26,16 @@ def upsert(table: Table, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
     )
     table.replace_keys(outcomes.where("outcome = 'replaced'").drop("outcome"), fresh)
     return join_null_safe(table.read(), outcomes, key, "left").fillna({"outcome": "kept"})
+
+
+def with_insertion_order(rows: DataFrame) -> DataFrame:
+    """Add ``inserted`` to a serial table's rows; of two copies of a row, the higher one counts.
+
+    A row of an earlier warehouse has its ``id``. Rows loaded since come after all those, in the
+    order of their hashes, with finished calls after unfinished ones.
+    """
+    content = F.to_json(F.struct(*rows.drop("id").columns))
+    loaded = 2**62 + F.shiftrightunsigned(F.xxhash64(content), 3)
+    if "finish" in rows.columns:
+        loaded += F.expr(f"IF(finish > 0, {2**61}, 0)")
+    return rows.withColumn("inserted", F.coalesce("id", loaded))

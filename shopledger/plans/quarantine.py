@@ -5,7 +5,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shopledger.functions.times import timestamp_lit
 from shopledger.operators.call_feed import decode_calls
 from shopledger.operators.marketing_feed import decode_marketing
 from shopledger.operators.responses import rejects
@@ -30,18 +32,31 @@ MARKETING_FEED = Feed("marketing", "marketing_responses", decode_marketing, MARK
 
 def set_aside(warehouse: Warehouse, feed: Feed, decoded: DataFrame) -> None:
     """Add failed responses and unusable elements to the feed's quarantine, each only once."""
-    quarantine = warehouse.table(feed.quarantine)
-    quarantine.append_new(rejects(decoded), quarantine.read().select("response_id", "position"))
+    quarantine, bad = warehouse.table(feed.quarantine), rejects(decoded)
+    known = quarantine.read()
+    if quarantine.partitions():
+        ends = bad.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+        in_time = F.col("fetched_at").between(*map(timestamp_lit, ends)) if all(ends) else False
+        known = known.where(F.isnull("fetched_at") | in_time)
+    quarantine.append_new(bad, known.select("response_id", "position"))
 
 
 @contextmanager
 def screened(
-    warehouse: Warehouse, feed: Feed, responses: DataFrame, wanted: str = "true"
+    warehouse: Warehouse,
+    feed: Feed,
+    responses: DataFrame,
+    wanted: str = "true",
+    by_shop: DataFrame | None = None,
 ) -> Iterator[DataFrame]:
     """Decode ``responses`` once, quarantine what is bad and hand over the decoded frame.
 
-    Of the usable elements, only those that pass the SQL test ``wanted`` are kept in memory.
+    Of the usable elements, only those that pass the SQL test ``wanted`` are kept in memory. It
+    may use the columns of ``by_shop``, which has at most one row per shop.
     """
-    with cached(feed.decode(responses).where(f"NOT usable OR ({wanted})")) as decoded:
+    elements = feed.decode(responses)
+    if by_shop is not None:
+        elements = elements.join(by_shop, "shop", "left")
+    with cached(elements.where(f"NOT usable OR ({wanted})")) as decoded:
         set_aside(warehouse, feed, decoded)
         yield decoded

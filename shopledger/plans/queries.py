@@ -11,14 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.operators import marketing_feed
-from shopledger.operators.call_feed import CALL_KEY
 from shopledger.operators.cursors import (
     OrderRules,
     cursor_overview,
     shop_ranges,
     within_shop_ranges,
 )
-from shopledger.operators.keys import latest_per_key
 from shopledger.operators.order_facts import LEGACY_LINE_STATUSES, enriched_lines, order_facts
 from shopledger.operators.responses import response_verdicts
 from shopledger.operators.rollups import summary_changes
@@ -27,7 +25,7 @@ from shopledger.plans.merges import upsert
 from shopledger.plans.quarantine import CALL_FEED, MARKETING_FEED, screened
 from shopledger.plans.summaries import read_summaries, refresh_summaries
 from shopledger.plans.warehouse import control_totals, import_stored_tables, sync_warehouse
-from shopledger.session import checkpointed
+from shopledger.session import checkpointed, written
 from shopledger.sources.datasets import Dataset, empty_table
 from shopledger.sources.warehouse import (
     CALLS,
@@ -139,7 +137,7 @@ def orders_incremental(
     """A dry run: the facts that a single order poll would load at each of ``moments``."""
     dataset = Dataset(spark, data_dir)
     polls = orders.plan_polls(scratch_warehouse(dataset, ORDER_SALES).order_sales, moments)
-    return orders.preview_polls(dataset.crm(), polls)
+    return orders.preview_polls(dataset.crm, polls)
 
 
 def orders_catch_up_polls(
@@ -204,9 +202,7 @@ def calls_backfill_month(
 def calls_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored calls rid of their repeats and merged with every refetched call."""
     dataset = Dataset(spark, data_dir)
-    warehouse = scratch_warehouse(dataset)
-    warehouse.calls.append(latest_per_key(dataset.read("stored_calls"), CALL_KEY, ["id"]))
-    return calls.merge_calls(warehouse, dataset.responses("call_responses"))
+    return calls.merge_calls(scratch_warehouse(dataset, CALLS), dataset.responses("call_responses"))
 
 
 def calls_incremental(
@@ -291,7 +287,8 @@ def marketing_incremental(
         order_by="id",
         single_request=True,
     )
-    due = within_shop_ranges(marketing_feed.current_days(_landed_days(dataset)), ranges)
+    # Written, the ranges have a known size, so Spark need not shuffle the days to join them.
+    due = marketing_feed.current_days(within_shop_ranges(_landed_days(dataset), written(ranges)))
     costs = marketing_feed.cost_rows(due, "range_from", "range_to")
     return costs.select("shop", "date", "source", "cost", "range_from", "range_to")
 

@@ -5,7 +5,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from shopledger.operators.rollups import coarser_summary, daily_summary, stack_grains
-from shopledger.sources.layouts import UNDATED
 from shopledger.sources.tables import Table
 from shopledger.sources.warehouse import SUMMARIES, Warehouse
 
@@ -37,10 +36,10 @@ def _refresh(summary: Table, grain: str, source: Table, rebuild: bool) -> None:
         summary.replace(summary.partitions(), _summarise(source.read(), grain), current)
     elif reflected != current:
         changed = source.changed_since(reflected)
-        years = {label if label == UNDATED else f"{label[:4]}-01-01" for label in changed}
+        touched = summary.partitions_overlapping(source, changed)
         is_stale = replace(summary.layout, span=source.layout.span).holds(changed)
-        kept = summary.read(years).where(~is_stale.eqNullSafe(True))
-        summary.replace(years, kept.union(_summarise(source.read(changed), grain)), current)
+        kept = summary.read(touched).where(~is_stale.eqNullSafe(True))
+        summary.replace(touched, kept.union(_summarise(source.read(changed), grain)), current)
 
 
 def _summarise(rows: DataFrame, grain: str) -> DataFrame:

@@ -12,6 +12,7 @@ from shopledger.functions.times import month_of
 from shopledger.operators.order_facts import CRM_TABLES
 from shopledger.plans.calls import sync_calls
 from shopledger.plans.marketing import sync_marketing
+from shopledger.plans.merges import with_insertion_order
 from shopledger.plans.orders import CrmSource, sync_orders
 from shopledger.schemas import INPUTS
 from shopledger.session import side_by_side
@@ -58,7 +59,7 @@ def sync_warehouse(
 
 
 def import_stored_tables(warehouse: Warehouse, dataset: Dataset) -> None:
-    """Append every row of an earlier warehouse to the fact tables, leaving out serial ids."""
+    """Append every row of an earlier warehouse to the fact tables."""
     stored = {layout.name: dataset.read(STORED_AS[layout.name]) for layout in FACTS}
     side_by_side(
         warehouse.spark, lambda layout: warehouse.table(layout).append(stored[layout.name]), FACTS
@@ -68,13 +69,12 @@ def import_stored_tables(warehouse: Warehouse, dataset: Dataset) -> None:
 def as_stored(table: Table) -> DataFrame:
     """A fact table in the form that reports take, with an ``id`` where they expect one.
 
-    Reports let the highest id of a repeated row win. The warehouse has no serial numbers, so the
-    id is a hash of the row, raised for a finished call above all unfinished ones.
+    Reports let the highest id of a repeated row win, so the ids follow the order of insertion.
     """
-    ids = f"shiftrightunsigned(xxhash64(to_json(struct({', '.join(table.layout.columns)}))), 2)"
-    if "finish" in table.layout.columns:
-        ids += f" + IF(finish > 0, {2**62}, 0)"
-    return table.read().withColumn("id", F.expr(ids)).select(*INPUTS[STORED_AS[table.layout.name]])
+    rows = table.read(ids=True)
+    if table.layout.serial:
+        rows = with_insertion_order(rows).withColumn("id", F.col("inserted"))
+    return rows.select(*INPUTS[STORED_AS[table.layout.name]])
 
 
 def export_tables(warehouse: Warehouse, target: Dataset) -> None:

@@ -18,6 +18,8 @@ SETTINGS = {
     # Frequent small loads should still use several cores, and reuse their compiled code.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A stream would otherwise leave the checkpoints of all its batches behind.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.functions.times import timestamp_lit
+from shopledger.operators.keys import id_ranges, in_ranges
 from shopledger.operators.order_facts import CRM_TABLES, Crm, created_between
 from shopledger.schemas import INPUTS, Columns, ddl, require_columns
 
@@ -26,6 +27,16 @@ def read_parquet(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     return rows.selectExpr(*columns)
 
 
+def spread_responses(responses: DataFrame) -> DataFrame:
+    """Spread a scan of responses over all cores, unless it has tasks to spare.
+
+    JSON compresses so well that file sizes understate the work of decoding it.
+    """
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    is_spread = responses.rdd.getNumPartitions() > 2 * cores
+    return responses if is_spread else responses.repartition(cores, "response_id")
+
+
 class Dataset:
     """A folder with one ``<table>.parquet`` file or subfolder for each input table.
 
@@ -51,20 +62,27 @@ class Dataset:
         return rows
 
     def responses(self, table: str) -> DataFrame:
-        """Landed responses, spread over all cores unless the scan has tasks to spare.
-
-        JSON compresses so well that file sizes understate the work of decoding it.
-        """
+        """Landed responses, ready to be decoded by all cores."""
         rows = self.read(table)
         if self.fetched_since:
             rows = rows.where(F.col("fetched_at") >= timestamp_lit(self.fetched_since))
-        cores = self.spark.sparkContext.defaultParallelism
-        is_spread = rows.rdd.getNumPartitions() > 2 * cores
-        return rows if is_spread else rows.repartition(cores, "response_id")
+        return spread_responses(rows)
 
-    def crm(self, first: datetime | None = None, last: datetime | None = None) -> Crm:
-        """The CRM, with only the orders created from ``first`` through ``last`` if given."""
-        tables = {role: self.read(table) for role, table in CRM_TABLES.items()}
+    def crm(
+        self,
+        first: datetime | None = None,
+        last: datetime | None = None,
+        lines: DataFrame | None = None,
+    ) -> Crm:
+        """The CRM, with only the orders created from ``first`` through ``last`` if given.
+
+        ``lines`` takes the place of the CRM's own, and orders are then read only near theirs.
+        """
+        tables = {role: self.read(table) for role, table in CRM_TABLES.items() if role != "lines"}
+        if lines is None:
+            lines = self.read(CRM_TABLES["lines"])
+        else:
+            tables["orders"] = tables["orders"].where(in_ranges("id", id_ranges(lines, "order_id")))
         if first is not None:
             tables["orders"] = tables["orders"].where(created_between(first, last))
-        return Crm(**tables)
+        return Crm(lines, **tables)

@@ -28,6 +28,9 @@ class Folder:
         entries = self._glob(pattern)
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
     def read(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

@@ -1,4 +1,4 @@
-"""How a table's rows are divided into partitions of time."""
+"""How a table's rows are divided into partitions."""
 
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -19,12 +19,14 @@ class Layout:
     """A table's name and columns, and whether a partition spans a day, a month or a year.
 
     ``time`` names the column that dates a row: a date, a zone-less timestamp or epoch seconds.
+    A ``serial`` table also keeps the ``id`` of rows that came from an earlier warehouse.
     """
 
     name: str
     columns: Columns
     time: str
     span: str = "month"
+    serial: bool = False
 
     def day(self, column: str | None = None) -> Column:
         """The date of each row, or of another column of the time column's type."""
@@ -69,3 +71,16 @@ class Layout:
 
     def _literal(self, moment: datetime) -> str:
         return f"CAST('{self.value_at(moment)}' AS {self.columns[self.time]})"
+
+
+@dataclass(frozen=True)
+class HashLayout(Layout):
+    """A lookup table: ``time`` names a hash, and ``span`` is the number of buckets of that hash."""
+
+    span: str = "32"
+
+    def partition(self, column: str | None = None) -> Column:
+        return F.pmod(column or self.time, F.lit(int(self.span)))
+
+    def partition_of(self, bucket: int) -> str:
+        return str(bucket)

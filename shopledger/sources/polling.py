@@ -1,4 +1,4 @@
-"""The passing of time as a stream of requests, for services that are polled by range."""
+"""The passing of time as a stream, which lets a trigger drive the polling of a service."""
 
 import sys
 import time
@@ -12,44 +12,34 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-class ElapsedSeconds(DataSource):
-    """A stream with one row per batch: the epoch seconds that have passed since the last batch.
-
-    Spark saves the offsets, so across restarts every second is in exactly one row.
-    """
+class Ticks(DataSource):
+    """A stream that has a new batch, of the current epoch second, whenever it is asked."""
 
     @classmethod
     def name(cls) -> str:
-        return "elapsed_seconds"
+        return "ticks"
 
     def schema(self) -> str:
-        return "range_from bigint, range_to bigint"
+        return "second bigint"
 
     def streamReader(self, schema) -> DataSourceStreamReader:
-        return _Clock(int(self.options["first"]), int(self.options["delay"]))
+        return _Clock()
 
 
 class _Clock(DataSourceStreamReader):
-    def __init__(self, first: int, delay: int):
-        self.first = first
-        self.delay = delay
-
     def initialOffset(self) -> dict:
-        return {"next": self.first}
+        return {"second": 0}
 
     def latestOffset(self) -> dict:
-        return {"next": max(self.first, int(time.time()) - self.delay)}
+        return {"second": int(time.time())}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition((start["next"], end["next"] - 1))]
+        return [InputPartition(end["second"])]
 
-    def read(self, partition: InputPartition) -> Iterator[tuple[int, int]]:
-        first, last = partition.value
-        if first <= last:
-            yield first, last
+    def read(self, partition: InputPartition) -> Iterator[tuple[int]]:
+        yield (partition.value,)
 
 
-def elapsed_seconds(spark: SparkSession, first: int, delay_seconds: int = 0) -> DataFrame:
-    """Consecutive ranges of seconds from ``first`` on, staying ``delay_seconds`` behind now."""
-    spark.dataSource.register(ElapsedSeconds)
-    return spark.readStream.load(format=ElapsedSeconds.name(), first=first, delay=delay_seconds)
+def ticks(spark: SparkSession) -> DataFrame:
+    spark.dataSource.register(Ticks)
+    return spark.readStream.load(format=Ticks.name())

@@ -42,14 +42,17 @@ class RangeService:
     first_pause_seconds: float = 1.0
     transport: Callable[[str], str] = http_get
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
-        """Add the service's answer to each request row as ``body``. Every action asks anew."""
+    def fetch(self, requests: DataFrame, tolerant: bool = False) -> DataFrame:
+        """Add the service's answer to each request row as ``body``. Every action asks anew.
+
+        A request that gets no answer fails the job, or has a null body if ``tolerant`` is set.
+        """
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 # Bodies can be large, so they are handed on one at a time.
                 for index, request in enumerate(batch.to_pylist()):
-                    body = pa.array([self._ask(request)], pa.string())
+                    body = pa.array([self._ask(request, tolerant)], pa.string())
                     yield batch.slice(index, 1).append_column("body", body)
 
         # Hashing deals a busy month or a large shop out to all tasks.
@@ -57,7 +60,7 @@ class RangeService:
         schema = StructType(list(requests.schema)).add("body", "string")
         return spread.sortWithinPartitions(*requests.columns).mapInArrow(answer, schema)
 
-    def _ask(self, request: Mapping[str, object]) -> str:
+    def _ask(self, request: Mapping[str, object], tolerant: bool) -> str | None:
         values = {**request, "token": self.token}
         url = self.address.format_map({key: quote(str(values[key]), safe="") for key in values})
         for attempt in range(self.attempts):
@@ -68,5 +71,7 @@ class RangeService:
             except (OSError, ValueError, HTTPException) as error:
                 # The error's own text may quote the address, and with it the token.
                 reason = f"{type(error).__name__} {getattr(error, 'code', '')}".strip()
+        if tolerant:
+            return None
         asked = ", ".join(f"{key}={value}" for key, value in request.items())
         raise FetchFailed(f"no answer for {asked} in {self.attempts} attempts: {reason}")

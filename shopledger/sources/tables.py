@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.operators.keys import join_null_safe
-from shopledger.schemas import ddl, require_columns
+from shopledger.schemas import Columns, ddl, require_columns
 from shopledger.sources.datasets import empty_table, read_parquet
 from shopledger.sources.files import Folder
 from shopledger.sources.layouts import UNDATED, Layout
@@ -49,15 +49,21 @@ class Table:
         self.path = path.rstrip("/")
         self.layout = layout
         self._versions = Folder(spark, f"{self.path}/versions")
+        name = self._versions.last_name("*.json")
+        self._newest = self.version(int(name.removesuffix(".json")) if name else 0)
         # A table keeps the span of partitions that it was created with.
-        self.layout = replace(layout, span=self.version().span)
+        self.layout = replace(layout, span=self._newest.span)
 
     def version(self, number: int | None = None) -> Version:
-        """The newest version, or an earlier one by its number."""
-        name = self._versions.last_name("*.json") if number is None else _version_file(number)
-        if name is None or number == 0:
+        """The newest version, or an earlier one by its number. Versions are listed only once."""
+        if number is None:
+            while self._versions.has(_version_file(self._newest.number + 1)):
+                self._newest = self.version(self._newest.number + 1)
+                self.layout = replace(self.layout, span=self._newest.span)
+            return self._newest
+        if number == 0:
             return Version(self.layout.span)
-        return Version(**json.loads(self._versions.read(name)))
+        return Version(**json.loads(self._versions.read(_version_file(number))))
 
     def partitions(self) -> list[str]:
         """The partitions that hold rows, oldest first and ``UNDATED`` last."""
@@ -73,6 +79,16 @@ class Table:
         firsts = rows.select(self.layout.partition()).distinct().collect()
         return sorted(self.layout.partition_of(first) for (first,) in firsts)
 
+    def partitions_overlapping(self, other: "Table", labels: Collection[str]) -> list[str]:
+        """The partitions that share a day with some of another table, whose span may differ."""
+
+        def within(table: Table, label: str) -> str:
+            first = None if label == UNDATED else date.fromisoformat(label)
+            return table.layout.partition_of(first)
+
+        inside = {own for own in self.partitions() if within(other, own) in labels}
+        return sorted(inside | {within(self, label) for label in labels})
+
     def partitions_holding(
         self, keys: DataFrame, among: Collection[str] | None = None
     ) -> list[str]:
@@ -84,19 +100,22 @@ class Table:
         then, now = self.version(number).folders, self.version().folders
         return sorted(label for label in {*then, *now} if then.get(label) != now.get(label))
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows as of now, unaffected by later changes. Other partitions are not opened."""
-        version = self.version()
+    def read(self, partitions: Collection[str] | None = None, ids: bool = False) -> DataFrame:
+        """The rows as of now, unaffected by later changes. Other partitions are not opened.
+
+        With ``ids``, a serial table adds ``id``, which is null for the rows that were loaded here.
+        """
+        version, columns = self.version(), self._stored_columns() if ids else self.layout.columns
         written, adopted = [], []
         for label, folders in version.folders.items():
             if partitions is None or label in partitions:
                 written += [f"{self.path}/{name}" for name in folders if name != version.adopted]
                 adopted += [label] if version.adopted in folders else []
-        scans = [self._scan(written)] if written else []
+        scans = [self._scan(written, columns)] if written else []
         if adopted:
-            scans.append(self._scan([version.adopted]).where(self.layout.holds(adopted)))
+            scans.append(self._scan([version.adopted], columns).where(self.layout.holds(adopted)))
         if not scans:
-            return empty_table(self.spark, self.layout.columns)
+            return empty_table(self.spark, columns)
         return reduce(DataFrame.union, scans)
 
     def read_latest(self) -> DataFrame:
@@ -138,7 +157,7 @@ class Table:
         They are sought ``among`` some partitions or all. Only those that hold one are rewritten.
         """
         partitions = self.partitions_holding(keys, among)
-        kept = join_null_safe(self.read(partitions), keys, keys.columns, "left_anti")
+        kept = join_null_safe(self.read(partitions, ids=True), keys, keys.columns, "left_anti")
         self.replace(partitions, kept.union(self._conform(rows)))
 
     def replace(
@@ -162,7 +181,7 @@ class Table:
             if len(folders) > 1 or version.adopted in folders
         ]
         if scattered:
-            self.replace(scattered, self.read(scattered), version.reflects)
+            self.replace(scattered, self.read(scattered, ids=True), version.reflects)
 
     def superseded(self) -> list[str]:
         """The table's own folders that it no longer reads, for a retention policy to remove."""
@@ -174,14 +193,17 @@ class Table:
             if name not in live
         ]
 
-    def _scan(self, paths: list[str]) -> DataFrame:
+    def _stored_columns(self) -> Columns:
+        return {**self.layout.columns, **({"id": "bigint"} if self.layout.serial else {})}
+
+    def _scan(self, paths: list[str], columns: Columns) -> DataFrame:
         # Recursive lookup stops Spark from deriving a column from the folder names.
-        reader = self.spark.read.schema(ddl(self.layout.columns))
-        return reader.parquet(*paths, recursiveFileLookup=True)
+        return self.spark.read.schema(ddl(columns)).parquet(*paths, recursiveFileLookup=True)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         require_columns(f"batch for {self.layout.name}", dict(rows.dtypes), self.layout.columns)
-        return rows.selectExpr(*self.layout.columns)
+        serial = f"CAST({'id' if 'id' in rows.columns else 'NULL'} AS BIGINT) AS id"
+        return rows.selectExpr(*self.layout.columns, *([serial] if self.layout.serial else []))
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write files sorted by time. Rebalancing spreads a large partition over many tasks."""
@@ -202,6 +224,7 @@ class Table:
 
     def _publish(self, version: Version) -> None:
         self._versions.create(_version_file(version.number), json.dumps(asdict(version)))
+        self._newest = version
 
 
 def _version_file(number: int) -> str:

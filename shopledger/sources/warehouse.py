@@ -8,13 +8,13 @@ from pyspark.sql import SparkSession
 from shopledger import schemas
 from shopledger.session import scratch_folder
 from shopledger.sources.datasets import Dataset
-from shopledger.sources.layouts import Layout
+from shopledger.sources.layouts import HashLayout, Layout
 from shopledger.sources.tables import Table
 
 ORDER_SALES = Layout("order_sales", schemas.ORDER_SALES, "created_at")
 LEGACY_ORDER_SALES = Layout("legacy_order_sales", schemas.LEGACY_ORDER_SALES, "created_at")
-CALLS = Layout("calls", schemas.CALLS, "start")
-COST_PER_DAY = Layout("cost_per_day", schemas.COST_PER_DAY, "date")
+CALLS = Layout("calls", schemas.CALLS, "start", serial=True)
+COST_PER_DAY = Layout("cost_per_day", schemas.COST_PER_DAY, "date", serial=True)
 ORDER_SOURCE = Layout("order_source", schemas.ORDER_SOURCE, "date")
 FACTS = (ORDER_SALES, COST_PER_DAY, ORDER_SOURCE, CALLS)
 
@@ -90,6 +90,10 @@ SEEN_ORDER_TOTALS = Layout(
     },
     "created_at",
 )
+# When the orders of each number were created, so that a batch finds them without a scan.
+SEEN_ORDER_NUMBERS = HashLayout(
+    "seen_order_numbers", {"number_hash": "bigint", "created_at": "timestamp_ntz"}, "number_hash"
+)
 # The record that each shop and date was loaded from. An empty day leaves no other trace.
 LOADED_DAYS = Layout(
     "loaded_marketing_days",
@@ -116,6 +120,7 @@ LAYOUTS = (
     SEEN_MISSES,
     SEEN_CONTACTS,
     SEEN_ORDER_TOTALS,
+    SEEN_ORDER_NUMBERS,
     LOADED_DAYS,
 )
 
@@ -132,11 +137,11 @@ STORED_AS = {
 class Warehouse:
     """The tables under ``root``, each in a folder of its name.
 
-    A change rewrites whole partitions, which span a month. Where that is too much data, ``daily``
-    creates tables with a partition per day.
+    A change rewrites whole partitions, so tables are created with one per day. Without ``daily``
+    they get one per month, which suits small data and bulk loads.
     """
 
-    def __init__(self, spark: SparkSession, root: str, daily: bool = False):
+    def __init__(self, spark: SparkSession, root: str, daily: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
         self.daily = daily
@@ -144,6 +149,8 @@ class Warehouse:
     def table(self, layout: Layout) -> Table:
         if self.daily and layout.span == "month":
             layout = replace(layout, span="day")
+        elif self.daily and layout == SUMMARIES["day"]:
+            layout = replace(layout, span="month")
         return Table(self.spark, f"{self.root}/{layout.name}", layout)
 
     def tables(self) -> list[Table]:
@@ -172,8 +179,11 @@ class Warehouse:
         return self.table(ORDER_SOURCE)
 
 
-def scratch_warehouse(dataset: Dataset, *adopted: Layout) -> Warehouse:
-    """A new warehouse in the shared folder, for running a job without touching the live one."""
-    warehouse = Warehouse(dataset.spark, scratch_folder(dataset.spark, "warehouse"))
+def scratch_warehouse(dataset: Dataset, *adopted: Layout, daily: bool = False) -> Warehouse:
+    """A new warehouse in the shared folder, for running a job without touching the live one.
+
+    Such a run loads months at a time, so its partitions are months unless it asks for days.
+    """
+    warehouse = Warehouse(dataset.spark, scratch_folder(dataset.spark, "warehouse"), daily)
     warehouse.adopt(dataset, *adopted)
     return warehouse

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopledger.functions.phones import is_customer, phone_of
-from shopledger.functions.times import HOUR_SECONDS, epoch_seconds, utc_now
+from shopledger.functions.times import HOUR_SECONDS, epoch_seconds
 from shopledger.operators.call_feed import CALL_KEY, call_records, decode_calls
+from shopledger.operators.cursors import CallRules
 from shopledger.operators.intervals import with_overlapping_buckets
-from shopledger.plans.fetching import call_slices, land_answers
+from shopledger.plans.polling import poll_calls
 from shopledger.plans.quarantine import CALL_FEED, screened
 from shopledger.session import checkpointed
-from shopledger.sources.polling import elapsed_seconds
 from shopledger.sources.services import RangeService
 from shopledger.sources.warehouse import (
     CALL_ORDER_MATCHES,
@@ -35,22 +35,20 @@ _CALL_ON_LINE = (*CALL_KEY, "line_number")
 
 
 def poll_call_service(
-    arrivals: Arrivals, service: RangeService, first: int, delay_seconds: int = 0
+    warehouse: Warehouse,
+    arrivals: Arrivals,
+    service: RangeService,
+    delay_seconds: int = 0,
+    rules: CallRules = CallRules(),
 ) -> StreamingQuery:
-    """Keep asking ``service`` for the seconds since the last request, and land its answers.
+    """Keep the call table current from ``service``, asking again for whatever failed.
 
-    They land where the other streams look for them, and a bad one does not stop the polling.
-    ``first`` is where a stream without saved progress begins. A delay gives calls time to finish
-    before they are asked for.
+    The answers land where the other streams look for them. This takes the place of
+    ``stream_calls``, since a table has one writer.
     """
     folder = arrivals.path(CALL_FEED.responses)
-
-    def fetch(ranges: DataFrame) -> None:
-        requests = call_slices(ranges)
-        land_answers(CALL_FEED, service, requests, folder, utc_now(), keep_bad_answers=True)
-
-    ranges = elapsed_seconds(arrivals.spark, first, delay_seconds)
-    return arrivals.start("call_service", ranges, fetch)
+    poll = partial(poll_calls, warehouse, service, folder, delay_seconds=delay_seconds, rules=rules)
+    return arrivals.repeat("call_polls", poll)
 
 
 def stream_calls(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery:
@@ -89,7 +87,7 @@ def add_calls(warehouse: Warehouse, responses: DataFrame) -> None:
 
 def update_line_load(warehouse: Warehouse, calls: DataFrame) -> None:
     """Recount the windows that a batch of incoming calls falls into."""
-    nearby = remember(warehouse.table(SEEN_INCOMING), calls, WINDOW_SECONDS)
+    nearby = remember(warehouse.table(SEEN_INCOMING), calls, WINDOW_SECONDS, "line_number")
     if nearby is None:
         return
     starts = f"sequence(slide - {WINDOW_SECONDS - SLIDE_SECONDS}, slide, {SLIDE_SECONDS})"
@@ -106,13 +104,13 @@ def update_line_load(warehouse: Warehouse, calls: DataFrame) -> None:
         )
         .where("fresh")
     )
-    keys = windows.select("line_number", "window_start")
-    warehouse.table(LINE_LOAD).replace_keys(keys, windows, nearby.partitions)
+    keys, table = windows.select("line_number", "window_start"), warehouse.table(LINE_LOAD)
+    table.replace_keys(keys, windows, nearby.partitions_in(table))
 
 
 def update_alerts(warehouse: Warehouse, misses: DataFrame) -> None:
     """Recount every miss that has one of the batch in its hour, as later ones may too."""
-    nearby = remember(warehouse.table(SEEN_MISSES), misses, WINDOW_SECONDS)
+    nearby = remember(warehouse.table(SEEN_MISSES), misses, WINDOW_SECONDS, "phone")
     if nearby is None:
         return
     # Newest first, the frames only grow, so a robot's busiest hour still takes linear time.
@@ -128,13 +126,13 @@ def update_alerts(warehouse: Warehouse, misses: DataFrame) -> None:
         .withColumns({**in_hour, "first_start": F.min("start").over(since_hour)})
         .where(f"own AND news > 0 AND misses >= {MISSES_FOR_ALERT}")
     )
-    keys = alerts.select("phone", "start")
-    warehouse.table(MISSED_CALL_ALERTS).replace_keys(keys, alerts, nearby.partitions)
+    table = warehouse.table(MISSED_CALL_ALERTS)
+    table.replace_keys(alerts.select("phone", "start"), alerts, nearby.partitions_in(table))
 
 
 def add_matches(warehouse: Warehouse, contacts: DataFrame) -> None:
     """Append the pairs of an order and a call of which at least one is in the batch."""
-    nearby = remember(warehouse.table(SEEN_CONTACTS), contacts, WINDOW_SECONDS)
+    nearby = remember(warehouse.table(SEEN_CONTACTS), contacts, WINDOW_SECONDS, "phone_key")
     if nearby is None:
         return
     bucketed = with_overlapping_buckets(nearby.events, "second", -WINDOW_SECONDS)
@@ -148,7 +146,7 @@ def add_matches(warehouse: Warehouse, contacts: DataFrame) -> None:
         .where(f"(fresh OR fresh_call) AND lead_seconds BETWEEN 0 AND {WINDOW_SECONDS}")
     )
     matches = warehouse.table(CALL_ORDER_MATCHES)
-    matches.append_new(pairs, matches.read(nearby.partitions))
+    matches.append_new(pairs, matches.read(nearby.partitions_in(matches)))
 
 
 def _incoming(arrivals: Arrivals) -> DataFrame:

@@ -6,34 +6,44 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.functions.times import from_epoch
+from shopledger.functions.times import DAY_SECONDS, from_epoch
+from shopledger.operators.keys import in_ranges, join_null_safe, merged_ranges
 from shopledger.session import checkpointed
 from shopledger.sources.tables import Table
 
 
 @dataclass(frozen=True)
 class Surroundings:
-    """The distinct events near a batch, ``fresh`` if they are in it, and their partitions."""
+    """The distinct events near a batch, ``fresh`` if they are in it, and where they are kept."""
 
     events: DataFrame
+    table: Table
     partitions: list[str]
 
+    def partitions_in(self, other: Table) -> list[str]:
+        return other.partitions_overlapping(self.table, self.partitions)
 
-def remember(table: Table, batch: DataFrame, reach: int = 0) -> Surroundings | None:
+
+def remember(
+    table: Table, batch: DataFrame, reach: int = 0, key: str | None = None
+) -> Surroundings | None:
     """Add a batch's unseen events to a table whose time is in epoch seconds.
 
-    Returns at least all events within ``reach`` seconds of one in the batch, or None for an
-    empty batch. ``reach`` must not exceed the span of a partition.
+    Returns at least all events within ``reach`` seconds of one in the batch that has the same
+    ``key``, or None for an empty batch. ``reach`` must not exceed a day.
     """
     time, columns = table.layout.time, list(table.layout.columns)
     events = checkpointed(batch.selectExpr(*columns).distinct())
-    extents = events.groupBy(table.layout.partition()).agg(F.min(time), F.max(time)).collect()
-    edges = [at for _, low, high in extents for at in (low - reach, low, high + reach)]
+    days = events.groupBy(table.layout.day()).agg(F.min(time), F.max(time)).collect()
+    edges = [at for _, low, high in days for at in (low - reach, low, high + reach)]
     if not edges:
         return None
     partitions = sorted({table.layout.partition_of(_moment(at)) for at in edges})
     # Files are sorted by time, so this filter skips most of even the partitions that are read.
-    earlier = table.read(partitions).where(f"{time} BETWEEN {min(edges)} AND {max(edges)}")
+    extents = merged_ranges(((low - reach, high + reach) for _, low, high in days), DAY_SECONDS)
+    earlier = table.read(partitions).where(in_ranges(time, extents))
+    if key:
+        earlier = join_null_safe(earlier, events.select(key).distinct(), [key], "left_semi")
     table.append_new(events, earlier)
     marked = (
         earlier.selectExpr("*", "false AS fresh")
@@ -41,7 +51,7 @@ def remember(table: Table, batch: DataFrame, reach: int = 0) -> Surroundings | N
         .groupBy(*columns)
         .agg(F.bool_or("fresh").alias("fresh"))
     )
-    return Surroundings(marked, partitions)
+    return Surroundings(marked, table, partitions)
 
 
 def _moment(second: int) -> datetime | None:

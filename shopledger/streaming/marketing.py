@@ -1,18 +1,37 @@
-"""The stream that keeps the cost and attribution tables current."""
+"""The streams that keep the cost and attribution tables current."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shopledger.operators.cursors import MarketingRules
 from shopledger.operators.marketing_feed import DAY_KEY, FETCH_ORDER, current_days, day_records
 from shopledger.plans.marketing import replace_days
+from shopledger.plans.polling import poll_marketing
 from shopledger.plans.quarantine import MARKETING_FEED, screened
 from shopledger.session import checkpointed
+from shopledger.sources.services import RangeService
 from shopledger.sources.warehouse import LOADED_DAYS, Warehouse
 from shopledger.streaming.runner import Arrivals
 
 
+def poll_marketing_service(
+    warehouse: Warehouse,
+    arrivals: Arrivals,
+    service: RangeService,
+    shops: DataFrame,
+    rules: MarketingRules = MarketingRules(),
+) -> StreamingQuery:
+    """Keep the tables current for ``shops`` from ``service``, asking again for whatever failed.
+
+    This takes the place of ``stream_marketing``, since a table has one writer.
+    """
+    folder = arrivals.path(MARKETING_FEED.responses)
+    poll = partial(poll_marketing, warehouse, service, folder, shops=shops, rules=rules)
+    return arrivals.repeat("marketing_polls", poll)
+
+
 def stream_marketing(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery:
     """Keep each shop and date at its latest fetch, in whatever order the fetches arrive."""
     responses = arrivals.responses("marketing_responses")
@@ -35,4 +54,5 @@ def apply_responses(warehouse: Warehouse, responses: DataFrame) -> None:
             .where(f"known IS NULL OR {fetch} > known")
         )
     if partitions := replace_days(warehouse, newer):
-        loaded.replace_keys(newer.select(*DAY_KEY), newer, partitions)
+        among = loaded.partitions_overlapping(warehouse.cost_per_day, partitions)
+        loaded.replace_keys(newer.select(*DAY_KEY), newer, among)

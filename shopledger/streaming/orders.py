@@ -1,10 +1,10 @@
 """Streams that keep the order facts and their summaries current."""
 
-from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopledger.operators.cursors import OrderRules
@@ -12,8 +12,8 @@ from shopledger.operators.keys import join_null_safe
 from shopledger.operators.order_facts import Crm, finish_facts, merge_by_number, order_totals
 from shopledger.plans.orders import CrmSource
 from shopledger.plans.summaries import refresh_summaries
-from shopledger.session import checkpointed
-from shopledger.sources.warehouse import SEEN_ORDER_TOTALS, Warehouse
+from shopledger.session import cached, checkpointed
+from shopledger.sources.warehouse import SEEN_ORDER_NUMBERS, SEEN_ORDER_TOTALS, Warehouse
 from shopledger.streaming.runner import Arrivals
 
 _FAR_FUTURE = datetime(9999, 1, 1)
@@ -28,13 +28,13 @@ def stream_order_facts(
 ) -> StreamingQuery:
     """Keep the facts of the orders created up to ``until`` current as their lines arrive.
 
-    Each batch looks up orders, variants, shops and statuses in ``source``, so an order has to
+    Each batch looks up its orders, variants, shops and statuses in ``source``, so an order has to
     be there before its lines arrive. Every line must arrive in one file only.
     """
 
     def job(lines: DataFrame) -> None:
-        crm = source(rules.resume_time(None), until or _FAR_FUTURE)
-        add_lines(warehouse, replace(crm, lines=lines))
+        with cached(lines):
+            add_lines(warehouse, source(rules.resume_time(None), until or _FAR_FUTURE, lines))
 
     return arrivals.start("order_facts", arrivals.read("crm_item_order"), job)
 
@@ -51,15 +51,20 @@ def add_lines(warehouse: Warehouse, crm: Crm) -> None:
     A fact is rebuilt from the totals of all batches and orders with its number, so its cost is
     rounded once and an earlier order that gets its first line takes over the header.
     """
-    seen = warehouse.table(SEEN_ORDER_TOTALS)
+    seen, index = warehouse.table(SEEN_ORDER_TOTALS), warehouse.table(SEEN_ORDER_NUMBERS)
+    if seen.partitions() and not index.partitions():
+        index.append(_index_entries(seen.read()))
     totals = checkpointed(order_totals(crm))
-    # A replayed batch gives the same totals, which are recognised by their first lines.
-    seen.append_new(totals, seen.read(seen.partitions_of(totals)).select("first_line_id"))
-    numbers = checkpointed(totals.select("order_number").distinct())
-    if partitions := seen.partitions_holding(numbers):
+    entries = _index_entries(totals)
+    known = index.read(index.partitions_of(entries)).join(entries, "number_hash", "left_semi")
+    index.append_new(entries, known)
+    if partitions := seen.partitions_of(entries.union(known)):
+        # A replayed batch gives the same totals, which are recognised by their first lines.
+        seen.append_new(totals, seen.read(partitions).select("first_line_id"))
+        numbers, table = totals.select("order_number").distinct(), warehouse.order_sales
         affected = join_null_safe(seen.read(partitions), numbers, ["order_number"], "left_semi")
         facts = finish_facts(merge_by_number(affected), crm)
-        warehouse.order_sales.replace_keys(numbers, facts, partitions)
+        table.replace_keys(numbers, facts, table.partitions_overlapping(seen, partitions))
 
 
 def add_facts(warehouse: Warehouse, facts: DataFrame) -> None:
@@ -67,3 +72,7 @@ def add_facts(warehouse: Warehouse, facts: DataFrame) -> None:
     table = warehouse.order_sales
     table.append_new(facts.distinct(), table.read(table.partitions_of(facts)))
     refresh_summaries(warehouse)
+
+
+def _index_entries(totals: DataFrame) -> DataFrame:
+    return totals.select(F.xxhash64("order_number").alias("number_hash"), "created_at").distinct()

@@ -16,12 +16,15 @@ def replay(
     tables: Sequence[str],
     stream: Callable[[Warehouse, Arrivals], StreamingQuery],
     deliveries: int = 3,
+    daily: bool = False,
 ) -> Warehouse:
     """Feed every row of ``tables`` to ``stream``, unchanged, and return the warehouse it filled.
 
-    The stream stops after each delivery and resumes from its saved progress for the next.
+    The stream stops after each delivery and resumes from its saved progress for the next. A few
+    deliveries each span months, so the tables get monthly partitions; set ``daily`` to go on
+    streaming small batches into them.
     """
-    warehouse = scratch_warehouse(dataset)
+    warehouse = scratch_warehouse(dataset, daily=daily)
     arrivals = Arrivals(dataset.spark, f"{warehouse.root}/arrivals", f"{warehouse.root}/progress")
     for delivery in zip(*(_split(dataset.read(table), deliveries) for table in tables)):
         for table, rows in zip(tables, delivery):

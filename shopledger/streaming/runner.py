@@ -8,11 +8,14 @@ written so that the second time changes nothing.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shopledger.functions.times import utc_now
 from shopledger.schemas import INPUTS, ddl
+from shopledger.sources.polling import ticks
 
 
 @dataclass(frozen=True)
@@ -49,3 +52,7 @@ class Arrivals:
             .trigger(**trigger)
             .start()
         )
+
+    def repeat(self, name: str, job: Callable[[datetime], object]) -> StreamingQuery:
+        """Call ``job`` with the current time at every trigger."""
+        return self.start(name, ticks(self.spark), lambda _: job(utc_now()))

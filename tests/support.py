@@ -60,8 +60,9 @@ def crm_source(spark: SparkSession, **rows: Iterable):
     """A source of CRM tables from rows given by role, such as ``orders=[...]``."""
     tables = {role: frame(spark, table, rows.get(role, [])) for role, table in CRM_TABLES.items()}
 
-    def source(first: datetime = datetime.min, last: datetime = datetime.max) -> Crm:
-        return Crm(**{**tables, "orders": tables["orders"].where(created_between(first, last))})
+    def source(first=datetime.min, last=datetime.max, lines: DataFrame | None = None) -> Crm:
+        orders = tables["orders"].where(created_between(first, last))
+        return Crm(**{**tables, "orders": orders, "lines": lines or tables["lines"]})
 
     return source
 

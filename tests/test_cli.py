@@ -9,6 +9,7 @@ import pytest
 from shopledger import schemas
 from shopledger.cli import main
 from shopledger.functions.times import calendar_span
+from shopledger.operators.marketing_feed import dated_costs
 from shopledger.operators.order_facts import CRM_TABLES
 from shopledger.plans import sql
 from shopledger.plans.marketing import read_marketing
@@ -32,7 +33,7 @@ def test_a_failed_job_is_reported_and_a_restart_finishes_the_work(
     warehouse, stop_before_writing, capsys
 ):
     folder = data_dir("sf0.001")
-    assert run("adopt", warehouse, folder) == 0
+    assert run("adopt", warehouse, folder, "--monthly-partitions") == 0
     stop_before_writing("cost_per_day")
     assert run("sync", warehouse, folder, "--as-of", EXTRACTED_AT) == 1
     log = capsys.readouterr().err
@@ -109,6 +110,38 @@ def test_marketing_goes_from_the_service_to_the_tables(warehouse, tmp_path):
     assert values_of(warehouse.cost_per_day.read(), "cost") == [2]
 
 
+def test_polling_commands_ask_the_services_and_load_the_answers(warehouse, tmp_path):
+    answers = {
+        "calls": [{"start": 1_600_000_000}],
+        "a": {"status": "success", "data": [day("2017-03-02", {"search": 4})]},
+    }
+    for name, answer in answers.items():
+        (tmp_path / name).write_text(json.dumps(answer))
+    landed, address = tmp_path / "in", tmp_path.as_uri()
+    assert run("poll-calls", warehouse, landed, "--address", f"{address}/calls", "--delay", 9) == 0
+    marketing = ("--address", address + "/{shop}", "--shops", "a")
+    assert run("poll-marketing", warehouse, landed, *marketing) == 0
+    assert values_of(warehouse.calls.read(), "start") == [1_600_000_000]
+    assert values_of(warehouse.cost_per_day.read(), "cost") == [4]
+
+
+@pytest.mark.parametrize("start", ["adopt", "import-tables"])
+def test_the_last_inserted_copy_still_counts_after_moving_in(spark, warehouse, tmp_path, start):
+    copies = [(n, n * 7 % 10) for n in range(10)]
+    tables = {
+        "stored_cost_per_day": [(n, "2020-01-01", "s", cost, "a") for n, cost in copies],
+        "stored_calls": [{"id": n, "start": 5, "call_duration": talk} for n, talk in copies],
+    }
+    folder, exported = write_tables(tmp_path / "in", tables), str(tmp_path / "exported")
+    assert run(start, warehouse, folder) == 0
+    assert run("compact", warehouse, None) == 0
+    assert run("merge-calls", warehouse, folder) == 0
+    assert values_of(warehouse.calls.read(), "call_duration") == [3]
+    assert run("export", warehouse, None, "--to", exported) == 0
+    costs = Dataset(spark, exported).read("stored_cost_per_day")
+    assert values_of(dated_costs(costs), "cost") == [3]
+
+
 def test_credentials_stay_out_of_the_log(warehouse, monkeypatch, capsys):
     # A made-up address and password, which the resulting error quotes.
     monkeypatch.setenv("SHOPLEDGER_CRM_URL", "jdbc:nothing://crm.invalid?password=made-up-secret")
@@ -127,7 +160,7 @@ def test_reports_run_on_an_exported_warehouse(spark, warehouse, tmp_path):
     unfinished = {"start": 100, "call_type": "in", "answer": 105, "finish": 0}
     finished = {**unfinished, "finish": 165, "call_duration": 60}
     tables = {
-        "stored_calls": [{"id": n, **call} for n, call in enumerate([finished, unfinished])],
+        "stored_calls": [{"id": n, **call} for n, call in enumerate([unfinished, finished])],
         "stored_order_sales": [("A", "2020-01-01")],
     }
     assert run("adopt", warehouse, write_tables(tmp_path / "in", tables), "--legacy") == 0

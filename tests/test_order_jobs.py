@@ -167,6 +167,15 @@ def test_catching_up_steps_over_empty_slices_and_never_doubles(spark, warehouse)
     assert numbers(warehouse) == ["august", "may", "old"]
 
 
+def test_a_second_catch_up_adds_nothing_when_the_last_order_shares_a_number(spark, warehouse):
+    store(warehouse, old="2020-01-01")
+    headers = [(1, "A", "2020-01-02"), (2, "A", "2020-01-05")]
+    source = crm_source(spark, orders=headers, lines=[(1, 1), (2, 2)])
+    for _ in range(2):
+        orders.catch_up_orders(warehouse.order_sales, source, datetime(2020, 1, 20))
+    assert values_of(warehouse.order_sales.read(), "item_count") == [2, None]
+
+
 def test_a_poll_resumes_after_the_newest_fact_and_not_the_newest_order(spark, tmp_path):
     tables = {
         "stored_order_sales": [("old", "2021-02-15")],

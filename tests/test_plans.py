@@ -1,18 +1,19 @@
 """Properties of the physical plans that only matter once tables are large."""
 
-from datetime import datetime
+from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
 
 from shopledger.cli import QUERIES
+from shopledger.models.recommendations import recommend_variants
 from shopledger.operators.call_feed import call_records, decode_calls
 from shopledger.operators.order_facts import order_facts
 from shopledger.session import scratch_folder, shared_folder
 from shopledger.sources.datasets import Dataset
 from tests.support import data_dir, plan_of, rows_of, values_of
 
-UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "EvalPython")
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "BatchEvalPython")
 
 
 @pytest.mark.parametrize(
@@ -35,6 +36,8 @@ UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition",
 def test_plans_force_no_broadcast_cross_join_single_task_or_python(spark, like_a_cluster, name):
     plan = plan_of(QUERIES[name](spark, data_dir("sf0.001")))
     assert [step for step in (*UNSCALABLE, "BroadcastExchange") if step in plan] == []
+    # Python reads only the response bodies that the JVM cannot.
+    assert plan.count(") ArrowEvalPython") == plan.count("read_exactly(")
 
 
 def test_the_time_range_and_the_needed_columns_reach_the_scans(spark):
@@ -48,6 +51,14 @@ def test_a_short_load_reads_only_the_lines_in_its_range_of_orders(spark):
     ids, facts = values_of(week.orders, "id"), order_facts(week.narrowed())
     assert f"GreaterThanOrEqual(order_id,{ids[0]})" in plan_of(facts)
     assert rows_of(facts) == rows_of(order_facts(week))
+    assert set(values_of(week.narrowed().lines, "order_id")) <= set(ids)
+
+
+def test_dry_runs_filter_before_they_shuffle(spark):
+    orders = plan_of(QUERIES["orders_incremental"](spark, data_dir("sf0.001")))
+    assert "GreaterThanOrEqual(created_at," in orders and "LessThanOrEqual(created_at," in orders
+    marketing = plan_of(QUERIES["marketing_incremental"](spark, data_dir("sf0.001")))
+    assert marketing.index(">= range_from") < marketing.index("partial_max_by")
 
 
 def test_top_variants_are_cut_before_the_shuffle(spark):
@@ -78,6 +89,22 @@ def test_a_hot_variant_is_split_when_variants_are_too_many_to_broadcast(
     assert "skew=true" in plan_of(totals)
 
 
+def test_a_popular_profile_is_split_when_it_meets_its_ranking(spark, like_a_cluster, configure):
+    configure(
+        {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        }
+    )
+    orders = spark.range(1, 3_000).selectExpr(
+        "id", "string(id) AS phone_key", "TIMESTAMP_NTZ '2020-01-01' AS created_at", "1L AS shop_id"
+    )
+    lines = orders.selectExpr("id AS order_id", "least(id, 5) AS item_modification_id")
+    recommended = recommend_variants(lines, orders, date(2021, 1, 1), 2)
+    recommended.collect()
+    assert "skew=true" in plan_of(recommended)
+
+
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     assert scratch_folder(spark, "trial").startswith(f"{shared_folder(spark)}/trial-")
     assert scratch_folder(spark, "trial") != scratch_folder(spark, "trial")

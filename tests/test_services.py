@@ -1,5 +1,6 @@
 """Fetching from range services, played by files so that no server is needed."""
 
+import json
 import time
 from datetime import date, datetime
 from functools import partial
@@ -7,14 +8,17 @@ from pathlib import Path
 
 import pytest
 
-from shopledger.operators.cursors import CallRules
+from shopledger.functions.times import from_epoch
+from shopledger.operators.cursors import CallRules, MarketingRules
 from shopledger.plans import fetching
+from shopledger.plans.polling import poll_calls, poll_marketing
 from shopledger.plans.quarantine import CALL_FEED
 from shopledger.sources.datasets import Dataset
 from shopledger.sources.services import FetchFailed, RangeService
+from shopledger.sources.warehouse import CALL_QUARANTINE
 from shopledger.streaming.calls import poll_call_service
 from shopledger.streaming.runner import Arrivals
-from tests.feeds import call_response
+from tests.feeds import call_response, day
 from tests.support import frame, plan_of, rows_of, values_of
 
 NOW = datetime(2021, 1, 1)
@@ -53,7 +57,8 @@ def test_answers_land_unchanged_under_rising_ids(spark, tmp_path):
     )
     receipts = rows_of(fetching.call_receipts(first))
     assert receipts == [(0, 9, 1, 3, 3, 7), (10, 12, 0, None, None, 0)]
-    assert max(values_of(first, "response_id")) < min(values_of(second, "response_id"))
+    earlier, later = (values_of(landing.responses, "response_id") for landing in (first, second))
+    assert max(earlier) < min(later)
     assert values_of(dataset.read("call_responses"), "body") == sorted([*bodies.values()] * 2)
 
 
@@ -93,7 +98,7 @@ def test_an_error_page_is_not_taken_for_an_empty_answer(spark, tmp_path):
     with pytest.raises(FetchFailed, match="malformed"):
         job()
     assert not Path(landed).exists()
-    assert values_of(job(keep_bad_answers=True), "body") == ["<html>busy</html>"]
+    assert values_of(job(keep_bad_answers=True).responses, "body") == ["<html>busy</html>"]
 
 
 def test_only_what_never_got_a_good_answer_is_asked_for_again(spark):
@@ -113,12 +118,61 @@ def test_only_what_never_got_a_good_answer_is_asked_for_again(spark):
     ]
 
 
-def test_polling_asks_for_every_second_once_across_restarts(spark, tmp_path):
+def test_answers_are_decoded_by_more_tasks_than_may_fetch(spark, tmp_path):
+    service = RangeService("[]", parallel_requests=1, transport=str)
+    requests = requests_for(spark, 0, 9_999)
+    landing = fetching.land_answers(CALL_FEED, service, requests, str(tmp_path), NOW)
+    assert len(landing.decoded.inputFiles()) == spark.sparkContext.defaultParallelism
+
+
+def test_a_call_poll_stops_at_a_failure_and_the_next_asks_again(warehouse, tmp_path):
+    service = RangeService(tmp_path.as_uri() + "/{date_from}", attempts=1)
+    rules = CallRules(history_start=from_epoch(0), slice_seconds=10)
+    poll = partial(poll_calls, warehouse, service, str(tmp_path / "in"), from_epoch(34), 5, rules)
+    for first in (0, 20):
+        (tmp_path / str(first)).write_text(json.dumps([{"start": first + 9}] * 2))
+    assert rows_of(poll().failed, "date_from", "date_to", "verdict") == [(10, 19, "no_body")]
+    assert values_of(warehouse.calls.read(), "start") == [9]
+    assert values_of(warehouse.table(CALL_QUARANTINE).read(), "date_from") == [10]
+    (tmp_path / "10").write_text('[{"start":15}]')
+    for _ in range(2):
+        assert poll().failed.isEmpty()
+    assert values_of(warehouse.calls.read(), "start") == [9, 15, 29]
+
+
+def test_a_failing_shop_holds_up_no_other_and_a_restart_loads_every_day_once(
+    spark, warehouse, tmp_path, stop_before_writing
+):
+    def answer(shop, number):
+        days = [day(f"2020-12-{number}", {"search": number}, [number])]
+        body = json.dumps({"status": "success", "data": days})
+        (tmp_path / f"{shop}-2020-12-{number}").write_text(body)
+
+    service = RangeService(tmp_path.as_uri() + "/{shop}-{date_from}", attempts=1)
+    rules = MarketingRules(history_start=date(2020, 12, 29), request_days=1)
+    shops = frame(spark, {"shop": "string"}, ["a", "b"])
+    poll = partial(poll_marketing, warehouse, service, str(tmp_path / "in"), NOW, shops, rules)
+    for shop, number in [("a", 29), ("a", 31), ("b", 29), ("b", 30), ("b", 31)]:
+        answer(shop, number)
+    loaded = rows_of(poll().loaded, "shop", "day(date)")
+    assert loaded == [("a", 29), ("b", 29), ("b", 30), ("b", 31)]
+    answer("a", 30)
+    stop_before_writing("cost_per_day")
+    with pytest.raises(InterruptedError):
+        poll()
+    assert rows_of(poll().loaded, "shop", "day(date)") == [("a", 30), ("a", 31)]
+    for table in (warehouse.cost_per_day, warehouse.order_source):
+        assert values_of(table.read(), "day(date)") == [29, 29, 30, 30, 31, 31]
+
+
+def test_a_restarted_poller_asks_again_for_what_failed(spark, warehouse, tmp_path):
     arrivals = Arrivals(spark, str(tmp_path), str(tmp_path / "progress"))
-    echo, first = RangeService("{date_from}-{date_to}", transport=str), int(time.time()) - 900_000
+    # The service answers every request with a made-up error page.
+    service, first = RangeService("<html>busy</html>", transport=str), int(time.time()) - 9_000
+    rules = CallRules(history_start=from_epoch(first))
     for _ in range(2):
-        poll_call_service(arrivals, echo, first).awaitTermination()
+        poll_call_service(warehouse, arrivals, service, 600, rules).awaitTermination()
         time.sleep(1)
     asked = rows_of(Dataset(spark, arrivals.folder).read("call_responses"), "date_from", "date_to")
-    assert len(asked) == 3
-    assert [start for start, _ in asked] == [first, *(end + 1 for _, end in asked[:-1])]
+    assert [start for start, _ in asked] == [first, first]
+    assert asked[0][1] < asked[1][1] <= time.time() - 600

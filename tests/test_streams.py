@@ -2,20 +2,26 @@
 
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shopledger.plans.marketing import read_marketing
+from shopledger.sources.datasets import Dataset
 from shopledger.sources.warehouse import (
     CALL_ORDER_MATCHES,
     CALL_QUARANTINE,
     LINE_LOAD,
     MISSED_CALL_ALERTS,
+    SEEN_INCOMING,
     SUMMARIES,
+    Warehouse,
 )
 from shopledger.streaming import calls, marketing, orders
+from shopledger.streaming.history import remember
 from shopledger.streaming.runner import Arrivals
+from tests.awkward import write_tables
 from tests.feeds import call_response, day, marketing_response
 from tests.support import crm_source, frame, rows_of, values_of
 
@@ -24,6 +30,11 @@ PHONE = "0000000042"
 TURN = 1_596_240_000
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
 @pytest.fixture
 def arrivals(spark, tmp_path):
     return Arrivals(spark, str(tmp_path / "arrivals"), str(tmp_path / "progress"))
@@ -138,6 +149,62 @@ def test_orders_and_calls_match_whichever_arrives_first(warehouse, deliver, stop
     assert rows_of(matches, "order_id", "lead_seconds") == [(1, 0), (1, 3600), (2, 3600)]
 
 
+def last_rewritten(table):
+    return table.changed_since(table.version().number - 1)
+
+
+def test_one_late_line_rewrites_one_day_and_no_source_line_is_read(
+    spark, warehouse, deliver, tmp_path
+):
+    headers = [(n, f"N{n}", date(2020, 1, n)) for n in (1, 2, 3)]
+    folder = write_tables(tmp_path / "crm", {"crm_orders": headers})
+    Path(folder, "crm_item_order.parquet").write_text("deliberately unreadable")
+    stream = partial(orders.stream_order_facts, source=Dataset(spark, folder).crm)
+    deliver(stream, crm_item_order=[(n, n) for n in (1, 2, 3)])
+    deliver(stream, crm_item_order=[(4, 2)])
+    assert last_rewritten(warehouse.order_sales) == ["2020-01-02"]
+    assert values_of(warehouse.order_sales.read(), "item_count") == [1, 1, 2]
+
+
+def test_one_record_rewrites_one_day_of_marketing_windows_alerts_and_facts(spark, warehouse):
+    for number, days in enumerate([(1, 2, 3), (2,)]):
+        records = [day(f"2020-08-0{n}", {"s": number}) for n in days]
+        responses = frame(spark, "marketing_responses", [marketing_response(number, "a", records)])
+        marketing.apply_responses(warehouse, responses)
+        facts = [(number, date(2020, 8, n)) for n in days] + [(0, "2020-01-01")]
+        orders.add_facts(warehouse, frame(spark, "stored_order_sales", facts))
+        starts = [TURN + n * 86_400 - 40_000 + 2 * k + number for n in days for k in range(3)]
+        events = frame(spark, SEEN_INCOMING.columns, [(None, start) for start in starts])
+        calls.update_line_load(warehouse, events)
+        calls.update_alerts(warehouse, events.selectExpr(f"'{PHONE}' AS phone", "start"))
+    windows, alerts = map(warehouse.table, (LINE_LOAD, MISSED_CALL_ALERTS))
+    for table in (warehouse.cost_per_day, warehouse.order_sales, windows, alerts):
+        assert last_rewritten(table) == ["2020-08-02"]
+    assert last_rewritten(warehouse.table(SUMMARIES["day"])) == ["2020-08-01"]
+
+
+def test_a_late_event_brings_back_only_the_history_around_it(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path), daily=False).table(SEEN_INCOMING)
+
+    def events(lines, days, second):
+        rows = [{"line_number": x, "start": TURN + n * 86_400 + second} for x in lines for n in days]
+        return frame(spark, SEEN_INCOMING.columns, rows)
+
+    remember(table, events("ab", (1, 10, 20), 0), 3_600, "line_number")
+    nearby = remember(table, events("a", (1, 20), 5), 3_600, "line_number")
+    earlier = rows_of(nearby.events.where("NOT fresh"), "line_number", f"start - {TURN}")
+    assert earlier == [("a", 86_400), ("a", 20 * 86_400)]
+
+
+def test_a_stream_continues_a_table_of_monthly_partitions(spark, warehouse):
+    monthly = Warehouse(spark, warehouse.root, daily=False)
+    monthly.order_sales.append(frame(spark, "stored_order_sales", [("old", "2020-01-09")]))
+    source = crm_source(spark, orders=[(1, "A", "2020-01-15")])
+    for line in (1, 2):
+        orders.add_lines(warehouse, source(lines=frame(spark, "crm_item_order", [(line, 1)])))
+    assert values_of(warehouse.order_sales.read(), "item_count") == [2, None]
+
+
 def test_a_timed_stream_keeps_running_for_new_files(spark, warehouse, arrivals):
     def land(start):
         responses = frame(spark, "call_responses", [call_response(start, [{"start": start}])])
