@@ -110,6 +110,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
             logs = maxent.log_probabilities(contexts, outcomes, lengths) - np.log(masses[outcomes])
             starts = bounds_of(lengths)[:-1]
             known = np.add.reduceat(counts > 0, starts, dtype=np.int64)
+            rare = pa.ListArray.from_arrays(bounds_of(lengths - known), words[counts == 0])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -117,7 +118,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
                     "n_known": known,
                     "log_counts": np.add.reduceat(np.log10(counts + 1), starts),
                     "log_shares": np.add.reduceat(logs, starts) / math.log(10),
-                    "rare": pa.ListArray.from_arrays(bounds_of(lengths - known), words[counts == 0]),
+                    "rare": rare,
                 }
             )
 

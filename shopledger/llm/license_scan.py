@@ -127,10 +127,11 @@ def _alignments(words: Column, hits: Column, postings: dict) -> Column:
     index = constant(postings, _POSTINGS)
 
     def votes_of(at: Column) -> Column:
-        return F.transform(
-            F.try_element_at(index, words[at]),
-            lambda x: F.struct(x["template"].alias("template"), (at - x["position"]).alias("start")),
-        )
+        def vote(posting: Column) -> Column:
+            start = at - posting["position"]
+            return F.struct(posting["template"].alias("template"), start.alias("start"))
+
+        return F.transform(F.try_element_at(index, words[at]), vote)
 
     def seconded(votes: Column) -> Column:
         def is_second(vote: Column, at: Column) -> Column:

@@ -106,8 +106,8 @@ def _fit(samples: list[list[bytes]], totals: list[int], dictionary_bytes: int) -
     outcomes = []
     for label, total, own in zip(_LABELS, totals, measured):
         for sizes in own:
-            weight = total / len(own)
-            outcomes.append((*_margin_and_ratio(sizes, typical), label * weight, (1 - label) * weight))
+            weights = label * total / len(own), (1 - label) * total / len(own)
+            outcomes.append((*_margin_and_ratio(sizes, typical), *weights))
     return QualityModel(_dictionaries(samples, dictionary_bytes), typical, calibrate(outcomes, 2))
 
 

@@ -35,7 +35,7 @@ def on_its_own(page):
         f"""<form id="all"><div class="menu">x</div><div class="mainContent"><h2>Title</h2>
             <ul><li>One & two<li>Three four</ul><p hidden>x<!-- x --><![x]></div></form>
             <footer>{LONG}</footer>""",
-        f"""<table><tr><td><ul>{LINKS}</ul><td><p>Title<p>One & two</i></div><p>Three four</table>""",
+        f"<table><tr><td><ul>{LINKS}</ul><td><p>Title<p>One & two</i></div><p>Three four</table>",
     ],
 )
 def test_only_the_article_remains(page):

@@ -57,7 +57,7 @@ def test_probabilities_of_all_texts_add_up_to_almost_one(spark):
 
 def test_odd_rows_and_words_beyond_the_lexicon_are_counted_exactly(spark):
     long = " ".join(words(3_000, 0) * 70)
-    rows = [(1, None), (2, ""), (3, "A a\tÉ é"), (3, "A a\tÉ é"), (None, "a " + "z" * 999), (4, long)]
+    rows = [(1, None), (2, ""), *[(3, "A a\tÉ é")] * 2, (None, "a " + "z" * 999), (4, long)]
     model = train_language_model(documents(spark, rows), rounds=1, lexicon_words=100)
     counts = Counter(word for _, text in rows for word in [*words_of(text), None])
     total = counts.total() + len(counts) + 1

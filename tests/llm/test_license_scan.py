@@ -13,7 +13,8 @@ def test_the_sample_corpus_matches_its_sql_without_a_shuffle_or_python(spark):
     result = queries.license_labels(spark, data_dir("sf0.001"))
     assert "Python" not in plan_of(result) and "Exchange" not in plan_of(result)
     rows = rows_of(result)
-    assert [row[:6] for row in rows] == in_order(ask(sql.LICENSE_MENTIONS, documents=sample("documents")))
+    expected = ask(sql.LICENSE_MENTIONS, documents=sample("documents"))
+    assert [row[:6] for row in rows] == in_order(expected)
     assert all(set(base.split(",")) <= {"", *labels.split(",")} for *_, base, labels, _ in rows)
     assert any(base != labels for *_, base, labels, _ in rows)
 
