@@ -110,7 +110,8 @@ def drift_by_reach(drift: DataFrame, as_of: datetime) -> DataFrame:
     months = (as_of.year - F.year(first)) * 12 + as_of.month - F.month(first)
     is_missed = first <= F.timestamp_add("MONTH", -months, timestamp_lit(as_of))
     late = "verdict = 'crm_only'"
-    status, total = (f"find_in_set('{x}', changed_columns) > 0" for x in ("order_status", "order_sum"))
+    status = "find_in_set('order_status', changed_columns) > 0"
+    total = "find_in_set('order_sum', changed_columns) > 0"
     # These windows see one row per calendar month.
     so_far = Window.orderBy("reach_months")
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -75,7 +75,8 @@ RESTATEMENT_REACH = f"""
                (SELECT min(m) FROM generate_series(1, 1 + 12 * greatest(2021 - year(first), 0)) g(m)
                 WHERE first > TIMESTAMP '2020-08-31 12:00:00' - to_months(m::INT))::INT
                    AS reach_months
-        FROM ({ORDER_SALES_DRIFT}) d JOIN times t ON d.order_number IS NOT DISTINCT FROM t.order_number)
+        FROM ({ORDER_SALES_DRIFT}) d
+        JOIN times t ON d.order_number IS NOT DISTINCT FROM t.order_number)
     SELECT *, sum(stale_orders) OVER (ORDER BY reach_months)
               / nullif(sum(stale_orders) OVER (), 0) AS covered_share
     FROM (SELECT reach_months, count(*) AS order_count,

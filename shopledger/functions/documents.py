@@ -106,7 +106,8 @@ def _parsed(
     @F.arrow_udf(result)
     def read_exactly(bodies: pa.Array) -> pa.Array:
         item = shape.field("elements").type.value_type
-        texts = ((x.as_py() or b"").decode(errors="replace") for x in bodies.cast(pa.large_binary()))
+        contents = (content.as_py() or b"" for content in bodies.cast(pa.large_binary()))
+        texts = (content.decode(errors="replace") for content in contents)
         return pa.array([read_list(text, member, item, leaf) for text in texts], shape)
 
     return (

@@ -31,6 +31,8 @@ def as_kind(value: str) -> str:
 def read_list(body: str, member: str | None, element: pa.DataType, leaf: Callable) -> dict:
     """Whether ``body`` is JSON, its status, and the list that it is or holds as ``member``."""
     text = body.strip(_SPACE)
+    if not text:
+        return {"is_json": False}
     try:
         children = _children(text)
     except ValueError:

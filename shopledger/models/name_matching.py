@@ -114,8 +114,9 @@ def _keys(names: DataFrame, cut_short: bool) -> DataFrame:
     slips = in_full.selectExpr(
         "*", "explode(sequence(0, IF(length(word) > 1, length(word), 0))) AS cut"
     ).selectExpr("*", "IF(cut = 0, word, overlay(word PLACING '' FROM cut FOR 1)) AS short")
-    kept = "IF(length(word) > 1, sequence(1, length(word) - 1), NULL)"
-    starts = in_full.selectExpr("*", f"explode({kept if cut_short else 'array(length(word))'}) kept")
+    every_start = "IF(length(word) > 1, sequence(1, length(word) - 1), NULL)"
+    kept = every_start if cut_short else "array(length(word))"
+    starts = in_full.selectExpr("*", f"explode({kept}) AS kept")
     forms = {
         "same_name": (names.where(_FULL), "name"),
         "similar_name": (slips, "least(short, rest), greatest(short, rest)"),

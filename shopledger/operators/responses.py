@@ -29,10 +29,11 @@ def explode_elements(
     is_usable: Callable[[Column], Column],
     member: str | None = None,
 ) -> DataFrame:
-    """One row for each element of the responses, parsed by ``with_elements``, without a ``fault``."""
+    """Explode responses as ``with_elements`` gives them, but for those with a ``fault``."""
     request = parsed.drop("body", "is_json", "status", "elements", "document", "texts").columns
     has_rejects = F.array_contains("usable", False)
-    content = "CASE sign(array_size(fields)) WHEN 1 THEN 'ok' WHEN 0 THEN 'empty' ELSE 'no_data' END"
+    content = """CASE sign(array_size(fields))
+                 WHEN 1 THEN 'ok' WHEN 0 THEN 'empty' ELSE 'no_data' END"""
     return (
         parsed.withColumnRenamed("elements", "fields")
         .withColumn("usable", F.transform("fields", is_usable))

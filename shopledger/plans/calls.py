@@ -76,7 +76,8 @@ def merge_calls(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     remains. Returns the table afterwards with each row's outcome, as ``upsert`` does.
     """
     table = warehouse.calls
-    repeated = checkpointed(table.read().groupBy(*CALL_KEY).count().where("count > 1").drop("count"))
+    counted = table.read().groupBy(*CALL_KEY).count()
+    repeated = checkpointed(counted.where("count > 1").drop("count"))
     if partitions := table.partitions_of(repeated):
         stored = with_insertion_order(table.read(partitions, ids=True))
         copies = join_null_safe(stored, repeated, CALL_KEY, "left_semi")

@@ -86,8 +86,8 @@ def test_both_solvers_handle_loops_and_give_exact_zeros(spark, max_sources_per_t
 
 
 def test_a_shop_of_600_sources_with_a_long_path_is_solved_exactly(spark):
-    draw = random.Random(0)
-    paths = [[START, str(n), str(draw.randrange(600)), draw.choice([WON, LOST])] for n in range(600)]
+    draw, ends = random.Random(0), [WON, LOST]
+    paths = [[START, str(n), str(draw.randrange(600)), draw.choice(ends)] for n in range(600)]
     paths += [[START, *map(str, range(400, 600)), WON], [START, *["loop"] * 200, "7", WON]]
     entries = [
         (date(2020, 1, 1) + timedelta(step), str(order), source, "a")

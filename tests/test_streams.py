@@ -187,7 +187,8 @@ def test_a_late_event_brings_back_only_the_history_around_it(spark, tmp_path):
     table = Warehouse(spark, str(tmp_path), daily=False).table(SEEN_INCOMING)
 
     def events(lines, days, second):
-        rows = [{"line_number": x, "start": TURN + n * 86_400 + second} for x in lines for n in days]
+        starts = [TURN + n * 86_400 + second for n in days]
+        rows = [{"line_number": line, "start": start} for line in lines for start in starts]
         return frame(spark, SEEN_INCOMING.columns, rows)
 
     remember(table, events("ab", (1, 10, 20), 0), 3_600, "line_number")

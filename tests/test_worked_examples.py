@@ -109,7 +109,7 @@ EXAMPLES = {
     "call_field_profile": (
         {
             "call_responses": [
-                call_response(1, [{"start": 1.5, "x": {"y": 1}}, {"start": "1"}, 7], fetched_at=JAN),
+                call_response(1, [{"start": 1.5, "x": {"y": 1}}, {"start": "1"}, 7], 0, 0, JAN),
                 call_response(2, f'[{{"start":null,"x":{"9" * 1200}}}, {{}}]', fetched_at=JAN),
                 call_response(3, '[{"start":1}', fetched_at=FEB),
             ]
