@@ -1,4 +1,4 @@
-"""Which documents share which word shingles, from one pass over the texts and one shuffle.
+"""Which documents share which word shingles, from one pass over the texts.
 
 Within a batch, the documents that have a shingle form its *holder*: one document, or a group that
 gets a number of its own. A batch sends each shingle once, with its holder, so a shingle that a
@@ -11,7 +11,7 @@ about once in five billion pairs.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,9 @@ from shopledger.session import written
 _ROW_BITS = np.uint64((BATCH_ROWS - 1).bit_length())
 _SHARD_BYTES = 8 << 20
 _LEAST_SHARDS = 128
+# Postings travel in parcels, which stay large because none is split into more than so many. Where
+# there are more shards than that, parcels are gathered and split again on the way.
+_FAN_OUT = 4096
 _HOLDERS_PER_TASK = 1 << 36
 
 _POSTING = np.dtype([("shingle", "<u8"), ("holder", "<i8"), ("documents", "<u2")])
@@ -53,23 +56,22 @@ def shingle_census(documents: DataFrame, width: int) -> tuple[DataFrame, DataFra
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     (text_bytes,) = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
     shards = max(math.ceil(text_bytes / _SHARD_BYTES), _LEAST_SHARDS)
+    reached = first_shards = min(shards, _FAN_OUT)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_holder = TaskContext.get().partitionId() * _HOLDERS_PER_TASK
         for batch in text_batches(batches):
             described, postings, first_holder = _describe(batch, width, first_holder)
-            # The documents travel with the postings, since both must come from the same batches.
-            homes = described.field("row").to_numpy() % shards
-            yield pa.record_batch([homes, pa.nulls(len(homes), pa.binary()), described], _SENT)
-            yield _parcels(postings, shards)
-
-    counted = written(
-        # A task that runs again must form the same batches, whatever order its rows arrive in.
-        texts.sortWithinPartitions("doc_id", "text")
-        .mapInArrow(send, from_arrow_schema(_SENT))
-        .groupBy("shard")
-        .applyInArrow(_count_shard, from_arrow_schema(_COUNTED))
-    )
+            yield from _parcels(described, postings, first_shards)
+
+    # A task that runs again must form the same batches, whatever order its rows arrive in.
+    sent = texts.sortWithinPartitions("doc_id", "text").mapInArrow(send, from_arrow_schema(_SENT))
+    while reached < shards:
+        lane = F.pmod(F.xxhash64("postings", "document.row"), F.lit(math.ceil(shards / reached)))
+        reached = min(shards, reached * _FAN_OUT)
+        lanes = sent.withColumn("lane", lane).groupBy("shard", "lane")
+        sent = lanes.applyInArrow(_splitter(reached), sent.schema)
+    counted = written(sent.groupBy("shard").applyInArrow(_count_shard, from_arrow_schema(_COUNTED)))
     shares = counted.where("share.holder IS NOT NULL").select("share.*")
     return (
         counted.where("document.row IS NOT NULL").select("document.*"),
@@ -134,21 +136,43 @@ def _describe(
     return described, postings, first_holder + len(rows) + len(examples)
 
 
-def _parcels(postings: np.ndarray, shards: int) -> pa.RecordBatch:
-    """One row per shard. Like bytes of the postings lie together, where they compress well."""
+def _parcels(documents: pa.StructArray, postings: np.ndarray, shards: int) -> list[pa.RecordBatch]:
+    """One row per shard of sorted postings. Like bytes lie together, where they compress well.
+
+    The documents travel along, since they must come from the same batches as their postings.
+    """
     targets = postings["shingle"].astype(np.int64) // (2 ** (64 - int(_ROW_BITS)) // shards + 1)
     starts, lengths = runs(targets)
     planes = postings.view(np.uint8).reshape(-1, _POSTING.itemsize).T
     parcels = [planes[:, start : start + size].tobytes() for start, size in zip(starts, lengths)]
-    return pa.record_batch([targets[starts], parcels, pa.nulls(len(starts), _DOCUMENT)], _SENT)
+    homes = mix(documents.field("row").to_numpy()).view(np.int64) % shards
+    return [
+        pa.record_batch([homes, pa.nulls(len(homes), pa.binary()), documents], _SENT),
+        pa.record_batch([targets[starts], parcels, pa.nulls(len(starts), _DOCUMENT)], _SENT),
+    ]
 
 
-def _count_shard(sent: pa.Table) -> pa.Table:
+def _unpacked(sent: pa.Table) -> tuple[pa.StructArray, np.ndarray]:
     planes = [np.zeros((0, _POSTING.itemsize), np.uint8)] + [
         np.frombuffer(parcel.as_buffer(), np.uint8).reshape(_POSTING.itemsize, -1).T
         for parcel in sent["postings"].drop_null()
     ]
     postings = np.concatenate([np.ascontiguousarray(x) for x in planes]).reshape(-1).view(_POSTING)
+    return sent["document"].drop_null().cast(_DOCUMENT).combine_chunks(), postings
+
+
+def _splitter(shards: int) -> Callable[[pa.Table], pa.Table]:
+    def split(sent: pa.Table) -> pa.Table:
+        documents, postings = _unpacked(sent)
+        # Fully sorted, so that a task that runs again makes the same parcels.
+        ordered = postings[np.lexsort((postings["holder"], postings["shingle"]))]
+        return pa.Table.from_batches(_parcels(documents, ordered, shards))
+
+    return split
+
+
+def _count_shard(sent: pa.Table) -> pa.Table:
+    documents, postings = _unpacked(sent)
     order = np.argsort(np.ascontiguousarray(postings["shingle"]))
     starts, entries = runs(postings["shingle"][order])
     is_shared = (entries > 1) | (postings["documents"] > 1)[order[starts]]
@@ -166,7 +190,6 @@ def _count_shard(sent: pa.Table) -> pa.Table:
     tokens = pa.table(keys).group_by(list(keys), use_threads=False).aggregate([([], "count_all")])
     columns = [tokens[name].combine_chunks() for name in (*keys, "count_all")]
     shares = pa.StructArray.from_arrays(columns, fields=list(_SHARE))
-    documents = sent["document"].drop_null().cast(_DOCUMENT)
     return pa.concat_tables(
         [
             pa.table([documents, pa.nulls(len(documents), _SHARE)], _COUNTED),

@@ -3,7 +3,9 @@
 import random
 from itertools import combinations
 
-from shopledger.llm import jaccard_join, linking, queries, sql
+import pytest
+
+from shopledger.llm import jaccard_join, linking, queries, shingle_census, sql
 from shopledger.llm.jaccard_join import jaccard_components
 from tests.llm.corpus import ask, documents, least_reachable, sample, words, words_of
 from tests.support import data_dir, in_order, rows_of
@@ -23,7 +25,11 @@ def brute_force(texts, width=5, percent=80):
     return [(n, len(shingles), least[n]) for n, shingles in enumerate(sets)]
 
 
-def test_the_sample_corpus_matches_its_sql(spark):
+@pytest.mark.parametrize("fan_out", [shingle_census._FAN_OUT, 7])
+def test_the_sample_corpus_matches_its_sql_however_many_shuffles_it_takes(
+    spark, monkeypatch, fan_out
+):
+    monkeypatch.setattr(shingle_census, "_FAN_OUT", fan_out)
     expected = in_order(ask(sql.NEAR_DUPLICATE_DOCUMENTS, documents=sample("documents")))
     assert rows_of(queries.near_duplicate_documents(spark, data_dir("sf0.001"))) == expected
     assert any(doc_id != component for doc_id, _, component in expected)
