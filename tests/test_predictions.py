@@ -175,13 +175,12 @@ def test_call_forecast_resists_lost_days_and_ignores_later_calls(spark):
         for call in range(20 if age > 0 else 99)
     ]
     calls = [{"id": n, "start": start, "call_type": "in"} for n, start in enumerate(starts)]
-    forecast = dict(forecast_calls(frame(spark, "stored_calls", calls), first.date(), 1).collect())
-    # The two empty days count as far as chance could explain them: by two standard deviations.
-    fading = 0.5 ** (np.arange(1, 29) / 21)
-    lost = fading[1:3].sum() / fading.sum()
-    expected = 20 * (1 - lost) / (1 - lost + lost * 2 / np.sqrt(20))
-    assert forecast[first + timedelta(hours=9)] == pytest.approx(expected, rel=0.01)
-    assert sum(forecast.values()) == pytest.approx(expected, rel=0.01)
+    forecast = dict(forecast_calls(frame(spark, "stored_calls", calls), first.date(), 7).collect())
+    mornings = [forecast[first + timedelta(ahead, hours=9)] for ahead in range(7)]
+    assert sum(mornings) == pytest.approx(sum(forecast.values()), rel=0.01)
+    assert mornings[:4] == pytest.approx([20] * 4, rel=0.02)
+    # One of four Fridays and Saturdays is empty, which would bring a plain mean down to 15.
+    assert min(mornings) > 17
 
 
 def test_call_forecast_without_history_is_zero(spark):
