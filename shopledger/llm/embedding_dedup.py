@@ -3,6 +3,9 @@
 Every vector resides in its nearest cell and visits the cells around it, as many as the target
 recall needs. Visitors and residents are then compared exactly. Identical vectors are one point, a
 crowded cell is cut into tiles, and a tile returns link counts and a spanning forest, not its pairs.
+
+Vectors within half the threshold's angle of one centre all link with each other. Such a *ball*
+around each large group of near copies is counted as a whole, and compared only with outsiders.
 """
 
 import math
@@ -14,9 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopledger.llm import multi_index
 from shopledger.llm.arrays import bounds_of, ranges
 from shopledger.llm.linking import with_least_id
-from shopledger.llm.multi_index import calibrate_margin, fit_codebooks, nearest_cells, unit_rows
+from shopledger.llm.multi_index import unit_rows
 from shopledger.operators.components import connected_components
 from shopledger.session import written
 
@@ -68,6 +72,7 @@ def near_duplicate_vectors(
         _tiled(routed, tile_rows)
         .groupBy("cell", "resident_tile", "visitor_tile")
         .applyInArrow(lambda tile: _compare(tile, threshold), "node long, links long, root long")
+        .union(_links_within_balls(routed))
     )
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -87,9 +92,9 @@ def near_duplicate_vectors(
 def _routed(
     points: DataFrame, threshold: float, recall: float, sample_rows: int, cell_rows: int
 ) -> DataFrame:
-    """Fit the index, and add the ``cells`` that each point visits. It resides in the first."""
+    """Fit the index, and add each point's ``ball`` and the ``cells`` it visits, its own first."""
     count, longest = points.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    unrouted = points.withColumn("cells", F.lit(None).cast("array<long>"))
+    unrouted = points.selectExpr("*", "CAST(NULL AS ARRAY<LONG>) AS cells", "bigint(NULL) AS ball")
     if not count:
         return unrouted
     width = longest + longest % 2
@@ -98,52 +103,74 @@ def _routed(
     sample = _unit_matrix(drawn.select("embedding").toArrow()["embedding"], width)
     random = np.random.default_rng(0)
     size = min(math.sqrt(count / cell_rows), len(sample) / _SAMPLE_ROWS_PER_CODEWORD)
-    codebooks = fit_codebooks(sample, math.ceil(size), random)
-    margin = calibrate_margin(codebooks, sample, threshold, recall, random)
-    shared = points.sparkSession.sparkContext.broadcast(codebooks)
+    codebooks = multi_index.fit_codebooks(sample, math.ceil(size), random)
+    margin = multi_index.calibrate_margin(codebooks, sample, threshold, recall, random)
+    index = codebooks, multi_index.crowd_centres(codebooks, sample, threshold)
+    shared = points.sparkSession.sparkContext.broadcast(index)
+    within_ball = math.sqrt((1 + threshold) / 2) + 1e-9
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codebooks, centres = shared.value
         for batch in batches:
             for start in range(0, len(batch), _ROUTED_AT_ONCE):
                 part = batch.slice(start, _ROUTED_AT_ONCE)
                 units = _unit_matrix(part["embedding"], width)
-                cells, counts = nearest_cells(shared.value, units, margin)
+                cells, counts = multi_index.nearest_cells(codebooks, units, margin)
                 visits = pa.ListArray.from_arrays(bounds_of(counts), cells)
-                yield part.append_column("cells", visits)
+                cosines = units @ centres.T
+                balls = pa.array(cosines.argmax(axis=1), mask=cosines.max(axis=1) < within_ball)
+                yield part.append_column("cells", visits).append_column("ball", balls)
 
     return written(points.mapInArrow(route, unrouted.schema))
 
 
+def _links_within_balls(routed: DataFrame) -> DataFrame:
+    inside = routed.where("ball IS NOT NULL")
+    sizes = F.sum("copies").alias("members"), F.min("node").alias("root")
+    balls = written(inside.groupBy("ball", "scope").agg(*sizes))
+    return inside.join(balls, ["ball", "scope"]).selectExpr("node", "members - copies", "root")
+
+
 def _tiled(routed: DataFrame, tile_rows: int) -> DataFrame:
-    """Copy points so that each visitor meets each resident of a cell in exactly one tile."""
+    """Copy points so that each visitor meets each resident of a cell in exactly one tile.
+
+    The points of a cell's fullest ball are *inner*, and do not meet each other. Their tiles are
+    numbered down from -1, and those of the outer points up from 0.
+    """
     visits = routed.select("*", F.posexplode("cells").alias("rank", "cell"))
+    roles = ("resident", "visitor")
+    fullest = F.expr("max(struct(visitors, residents, ball)) FILTER (WHERE ball IS NOT NULL)")
     cells = written(
-        visits.groupBy("cell")
+        visits.groupBy("cell", "ball")
         .agg(F.count_if(F.col("rank") == 0).alias("residents"), F.count("*").alias("visitors"))
+        .groupBy("cell")
+        .agg(*(F.sum(f"{role}s").alias(f"{role}s") for role in roles), fullest.alias("fullest"))
         .where("residents > 0 AND visitors > 1")
-        .selectExpr(
-            "cell",
-            f"ceil(residents / {tile_rows}) AS resident_tiles",
-            f"ceil(visitors / {tile_rows}) AS visitor_tiles",
-        )
     )
-    as_visitor = "transform(sequence(0, resident_tiles - 1), x -> array(x, own_visitor_tile))"
+    is_inner = F.expr("(ball = fullest.ball) IS TRUE")
+    placed = visits.join(cells, "cell")
+    for role in roles:
+        inner_points = F.zeroifnull(f"fullest.{role}s")
+        inner = F.ceil(inner_points / tile_rows)
+        outer = F.ceil((F.col(f"{role}s") - inner_points) / tile_rows)
+        choices = F.greatest(F.when(is_inner, inner).otherwise(outer), F.lit(1))
+        lot = F.pmod(F.xxhash64("node", F.lit(role)), choices)
+        own = F.when(is_inner, -1 - lot).otherwise(lot)
+        met = F.array_remove(F.sequence(F.when(is_inner, 0).otherwise(-inner), outer), outer)
+        placed = placed.withColumns({f"own_{role}_tile": own, f"{role}_tiles": met})
+
+    as_visitor = "transform(resident_tiles, x -> array(x, own_visitor_tile))"
     as_resident = """transform(
-        filter(sequence(0, visitor_tiles - 1), x -> rank = 0 AND x != own_visitor_tile),
+        filter(visitor_tiles, x -> rank = 0 AND x != own_visitor_tile),
         x -> array(own_resident_tile, x))"""
-    return (
-        visits.join(cells, "cell")
-        .withColumn("own_resident_tile", F.expr("pmod(xxhash64(node, 1), resident_tiles)"))
-        .withColumn("own_visitor_tile", F.expr("pmod(xxhash64(node, 2), visitor_tiles)"))
-        .withColumn("tile", F.explode(F.expr(f"concat({as_visitor}, {as_resident})")))
-        .selectExpr(
-            *routed.columns,
-            "cell",
-            "tile[0] AS resident_tile",
-            "tile[1] AS visitor_tile",
-            "rank = 0 AND tile[0] = own_resident_tile AS resides",
-            "tile[1] = own_visitor_tile AS visits",
-        )
+    tiles = F.explode(F.expr(f"concat({as_visitor}, {as_resident})"))
+    return placed.withColumn("tile", tiles).selectExpr(
+        *routed.columns,
+        "cell",
+        "tile[0] AS resident_tile",
+        "tile[1] AS visitor_tile",
+        "rank = 0 AND tile[0] = own_resident_tile AS resides",
+        "tile[1] = own_visitor_tile AS visits",
     )
 
 
@@ -155,7 +182,10 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     scopes = tile["scope"].combine_chunks().dictionary_encode().indices.to_numpy()
     guests, hosts = np.nonzero(units[visitors] @ units[residents].T >= threshold)
     guests, hosts = visitors[guests], residents[hosts]
-    is_link = (guests != hosts) & (scopes[guests] == scopes[hosts])
+    # Links within a ball are already counted. A point outside all balls is one of its own.
+    balls = tile["ball"].fill_null(-1).to_numpy()
+    balls = np.where(balls < 0, -1 - np.arange(len(tile)), balls)
+    is_link = (balls[guests] != balls[hosts]) & (scopes[guests] == scopes[hosts])
     guests, hosts = guests[is_link], hosts[is_link]
 
     # A host counts a link here only if it will not find it itself, in the guest's own cell.

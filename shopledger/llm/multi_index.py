@@ -11,6 +11,8 @@ import numpy as np
 _LLOYD_STEPS = 8
 _TRIAL_PAIRS = 4096
 _BLOCK_ROWS = 2048
+# So many similar vectors in the sample make a crowd.
+_CROWD_ROWS = 8
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -76,6 +78,28 @@ def nearest_cells(
     return np.concatenate(cells)[np.argsort(owners, kind="stable")], np.bincount(owners)
 
 
+def crowd_centres(codebooks: Sequence[np.ndarray], sample: np.ndarray, cosine: float) -> np.ndarray:
+    """The mean directions of the sample's groups of near copies, followed by a row of zeros."""
+    halves = [
+        np.concatenate([_distances(block, codebook).argmin(axis=1) for block in _blocks(half)])
+        for half, codebook in zip(np.hsplit(sample, 2), codebooks)
+    ]
+    cells = halves[0] * len(codebooks[1]) + halves[1]
+    centres, is_free = [], np.ones(len(sample), bool)
+    for cell in np.flatnonzero(np.bincount(cells) >= _CROWD_ROWS):
+        members = sample[is_free & (cells == cell)]
+        neighbours = (members[: _CROWD_ROWS**2] @ members.T >= cosine).sum(axis=1)
+        if neighbours.max(initial=0) >= _CROWD_ROWS:
+            crowd = is_free & (sample @ members[neighbours.argmax()] >= cosine)
+            centres.append(unit_rows(sample[crowd].sum(axis=0, keepdims=True)))
+            is_free &= ~crowd
+    return np.vstack([*centres, np.zeros((1, sample.shape[1]))])
+
+
+def _blocks(points: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(points, len(points) // _BLOCK_ROWS + 1)
+
+
 def _excesses(codebooks: Sequence[np.ndarray], vectors: np.ndarray) -> list[np.ndarray]:
     """For each half, the squared distance to each codeword beyond that to the nearest."""
     distances = map(_distances, np.hsplit(vectors, 2), codebooks)
@@ -94,7 +118,7 @@ def _k_means(points: np.ndarray, size: int, random: np.random.Generator) -> np.n
         seeds.append(points[random.choice(len(points), p=gaps / gaps.sum())])
         gaps = np.minimum(gaps, np.square(points - seeds[-1]).sum(axis=1))
     centres = np.array(seeds)
-    blocks = np.array_split(points, len(points) // _BLOCK_ROWS + 1)
+    blocks = _blocks(points)
     for _ in range(_LLOYD_STEPS):
         nearest = np.concatenate([_distances(block, centres).argmin(axis=1) for block in blocks])
         sums, counts = np.zeros_like(centres), np.bincount(nearest, minlength=len(centres))
