@@ -48,11 +48,10 @@ def similar_components(
     other. ``verified`` keeps those of the pairs (a, b) that are similar.
     """
     unsettled = _unsettled(postings.withColumn("component", F.col("node")))
-    links, pairs_before = None, math.inf
+    components, pairs_before = None, math.inf
     while True:
-        found = written(verified(_fitting_pairs(unsettled.withColumnRenamed("centre", "other"))))
-        links = found if links is None else links.union(found)
-        components = written(connected_components(links))
+        links = verified(_fitting_pairs(unsettled.withColumnRenamed("centre", "other")))
+        components = _connected(components, links)
         others = unsettled.where("member.node != centre.node").select("bucket", "member.*")
         unsettled = _unsettled(with_component(others.drop("component"), components))
         pairs_left = F.sum(F.expr("IF(member.component = largest, 0, members)"))
@@ -62,8 +61,7 @@ def similar_components(
         if pairs <= _FEW_PAIRS * count or pairs > _PROGRESS * pairs_before:
             break
         pairs_before = pairs
-    found = written(verified(_fitting_pairs(_across_components(unsettled))))
-    return components if found.isEmpty() else written(connected_components(links.union(found)))
+    return _connected(components, verified(_fitting_pairs(_across_components(unsettled))))
 
 
 def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -74,11 +72,27 @@ def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def with_least_id(rows: DataFrame, components: DataFrame, key: str) -> DataFrame:
     """Add ``component_id``, the smallest ``key`` among the rows of a ``node``'s component."""
-    labelled = written(with_component(rows, components))
+    labelled = with_component(rows, components)
     least = written(labelled.groupBy("component").agg(F.min(key).alias("component_id")))
     return labelled.join(least, "component").drop("component")
 
 
+def _connected(components: DataFrame | None, links: DataFrame) -> DataFrame:
+    """Extend components by new links. Only the components that those touch are worked on."""
+    if components is None:
+        return written(connected_components(links))
+    for end in "ab":
+        moved = with_component(links.withColumnRenamed(end, "node"), components)
+        links = moved.drop("node").withColumnRenamed("component", end)
+    merges = written(connected_components(links))
+    if merges.isEmpty():
+        return components
+    renamed = components.join(merges.toDF("component", "merged"), "component", "left")
+    newcomers = merges.join(components, "node", "left_anti")
+    extended = renamed.selectExpr("node", "coalesce(merged, component) AS component")
+    return written(extended.union(newcomers))
+
+
 def _unsettled(postings: DataFrame) -> DataFrame:
     """The postings that may still link two components, each with the figures of its bucket.
 
