@@ -45,6 +45,8 @@ _CLUTTER_WORDS = frozenset(
 _MODIFIER = re.compile(r"(?:^|\s)(?:has|is|no|with|without|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NUMBERED = re.compile(r"[^\s_-]*\d\S*")
+_MARKUP = re.compile(r"<[A-Za-z/!?]")
+_HUGE_CHARACTER = re.compile(r"&#\d{100,};?")
 
 # A container passes this share of its score to its parent, which so wins only by uniting several.
 _INHERITED = 0.6
@@ -77,8 +79,10 @@ class Outline(HTMLParser):
         self._open_blocks = self._open.copy()
         self._open_tags = Counter()
         # Browsers read a marked section as a comment, whereas this parser may reject it.
-        self.feed(html.replace("<![", "<!-["))
-        self.close()
+        self.feed(_HUGE_CHARACTER.sub("\ufffd", html.replace("<![", "<!-[")))
+        # Closing would turn a tag or comment in which the page is cut off into text.
+        if not _MARKUP.match(self.rawdata):
+            self.close()
         self._end_block()
         while self._open:
             self._pop()

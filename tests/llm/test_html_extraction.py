@@ -47,6 +47,11 @@ def test_a_page_of_furniture_has_no_text_and_deep_nesting_is_no_obstacle():
     assert on_its_own("<div><b>" * 20_000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize("ending", ['<a href="/cut', "<!-- cut", "</p", "<script>cut"])
+def test_a_page_that_is_cut_off_leaks_no_markup(ending):
+    assert on_its_own(f"<article><p>1 < 2 &#{'9' * 5_000};{ending}") == "1 < 2 \ufffd"
+
+
 def test_the_sample_pages_give_their_articles(spark):
     expected = []
     for page in sample("pages").to_pylist():
