@@ -23,7 +23,6 @@ BLOCK_BYTES = 256
 _LEVEL = 1
 # So much typical text is imagined after each text, or a byte or two would decide about a short one.
 _PRIOR_BYTES = 64
-_EXCERPT_CHARS = 1024
 _FOLDS = 5
 _LABELS = (1, 0)
 
@@ -48,12 +47,14 @@ def fit_quality_model(
     labels: DataFrame,
     sample_rows: int = 2000,
     dictionary_bytes: int = 1 << 14,
+    excerpt_chars: int = 1024,
 ) -> QualityModel:
     """Learn from ``documents`` (doc_id, text) and ``labels`` (doc_id, quality: 1 good, 0 bad).
 
-    The model is fitted on one excerpt each of at most ``sample_rows`` documents per class, chosen
-    by a hash of the id. Null ids, null or contradictory labels and empty texts teach nothing, and
-    repeated rows count once. Without examples, every text with content scores 0.5.
+    The model is fitted on at most ``sample_rows`` documents per class, and on ``excerpt_chars``
+    characters of each. A hash of the id chooses both the documents and where their excerpts start.
+    Null ids, null or contradictory labels and empty texts teach nothing, and repeated rows count
+    once. Without examples, every text with content scores 0.5.
     """
     texts = documents.select("doc_id", "text").where(F.col("text") != "")
     examples = written(
@@ -68,11 +69,11 @@ def fit_quality_model(
         examples.where(F.col("quality") == label).orderBy("lot").limit(sample_rows)
         for label in _LABELS
     )
-    first = F.pmod("lot", F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1))).cast("int") + 1
+    first = F.pmod("lot", F.greatest(F.length("text") - excerpt_chars, F.lit(1))).cast("int") + 1
     excerpts = sorted(
         texts.join(F.broadcast(good.union(bad)), "doc_id")
         .groupBy("lot", "quality")
-        .agg(F.min(F.substring("text", first, _EXCERPT_CHARS)))
+        .agg(F.min(F.substring("text", first, excerpt_chars)))
         .collect()
     )
     totals = dict(examples.groupBy("quality").count().collect())
