@@ -50,6 +50,8 @@ def text_batches(
         starts, _ = runs(bounds_of(lengths)[:-1] // size + np.arange(len(lengths)) // BATCH_ROWS)
         for start, end in pairwise([*starts, len(lengths)]):
             yield batch.slice(start, end - start)
+            # Workers outlive their tasks, and Arrow would keep the pages that a batch has freed.
+            pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
