@@ -84,11 +84,6 @@ class Words:
         np.add.at(hashes, owners, self._chunk_hashes(starts, self._ends[owners]))
         return hashes
 
-    def endings(self) -> np.ndarray:
-        """The last two bytes of each word as one number."""
-        before = np.where(self._ends - self._starts > 1, self._data[self._ends - 2], 0)
-        return before.astype(np.int32) << 8 | self._data[self._ends - 1]
-
     def _chunk_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         chunks = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=(1,))[starts]
         left = (ends - starts).view(np.uint64)

@@ -1,51 +1,52 @@
 """Training a maximum-entropy language model on a whole corpus, and scoring texts with it.
 
-A text is its words, with A-Z lower-cased, and one end token. The most frequent words are outcomes
-of their own, and all others share outcomes by their last two bytes. The model predicts an outcome
-from the words before it; within an outcome, words divide the probability by their count plus one,
-with one share for the unknown word. Words are known by their 64-bit hashes.
-
-The vocabulary is a table of any size. Tasks get only its most frequent words, and the others are
-joined. Training mixes parameters: in each round, tasks take gradient steps from the same weights
-on their part of the corpus, and their changes are averaged.
+A text is its words, with A-Z lower-cased, and one end token. Every word of the vocabulary, however
+rare, is predicted from the words before it and stands for itself in the features of those after
+it. Words are known by their 64-bit hashes, and to the model by their rank in frequency.
+
+The vocabulary is a table of any size. Tasks get only its most frequent words, and the ranks of the
+others are joined. Training mixes parameters: in each round, tasks take gradient steps from the same
+weights on their part of the corpus, and their changes are averaged.
 """
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.llm.arrays import Words, bounds_of, runs, text_batches
-from shopledger.llm.maxent import MaxEnt, Settings
+from shopledger.llm.arrays import Words, bounds_of, text_batches, text_bytes
+from shopledger.llm.maxent import FrequencyClasses, MaxEnt, Settings
+from shopledger.operators.ranking import running_totals
 from shopledger.session import written
 
-_ENDINGS = 1 << 16
-# The hash and the ending of the end token.
+# The hash of the end token.
 _END = 0
-_TOKENS_PER_TASK = 4_000_000
-# Updates are summed in so many shards of the weights, from so many tasks at a time.
+# A task sends all rows of weights, so it reads so many tokens for each so many rows.
+_TOKENS_PER_TASK, _ROWS_PER_TASK = 4_000_000, 1 << 20
+# Updates are averaged in so many shards of the weights, from so many tasks at a time.
 _SHARDS, _FAN_IN = 32, 64
-_UPDATES = "task long, shard long, sums binary"
-_PARTIAL_SCORES = (
-    "doc_id long, n_tokens long, n_known long, log_counts double, log_shares double, "
-    "rare array<long>"
-)
+_UPDATES = "task long, shard long, gained binary, change binary"
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` has every word and its count; ``lexicon`` is the part that tasks hold."""
+    """``vocabulary`` has every word's count and rank; ``lexicon`` is the part that tasks hold."""
 
     settings: Settings
     vocabulary: DataFrame
     train_tokens: int
     distinct_tokens: int
     lexicon: Broadcast
+    classes: FrequencyClasses
     weights: np.ndarray
 
 
@@ -57,38 +58,42 @@ def train_language_model(
 ) -> LanguageModel:
     """Count and learn from every whole ``text``, each in one of ``rounds`` rounds.
 
-    At most ``lexicon_words`` words are collected and broadcast. A null or empty text is the end
-    token alone, and a repeated row counts each time. No rows give a model that knows no word.
+    At most ``lexicon_words`` words are collected and broadcast; the others are joined, and learnt
+    just the same. A null or empty text is the end token alone, and a repeated row counts each time.
+    No rows give a model that knows no word.
     """
-    texts = documents.select("text")
-    vocabulary = written(
-        texts.mapInArrow(_count_words, "word long, ending int, count long")
-        .groupBy("word")
-        .agg(F.min("ending").alias("ending"), F.sum("count").alias("count"))
-    )
+    spark, texts = documents.sparkSession, documents.select("text")
+    with _passing_shuffles(spark):
+        by_batch = texts.mapInArrow(_count_words, "word long, count long")
+        counts = written(by_batch.groupBy("word").agg(F.sum("count").alias("count")))
+    numbered, _ = running_totals(counts, [F.desc("count"), "word"], {"place": "1"})
+    with _passing_shuffles(spark):
+        vocabulary = written(numbered.selectExpr("word", "count", "place - 1 AS rank"))
     # There are fewer distinct counts than the root of twice the tokens.
     spectrum = vocabulary.groupBy(F.col("count").alias("times")).count().collect()
-    train_tokens = distinct_tokens = rare_count = 0
-    for times, words in sorted(spectrum, reverse=True):
-        train_tokens, distinct_tokens = train_tokens + times * words, distinct_tokens + words
-        if distinct_tokens > lexicon_words:
-            rare_count = max(rare_count, times)
-    context = documents.sparkSession.sparkContext
-    lexicon = context.broadcast(_lexicon(vocabulary, rare_count, settings))
-
+    train_tokens = sum(times * words for times, words in spectrum)
+    settings = settings.sized_for(train_tokens)
+    classes = FrequencyClasses(spectrum, settings.classes)
+    context = spark.sparkContext
+    lexicon = context.broadcast(_lexicon(vocabulary, lexicon_words))
+
+    dealt = texts.withColumn("round", F.pmod(F.xxhash64("text"), F.lit(rounds)))
+    encoded = _encoded(dealt, vocabulary, lexicon)
     weights = np.zeros((settings.rows, settings.classes), np.float32)
     energy = np.zeros(settings.rows, np.float32)
-    tasks = max(math.ceil(train_tokens / rounds / _TOKENS_PER_TASK), 1)
+    task_tokens = _TOKENS_PER_TASK * math.ceil(settings.rows / _ROWS_PER_TASK)
+    tasks = max(math.ceil(train_tokens / rounds / task_tokens), 1)
     for number in range(rounds):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number).coalesce(tasks)
-        state = context.broadcast((weights, energy))
-        sums = _summed(_local_updates(share, settings, lexicon, state), tasks)
+        share = encoded.where(F.col("round") == number).coalesce(tasks)
+        state = context.broadcast((weights.astype(np.float16), energy))
+        with _passing_shuffles(spark):
+            updates = _local_updates(share, settings, classes, state)
+            _apply(_averaged(updates, tasks), settings, weights, energy)
         state.destroy()
-        if len(sums):
-            sums = sums.reshape(settings.rows, -1)
-            weights = weights + sums[:, 1:] / np.maximum(sums[:, :1], 1e-20)
-            energy = energy + sums[:, 0]
-    return LanguageModel(settings, vocabulary, train_tokens, distinct_tokens, lexicon, weights)
+        pa.default_memory_pool().release_unused()
+    return LanguageModel(
+        settings, vocabulary, train_tokens, classes.known, lexicon, classes, weights
+    )
 
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -98,150 +103,172 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     add-one unigram model. A null or empty text is the end token alone. Every row is scored,
     repeated rows and null ids too, and other columns are ignored.
     """
-    settings, lexicon = model.settings, model.lexicon
+    settings, classes = model.settings, model.classes
     weights = documents.sparkSession.sparkContext.broadcast(model.weights)
+    total = model.train_tokens + model.distinct_tokens + 1
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        masses = lexicon.value["masses"]
-        maxent = MaxEnt(settings, masses, weights.value)
-        for batch in text_batches(batches):
-            words, endings, lengths = _tokens(batch["text"])
-            contexts, outcomes, counts = _look_up(lexicon.value, words, endings)
-            logs = maxent.log_probabilities(contexts, outcomes, lengths) - np.log(masses[outcomes])
+        maxent = MaxEnt(settings, classes, weights.value)
+        for batch, ranks, lengths in _decoded(batches, classes):
+            counts, logs = classes.counts(ranks), maxent.log_probabilities(ranks, lengths)
             starts = bounds_of(lengths)[:-1]
-            known = np.add.reduceat(counts > 0, starts, dtype=np.int64)
-            rare = pa.ListArray.from_arrays(bounds_of(lengths - known), words[counts == 0])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_tokens": lengths,
-                    "n_known": known,
-                    "log_counts": np.add.reduceat(np.log10(counts + 1), starts),
-                    "log_shares": np.add.reduceat(logs, starts) / math.log(10),
-                    "rare": rare,
+                    "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
+                    "base_score": np.add.reduceat(np.log10((counts + 1) / total), starts),
+                    "score": np.add.reduceat(logs, starts) / math.log(10),
                 }
             )
 
-    partial = written(
-        documents.select(F.col("doc_id").cast("long"), "text")
-        .mapInArrow(score, _PARTIAL_SCORES)
-        .withColumn("row", F.monotonically_increasing_id())
-    )
-    rare = (
-        partial.select("row", F.explode("rare").alias("word"))
-        .join(model.vocabulary, "word")
-        .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
-    )
-    log_counts = F.col("log_counts") + F.zeroifnull("log_rare")
-    log_total = math.log10(model.train_tokens + model.distinct_tokens + 1)
-    return partial.join(rare, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_known") + F.zeroifnull("n_rare")).alias("n_known"),
-        (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-        (log_counts + F.col("log_shares")).alias("score"),
-    )
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    return _encoded(texts, model.vocabulary, model.lexicon).mapInArrow(score, _SCORES)
+
 
+@contextmanager
+def _passing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark release each action's shuffles when it ends, so that they do not pile up."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash and ending of every token, and the number of tokens of each text."""
+
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every token, and the number of tokens of each text."""
     words = Words(texts)
-    ends = np.cumsum(words.counts)
-    hashes = np.insert(words.hashes().view(np.int64), ends, _END)
-    return hashes, np.insert(words.endings(), ends, _END), words.counts + 1
+    return np.insert(words.hashes().view(np.int64), np.cumsum(words.counts), _END), words.counts + 1
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches, 8 << 20):
-        words, endings, _ = _tokens(batch["text"])
-        order = np.argsort(words)
-        starts, counts = runs(words[order])
-        firsts = order[starts]
-        yield pa.record_batch({"word": words[firsts], "ending": endings[firsts], "count": counts})
+        words, counts = np.unique(_tokens(batch["text"])[0], return_counts=True)
+        yield pa.record_batch({"word": words, "count": counts})
+
+
+def _lexicon(vocabulary: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``size`` most frequent words, sorted by hash, and their ranks."""
+    frequent = vocabulary.where(F.col("rank") < size).drop("count").toArrow().sort_by("word")
+    return frequent["word"].to_numpy(), frequent["rank"].cast(pa.int32()).to_numpy()
+
+
+def _look_up(lexicon: tuple[np.ndarray, np.ndarray], words: np.ndarray) -> np.ndarray:
+    """Each token's rank, or -1 if the lexicon lacks it."""
+    known, ranks = lexicon
+    if not len(known):
+        return np.full(len(words), -1, np.int32)
+    distinct, word_of = np.unique(words, return_inverse=True)
+    places = np.searchsorted(known, distinct) % len(known)
+    return np.where(known[places] == distinct, ranks[places], -1)[word_of]
 
 
-def _lexicon(vocabulary: DataFrame, rare_count: int, settings: Settings) -> dict[str, np.ndarray]:
-    """The words seen over ``rare_count`` times, sorted by hash, and how words become outcomes.
+def _encoded(texts: DataFrame, vocabulary: DataFrame, lexicon: Broadcast) -> DataFrame:
+    """Replace ``text`` by its tokens' ranks in the lexicon, as bytes.
 
-    An outcome's mass is the sum of its words' counts plus one, and one more if it is shared.
+    ``rare`` lists the words that the lexicon lacks, and ``found`` the index in that list and the
+    rank of each that the vocabulary has.
     """
-    frequent = vocabulary.where(F.col("count") > rare_count).toArrow()
-    frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
-    words, endings, counts = (frequent[name].to_numpy() for name in ("word", "ending", "count"))
-    own = min(settings.outcomes // 2, len(words))
-
-    ending_masses = np.zeros(_ENDINGS, np.int64)
-    for ending, mass in vocabulary.groupBy("ending").agg(F.sum(F.col("count") + 1)).collect():
-        ending_masses[ending] = mass
-    np.subtract.at(ending_masses, endings[:own], counts[:own] + 1)
-    by_ending = np.empty(_ENDINGS, np.int32)
-    shared = own + np.arange(_ENDINGS) % (settings.outcomes - own)
-    by_ending[np.argsort(-ending_masses, kind="stable")] = shared
-    masses = np.bincount(by_ending, ending_masses, settings.outcomes) + 1
-    masses[:own] = counts[:own] + 1
-
-    ranks = np.arange(len(words), dtype=np.int32)
-    outcomes = np.where(ranks < own, ranks, by_ending[endings])
-    contexts = np.where(ranks < settings.context_words, settings.outcomes + ranks, outcomes)
-    order = np.argsort(words)
-    by_word = {"words": words, "counts": counts, "outcomes": outcomes, "contexts": contexts}
-    sorted_by_word = {name: values[order] for name, values in by_word.items()}
-    return {**sorted_by_word, "by_ending": by_ending, "masses": masses}
-
-
-def _look_up(
-    lexicon: dict[str, np.ndarray], words: np.ndarray, endings: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token as a context, as an outcome, and its count: 0 if the lexicon lacks it."""
-    outcomes = lexicon["by_ending"][endings]
-    contexts, counts = outcomes.copy(), np.zeros(len(words), np.int64)
-    if len(lexicon["words"]):
-        order = np.argsort(words)
-        starts, repeats = runs(words[order])
-        distinct = words[order[starts]]
-        places = np.searchsorted(lexicon["words"], distinct) % len(lexicon["words"])
-        is_known = lexicon["words"][places] == distinct
-        tokens = order[np.repeat(is_known, repeats)]
-        for values, name in ((contexts, "contexts"), (outcomes, "outcomes"), (counts, "counts")):
-            values[tokens] = np.repeat(lexicon[name][places[is_known]], repeats[is_known])
-    return contexts, outcomes, counts
+    others = texts.drop("text").schema
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            words, lengths = _tokens(batch["text"])
+            ranks, bounds = _look_up(lexicon.value, words), bounds_of(lengths)
+            lacking = np.flatnonzero(ranks < 0)
+            yield pa.record_batch(
+                {
+                    **{name: batch[name] for name in others.names},
+                    "text": [ranks[start:end].tobytes() for start, end in pairwise(bounds)],
+                    "rare": pa.ListArray.from_arrays(lacking.searchsorted(bounds), words[lacking]),
+                }
+            )
+
+    encoded = texts.mapInArrow(encode, f"{others.toDDL()}, text binary, rare array<long>")
+    rows = written(encoded.withColumn("row", F.monotonically_increasing_id()))
+    with _passing_shuffles(texts.sparkSession):
+        found = written(
+            rows.select("row", F.posexplode("rare").alias("index", "word"))
+            .join(vocabulary, "word")
+            .groupBy("row")
+            .agg(F.collect_list(F.struct("index", "rank")).alias("found"))
+        )
+    return rows.join(found, "row", "left")
+
+
+def _decoded(
+    batches: Iterator[pa.RecordBatch], classes: FrequencyClasses
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Batches of encoded texts, with the rank of every token and the number of tokens of each."""
+    for batch in text_batches(batches, 1 << 20):
+        data, bounds = text_bytes(batch["text"])
+        ranks = data.view(np.int32).astype(np.int64)
+        rare = classes.known + batch["rare"].flatten().to_numpy() % classes.spare
+        starts = bounds_of(batch["rare"].value_lengths().to_numpy())[:-1]
+        owners = np.repeat(starts, batch["found"].value_lengths().fill_null(0).to_numpy())
+        found = batch["found"].flatten()
+        rare[owners + found.field("index").to_numpy()] = found.field("rank").to_numpy()
+        ranks[ranks < 0] = rare
+        yield batch, ranks, np.diff(bounds) // 4
+
+
+def _shards(settings: Settings) -> list[slice]:
+    bounds = np.unique(np.arange(_SHARDS + 1) * settings.rows // _SHARDS)
+    return [slice(start, end) for start, end in pairwise(bounds)]
 
 
 def _local_updates(
-    texts: DataFrame, settings: Settings, lexicon: Broadcast, state: Broadcast
+    texts: DataFrame, settings: Settings, classes: FrequencyClasses, state: Broadcast
 ) -> DataFrame:
-    """Each task's new energy per row of weights, followed by its change weighted by that."""
+    """The energy that each row of weights gained in each task, and how the row changed."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_weights, first_energy = state.value
-        maxent = MaxEnt(settings, lexicon.value["masses"], first_weights.copy())
+        maxent = MaxEnt(settings, classes, first_weights.astype(np.float32))
         energy, task = first_energy.copy(), None
-        for batch in text_batches(batches):
-            words, endings, lengths = _tokens(batch["text"])
-            contexts, outcomes, _ = _look_up(lexicon.value, words, endings)
-            maxent.learn(contexts, outcomes, lengths, energy)
+        for batch, ranks, lengths in _decoded(batches, classes):
+            maxent.learn(ranks, lengths, energy)
             task = batch["task"][0].as_py()
         if task is not None:
-            for shard, rows in enumerate(np.array_split(np.arange(settings.rows), _SHARDS)):
-                gained = (energy[rows] - first_energy[rows])[:, None]
-                sums = np.hstack([gained, gained * (maxent.weights[rows] - first_weights[rows])])
-                yield pa.record_batch({"task": [task], "shard": [shard], "sums": [sums.tobytes()]})
+            for shard, rows in enumerate(_shards(settings)):
+                change = maxent.weights[rows] - first_weights[rows]
+                yield _packed(task, shard, energy[rows] - first_energy[rows], change)
 
     return texts.withColumn("task", F.spark_partition_id()).mapInArrow(learn, _UPDATES)
 
 
-def _summed(updates: DataFrame, tasks: int) -> np.ndarray:
-    """Add the updates up in a tree, so that no group and no result grows with the tasks."""
+def _averaged(updates: DataFrame, tasks: int) -> pa.Table:
+    """Average the changes by energy in a tree, so that no group or result grows with the tasks."""
 
-    def add(group: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(part.as_buffer(), np.float32) for part in group["sums"])
-        keys = group.select(["task", "shard"]).slice(0, 1)
-        return keys.append_column("sums", pa.array([total.tobytes()]))
+    def average(group: pa.Table) -> pa.Table:
+        total = weighted = 0
+        for gained, change in _unpacked(group):
+            total, weighted = total + gained, weighted + gained[:, None] * change
+        task, shard = (group[key][0].as_py() for key in ("task", "shard"))
+        return pa.table(_packed(task, shard, total, weighted / np.maximum(total, 1e-20)[:, None]))
 
     while tasks > 1:
         merged = updates.withColumn("task", F.expr(f"task div {_FAN_IN}"))
-        updates = merged.groupBy("task", "shard").applyInArrow(add, _UPDATES)
+        updates = merged.groupBy("task", "shard").applyInArrow(average, _UPDATES)
         tasks = math.ceil(tasks / _FAN_IN)
-    shards = updates.toArrow().sort_by("shard")["sums"].to_pylist()
-    return np.frombuffer(b"".join(shards), np.float32)
+    return updates.toArrow()
+
+
+def _apply(updates: pa.Table, settings: Settings, weights: np.ndarray, energy: np.ndarray) -> None:
+    shards = _shards(settings)
+    for shard, (gained, change) in zip(updates["shard"].to_pylist(), _unpacked(updates)):
+        weights[shards[shard]] += change
+        energy[shards[shard]] += gained
+
+
+def _packed(task: int, shard: int, gained: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
+    values = {"gained": [gained.tobytes()], "change": [change.astype(np.float16).tobytes()]}
+    return pa.record_batch({"task": [task], "shard": [shard], **values})
+
+
+def _unpacked(updates: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for energies, changes in zip(updates["gained"], updates["change"]):
+        gained = np.frombuffer(energies.as_buffer(), np.float32)
+        yield gained, np.frombuffer(changes.as_buffer(), np.float16).reshape(len(gained), -1)

@@ -1,116 +1,178 @@
 """The arithmetic of a hashed maximum-entropy model with a class-factored softmax.
 
 See Goodman, "Classes for fast maximum entropy training", 2001, and Mikolov et al., "Strategies
-for training large scale neural network language models", 2011. An outcome is predicted in two
-steps, its class and then its place in that class. In each step a feature selects one hashed row
-of weights, so a token touches only a few short rows of the table.
+for training large scale neural network language models", 2011. A word is predicted in steps: its
+frequency class, a class within that, and so on until the word is alone. In each step a feature
+selects one hashed row of weights, so a token touches only a few short rows of the table.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 
-from shopledger.llm.arrays import mix, ranges
+from shopledger.llm.arrays import bounds_of, mix, ranges, runs
 
 # Damps the first steps of a row, so that a feature seen once or twice learns little.
 _INITIAL_ENERGY = 4.0
 _MAX_LOGIT = 40.0
+_LEAST_HASH_BITS = 18
+_ROWS_PER_ROOT_TOKEN = 32
 
 
 @dataclass(frozen=True)
 class Settings:
     """The shape of the model and how it learns.
 
-    There are ``classes`` classes of as many outcomes each. A template lists how far back the words
-    of a feature stand: (1,) is a bigram, (1, 2) a trigram, and (2,) skips a word. Each template
-    hashes into ``2 ** hash_bits`` rows. The ``context_words`` most frequent words stand for
-    themselves in a feature, and the others for their outcome.
+    Each step chooses among ``classes`` classes. A template lists how far back the words of a
+    feature stand: (1,) is a bigram, (1, 2) a trigram, and (2,) skips a word. Each template hashes
+    into ``2 ** hash_bits`` rows; by default their number follows from the training tokens.
     """
 
     classes: int = 16
     templates: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
-    hash_bits: int = 16
-    context_words: int = 1024
+    hash_bits: int | None = None
     learning_rate: float = 0.25
     step_tokens: int = 8192
 
-    @property
-    def outcomes(self) -> int:
-        return self.classes**2
-
     @property
     def rows(self) -> int:
         return len(self.templates) << self.hash_bits
 
+    def sized_for(self, tokens: int) -> "Settings":
+        """Fill in ``hash_bits``. A task holds all rows, so they grow as the root of the tokens."""
+        if self.hash_bits is not None:
+            return self
+        bits = round(math.log2(_ROWS_PER_ROOT_TOKEN * math.sqrt(tokens + 1)))
+        return replace(self, hash_bits=max(bits, _LEAST_HASH_BITS))
+
+
+class FrequencyClasses:
+    """Nested classes of words, which are known by their rank, the most frequent first.
+
+    A class is a range of ranks, cut into ``classes`` parts of about equal mass. A word's mass is
+    its count plus one. All this follows from ``spectrum``, pairs of a count and how many words have
+    it, so nothing is stored per word. The ``spare`` ranks after the ``known`` are for unseen words.
+    """
+
+    def __init__(self, spectrum: Iterable[tuple[int, int]], classes: int):
+        self.classes, self.spare = classes, classes**2
+        self._counts, words = np.array([*sorted(spectrum, reverse=True), (0, self.spare)]).T
+        self._ranks, self._masses = bounds_of(words), bounds_of(words * (self._counts + 1))
+        self.known = int(self._ranks[-2])
+
+    def counts(self, ranks: np.ndarray) -> np.ndarray:
+        return self._counts[np.searchsorted(self._ranks, ranks, "right") - 1]
+
+    def steps(self, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each level: the tokens that get so far, each one's class and its part of that class,
+        and each class's hash and the log shares of its parts.
+        """
+        words, word_of = np.unique(ranks, return_inverse=True)
+        tokens, lows, highs = np.arange(len(ranks)), self._ranks[:1], self._ranks[-1:]
+        while len(tokens):
+            bounds = self._cut(lows, highs)
+            masses = np.diff(self._mass_below(bounds)).astype(np.float32)
+            biases = np.log(np.maximum(masses / masses.sum(axis=1, keepdims=True), 1e-30))
+            starts, ends = bounds[:, :-1].ravel(), bounds[:, 1:].ravel()
+            parts = np.searchsorted(starts, words, "right") - 1
+            classes, targets = np.divmod(parts, self.classes)
+            hashes = mix(mix(lows) + highs.astype(np.uint64))
+            yield tokens, classes[word_of], targets[word_of], hashes, biases
+
+            is_shared = ends[parts] - starts[parts] > 1
+            further = np.flatnonzero(is_shared[word_of])
+            tokens, word_of = tokens[further], (np.cumsum(is_shared) - 1)[word_of[further]]
+            words, parts = words[is_shared], parts[is_shared]
+            parts = parts[runs(parts)[0]]
+            lows, highs = starts[parts], ends[parts]
+
+    def _cut(self, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+        """The bounds of each range's parts. A part is empty only if the words have run out."""
+        numbers = np.arange(self.classes + 1)
+        first, last = self._mass_below(lows)[:, None], self._mass_below(highs)[:, None]
+        even = np.interp(first + (last - first) / self.classes * numbers, self._masses, self._ranks)
+        rising = np.maximum.accumulate(np.rint(even).astype(np.int64) - numbers, axis=1) + numbers
+        return np.minimum(rising, highs[:, None])
+
+    def _mass_below(self, ranks: np.ndarray) -> np.ndarray:
+        return np.interp(ranks, self._ranks, self._masses)
+
 
 class MaxEnt:
-    """Weights on top of fixed outcome frequencies: with no training, it predicts just those."""
-
-    def __init__(self, settings: Settings, frequencies: np.ndarray, weights: np.ndarray):
-        self.settings, self.weights = settings, weights
-        by_class = frequencies.reshape(settings.classes, -1)
-        levels = np.vstack([by_class.sum(axis=1), by_class])
-        shares = levels / np.maximum(levels.sum(axis=1, keepdims=True), 1)
-        self._biases = np.log(np.maximum(shares, 1e-30)).astype(np.float32)
-
-    def log_probabilities(
-        self, contexts: np.ndarray, outcomes: np.ndarray, lengths: np.ndarray
-    ) -> np.ndarray:
-        """The natural log-probability of each token's outcome, for texts of the given lengths."""
-        logs = np.zeros(len(outcomes))
-        for span, _, predicted, targets in self._predictions(contexts, outcomes, lengths):
-            logs[span] += np.log(predicted[np.arange(len(targets)), targets])
+    """Weights on top of fixed word frequencies: with no training, it predicts just those."""
+
+    def __init__(self, settings: Settings, classes: FrequencyClasses, weights: np.ndarray):
+        self.settings, self.classes, self.weights = settings, classes, weights
+
+    def log_probabilities(self, ranks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The natural log-probability of each token, for texts of the given lengths."""
+        logs = np.zeros(len(ranks))
+        for tokens, _, predicted, targets in self._predictions(ranks, lengths):
+            logs[tokens] += np.log(predicted[np.arange(len(targets)), targets])
         return logs
 
-    def learn(
-        self, contexts: np.ndarray, outcomes: np.ndarray, lengths: np.ndarray, energy: np.ndarray
-    ) -> None:
+    def learn(self, ranks: np.ndarray, lengths: np.ndarray, energy: np.ndarray) -> None:
         """Take AdaGrad steps in place. ``energy`` sums each row's squared gradients."""
-        places = np.zeros(self.settings.rows, np.intp)
-        for _, rows, errors, targets in self._predictions(contexts, outcomes, lengths):
+        settings = self.settings
+        places = np.empty(settings.rows, np.int32)
+        whole_row = np.dtype((np.void, self.weights.strides[0]))
+        for _, rows, errors, targets in self._predictions(ranks, lengths):
             errors[np.arange(len(targets)), targets] -= 1
-            is_touched = np.zeros(self.settings.rows, bool)
-            is_touched[rows] = True
-            touched = np.flatnonzero(is_touched)
-            places[touched] = np.arange(len(touched))
-            gradient = np.zeros((self.settings.classes, len(touched)), np.float32)
-            by_template, by_class = places[rows], np.ascontiguousarray(errors.T)
-            for total, error in zip(gradient, by_class):
-                for selected in by_template:
-                    np.add.at(total, selected, error)
-            energy[touched] += np.square(gradient).mean(axis=0)
-            gradient *= self.settings.learning_rate / np.sqrt(_INITIAL_ENERGY + energy[touched])
-            self.weights[touched] = self.weights.take(touched, axis=0) - gradient.T
+            for selected in rows:
+                touched, gradient = _sums_by_row(selected, errors, places)
+                squares = np.einsum("ij,ij->i", gradient, gradient) / settings.classes
+                energy[touched] = total = energy.take(touched) + squares
+                gradient *= (-settings.learning_rate / np.sqrt(_INITIAL_ENERGY + total))[:, None]
+                gradient += self.weights.take(touched, axis=0)
+                self.weights.view(whole_row).put(touched, gradient.view(whole_row))
 
     def _predictions(
-        self, contexts: np.ndarray, outcomes: np.ndarray, lengths: np.ndarray
-    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each span of tokens and each of the two steps: its rows, softmax and targets."""
+        self, ranks: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each step and each span of the tokens that take it: its rows, softmax and targets."""
         settings = self.settings
-        features = self._features(contexts, lengths)
+        features = self._features(ranks, lengths)
         regions = np.arange(len(settings.templates))[:, None] << settings.hash_bits
         ones = np.ones(settings.classes, np.float32)
-        for start in range(0, len(outcomes), settings.step_tokens):
-            span = slice(start, start + settings.step_tokens)
-            classes, members = np.divmod(outcomes[span], settings.classes)
-            for levels, targets in ((np.zeros_like(classes), classes), (classes + 1, members)):
-                rows = regions + ((features[:, span] + levels) & ((1 << settings.hash_bits) - 1))
-                logits = self._biases.take(levels, axis=0)
+        for tokens, classes, targets, hashes, biases in self.classes.steps(ranks):
+            for start in range(0, len(tokens), settings.step_tokens):
+                span = slice(start, start + settings.step_tokens)
+                # An odd factor per class: features that collide in one class part in the next.
+                keys = features.take(tokens[span], axis=1) * (hashes[classes[span]] | np.uint64(1))
+                rows = regions + (keys >> np.uint64(64 - settings.hash_bits)).view(np.int64)
+                logits = biases.take(classes[span], axis=0)
                 for selected in rows:
                     logits += self.weights.take(selected, axis=0)
                 predicted = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
                 predicted /= (predicted @ ones)[:, None]
-                yield span, rows, predicted, targets
+                yield tokens[span], rows, predicted, targets[span]
 
-    def _features(self, contexts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def _features(self, ranks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Each template's hash at each token. Places before the start of a text hold 0."""
         positions = ranges(0, lengths)
-        symbols = contexts.astype(np.uint64) + np.uint64(1)
-        features = np.zeros((len(self.settings.templates), len(contexts)), np.int32)
+        symbols = ranks.astype(np.uint64) + np.uint64(1)
+        features = np.zeros((len(self.settings.templates), len(ranks)), np.uint64)
         for feature, distances in zip(features, self.settings.templates):
-            hashes = np.uint64(0)
             for distance in distances:
-                hashes = mix(hashes + np.roll(symbols, distance) * (positions >= distance))
-            feature[:] = hashes >> np.uint64(64 - self.settings.hash_bits)
+                feature[:] = mix(feature + np.roll(symbols, distance) * (positions >= distance))
         return features
+
+
+def _sums_by_row(
+    rows: np.ndarray, errors: np.ndarray, places: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows`` and the sum of the errors of each. ``places`` is scratch space."""
+    numbers = np.arange(len(rows), dtype=np.int32)
+    places[rows] = numbers
+    is_chosen = places.take(rows) == numbers
+    chosen, others = np.flatnonzero(is_chosen), np.flatnonzero(~is_chosen)
+    distinct, sums = rows[chosen], errors.take(chosen, axis=0)
+    places[distinct] = numbers[: len(distinct)]
+    slots = places.take(rows[others]).astype(np.intp)
+    # Read as complex numbers, two columns are added at a time.
+    unit = np.float32 if errors.shape[1] % 2 else np.complex64
+    for total, error in zip(sums.view(unit).T, errors.take(others, axis=0).view(unit).T):
+        np.add.at(total, slots, error)
+    return distinct, sums

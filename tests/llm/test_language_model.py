@@ -5,12 +5,13 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from shopledger.llm import language_model, queries, sql
 from shopledger.llm.language_model import score_documents, train_language_model
-from shopledger.llm.maxent import Settings
+from shopledger.llm.maxent import FrequencyClasses, MaxEnt, Settings
 from tests.llm.corpus import ask, documents, sample, words, words_of
 from tests.support import assert_same_rows, data_dir, rows_of
 
@@ -47,6 +48,36 @@ def test_word_order_and_skips_are_learnt_across_tasks(spark, monkeypatch):
     assert right.score > max(wrong_skip.score, wrong_order.score) + 1
 
 
+@pytest.mark.parametrize("lexicon_words", [1 << 20, 100])
+def test_rare_words_with_one_ending_predict_and_are_predicted(spark, lexicon_words):
+    commoner = [" ".join(words(1_500, 0))] * 40
+    texts = commoner + ["reading writing", "singing dancing"] * 30
+    corpus = documents(spark, enumerate(texts))
+    model = train_language_model(corpus, rounds=1, lexicon_words=lexicon_words)
+    trials = ["reading writing", "reading dancing", "singing writing"]
+    scored = score_documents(documents(spark, enumerate(trials)), model)
+    right, *wrong = scored.orderBy("doc_id").collect()
+    assert all(right.base_score == pytest.approx(row.base_score) for row in wrong)
+    assert all(right.score > row.score + 0.5 for row in wrong)
+
+
+@pytest.mark.parametrize("parts", [2, 3, 16])
+def test_probabilities_of_all_words_after_a_word_add_up_to_one(parts):
+    settings = Settings(classes=parts, hash_bits=10)
+    classes = FrequencyClasses([(90_000, 1), (700, 9), (5, 300), (1, 5_000)], parts)
+    weights = np.random.default_rng(0).standard_normal((settings.rows, parts), np.float32)
+    following = np.arange(classes.known + classes.spare)
+    pairs = np.column_stack([np.full_like(following, 7), following]).ravel()
+    logs = MaxEnt(settings, classes, weights).log_probabilities(pairs, np.full_like(following, 2))
+    assert np.exp(logs[1::2]).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_the_table_of_weights_grows_with_the_corpus_unless_its_size_is_given():
+    small, large, huge = (Settings().sized_for(10**power).rows for power in (6, 9, 12))
+    assert small < large < huge
+    assert SMALL.sized_for(10**12) == SMALL
+
+
 def test_probabilities_of_all_texts_add_up_to_almost_one(spark):
     texts = ["", "a", "b", "a b", "a", ""] * 200
     model = train_language_model(documents(spark, enumerate(texts)), SMALL, rounds=1)
