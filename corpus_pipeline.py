@@ -20,7 +20,7 @@ from shopledger.llm.tables import read_table, spread
 from shopledger.session import written
 
 # Copies were just removed, so the mix makes none: it flattens by reading less of large sources.
-MIX = MixTarget(entropy=0.98, max_epochs=1.0, budget=0.85)
+MIX = MixTarget(entropy=0.98, max_epochs=1.0, budget=None)
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each source's budget of documents. A null source is a source of its own."""
+    """Thin out over-weighted sources and keep the others whole. A null source is a source of its own."""
     return apply_mix(docs, plan_mix(docs, MIX))
 
 

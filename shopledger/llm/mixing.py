@@ -7,8 +7,10 @@ source that holds most of the corpus is spread over as many tasks as it has bloc
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +20,9 @@ from shopledger.operators.ranking import numbered_within
 from shopledger.session import written
 
 _BISECTIONS = 50
+# Sources are tiny if together they hold less than the first share of the tokens, or if each has
+# less than the second share of the source that the median token lies in.
+_TINY_TOGETHER, _TINY_EACH = 0.1, 0.01
 
 
 @dataclass(frozen=True)
@@ -26,25 +31,30 @@ class MixTarget:
 
     ``entropy`` is the least entropy of the weights, as a share of that of equal weights.
     ``max_epochs`` is how often any source may be read. ``budget`` is the size of the mix, as a
-    multiple of the corpus's tokens.
+    multiple of the corpus's tokens; with None it follows from the weights, see ``derive_budget``.
     """
 
     entropy: float = 0.98
     max_epochs: float = 4.0
-    budget: float = 1.0
+    budget: float | None = 1.0
 
     def __post_init__(self):
         if not 0 <= self.entropy <= 1:
             raise ValueError("entropy must lie between 0 and 1")
-        if not 0 < self.budget <= self.max_epochs:
+        if self.max_epochs <= 0:
+            raise ValueError("max_epochs must be positive")
+        if self.budget is not None and not 0 < self.budget <= self.max_epochs:
             raise ValueError("budget must be positive and at most max_epochs")
 
 
 def choose_exponent(sources_by_size: Mapping[int, int], target: MixTarget) -> float:
-    """The largest exponent that reaches the entropy, raised until no source repeats too often."""
-    sizes = sorted(sources_by_size.items())
+    """The largest exponent that reaches the entropy, raised until no source repeats too often.
+
+    Without a budget no source has to repeat, and tiny sources do not count towards the entropy.
+    """
+    sizes = sorted(sources_by_size.items()) if target.budget else _without_tiny(sources_by_size)
     least_entropy = target.entropy * math.log(sum(count for _, count in sizes))
-    budget = target.budget * sum(size * count for size, count in sizes)
+    budget = (target.budget or 0) * sum(size * count for size, count in sizes)
 
     def weights(exponent: float) -> list[float]:
         total = sum(count * size**exponent for size, count in sizes)
@@ -58,6 +68,21 @@ def choose_exponent(sources_by_size: Mapping[int, int], target: MixTarget) -> fl
     return _last_where(is_too_flat)
 
 
+def derive_budget(sources_by_size: Mapping[int, int], exponent: float) -> float:
+    """The tokens to deal out by weight per epoch, so that only over-weighted sources lose any.
+
+    A source is over-weighted if its share of the tokens exceeds its weight, tiny sources aside.
+    The largest other source is dealt just what it has. Smaller ones are clipped to their size,
+    which shares the rest of their weight out among all.
+    """
+    sizes = _without_tiny(sources_by_size)
+    tokens = sum(size * count for size, count in sizes)
+    total = sum(size**exponent * count for size, count in sizes)
+    whole = [size for size, _ in sizes if size / tokens <= size**exponent / total]
+    scale = max(whole, default=sizes[0][0]) ** (1 - exponent)
+    return scale * sum(size**exponent * count for size, count in sources_by_size.items())
+
+
 def plan_mix(
     documents: DataFrame,
     target: MixTarget = MixTarget(),
@@ -133,13 +158,25 @@ def _budgets(sized: DataFrame, target: MixTarget) -> DataFrame:
     corpus_tokens = sum(size * count for size, count in sizes.items())
     total = sum(size**exponent * count for size, count in sizes.items())
     weight = F.pow("source_tokens", exponent) / total
+    if target.budget is None:
+        dealt = target.max_epochs * derive_budget(sizes, exponent)
+    else:
+        dealt = target.budget * corpus_tokens
     budget = F.least(
-        F.round(weight * (target.budget * corpus_tokens)).cast("long"),
+        F.round(weight * dealt).cast("long"),
         F.floor(F.col("source_tokens") * target.max_epochs),
     )
     return sources.withColumns({"weight": weight, "budget": budget, "exponent": F.lit(exponent)})
 
 
+def _without_tiny(sources_by_size: Mapping[int, int]) -> list[tuple[int, int]]:
+    """Sizes in order, with their numbers of sources, but for those too small to shape the mix."""
+    sizes = sorted(sources_by_size.items())
+    held = list(accumulate(size * count for size, count in sizes))
+    least, median = (sizes[bisect_left(held, part * held[-1])][0] for part in (_TINY_TOGETHER, 0.5))
+    return [(size, count) for size, count in sizes if size >= max(least, _TINY_EACH * median)]
+
+
 def _last_where(holds: Callable[[float], bool]) -> float:
     """Bisect 0 to 1 for the point at which ``holds`` stops being true."""
     low, high = 0.0, 1.0

@@ -1,8 +1,10 @@
 """The corpus pipeline, stage by stage, with planted documents."""
 
+from collections import Counter
 from itertools import cycle
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from shopledger.session import written
@@ -44,6 +46,25 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark):
     assert_gapless(pieces, 1024)
 
 
+def mixed_sizes(spark, sizes):
+    rows = [(n, "a few words", source) for n, source in enumerate(Counter(sizes).elements())]
+    mixed = corpus_pipeline.mix_sources(spark, documents(spark, rows), data_dir("sf0.001"))
+    return Counter(values_of(mixed, "source"))
+
+
+@pytest.mark.parametrize("tiny", [0, 400])
+def test_balanced_sources_lose_no_document(spark, tiny):
+    sizes = {f"source {n}": 110 + n for n in range(20)} | {f"tiny {n}": 1 for n in range(tiny)}
+    assert mixed_sizes(spark, sizes) == sizes
+
+
+def test_only_a_hot_source_is_cut_and_a_tiny_one_does_not_shield_it(spark):
+    others = {f"source {n}": 90 + n for n in range(20)} | {"tiny": 1}
+    kept = mixed_sizes(spark, {**others, "hot": 1000})
+    assert 0.1 < kept["hot"] / kept.total() < 0.16
+    assert {source: kept[source] for source in others} == others
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     for table in ("documents", "labels"):
         pq.write_table(sample(table).slice(0, 0), tmp_path / f"{table}.parquet")
