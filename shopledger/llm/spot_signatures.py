@@ -40,8 +40,8 @@ class SpotSigs:
         """The sorted set of a whole text's signatures, as hashes of ``bits`` bits.
 
         Words are lower-cased runs of letters and digits. The start of the text is an anchor too,
-        so a text without common words still has a signature, and chains are cut short at its
-        end. A null text, or one without words, has none.
+        and chains are cut short at its end. In a text without common words, a chain starts at
+        every word. A null text, or one without words, has no signatures.
         """
         words = F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
         return let(words, self._of_words)
@@ -59,7 +59,9 @@ class SpotSigs:
             spots = F.transform(words, lambda word, at: F.when(is_anchor(word), at))
             # Before the n-th anchor stand as many content words as its position less n.
             chains = F.transform(F.array_compact(spots), lambda at, n: signature(words[at], at - n))
-            return F.array_append(chains, signature(F.lit(""), F.lit(0)))
+            anchored = F.array_append(chains, signature(F.lit(""), F.lit(0)))
+            at_all = F.transform(words, lambda _, at: signature(F.lit(""), at + 1 - self.distance))
+            return F.when(F.size(content) < F.size(words), anchored).otherwise(at_all)
 
         signatures = let(F.filter(words, lambda word: ~is_anchor(word)), of_content)
         distinct = F.sort_array(F.array_distinct(signatures))

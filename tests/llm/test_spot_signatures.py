@@ -21,7 +21,9 @@ from tests.support import frame, in_order, plan_of, rows_of
 def spots(text, length=2, distance=1):
     found = re.findall(r"[^\W_]+", (text or "").lower())
     content = [word for word in found if word not in COMMON_WORDS]
-    anchors, passed = [("", 0)] * bool(found), 0
+    if content == found:
+        return {("", *found[n : n + distance * length : distance]) for n in range(len(found))}
+    anchors, passed = [("", 0)], 0
     for word in found:
         if word in COMMON_WORDS:
             anchors.append((word, passed))
@@ -53,6 +55,16 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, length, distanc
         assert (found, is_same) == (expected * (expected >= threshold), expected == 1)
 
 
+def test_a_text_without_anchors_is_fingerprinted_throughout(spark):
+    text = words(100, 0)
+    same_opening, other_opening = text[:2] + words(98, 1), ["другое", *text[1:]]
+    rows = [(" ".join(text), " ".join(other)) for other in (same_opening, other_opening)]
+    a, b = (SpotSigs().signatures(F.col(x)) for x in "ab")
+    pairs = frame(spark, {"a": "string", "b": "string"}, rows)
+    found = pairs.select(F.size(a), likeness(a, b, 0.001))
+    assert rows_of(found) == [(100, 1 / 199), (100, 99 / 101)]
+
+
 def test_components_are_those_of_checking_every_pair(spark):
     draw, long = random.Random(0), prose(200_000, 99)
     cuts = [prose(300, n % 12)[draw.randint(0, 60) : draw.randint(120, 300)] for n in range(60)]
