@@ -7,6 +7,7 @@ customer who owns ``n`` of them needs only the first ``n + count``. So the best
 found exactly, and no customer is paired with the whole catalogue or with another customer.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,26 +24,32 @@ PRIOR_PEERS = 10
 _PAGE = 16
 # A longer ranking than this, which only a huge reseller needs, is sorted by several tasks.
 _PAGES_PER_TASK = 10_000
+# A task groups about so many rows, whatever the size of the tables.
+_ROWS_PER_TASK = 1_000_000
 
 
 def recommend_variants(lines: DataFrame, orders: DataFrame, cutoff: date, count: int) -> DataFrame:
     """The ``count`` best variants that each customer had not ordered before ``cutoff``."""
     earlier = orders.where(is_customer() & (F.col("created_at") < midnight_lit(cutoff)))
-    owned = checkpointed(
-        lines.selectExpr("order_id", "item_modification_id AS variant")
-        .dropna()
+    bought = lines.selectExpr("order_id", "item_modification_id AS variant").dropna()
+    size = bought.count()
+    history = (
+        _spread(bought, size, "order_id", "variant")
         .distinct()
         .join(earlier.withColumnRenamed("id", "order_id"), "order_id")
+    )
+    owned = checkpointed(
+        _spread(history, size, "phone_key", "variant")
         .groupBy("phone_key", "variant")
         .agg(F.expr("count(*) AS orders"), F.expr("max_by(shop_id, order_id) AS shop_id"))
     )
-    customers = checkpointed(_profiles(owned, count))
+    customers = checkpointed(_profiles(owned, size, count))
     profiled = owned.join(customers, "phone_key")
     owned = checkpointed(profiled.select("phone_key", "profile", "variant"))
-    rankings = checkpointed(_profile_rankings(customers, _peer_rankings(owned, customers)))
+    rankings = checkpointed(_profile_rankings(customers, _peer_pages(owned, size, customers)))
 
     on_page = (
-        owned.join(rankings, ["profile", "variant"])
+        _spread(owned.join(rankings, ["profile", "variant"]), size, "phone_key", "page")
         .groupBy("phone_key", "page")
         .agg(F.collect_list("variant").alias("owned"))
     )
@@ -50,12 +57,17 @@ def recommend_variants(lines: DataFrame, orders: DataFrame, cutoff: date, count:
         Window.partitionBy("phone_key").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
     )
     # Straight from their aggregate, Spark could not split the join for a popular profile.
-    pages = checkpointed(_pages(rankings, "profile"))
-    return (
-        customers.selectExpr("phone_key", "profile", "explode(sequence(0, last_page)) AS page")
-        .join(pages, ["profile", "page"])
+    pages = checkpointed(
+        _pages(rankings, size, "profile").selectExpr("profile", "page", "entries.variant AS best")
+    )
+    needed = customers.selectExpr("phone_key", "profile", "explode(sequence(0, last_page)) AS page")
+    offers = (
+        _spread(needed.join(pages, ["profile", "page"]), size, "phone_key", "page")
         .join(on_page, ["phone_key", "page"], "left")
-        .selectExpr("*", "array_except(entries.variant, coalesce(owned, array())) AS new")
+        .selectExpr("phone_key", "page", "array_except(best, coalesce(owned, array())) AS new")
+    )
+    return (
+        _spread(offers, size, "phone_key")
         .withColumn("before", F.zeroifnull(F.sum(F.size("new")).over(earlier_pages)))
         .selectExpr("phone_key", "before", "posexplode(new) AS (position, item_modification_id)")
         .selectExpr("phone_key", "int(before + position + 1) AS rank", "item_modification_id")
@@ -63,7 +75,16 @@ def recommend_variants(lines: DataFrame, orders: DataFrame, cutoff: date, count:
     )
 
 
-def _profiles(owned: DataFrame, count: int) -> DataFrame:
+def _spread(rows: DataFrame, size: int, *key: str) -> DataFrame:
+    """Deal out about ``size`` rows by ``key``, so that the tasks grow in number and not in size.
+
+    Spark would size them by compressed bytes, which say little of the memory that groups take.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(size / _ROWS_PER_TASK), cores), *key)
+
+
+def _profiles(owned: DataFrame, size: int, count: int) -> DataFrame:
     """Each customer's ``profile``, and the ``last_page`` of its ranking that they may need.
 
     The favourite is the variant ordered most often, and of those the most popular, which has
@@ -76,7 +97,7 @@ def _profiles(owned: DataFrame, count: int) -> DataFrame:
         )
     )
     return (
-        owned.join(popularity, "variant")
+        _spread(owned.join(popularity, "variant"), size, "phone_key")
         .groupBy("phone_key")
         .agg(
             F.expr(
@@ -94,34 +115,55 @@ def _with_peers(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"explode(array({groups})) AS peers")
 
 
-def _peer_rankings(owned: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each group's variants, scored by the share of the group that ordered them."""
-    sizes = checkpointed(_with_peers(customers).groupBy("peers").agg(F.count("*").alias("size")))
-    buyers = _with_peers(owned).groupBy("peers", "variant").agg(F.count("*").alias("score"))
-    ranked = _with_page(numbered_within(buyers, ["peers"], _best_first())).join(sizes, "peers")
-    return ranked.withColumn("score", F.expr(f"score / (size + {PRIOR_PEERS})"))
+def _peer_pages(owned: DataFrame, size: int, customers: DataFrame) -> DataFrame:
+    """Each group's variants, scored by the share of the group that ordered them.
 
+    They come in pages, as many as the group's most demanding customer needs.
+    """
+    groups = checkpointed(
+        _with_peers(customers)
+        .groupBy("peers")
+        .agg(F.count("*").alias("members"), F.max("last_page").alias("last_page"))
+    )
+    buyers = (
+        _spread(_with_peers(owned), 3 * size, "peers", "variant")
+        .groupBy("peers", "variant")
+        .agg(F.count("*").alias("score"))
+    )
+    ranked = (
+        _with_page(numbered_within(buyers, ["peers"], _best_first()))
+        .join(groups, "peers")
+        .where("page <= last_page")
+        .withColumn("score", F.expr(f"score / (members + {PRIOR_PEERS})"))
+    )
+    return checkpointed(_pages(ranked, size, "peers"))
 
-def _profile_rankings(customers: DataFrame, peer_rankings: DataFrame) -> DataFrame:
+
+def _profile_rankings(customers: DataFrame, peer_pages: DataFrame) -> DataFrame:
     """Each profile's three rankings merged, as deep as its most demanding customer needs."""
     depths = checkpointed(customers.groupBy("profile").agg(F.max("last_page").alias("last_page")))
-    pages = checkpointed(_pages(peer_rankings, "peers"))
 
-    def scores(profiles: DataFrame) -> DataFrame:
-        return (
+    def scores(profiles: DataFrame, *key: str) -> DataFrame:
+        (pages,) = profiles.selectExpr("zeroifnull(sum(last_page + 1))").first()
+        candidates = (
             _with_peers(profiles)
             .selectExpr("*", "explode(sequence(0, last_page)) AS page")
-            .join(pages, ["peers", "page"])
+            .join(peer_pages, ["peers", "page"])
             .selectExpr("profile", "last_page", "inline(entries)")
+        )
+        return (
+            _spread(candidates, 3 * pages * _PAGE, *key)
             .groupBy("profile", "last_page", "variant")
             .agg(F.max("score").alias("score"))
         )
 
     place = F.row_number().over(Window.partitionBy("profile").orderBy(*_best_first()))
-    ranked = scores(depths.where(f"last_page < {_PAGES_PER_TASK}")).withColumn("place", place)
+    shallow = depths.where(f"last_page < {_PAGES_PER_TASK}")
+    ranked = scores(shallow, "profile").withColumn("place", place)
     deep = depths.where(f"last_page >= {_PAGES_PER_TASK}")
     if not deep.isEmpty():
-        ranked = ranked.unionByName(numbered_within(scores(deep), ["profile"], _best_first()))
+        scored = scores(deep, "profile", "variant")
+        ranked = ranked.unionByName(numbered_within(scored, ["profile"], _best_first()))
     return _with_page(ranked).where("page <= last_page")
 
 
@@ -133,6 +175,6 @@ def _with_page(ranked: DataFrame) -> DataFrame:
     return ranked.selectExpr("*", f"(place - 1) div {_PAGE} AS page")
 
 
-def _pages(ranked: DataFrame, group: str) -> DataFrame:
+def _pages(ranked: DataFrame, size: int, group: str) -> DataFrame:
     entries = F.expr("sort_array(collect_list(struct(place, variant, score))) AS entries")
-    return ranked.groupBy(group, "page").agg(entries)
+    return _spread(ranked, size, group, "page").groupBy(group, "page").agg(entries)

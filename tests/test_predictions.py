@@ -260,3 +260,23 @@ def test_recommendations_do_not_depend_on_how_rankings_are_cut(spark, monkeypatc
     monkeypatch.setattr(recommendations, "_PAGE", 2)
     monkeypatch.setattr(recommendations, "_PAGES_PER_TASK", 8)
     assert rows_of(queries.variant_recommendations(spark, data_dir("sf0.001"))) == whole
+
+
+def test_recommendations_are_grouped_by_more_tasks_as_the_rows_grow(spark, monkeypatch):
+    orders = spark.range(6_000).selectExpr(
+        "id", "string(id) AS phone_key", "TIMESTAMP_NTZ '2020-01-01' AS created_at", "1L AS shop_id"
+    )
+    lines = orders.selectExpr("id AS order_id", "id AS item_modification_id")
+    keep, loads = recommendations.checkpointed, []
+
+    def keep_and_measure(rows):
+        kept = keep(rows)
+        if {"profile", "place"} <= set(kept.columns):
+            loads.extend(values_of(kept.groupBy(F.spark_partition_id()).count(), "count"))
+        return kept
+
+    monkeypatch.setattr(recommendations, "checkpointed", keep_and_measure)
+    monkeypatch.setattr(recommendations, "_ROWS_PER_TASK", 5_000, raising=False)
+    advice = recommend_variants(lines, orders, date(2021, 1, 1), 1)
+    assert_same_rows(advice.collect(), [(str(n), 1, int(n == 0)) for n in range(6_000)])
+    assert max(loads) <= 5_000
