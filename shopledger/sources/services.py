@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 # Ships this module with the tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Bodies can be large, so they are handed on as soon as they add up to so many characters.
+_BATCH_CHARACTERS = 1 << 20
+
 
 class FetchFailed(RuntimeError):
     """A request got no answer. The message never holds the address or the token."""
@@ -50,16 +53,23 @@ class RangeService:
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                # Bodies can be large, so they are handed on one at a time.
-                for index, request in enumerate(batch.to_pylist()):
-                    body = pa.array([self._ask(request, tolerant)], pa.string())
-                    yield batch.slice(index, 1).append_column("body", body)
+                yield from self._answered(batch, tolerant)
 
         # Hashing deals a busy month or a large shop out to all tasks.
         spread = requests.repartition(self.parallel_requests, *requests.columns)
         schema = StructType(list(requests.schema)).add("body", "string")
         return spread.sortWithinPartitions(*requests.columns).mapInArrow(answer, schema)
 
+    def _answered(self, requests: pa.RecordBatch, tolerant: bool) -> Iterator[pa.RecordBatch]:
+        bodies, characters = [], 0
+        for end, request in enumerate(requests.to_pylist(), 1):
+            bodies.append(self._ask(request, tolerant))
+            characters += len(bodies[-1] or "")
+            if characters >= _BATCH_CHARACTERS or end == len(requests):
+                asked = requests[end - len(bodies) : end]
+                yield asked.append_column("body", pa.array(bodies, pa.string()))
+                bodies, characters = [], 0
+
     def _ask(self, request: Mapping[str, object], tolerant: bool) -> str | None:
         values = {**request, "token": self.token}
         url = self.address.format_map({key: quote(str(values[key]), safe="") for key in values})

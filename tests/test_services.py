@@ -6,6 +6,7 @@ from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from shopledger.functions.times import from_epoch
@@ -69,6 +70,19 @@ def test_request_values_are_escaped_and_the_token_stays_out_of_the_plan(spark):
     assert TOKEN not in plan_of(answers) + repr(echo)
 
 
+def test_small_answers_travel_together_and_a_large_one_is_handed_on_at_once(spark):
+    def answer(url):
+        if url == "7":
+            raise ConnectionError
+        return url * (1 << 20 if url in ("40", "41") else 1)
+
+    service = RangeService("{id}", parallel_requests=1, attempts=1, transport=answer)
+    requests = pa.record_batch({"id": range(100)})
+    assert [len(batch) for batch in service._answered(requests, tolerant=True)] == [41, 1, 58]
+    bodies = dict(service.fetch(spark.range(100), tolerant=True).collect())
+    assert bodies == {n: None if n == 7 else answer(str(n)) for n in range(100)}
+
+
 def test_a_passing_failure_is_retried(spark):
     failures = [ConnectionResetError(), TimeoutError()]
 
