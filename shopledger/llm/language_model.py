@@ -10,9 +10,11 @@ weights on their part of the corpus, and their changes are averaged.
 """
 
 import math
-from collections.abc import Iterator
+import tempfile
+from collections.abc import Buffer, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -22,9 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.llm.arrays import Words, bounds_of, text_batches, text_bytes
-from shopledger.llm.maxent import FrequencyClasses, MaxEnt, Settings
+from shopledger.llm.maxent import FrequencyClasses, MaxEnt, Settings, zero_weights
 from shopledger.operators.ranking import running_totals
-from shopledger.session import written
+from shopledger.session import scratch_folder, written
 
 # The hash of the end token.
 _END = 0
@@ -39,7 +41,10 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` has every word's count and rank; ``lexicon`` is the part that tasks hold."""
+    """``vocabulary`` has every word's count and rank; ``lexicon`` is the part that tasks hold.
+
+    ``weights`` are the consecutive shards of the table.
+    """
 
     settings: Settings
     vocabulary: DataFrame
@@ -47,7 +52,7 @@ class LanguageModel:
     distinct_tokens: int
     lexicon: Broadcast
     classes: FrequencyClasses
-    weights: np.ndarray
+    weights: list[Broadcast]
 
 
 def train_language_model(
@@ -74,23 +79,14 @@ def train_language_model(
     train_tokens = sum(times * words for times, words in spectrum)
     settings = settings.sized_for(train_tokens)
     classes = FrequencyClasses(spectrum, settings.classes)
-    context = spark.sparkContext
-    lexicon = context.broadcast(_lexicon(vocabulary, lexicon_words))
+    lexicon = spark.sparkContext.broadcast(_Lexicon(vocabulary, lexicon_words))
+    pa.default_memory_pool().release_unused()
 
     dealt = texts.withColumn("round", F.pmod(F.xxhash64("text"), F.lit(rounds)))
     encoded = _encoded(dealt, vocabulary, lexicon)
-    weights = np.zeros((settings.rows, settings.classes), np.float32)
-    energy = np.zeros(settings.rows, np.float32)
     task_tokens = _TOKENS_PER_TASK * math.ceil(settings.rows / _ROWS_PER_TASK)
     tasks = max(math.ceil(train_tokens / rounds / task_tokens), 1)
-    for number in range(rounds):
-        share = encoded.where(F.col("round") == number).coalesce(tasks)
-        state = context.broadcast((weights.astype(np.float16), energy))
-        with _passing_shuffles(spark):
-            updates = _local_updates(share, settings, classes, state)
-            _apply(_averaged(updates, tasks), settings, weights, energy)
-        state.destroy()
-        pa.default_memory_pool().release_unused()
+    weights = _trained_weights(encoded, settings, classes, rounds, tasks)
     return LanguageModel(
         settings, vocabulary, train_tokens, classes.known, lexicon, classes, weights
     )
@@ -103,12 +99,12 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     add-one unigram model. A null or empty text is the end token alone. Every row is scored,
     repeated rows and null ids too, and other columns are ignored.
     """
-    settings, classes = model.settings, model.classes
-    weights = documents.sparkSession.sparkContext.broadcast(model.weights)
+    settings, classes, shards = model.settings, model.classes, model.weights
     total = model.train_tokens + model.distinct_tokens + 1
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        maxent = MaxEnt(settings, classes, weights.value)
+        weights = np.concatenate([shard.value for shard in shards], out=zero_weights(settings))
+        maxent = MaxEnt(settings, classes, weights)
         for batch, ranks, lengths in _decoded(batches, classes):
             counts, logs = classes.counts(ranks), maxent.log_probabilities(ranks, lengths)
             starts = bounds_of(lengths)[:-1]
@@ -149,20 +145,32 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words, "count": counts})
 
 
-def _lexicon(vocabulary: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``size`` most frequent words, sorted by hash, and their ranks."""
-    frequent = vocabulary.where(F.col("rank") < size).drop("count").toArrow().sort_by("word")
-    return frequent["word"].to_numpy(), frequent["rank"].cast(pa.int32()).to_numpy()
+class _Lexicon:
+    """The ``size`` most frequent words and their ranks. Tasks index them by their top bits."""
+
+    def __init__(self, vocabulary: DataFrame, size: int):
+        frequent = vocabulary.where(F.col("rank") < size)
+        self._table = frequent.selectExpr("word", "int(rank) AS rank").toArrow()
 
+    @cached_property
+    def _index(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+        """The words, their ranks, where each prefix starts, and the shift that gives a prefix."""
+        words, ranks = (column.to_numpy() for column in self._table.columns)
+        order, bits = words.argsort(), (len(words) // 2 + 1).bit_length()
+        # A last entry ends every search.
+        words = np.append(words[order], np.iinfo(np.int64).max)
+        starts = words.searchsorted(np.arange(1 << bits) << (64 - bits)).astype(np.int32)
+        return words, np.append(ranks[order], np.int32(-1)), starts, 64 - bits
 
-def _look_up(lexicon: tuple[np.ndarray, np.ndarray], words: np.ndarray) -> np.ndarray:
-    """Each token's rank, or -1 if the lexicon lacks it."""
-    known, ranks = lexicon
-    if not len(known):
-        return np.full(len(words), -1, np.int32)
-    distinct, word_of = np.unique(words, return_inverse=True)
-    places = np.searchsorted(known, distinct) % len(known)
-    return np.where(known[places] == distinct, ranks[places], -1)[word_of]
+    def look_up(self, words: np.ndarray) -> np.ndarray:
+        """Each token's rank, or -1 if the lexicon lacks it."""
+        known, ranks, starts, shift = self._index
+        places = starts.take((words >> shift) & (len(starts) - 1)).astype(np.intp)
+        behind = np.flatnonzero(known.take(places) < words)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[known.take(places[behind]) < words[behind]]
+        return np.where(known.take(places) == words, ranks.take(places), -1)
 
 
 def _encoded(texts: DataFrame, vocabulary: DataFrame, lexicon: Broadcast) -> DataFrame:
@@ -176,7 +184,7 @@ def _encoded(texts: DataFrame, vocabulary: DataFrame, lexicon: Broadcast) -> Dat
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             words, lengths = _tokens(batch["text"])
-            ranks, bounds = _look_up(lexicon.value, words), bounds_of(lengths)
+            ranks, bounds = lexicon.value.look_up(words), bounds_of(lengths)
             lacking = np.flatnonzero(ranks < 0)
             yield pa.record_batch(
                 {
@@ -219,32 +227,62 @@ def _shards(settings: Settings) -> list[slice]:
     return [slice(start, end) for start, end in pairwise(bounds)]
 
 
+def _trained_weights(
+    texts: DataFrame, settings: Settings, classes: FrequencyClasses, rounds: int, tasks: int
+) -> list[Broadcast]:
+    """Learn from each ``round`` of encoded texts in turn, and broadcast the weights by shard.
+
+    Between rounds the rows of weights, each followed by its energy, lie in a temporary file. It is
+    mapped anew for every shard that leaves or changes, so this process holds only that one.
+    """
+    spark, shards = texts.sparkSession, _shards(settings)
+    broadcast, folder = spark.sparkContext.broadcast, scratch_folder(spark, "updates")
+    with tempfile.TemporaryFile() as file:
+        table = partial(np.memmap, file, np.float32, shape=(settings.rows, settings.classes + 1))
+        table(mode="w+")
+        for number in range(rounds):
+            share = texts.where(F.col("round") == number).coalesce(tasks)
+            parts = (np.asarray(table()[rows]) for rows in shards)
+            state = [broadcast((part[:, :-1].astype(np.float16), part[:, -1])) for part in parts]
+            with _passing_shuffles(spark):
+                updates = _averaged(_local_updates(share, settings, classes, state), tasks)
+                updates.write.option("maxRecordsPerFile", 1).parquet(folder, mode="overwrite")
+            for piece in state:
+                piece.destroy()
+            for update in spark.read.schema(_UPDATES).parquet(folder).toLocalIterator():
+                gained, change = _unpacked(update.gained, update.change)
+                table()[shards[update.shard]] += np.column_stack([change, gained])
+        return [broadcast(np.array(table()[rows, :-1])) for rows in shards]
+
+
 def _local_updates(
-    texts: DataFrame, settings: Settings, classes: FrequencyClasses, state: Broadcast
+    texts: DataFrame, settings: Settings, classes: FrequencyClasses, state: list[Broadcast]
 ) -> DataFrame:
     """The energy that each row of weights gained in each task, and how the row changed."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_weights, first_energy = state.value
-        maxent = MaxEnt(settings, classes, first_weights.astype(np.float32))
-        energy, task = first_energy.copy(), None
+        shards, (first_weights, first_energy) = _shards(settings), zip(*(s.value for s in state))
+        weights = np.concatenate(first_weights, out=zero_weights(settings))
+        maxent = MaxEnt(settings, classes, weights)
+        energy, task = np.concatenate(first_energy), None
         for batch, ranks, lengths in _decoded(batches, classes):
             maxent.learn(ranks, lengths, energy)
             task = batch["task"][0].as_py()
         if task is not None:
-            for shard, rows in enumerate(_shards(settings)):
-                change = maxent.weights[rows] - first_weights[rows]
-                yield _packed(task, shard, energy[rows] - first_energy[rows], change)
+            for shard, rows in enumerate(shards):
+                change = weights[rows] - first_weights[shard]
+                yield _packed(task, shard, energy[rows] - first_energy[shard], change)
 
     return texts.withColumn("task", F.spark_partition_id()).mapInArrow(learn, _UPDATES)
 
 
-def _averaged(updates: DataFrame, tasks: int) -> pa.Table:
+def _averaged(updates: DataFrame, tasks: int) -> DataFrame:
     """Average the changes by energy in a tree, so that no group or result grows with the tasks."""
 
     def average(group: pa.Table) -> pa.Table:
         total = weighted = 0
-        for gained, change in _unpacked(group):
+        for energies, changes in zip(group["gained"], group["change"]):
+            gained, change = _unpacked(energies.as_buffer(), changes.as_buffer())
             total, weighted = total + gained, weighted + gained[:, None] * change
         task, shard = (group[key][0].as_py() for key in ("task", "shard"))
         return pa.table(_packed(task, shard, total, weighted / np.maximum(total, 1e-20)[:, None]))
@@ -253,14 +291,7 @@ def _averaged(updates: DataFrame, tasks: int) -> pa.Table:
         merged = updates.withColumn("task", F.expr(f"task div {_FAN_IN}"))
         updates = merged.groupBy("task", "shard").applyInArrow(average, _UPDATES)
         tasks = math.ceil(tasks / _FAN_IN)
-    return updates.toArrow()
-
-
-def _apply(updates: pa.Table, settings: Settings, weights: np.ndarray, energy: np.ndarray) -> None:
-    shards = _shards(settings)
-    for shard, (gained, change) in zip(updates["shard"].to_pylist(), _unpacked(updates)):
-        weights[shards[shard]] += change
-        energy[shards[shard]] += gained
+    return updates
 
 
 def _packed(task: int, shard: int, gained: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
@@ -268,7 +299,6 @@ def _packed(task: int, shard: int, gained: np.ndarray, change: np.ndarray) -> pa
     return pa.record_batch({"task": [task], "shard": [shard], **values})
 
 
-def _unpacked(updates: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for energies, changes in zip(updates["gained"], updates["change"]):
-        gained = np.frombuffer(energies.as_buffer(), np.float32)
-        yield gained, np.frombuffer(changes.as_buffer(), np.float16).reshape(len(gained), -1)
+def _unpacked(energies: Buffer, changes: Buffer) -> tuple[np.ndarray, np.ndarray]:
+    gained = np.frombuffer(energies, np.float32)
+    return gained, np.frombuffer(changes, np.float16).reshape(len(gained), -1)

@@ -9,6 +9,7 @@ selects one hashed row of weights, so a token touches only a few short rows of t
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 
@@ -19,6 +20,11 @@ _INITIAL_ENERGY = 4.0
 _MAX_LOGIT = 40.0
 _LEAST_HASH_BITS = 18
 _ROWS_PER_ROOT_TOKEN = 32
+_CACHE_LINE_BYTES = 64
+# So many rows stay in the processor's cache from one operation to the next.
+_BLOCK_ROWS = 3072
+# The upper levels, which every batch meets, are cut only once, up to so many parts in all.
+_KEPT_PARTS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -71,23 +77,41 @@ class FrequencyClasses:
         """
         words, word_of = np.unique(ranks, return_inverse=True)
         tokens, lows, highs = np.arange(len(ranks)), self._ranks[:1], self._ranks[-1:]
+        upper_levels = iter(self._upper_levels)
         while len(tokens):
-            bounds = self._cut(lows, highs)
-            masses = np.diff(self._mass_below(bounds)).astype(np.float32)
-            biases = np.log(np.maximum(masses / masses.sum(axis=1, keepdims=True), 1e-30))
-            starts, ends = bounds[:, :-1].ravel(), bounds[:, 1:].ravel()
+            starts, ends, hashes, biases = next(upper_levels, None) or self._level(lows, highs)
             parts = np.searchsorted(starts, words, "right") - 1
             classes, targets = np.divmod(parts, self.classes)
-            hashes = mix(mix(lows) + highs.astype(np.uint64))
-            yield tokens, classes[word_of], targets[word_of], hashes, biases
+            yield tokens, classes.take(word_of), targets.take(word_of), hashes, biases
 
             is_shared = ends[parts] - starts[parts] > 1
-            further = np.flatnonzero(is_shared[word_of])
-            tokens, word_of = tokens[further], (np.cumsum(is_shared) - 1)[word_of[further]]
+            further = np.flatnonzero(is_shared.take(word_of))
+            tokens = tokens.take(further)
+            word_of = (np.cumsum(is_shared) - 1).take(word_of.take(further))
             words, parts = words[is_shared], parts[is_shared]
             parts = parts[runs(parts)[0]]
             lows, highs = starts[parts], ends[parts]
 
+    @cached_property
+    def _upper_levels(self) -> list[tuple[np.ndarray, ...]]:
+        levels, room = [], _KEPT_PARTS // self.classes
+        lows, highs = self._ranks[:1], self._ranks[-1:]
+        while 0 < len(lows) <= room:
+            levels.append(self._level(lows, highs))
+            room -= len(lows)
+            starts, ends, *_ = levels[-1]
+            is_shared = ends - starts > 1
+            lows, highs = starts[is_shared], ends[is_shared]
+        return levels
+
+    def _level(self, lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Where all parts of these classes start and end, and each class's hash and log shares."""
+        bounds = self._cut(lows, highs)
+        masses = np.diff(self._mass_below(bounds)).astype(np.float32)
+        biases = np.log(np.maximum(masses / masses.sum(axis=1, keepdims=True), 1e-30))
+        hashes = mix(mix(lows) + highs.astype(np.uint64))
+        return bounds[:, :-1].ravel(), bounds[:, 1:].ravel(), hashes, biases
+
     def _cut(self, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
         """The bounds of each range's parts. A part is empty only if the words have run out."""
         numbers = np.arange(self.classes + 1)
@@ -100,6 +124,14 @@ class FrequencyClasses:
         return np.interp(ranks, self._ranks, self._masses)
 
 
+def zero_weights(settings: Settings) -> np.ndarray:
+    """An untrained table. It starts at a cache line, so that a row is one read from memory."""
+    size = settings.rows * settings.classes * 4
+    memory = np.zeros(size + _CACHE_LINE_BYTES, np.uint8)
+    start = -memory.ctypes.data % _CACHE_LINE_BYTES
+    return memory[start : start + size].view(np.float32).reshape(settings.rows, settings.classes)
+
+
 class MaxEnt:
     """Weights on top of fixed word frequencies: with no training, it predicts just those."""
 
@@ -109,45 +141,54 @@ class MaxEnt:
     def log_probabilities(self, ranks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The natural log-probability of each token, for texts of the given lengths."""
         logs = np.zeros(len(ranks))
-        for tokens, _, predicted, targets in self._predictions(ranks, lengths):
-            logs[tokens] += np.log(predicted[np.arange(len(targets)), targets])
+        for tokens, _, odds, totals, targets in self._predictions(ranks, lengths):
+            logs[tokens] += np.log(odds.take(targets) / totals)
         return logs
 
     def learn(self, ranks: np.ndarray, lengths: np.ndarray, energy: np.ndarray) -> None:
         """Take AdaGrad steps in place. ``energy`` sums each row's squared gradients."""
         settings = self.settings
-        places = np.empty(settings.rows, np.int32)
         whole_row = np.dtype((np.void, self.weights.strides[0]))
-        for _, rows, errors, targets in self._predictions(ranks, lengths):
-            errors[np.arange(len(targets)), targets] -= 1
-            for selected in rows:
-                touched, gradient = _sums_by_row(selected, errors, places)
-                squares = np.einsum("ij,ij->i", gradient, gradient) / settings.classes
-                energy[touched] = total = energy.take(touched) + squares
-                gradient *= (-settings.learning_rate / np.sqrt(_INITIAL_ENERGY + total))[:, None]
-                gradient += self.weights.take(touched, axis=0)
-                self.weights.view(whole_row).put(touched, gradient.view(whole_row))
+        regions = list(zip(self._by_template(self.weights), self._by_template(energy)))
+        for _, rows, errors, totals, targets in self._predictions(ranks, lengths):
+            errors /= totals.repeat(settings.classes).reshape(errors.shape)
+            errors.ravel()[targets] -= 1
+            error_squares = _mean_squares(errors)
+            for selected, (weights, energies) in zip(rows, regions):
+                for touched, gradient, squares in _sums_by_row(selected, errors, error_squares):
+                    energies[touched] = total = energies.take(touched) + squares
+                    rates = -settings.learning_rate / np.sqrt(_INITIAL_ENERGY + total)
+                    moved = np.einsum("ij,i->ij", gradient, rates)
+                    moved += weights.take(touched, axis=0, out=gradient, mode="clip")
+                    weights.view(whole_row).put(touched, moved.view(whole_row))
 
     def _predictions(
         self, ranks: np.ndarray, lengths: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each step and each span of the tokens that take it: its rows, softmax and targets."""
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each step and each span of the tokens that take it: those tokens, their rows by
+        template, the odds of each part, the sums of those, and the flat index of each true part.
+        """
         settings = self.settings
-        features = self._features(ranks, lengths)
-        regions = np.arange(len(settings.templates))[:, None] << settings.hash_bits
+        features, regions = self._features(ranks, lengths), self._by_template(self.weights)
         ones = np.ones(settings.classes, np.float32)
         for tokens, classes, targets, hashes, biases in self.classes.steps(ranks):
-            for start in range(0, len(tokens), settings.step_tokens):
-                span = slice(start, start + settings.step_tokens)
-                # An odd factor per class: features that collide in one class part in the next.
-                keys = features.take(tokens[span], axis=1) * (hashes[classes[span]] | np.uint64(1))
-                rows = regions + (keys >> np.uint64(64 - settings.hash_bits)).view(np.int64)
-                logits = biases.take(classes[span], axis=0)
-                for selected in rows:
-                    logits += self.weights.take(selected, axis=0)
-                predicted = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
-                predicted /= (predicted @ ones)[:, None]
-                yield tokens[span], rows, predicted, targets[span]
+            # An odd factor per class: features that collide in one class part in the next.
+            factors = hashes | np.uint64(1)
+            for span in _spans(len(tokens), settings.step_tokens):
+                keys = features.take(tokens[span], axis=1)
+                keys *= factors.take(classes[span])
+                keys >>= np.uint64(64 - settings.hash_bits)
+                rows, odds = keys.view(np.int64), biases.take(classes[span], axis=0)
+                for block in _spans(len(odds), _BLOCK_ROWS):
+                    logits = odds[block]
+                    for selected, weights in zip(rows[:, block], regions):
+                        logits += weights.take(selected, axis=0, mode="clip")
+                    np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+                firsts = np.arange(0, odds.size, settings.classes)
+                yield tokens[span], rows, odds, odds @ ones, firsts + targets[span]
+
+    def _by_template(self, table: np.ndarray) -> list[np.ndarray]:
+        return [table[rows] for rows in _spans(len(table), 1 << self.settings.hash_bits)]
 
     def _features(self, ranks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Each template's hash at each token. Places before the start of a text hold 0."""
@@ -160,19 +201,35 @@ class MaxEnt:
         return features
 
 
+def _spans(length: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, length, size))
+
+
+def _mean_squares(values: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", values, values) / values.shape[1]
+
+
 def _sums_by_row(
-    rows: np.ndarray, errors: np.ndarray, places: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``rows`` and the sum of the errors of each. ``places`` is scratch space."""
-    numbers = np.arange(len(rows), dtype=np.int32)
-    places[rows] = numbers
-    is_chosen = places.take(rows) == numbers
-    chosen, others = np.flatnonzero(is_chosen), np.flatnonzero(~is_chosen)
-    distinct, sums = rows[chosen], errors.take(chosen, axis=0)
-    places[distinct] = numbers[: len(distinct)]
-    slots = places.take(rows[others]).astype(np.intp)
+    rows: np.ndarray, errors: np.ndarray, error_squares: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Blocks of the distinct ``rows``, the sum of the errors of each, and its mean square."""
+    bits = len(rows).bit_length()
+    keys = np.sort(rows << bits | np.arange(len(rows)))
+    rows, tokens = keys >> bits, keys & ((1 << bits) - 1)
+    is_edge = np.ones(len(rows) + 1, bool)
+    is_edge[1:-1] = rows[1:] != rows[:-1]
+    is_first, is_last = is_edge[:-1], is_edge[1:]
+
+    lasts, earlier = np.flatnonzero(is_last & ~is_first), np.flatnonzero(~is_last)
+    slots = np.cumsum(is_first.take(earlier)) - 1
+    sums, terms = (errors.take(tokens.take(places), axis=0) for places in (lasts, earlier))
     # Read as complex numbers, two columns are added at a time.
     unit = np.float32 if errors.shape[1] % 2 else np.complex64
-    for total, error in zip(sums.view(unit).T, errors.take(others, axis=0).view(unit).T):
-        np.add.at(total, slots, error)
-    return distinct, sums
+    for total, term in zip(sums.view(unit).T, terms.view(unit).T):
+        np.add.at(total, slots, term)
+    yield rows.take(lasts), sums, _mean_squares(sums)
+
+    alone = np.flatnonzero(is_first & is_last)
+    rows, tokens = rows.take(alone), tokens.take(alone)
+    for block in _spans(len(alone), _BLOCK_ROWS):
+        yield rows[block], errors.take(tokens[block], axis=0), error_squares.take(tokens[block])

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -9,9 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shopledger.llm import language_model, queries, sql
+from shopledger.llm import language_model, maxent, queries, sql
 from shopledger.llm.language_model import score_documents, train_language_model
-from shopledger.llm.maxent import FrequencyClasses, MaxEnt, Settings
+from shopledger.llm.maxent import FrequencyClasses, MaxEnt, Settings, zero_weights
 from tests.llm.corpus import ask, documents, sample, words, words_of
 from tests.support import assert_same_rows, data_dir, rows_of
 
@@ -108,3 +109,37 @@ def test_an_empty_corpus_gives_a_model_that_knows_nothing(spark):
     assert rows_of(score_documents(documents(spark, []), model)) == []
     scored = score_documents(documents(spark, [(1, "a")]), model)
     assert rows_of(scored) == [(1, 2, 0, 0.0, pytest.approx(2 * math.log10(1 / 16)))]
+
+
+def test_training_never_collects_the_whole_table_of_weights(spark):
+    corpus = documents(spark, enumerate(["a b c"] * 10))
+    # The first run loads the modules that training needs.
+    train_language_model(corpus, SMALL, rounds=1)
+    tracemalloc.start()
+    try:
+        model = train_language_model(corpus, rounds=1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < zero_weights(model.settings).nbytes / 2
+
+
+def test_the_lexicon_finds_just_the_most_frequent_words(spark):
+    corpus = documents(spark, enumerate([" ".join(words(500, 0)), " ".join(words(300, 1) * 2)]))
+    model = train_language_model(corpus, SMALL, rounds=1, lexicon_words=400)
+    hashes, _, ranks = np.array(rows_of(model.vocabulary)).T
+    assert np.array_equal(model.lexicon.value.look_up(hashes), np.where(ranks < 400, ranks, -1))
+
+
+@pytest.mark.parametrize("parts", [3, 16])
+def test_gradients_are_summed_by_row_in_small_blocks(parts):
+    draw = np.random.default_rng(0)
+    rows = draw.integers(0, 20_000, 8_192)
+    errors = draw.standard_normal((len(rows), parts), np.float32)
+    expected = np.zeros((20_000, parts))
+    np.add.at(expected, rows, errors)
+    blocks = list(maxent._sums_by_row(rows, errors, (errors**2).mean(axis=1)))
+    touched, sums, squares = map(np.concatenate, zip(*blocks))
+    assert len(blocks) > 2 and sorted(touched) == sorted(set(rows))
+    assert np.allclose(sums, expected[touched], atol=1e-5)
+    assert np.allclose(squares, (expected[touched] ** 2).mean(axis=1), atol=1e-5)
