@@ -19,11 +19,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.llm.arrays import Words, bounds_of, text_batches, text_bytes
+from shopledger.llm.arrays import Words, bounds_of, runs, text_batches, text_bytes
 from shopledger.llm.maxent import FrequencyClasses, MaxEnt, Settings, zero_weights
 from shopledger.operators.ranking import running_totals
 from shopledger.session import scratch_folder, written
@@ -34,6 +35,8 @@ _END = 0
 _TOKENS_PER_TASK, _ROWS_PER_TASK = 4_000_000, 1 << 20
 # Updates are averaged in so many shards of the weights, from so many tasks at a time.
 _SHARDS, _FAN_IN = 32, 64
+# Rare words are looked up for so many texts at once, in buckets of about so many words.
+_BLOCK_TEXTS, _BUCKET_WORDS = 1 << 11, 1 << 18
 _UPDATES = "task long, shard long, gained binary, change binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -83,7 +86,7 @@ def train_language_model(
     pa.default_memory_pool().release_unused()
 
     dealt = texts.withColumn("round", F.pmod(F.xxhash64("text"), F.lit(rounds)))
-    encoded = _encoded(dealt, vocabulary, lexicon)
+    encoded = _encoded(dealt, vocabulary, lexicon, classes)
     task_tokens = _TOKENS_PER_TASK * math.ceil(settings.rows / _ROWS_PER_TASK)
     tasks = max(math.ceil(train_tokens / rounds / task_tokens), 1)
     weights = _trained_weights(encoded, settings, classes, rounds, tasks)
@@ -105,7 +108,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.concatenate([shard.value for shard in shards], out=zero_weights(settings))
         maxent = MaxEnt(settings, classes, weights)
-        for batch, ranks, lengths in _decoded(batches, classes):
+        for batch, ranks, lengths in _decoded(batches):
             counts, logs = classes.counts(ranks), maxent.log_probabilities(ranks, lengths)
             starts = bounds_of(lengths)[:-1]
             yield pa.record_batch(
@@ -119,7 +122,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
             )
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    return _encoded(texts, model.vocabulary, model.lexicon).mapInArrow(score, _SCORES)
+    return _encoded(texts, model.vocabulary, model.lexicon, classes).mapInArrow(score, _SCORES)
 
 
 @contextmanager
@@ -173,11 +176,12 @@ class _Lexicon:
         return np.where(known.take(places) == words, ranks.take(places), -1)
 
 
-def _encoded(texts: DataFrame, vocabulary: DataFrame, lexicon: Broadcast) -> DataFrame:
+def _encoded(
+    texts: DataFrame, vocabulary: DataFrame, lexicon: Broadcast, classes: FrequencyClasses
+) -> DataFrame:
     """Replace ``text`` by its tokens' ranks in the lexicon, as bytes.
 
-    ``rare`` lists the words that the lexicon lacks, and ``found`` the index in that list and the
-    rank of each that the vocabulary has.
+    ``rare`` lists the ranks of the tokens that the lexicon lacks, and is null if there are none.
     """
     others = texts.drop("text").schema
 
@@ -197,31 +201,94 @@ def _encoded(texts: DataFrame, vocabulary: DataFrame, lexicon: Broadcast) -> Dat
     encoded = texts.mapInArrow(encode, f"{others.toDDL()}, text binary, rare array<long>")
     rows = written(encoded.withColumn("row", F.monotonically_increasing_id()))
     with _passing_shuffles(texts.sparkSession):
-        found = written(
-            rows.select("row", F.posexplode("rare").alias("index", "word"))
-            .join(vocabulary, "word")
-            .groupBy("row")
-            .agg(F.collect_list(F.struct("index", "rank")).alias("found"))
-        )
-    return rows.join(found, "row", "left")
+        found = written(_rare_ranks(rows, vocabulary, classes))
+    return rows.drop("rare").join(found, "row", "left")
+
+
+def _rare_ranks(rows: DataFrame, vocabulary: DataFrame, classes: FrequencyClasses) -> DataFrame:
+    """Each ``row`` that has ``rare`` words, with their ranks instead. Unseen words get spare ones.
+
+    A block of texts asks each bucket of the vocabulary for its distinct words in one list, so no
+    row is shuffled per token, and a word that is repeated everywhere does not swell its bucket.
+    """
+    lacking = rows.where(F.size("rare") > 0).selectExpr(
+        f"row div {_BLOCK_TEXTS} AS block", "row", "rare"
+    )
+    (tokens,) = lacking.agg(F.sum(F.size("rare"))).first()
+    if not tokens:
+        return lacking.drop("block")
+    buckets = math.ceil((tokens + classes.known) / _BUCKET_WORDS)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, length in zip(*runs(batch["block"].to_numpy())):
+                words = batch["rare"].slice(start, length).flatten().unique().to_numpy()
+                words = words[np.argsort(words % buckets)]
+                firsts, lengths = runs(words % buckets)
+                yield pa.record_batch(
+                    {
+                        "asker": pa.repeat(batch["block"][start], len(firsts)),
+                        "bucket": words[firsts] % buckets,
+                        "word": pa.ListArray.from_arrays(bounds_of(lengths), words),
+                    }
+                )
+
+    def ranked(lists: pa.ChunkedArray, known: pa.ChunkedArray, ranks: pa.ChunkedArray) -> pa.Array:
+        words = pc.list_flatten(lists)
+        spare = pa.array(classes.known + words.to_numpy() % classes.spare)
+        found = pc.coalesce(ranks.take(pc.index_in(words, known)), spare).combine_chunks()
+        return pa.ListArray.from_arrays(bounds_of(pc.list_value_length(lists).to_numpy()), found)
+
+    def answer(asked: pa.Table, bucket: pa.Table) -> pa.Table:
+        ranks = ranked(asked["word"], bucket["word"], bucket["rank"])
+        return pa.table({"asker": asked["asker"], "word": asked["word"], "rank": ranks})
+
+    def fill_in(block: pa.Table, answers: pa.Table) -> pa.Table:
+        words, ranks = pc.list_flatten(answers["word"]), pc.list_flatten(answers["rank"])
+        return pa.table({"row": block["row"], "rare": ranked(block["rare"], words, ranks)})
+
+    asked = lacking.mapInArrow(ask, "asker long, bucket long, word array<long>")
+    known = vocabulary.select(F.pmod("word", F.lit(buckets)).alias("bucket"), "word", "rank")
+    by_bucket = asked.groupBy("bucket").cogroup(known.groupBy("bucket"))
+    answers = by_bucket.applyInArrow(answer, "asker long, word array<long>, rank array<long>")
+    by_block = lacking.groupBy("block").cogroup(answers.groupBy("asker"))
+    return by_block.applyInArrow(fill_in, "row long, rare array<long>")
 
 
 def _decoded(
-    batches: Iterator[pa.RecordBatch], classes: FrequencyClasses
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Batches of encoded texts, with the rank of every token and the number of tokens of each."""
     for batch in text_batches(batches, 1 << 20):
         data, bounds = text_bytes(batch["text"])
         ranks = data.view(np.int32).astype(np.int64)
-        rare = classes.known + batch["rare"].flatten().to_numpy() % classes.spare
-        starts = bounds_of(batch["rare"].value_lengths().to_numpy())[:-1]
-        owners = np.repeat(starts, batch["found"].value_lengths().fill_null(0).to_numpy())
-        found = batch["found"].flatten()
-        rare[owners + found.field("index").to_numpy()] = found.field("rank").to_numpy()
-        ranks[ranks < 0] = rare
+        ranks[ranks < 0] = batch["rare"].flatten().to_numpy()
         yield batch, ranks, np.diff(bounds) // 4
 
 
+class _Compressed:
+    """An array that is pickled compressed, without loss, and unpickled as the plain array.
+
+    Spark keeps a file of a broadcast for its sender and for every executor, and executors keep
+    theirs for a while after it is destroyed.
+    """
+
+    def __init__(self, values: np.ndarray):
+        self._values = np.ascontiguousarray(values)
+
+    def __reduce__(self) -> tuple:
+        values = self._values
+        # Floats compress only once their bytes of equal significance stand together.
+        planes = values.view(np.uint8).reshape(-1, values.itemsize).T
+        packed = [pa.compress(plane.copy(), "zstd", asbytes=True) for plane in planes]
+        return _decompressed, (packed, values.dtype, values.shape)
+
+
+def _decompressed(packed: list[bytes], dtype: np.dtype, shape: tuple[int, ...]) -> np.ndarray:
+    planes = [np.frombuffer(pa.decompress(p, math.prod(shape), "zstd"), np.uint8) for p in packed]
+    return np.column_stack(planes).view(dtype).reshape(shape)
+
+
 def _shards(settings: Settings) -> list[slice]:
     bounds = np.unique(np.arange(_SHARDS + 1) * settings.rows // _SHARDS)
     return [slice(start, end) for start, end in pairwise(bounds)]
@@ -243,7 +310,10 @@ def _trained_weights(
         for number in range(rounds):
             share = texts.where(F.col("round") == number).coalesce(tasks)
             parts = (np.asarray(table()[rows]) for rows in shards)
-            state = [broadcast((part[:, :-1].astype(np.float16), part[:, -1])) for part in parts]
+            state = [
+                broadcast((_Compressed(part[:, :-1].astype(np.float16)), _Compressed(part[:, -1])))
+                for part in parts
+            ]
             with _passing_shuffles(spark):
                 updates = _averaged(_local_updates(share, settings, classes, state), tasks)
                 updates.write.option("maxRecordsPerFile", 1).parquet(folder, mode="overwrite")
@@ -252,7 +322,7 @@ def _trained_weights(
             for update in spark.read.schema(_UPDATES).parquet(folder).toLocalIterator():
                 gained, change = _unpacked(update.gained, update.change)
                 table()[shards[update.shard]] += np.column_stack([change, gained])
-        return [broadcast(np.array(table()[rows, :-1])) for rows in shards]
+        return [broadcast(_Compressed(table()[rows, :-1])) for rows in shards]
 
 
 def _local_updates(
@@ -265,7 +335,7 @@ def _local_updates(
         weights = np.concatenate(first_weights, out=zero_weights(settings))
         maxent = MaxEnt(settings, classes, weights)
         energy, task = np.concatenate(first_energy), None
-        for batch, ranks, lengths in _decoded(batches, classes):
+        for batch, ranks, lengths in _decoded(batches):
             maxent.learn(ranks, lengths, energy)
             task = batch["task"][0].as_py()
         if task is not None:

@@ -1,10 +1,12 @@
 """The maximum-entropy language model: exact counts, true probabilities and held-out gains."""
 
 import math
+import pickle
 import random
 import tracemalloc
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -143,3 +145,38 @@ def test_gradients_are_summed_by_row_in_small_blocks(parts):
     assert len(blocks) > 2 and sorted(touched) == sorted(set(rows))
     assert np.allclose(sums, expected[touched], atol=1e-5)
     assert np.allclose(squares, (expected[touched] ** 2).mean(axis=1), atol=1e-5)
+
+
+def test_all_broadcasts_for_a_small_corpus_take_less_room_than_one_table(spark, monkeypatch):
+    sizes, broadcast = [], spark.sparkContext.broadcast
+
+    def measured(value):
+        sizes.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measured)
+    corpus = documents(spark, [(n, " ".join(words(300, n))) for n in range(50)])
+    model = train_language_model(corpus)
+    assert 0 < sum(sizes) < zero_weights(model.settings).nbytes / 2
+
+
+@pytest.mark.parametrize("dtype", [np.float16, np.float32])
+def test_compressed_weights_arrive_bit_for_bit(dtype):
+    table = np.random.default_rng(0).standard_normal((100, 17)).astype(dtype)
+    table[0, :4] = -0.0, np.inf, np.nan, np.finfo(dtype).smallest_subnormal
+    for sent in (table[:, :-1], table[:, -1]):
+        arrived = pickle.loads(pickle.dumps(language_model._Compressed(sent)))
+        assert (arrived.dtype, arrived.shape) == (sent.dtype, sent.shape)
+        assert arrived.tobytes() == sent.tobytes()
+
+
+def test_words_looked_up_in_blocks_and_buckets_score_as_those_in_the_lexicon(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_BLOCK_TEXTS", 3)
+    monkeypatch.setattr(language_model, "_BUCKET_WORDS", 100)
+    texts = [" ".join(words(30, n) * 2 + words(5, 0)) for n in range(60)]
+    model = train_language_model(documents(spark, enumerate(texts[:40])), SMALL, rounds=1)
+    few = spark.sparkContext.broadcast(language_model._Lexicon(model.vocabulary, 3))
+    for trials in ([*texts, None, "", "unseen " * 500], ["unseen"]):
+        corpus = documents(spark, enumerate(trials))
+        looked_up = score_documents(corpus, replace(model, lexicon=few))
+        assert_same_rows(rows_of(looked_up), rows_of(score_documents(corpus, model)))
